@@ -1,0 +1,86 @@
+"""Shorthands for everyday DataFrame steps, taking SQL expressions as text."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+# Window frames.
+UP_TO_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+BEFORE_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+def over(keys: Sequence[str], order: str = "", frame: str = "") -> str:
+    """The ``OVER`` clause of a window function."""
+    ordering = f"ORDER BY {order}" if order else ""
+    return f"OVER (PARTITION BY {', '.join(keys)} {ordering} {frame})"
+
+
+def struct_of(*fields: str) -> str:
+    return f"struct({', '.join(fields)})"
+
+
+def all_present(*columns: str) -> str:
+    """The condition that no column is null. Unlike ``dropna``, it is pushed down to the scan."""
+    return " AND ".join(f"{column} IS NOT NULL" for column in columns)
+
+
+def project(rows: DataFrame, /, *kept: str, **computed: str) -> DataFrame:
+    """Select the ``kept`` expressions, then the ``computed`` ones under their names."""
+    return rows.selectExpr(*kept, *(f"{value} AS {name}" for name, value in computed.items()))
+
+
+def extend(rows: DataFrame, /, **computed: str) -> DataFrame:
+    """Add columns at the end, replacing any of the same name."""
+    return project(rows, *columns_except(rows, computed), **computed)
+
+
+def columns_except(rows: DataFrame, names: Iterable[str]) -> list[str]:
+    """The other columns, quoted so that any name is a valid expression."""
+    unwanted = set(names)
+    return [f"`{name.replace('`', '``')}`" for name in rows.columns if name not in unwanted]
+
+
+def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """Group by the ``keys`` expressions and compute the named aggregates."""
+    named = (F.expr(f"{value} AS {name}") for name, value in aggregates.items())
+    return rows.groupBy(*map(F.expr, keys)).agg(*named)
+
+
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The one row of each key that is greatest by ``order``, nulls lowest.
+
+    Every task reduces its own rows before the shuffle, so a huge key costs no more than others.
+    """
+    others = columns_except(rows, keys)
+    best = summarize(rows, keys, _best=f"max_by({struct_of(*others)}, {struct_of(*order)})")
+    return best.selectExpr(*keys, "_best.*")
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer recognises and prunes."""
+    blanks = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(0).select(blanks).limit(0)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name. A column that one of them lacks is null in its rows."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal a row of ``keys`` in all of its columns, nulls being equal."""
+    return _filter_by_keys(rows, keys, "left_semi")
+
+
+def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``having_keys`` leaves out."""
+    return _filter_by_keys(rows, keys, "left_anti")
+
+
+def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    wanted = project(keys, **{f"_wanted_{name}": name for name in keys.columns}).distinct()
+    equal = " AND ".join(f"{name} <=> _wanted_{name}" for name in keys.columns)
+    return rows.join(wanted, F.expr(equal), how)
