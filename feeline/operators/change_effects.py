@@ -14,15 +14,15 @@ from feeline.operators.price_book import RuleSource
 
 
 def before_and_after(
-    changes: DataFrame, daily: DataFrame, days: int, keys: Sequence[str] = PAIR
+    changes: DataFrame, facts: DataFrame, days: int, keys: Sequence[str] = PAIR
 ) -> DataFrame:
-    """Total the ``daily`` figures over the ``days`` before and the ``days`` from each change."""
+    """Total the figures of ``facts`` over the ``days`` before and the ``days`` from each change."""
     start = "pricing_updated_at"
     periods = {
         "before": (f"date_sub({start}, {days})", start),
         "after": (start, f"date_add({start}, {days})"),
     }
-    return with_period_totals(changes, daily, keys, periods)
+    return with_period_totals(changes, facts, keys, periods)
 
 
 def settled_checkouts(checkouts: DataFrame) -> DataFrame:
@@ -31,23 +31,10 @@ def settled_checkouts(checkouts: DataFrame) -> DataFrame:
     return settled.selectExpr("checkout_id", *PAIR, "checkout_date", "amount", "outcome").distinct()
 
 
-def daily_outcomes(checkouts: DataFrame) -> DataFrame:
-    """Per pair and ``day``: the checkouts ``n``, and how many were ``paid`` and ``fraud``."""
-    return summarize(
-        settled_checkouts(checkouts),
-        [*PAIR, "checkout_date AS day"],
-        n="count(*)",
-        paid="count_if(outcome = 'paid')",
-        fraud="count_if(outcome = 'fraud')",
-    )
-
-
 def volume_impact(changes: DataFrame, payments: DataFrame, days: int = 90) -> DataFrame:
     """The number and volume of the pair's payments before and from each change."""
-    daily = summarize(
-        payments, [*PAIR, "payment_date AS day"], n="count(*)", volume="sum(total_volume)"
-    )
-    return before_and_after(changes, daily, days).selectExpr(
+    facts = project(payments, *PAIR, day="payment_date", n="1", volume="total_volume")
+    return before_and_after(changes, facts, days).selectExpr(
         *CHANGE,
         "variable_delta",
         "n_before",
@@ -69,7 +56,15 @@ def volume_correlation(impact: DataFrame) -> DataFrame:
 
 def checkout_impact(changes: DataFrame, checkouts: DataFrame, days: int = 30) -> DataFrame:
     """Conversion and fraud before and from each change that has any checkout nearby."""
-    totals = before_and_after(changes.selectExpr(*CHANGE), daily_outcomes(checkouts), days)
+    facts = project(
+        settled_checkouts(checkouts),
+        *PAIR,
+        day="checkout_date",
+        n="1",
+        paid="int(outcome = 'paid')",
+        fraud="int(outcome = 'fraud')",
+    )
+    totals = before_and_after(changes.selectExpr(*CHANGE), facts, days)
     return extend(
         totals.where("n_before + n_after > 0"),
         conversion_lift="try_divide(paid_after, n_after) - try_divide(paid_before, n_before)",

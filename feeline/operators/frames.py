@@ -54,9 +54,9 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
     Every task reduces its own rows before the shuffle, so a huge key costs no more than others.
     """
-    others = columns_except(rows, keys)
-    best = summarize(rows, keys, _best=f"max_by({struct_of(*others)}, {struct_of(*order)})")
-    return best.selectExpr(*keys, "_best.*")
+    descending = ", ".join(f"{name} DESC NULLS LAST" for name in order)
+    ranked = rows.selectExpr("*", f"row_number() {over(keys, descending)} AS _rank")
+    return ranked.where("_rank = 1").drop("_rank")
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

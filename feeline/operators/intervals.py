@@ -16,7 +16,7 @@ from feeline.operators.frames import (
     summarize,
     union_all,
 )
-from feeline.operators.skew import broadcast_if_small
+from feeline.operators.skew import broadcast_if_small, condensed
 
 
 @dataclass(frozen=True)
@@ -83,23 +83,31 @@ def join_covering(
     return joined.drop("_slot", "_period")
 
 
+def summed_by_day_where_hot(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fold each oversized key to one row per ``day`` by summing its other columns.
+
+    A running sum by key then sees no more of its rows than the calendar has days.
+    """
+    sums = {name: f"sum({name})" for name in facts.columns if name not in (*keys, "day")}
+    return condensed(facts, keys, lambda many: summarize(many, [*keys, "day"], **sums))
+
+
 def with_period_totals(
     rows: DataFrame,
-    daily: DataFrame,
+    facts: DataFrame,
     keys: Sequence[str],
     periods: Mapping[str, tuple[str, str]],
 ) -> DataFrame:
-    """Give each row the totals of its key's daily figures over some periods of its own.
+    """Give each row the totals of its key's facts over some periods of its own.
 
-    ``daily`` has one row per key and ``day``; each further column is a figure. ``periods`` maps a
+    ``facts`` has the keys and a ``day``; each further column is a figure. ``periods`` maps a
     name to two expressions over ``rows``: the first day and the day after the last. The result
     has a column ``<figure>_<period>`` for each combination, 0 where there is nothing to add.
 
     A total is the difference of two running sums, so the cost does not depend on how long the
-    periods are or how much they overlap. The window sees a key's distinct days and distinct
-    periods, never its raw rows.
+    periods are or how much they overlap.
     """
-    figures = [name for name in daily.columns if name not in (*keys, "day")]
+    figures = [name for name in facts.columns if name not in (*keys, "day")]
     edges = list(dict.fromkeys(edge for period in periods.values() for edge in period))
     marked = extend(rows, _edges=f"array({', '.join(edges)})")
     readings = marked.select(*keys, "_edges").distinct()
@@ -107,7 +115,7 @@ def with_period_totals(
 
     # A reading is taken before the figures of its own day are added.
     window = over(keys, "day, _edge NULLS LAST", UP_TO_THIS_ROW)
-    known = daily.where(all_present(*keys, "day"))
+    known = summed_by_day_where_hot(facts.where(all_present(*keys, "day")), keys)
     running = extend(
         union_all([readings, known]), **{name: f"sum({name}) {window}" for name in figures}
     )

@@ -51,15 +51,18 @@ def negative_fees(rated: DataFrame) -> DataFrame:
 
 def repeated_ids(payments: DataFrame) -> DataFrame:
     """Ids with several rows, how many differ, and whether they could need different rules."""
-    versions = summarize(payments.where("payment_id IS NOT NULL"), PAYMENT, n="count(*)")
+    identified = payments.where("payment_id IS NOT NULL").selectExpr(*PAYMENT)
+    counted = with_group_totals(
+        identified, "payment_id", {"n_rows": "count(*)"}, hot_key_filter(identified, ["payment_id"])
+    )
+    versions = counted.where("n_rows > 1").distinct()
     lookup = struct_of(*PAIR, "payment_date")
     return summarize(
         versions,
-        ["payment_id"],
-        n_rows="sum(n)",
+        ["payment_id", "n_rows"],
         n_versions="count(*)",
         rule_conflict=f"min({lookup}) <> max({lookup})",
-    ).where("n_rows > 1")
+    )
 
 
 def ambiguous_matches(payments: DataFrame, book: PriceBook) -> DataFrame:
@@ -138,9 +141,9 @@ def rule_usage(payments: DataFrame, book: PriceBook) -> DataFrame:
     """Every rule with the payments it matched and won, and whether it is of any use."""
 
     def matches(source: RuleSource) -> DataFrame:
-        daily = summarize(payments, [*source.keys, "payment_date AS day"], n="count(*)")
+        facts = project(payments, *source.keys, day="payment_date", n="1")
         counted = with_period_totals(
-            source.rules, daily, source.keys, {"matched": ("starts_at", RULE_END)}
+            source.rules, facts, source.keys, {"matched": ("starts_at", RULE_END)}
         )
         valid = f"coalesce({can_apply(source.keys)}, false)"
         return project(

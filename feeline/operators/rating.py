@@ -13,7 +13,7 @@ from feeline.operators.segments import rule_ranges
 from feeline.operators.skew import hot_key_filter, with_group_totals
 
 # Across sources, the rule that is greatest by these expressions wins.
-_RANK = ("-priority_id AS rank", *PRECEDENCE)
+_RANK = ("-priority_id", *PRECEDENCE)
 _MATCHED_PAYMENT = (
     "payment_id",
     "customer_id",

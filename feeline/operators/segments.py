@@ -22,7 +22,8 @@ from feeline.operators.frames import (
     summarize,
     union_all,
 )
-from feeline.operators.skew import hot_key_filter
+from feeline.operators.intervals import summed_by_day_where_hot
+from feeline.operators.skew import condensed
 
 SEGMENT = ("valid_from", "valid_to")
 
@@ -65,9 +66,8 @@ def winning_segments(
     A day is won by the covering rule with the latest start, then the highest id. So an older
     rule resumes when a newer one expires.
     """
-    ranges = rule_ranges(rules, keys, f"{struct_of('starts_at', rule_id, *terms)} AS rule")
-    if hot := hot_key_filter(ranges, keys):
-        ranges = ranges.where(f"NOT {hot}").unionByName(_contenders(ranges.where(hot), keys))
+    rule = f"{struct_of('starts_at', rule_id, *terms)} AS rule"
+    ranges = condensed(rule_ranges(rules, keys, rule), keys, lambda many: _contenders(many, keys))
 
     newest_first = f"valid_from DESC, rule.{rule_id} DESC"
     next_start = f"lag(valid_from, 1, {END_OF_TIME}) {over(keys, newest_first)}"
@@ -103,15 +103,14 @@ def coverage_segments(rules: DataFrame, keys: Sequence[str]) -> DataFrame:
     steps = rule_ranges(rules, keys).selectExpr(
         *keys, "stack(2, valid_from, 1, valid_to, -1) AS (day, step)"
     )
-    net = summarize(steps, [*keys, "day"], step="sum(step)").where("step <> 0")
     segments = project(
-        net,
+        summed_by_day_where_hot(steps, keys),
         *keys,
         valid_from="day",
         valid_to=f"lead(day) {over(keys, 'day')}",
         n_rules=f"sum(step) {over(keys, 'day', UP_TO_THIS_ROW)}",
     )
-    return segments.where("valid_to IS NOT NULL")
+    return segments.where("valid_from < valid_to")
 
 
 def overlay(layers: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:

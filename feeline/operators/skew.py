@@ -6,7 +6,7 @@ Ordinary groups take the plain window, at the cost of one shuffle; oversized one
 that splits them. Both routes are exact, so the choice never changes a result.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame
@@ -66,6 +66,17 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> str | None:
     return f"{digest} IN ({', '.join(f'{value}L' for value in digests)})" if digests else None
 
 
+def condensed(
+    rows: DataFrame, keys: Sequence[str], condense: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``rows`` with the oversized groups shrunk by ``condense``, ready for a window by ``keys``.
+
+    Pre-aggregating small groups would cost a shuffle and hardly shrink them, so they pass as is.
+    """
+    hot = hot_key_filter(rows, keys)
+    return rows.where(f"NOT {hot}").unionByName(condense(rows.where(hot))) if hot else rows
+
+
 def with_group_totals(
     rows: DataFrame, key: str, aggregates: Mapping[str, str], hot: str | None
 ) -> DataFrame:

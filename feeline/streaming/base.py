@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feeline.operators.frames import empty_frame
+from feeline.sources.scratch import cached
 from feeline.sources.tables import Partitioning, Table
 
 
@@ -71,9 +72,20 @@ class MicroBatchJob(StreamJob):
         return empty_frame(self.spark, self.stream.schema)
 
     def _writer(self) -> DataStreamWriter:
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            # A stateful stream's own session has adaptive execution off, and skew handling with
-            # it. The union moves the batch to the job's session.
-            self.process(self._no_rows().union(batch), f"batch-{batch_id}")
+        return self.stream.writeStream.outputMode("update").foreachBatch(self._apply)
 
-        return self.stream.writeStream.outputMode("update").foreachBatch(apply)
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.process(batch, f"batch-{batch_id}")
+
+
+class StatefulJob(MicroBatchJob):
+    """A job whose stream aggregates. ``process`` gets the updated groups, cached."""
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        # Such a stream's own session has adaptive execution off, and skew handling with it. The
+        # union moves the batch to the job's session.
+        with cached(self._no_rows().union(batch)) as updates:
+            # The state is saved only when the whole batch is read, so this happens even on a
+            # replay that leaves the tables alone.
+            updates.count()
+            super()._apply(updates, batch_id)

@@ -16,13 +16,13 @@ from feeline.sources.layouts import BY_PAYMENT_YEAR, BY_RECEIVED_MONTH
 from feeline.sources.merge import replace_keys, upsert
 from feeline.sources.scratch import cached
 from feeline.sources.tables import Partitioning
-from feeline.streaming.base import MicroBatchJob
+from feeline.streaming.base import StatefulJob
 
 _DAY = ("payment_date", *METHOD)
 _MICROS_PER_HOUR = 3_600_000_000
 
 
-class DailyRevenue(MicroBatchJob):
+class DailyRevenue(StatefulJob):
     """Keeps totals per payment date and method. A resend counts once; a late payment still does."""
 
     def __init__(self, payments: DataFrame, book: PriceBook, folder: str):
@@ -57,7 +57,7 @@ def _added_up(totals: DataFrame) -> DataFrame:
     )
 
 
-class UnbilledPayments(MicroBatchJob):
+class UnbilledPayments(StatefulJob):
     """Keeps the payments that have no billing line yet, or whose first line came too late."""
 
     def __init__(
@@ -90,11 +90,9 @@ class UnbilledPayments(MicroBatchJob):
                  WHEN unix_micros(billed_at) - unix_micros(received_at) > {self._grace_micros}
                  THEN 'late' END
         """
-        with cached(batch):
-            judged = extend(batch.where("received_at IS NOT NULL"), status=status)
-            replace_keys(
-                self.findings, judged.selectExpr("payment_id"), judged.where("status IS NOT NULL"), tag
-            )
+        judged = extend(batch.where("received_at IS NOT NULL"), status=status)
+        found = judged.where("status IS NOT NULL")
+        replace_keys(self.findings, judged.selectExpr("payment_id"), found, tag)
 
     def _stored(self) -> DataFrame:
         return self.findings.read()
