@@ -26,9 +26,11 @@ from feeline.plans import (
 from feeline.session import build_session
 from feeline.sources.schemas import SchemaError
 
+_MODULES = (rating, changes, quality, runs, price_tables, corrections, finance, streams, modelling)
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (rating, changes, quality, runs, price_tables, corrections, finance, streams, modelling)
+    for module in _MODULES
     for name, job in inspect.getmembers(module, inspect.isfunction)
     if job.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -52,11 +54,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feeline", description="Run one pricing job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        text = inspect.getdoc(job)
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("input_dir", help="the folder that holds the input tables")
         command.add_argument(
-            "--export", metavar="DIR", help="write the result to this new folder instead of showing it"
+            "--export", metavar="DIR", help="a new folder for the result, instead of showing it"
         )
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
@@ -67,7 +69,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag = f"--{parameter.name.replace('_', '-')}"
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
     if parameter.name == "output_dir":
-        command.add_argument(flag, required=True, help="the folder for the tables that the job stores")
+        command.add_argument(flag, required=True, help="the folder for the stored tables")
     elif kind is bool:
         command.add_argument(flag, action="store_true")
     else:

@@ -10,7 +10,7 @@ def varies(value: str) -> str:
 
 def sample_stddev(value: str) -> str:
     """Aggregate: exactly 0 for equal values, and null for fewer than two."""
-    return f"CASE WHEN {varies(value)} THEN stddev_samp({value}) WHEN count({value}) > 1 THEN 0D END"
+    return f"IF({varies(value)}, stddev_samp({value}), IF(count({value}) > 1, 0D, NULL))"
 
 
 def correlation(x: str, y: str) -> str:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from feeline.frames import extend, project, summarize, union_all
 from feeline.functions.statistics import share_shift_score
 from feeline.operators.change_effects import before_and_after, settled_checkouts
 from feeline.operators.columns import CHANGE, METHOD, PAIR
-from feeline.operators.frames import extend, project, summarize, union_all
 from feeline.operators.terms import with_cost
 from feeline.sources.scratch import stage
 

@@ -17,10 +17,10 @@ from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 
+from feeline.frames import all_present, extend, over, project, summarize, union_all
 from feeline.functions.dates import month_of
 from feeline.operators.change_effects import settled_checkouts
 from feeline.operators.columns import METHOD, PAIR, RATES
-from feeline.operators.frames import all_present, extend, over, project, summarize, union_all
 from feeline.operators.price_book import PriceBook
 from feeline.operators.skew import broadcast_if_small
 from feeline.sources.scratch import stage
@@ -56,6 +56,7 @@ def episodes(
         "coalesce(segment, 'unknown') AS segment",
         "month",
         "treated",
+        "variable_rate_move",
         "volume_after > 0 AS still_selling",
         outcomes,
     ).where("change IS NOT NULL")
@@ -112,6 +113,7 @@ def _treatment(months: DataFrame, book: PriceBook) -> DataFrame:
         moves.where("fixed_rate_move >= 0 AND variable_rate_move >= 0"),
         *PAIR,
         "month",
+        "variable_rate_move",
         treated="fixed_rate_move > 0 OR variable_rate_move > 0",
     )
 
@@ -128,6 +130,7 @@ def average_effects(episodes: DataFrame, confidence: float = 0.95) -> DataFrame:
         ["outcome", "scope", "customer_id"],
         treated="count_if(treated)",
         controls="count_if(NOT treated)",
+        rise="sum(variable_rate_move)",
         gain="sum(IF(treated, residual, 0))",
         influence="sum(weight * residual)",
     )
@@ -143,6 +146,7 @@ def average_effects(episodes: DataFrame, confidence: float = 0.95) -> DataFrame:
         n_treated="sum(treated)",
         n_controls="sum(controls)",
         n_customers="count(*)",
+        avg_variable_rise="double(sum(rise)) / sum(treated)",
         effect=effect,
         std_error=f"sqrt(greatest({squares}, 0) * count(*) / (count(*) - 1)) / sum(treated)",
     )

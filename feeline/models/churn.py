@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from feeline.frames import project, summarize
 from feeline.functions.dates import date_literal
 from feeline.models.logistic import LogisticModel
 from feeline.operators.columns import PAIR
-from feeline.operators.frames import project, summarize
 
 _FEATURES = {
     "recent_changes": "log1p(coalesce(n_changes, 0))",

@@ -3,17 +3,18 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feeline.frames import extend, project, summarize
 from feeline.functions.money import or_zero
 from feeline.models.logistic import LogisticModel
 from feeline.operators.change_effects import settled_checkouts
 from feeline.operators.columns import METHOD, RATES
-from feeline.operators.frames import extend, project, summarize
 from feeline.operators.price_book import PriceBook
 from feeline.operators.skew import broadcast_if_small
 from feeline.sources.scratch import stage
+from feeline.sources.tables import Table
 
 # A method's own conversion counts for half once it has this many checkouts.
 _PRIOR_CHECKOUTS = 20
@@ -67,7 +68,8 @@ class ConversionModel:
     def fit(cls, priced: DataFrame) -> Self:
         training = stage(priced.selectExpr(*METHOD, "amount", *RATES, "paid"))
         overall = f"{training.selectExpr('(count_if(paid) + 1) / (count(*) + 2)').first()[0]!r}D"
-        own = f"((count_if(paid) + {_PRIOR_CHECKOUTS} * {overall}) / (count(*) + {_PRIOR_CHECKOUTS}))"
+        prior = _PRIOR_CHECKOUTS
+        own = f"((count_if(paid) + {prior} * {overall}) / (count(*) + {prior}))"
         usual = {
             f"usual_{rate}": f"percentile_approx({rate}, 0.5) FILTER (WHERE {rate} > 0)"
             for rate in RATES
@@ -77,6 +79,15 @@ class ConversionModel:
         examples = _with_features(training, methods)
         return cls(methods, LogisticModel.fit(examples, "paid", list(_FEATURES), _PENALTY))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        methods = Table(spark, f"{path}/methods").read()
+        return cls(methods, LogisticModel.load(spark, f"{path}/regression"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        Table(spark, f"{path}/methods").replace(self.methods)
+        self.regression.save(spark, f"{path}/regression")
+
     def score(self, priced: DataFrame) -> DataFrame:
         """Add ``p_paid``. A method that was not seen in training counts as an average one."""
         featured = _with_features(priced, self.methods)
@@ -85,4 +96,5 @@ class ConversionModel:
 
 def _with_features(priced: DataFrame, methods: DataFrame) -> DataFrame:
     profiles = broadcast_if_small(methods.withColumnRenamed("payment_method_id", "_method"))
-    return extend(priced.join(profiles, F.expr("payment_method_id <=> _method"), "left"), **_FEATURES)
+    joined = priced.join(profiles, F.expr("payment_method_id <=> _method"), "left")
+    return extend(joined, **_FEATURES)

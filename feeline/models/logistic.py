@@ -8,8 +8,9 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
-from feeline.operators.frames import project
+from feeline.frames import project
 from feeline.sources.scratch import stage
+from feeline.sources.tables import Table
 
 _INTERCEPT = "(intercept)"
 # The weight of one made-up example of each class, which keeps an empty or one-class fit defined.
@@ -42,15 +43,16 @@ class LogisticModel:
         return cls(fitted.intercept, weights)
 
     @classmethod
-    def from_frame(cls, coefficients: DataFrame) -> Self:
-        weights = {row.feature: row.weight for row in coefficients.collect()}
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        weights = {row.feature: row.weight for row in Table(spark, path).read().collect()}
         return cls(weights.pop(_INTERCEPT), weights)
 
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """One row of ``feature`` and ``weight`` per coefficient."""
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a table with a ``feature`` and its ``weight`` in each row."""
         terms = {_INTERCEPT: self.intercept, **self.weights}
         pairs = ", ".join(f"'{name}', {weight!r}D" for name, weight in terms.items())
-        return spark.sql(f"SELECT stack({len(terms)}, {pairs}) AS (feature, weight)")
+        coefficients = spark.sql(f"SELECT stack({len(terms)}, {pairs}) AS (feature, weight)")
+        Table(spark, path).replace(coefficients)
 
     @property
     def probability(self) -> str:

@@ -4,8 +4,8 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
+from feeline.frames import extend, summarize
 from feeline.functions.statistics import sample_stddev
-from feeline.operators.frames import extend, summarize
 from feeline.sources.scratch import stage
 
 _LARGE_MOVE = "0.002BD"

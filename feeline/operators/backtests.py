@@ -1,12 +1,14 @@
 """What history would have earned under other prices, and how volume responds to price."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 
-from feeline.functions.dates import month_of
-from feeline.functions.money import FEE_TOTAL, bounded, fee, or_zero, total
+from feeline.frames import UP_TO_THIS_ROW, all_present, extend, over, project, summarize
+from feeline.functions.dates import date_literal, month_of
+from feeline.functions.money import FEE_TOTAL, bounded, fee, or_zero, rate_delta, total
 from feeline.functions.statistics import varies
-from feeline.operators.columns import BOUNDS, METHOD, PAIR
-from feeline.operators.frames import UP_TO_THIS_ROW, all_present, extend, over, project, summarize
+from feeline.operators.columns import BOUNDS, METHOD, PAIR, RATES
 from feeline.operators.price_book import PriceBook, RuleSource
 from feeline.operators.rating import rate_rows
 
@@ -39,6 +41,30 @@ def discounts(payments: DataFrame, custom: DataFrame, default: DataFrame) -> Dat
     )
 
 
+def outlook(payments: DataFrame, book: PriceBook, as_of: date, days: int) -> DataFrame:
+    """The pairs whose rates will differ ``days`` after ``as_of``, by the rules as they stand.
+
+    Expiries and default changes count as well as new custom terms. ``fee_delta`` is what the
+    later rates would have added to the pair's payments of the ``days`` ending with ``as_of``.
+    """
+    first_day, last_day = date_literal(as_of - timedelta(days - 1)), date_literal(as_of)
+    recent = payments.where(f"payment_date BETWEEN {first_day} AND {last_day}")
+    compared = summarize(
+        recent.where(all_present(*PAIR, "total_volume")),
+        PAIR,
+        n_payments="count(*)",
+        total_volume="sum(total_volume)",
+    )
+    for side, day in (("old", as_of), ("new", as_of + timedelta(days))):
+        price = {f"{side}_{name}": name for name in ("priority_name", *RATES)}
+        compared = project(book.attach_on(compared, day), *compared.columns, **price)
+    fixed, variable = (rate_delta(f"new_{rate}", f"old_{rate}") for rate in RATES)
+    return extend(
+        compared.where(f"{fixed} <> 0 OR {variable} <> 0"),
+        fee_delta=f"CAST({fixed} * n_payments + {variable} * total_volume AS {FEE_TOTAL})",
+    )
+
+
 def neutral_rates(payments: DataFrame, book: PriceBook) -> DataFrame:
     """Per method, the lowest flat variable rate that earns at least what history did.
 

@@ -4,6 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
+from feeline.frames import UP_TO_THIS_ROW, all_present, extend, over, project, summarize
 from feeline.functions.dates import month_of
 from feeline.functions.money import (
     FEE_TOTAL,
@@ -15,7 +16,6 @@ from feeline.functions.money import (
 )
 from feeline.operators.columns import BOUNDS, PAYMENT
 from feeline.operators.corrections import latest_deliveries
-from feeline.operators.frames import UP_TO_THIS_ROW, all_present, extend, over, project, summarize
 from feeline.operators.price_book import PriceBook
 from feeline.operators.rating import rate_rows
 from feeline.operators.terms import with_fx_rate

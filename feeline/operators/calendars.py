@@ -5,18 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feeline.frames import all_present, extend, over, project, struct_of, summarize, union_all
 from feeline.functions.dates import END_OF_TIME, month_of
 from feeline.functions.money import or_zero
 from feeline.operators.columns import METHOD, PAIR, RANGE, RATES
-from feeline.operators.frames import (
-    all_present,
-    extend,
-    over,
-    project,
-    struct_of,
-    summarize,
-    union_all,
-)
 from feeline.operators.intervals import FINE, join_covering
 from feeline.operators.price_book import PriceBook, RuleSource
 from feeline.operators.segments import rule_ranges, winning_segments, with_gaps

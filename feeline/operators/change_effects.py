@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from feeline.frames import UP_TO_THIS_ROW, extend, over, project, summarize
 from feeline.functions.dates import NEVER
 from feeline.functions.money import FEE_TOTAL, VOLUME_TOTAL
 from feeline.functions.statistics import correlation
 from feeline.operators.columns import CHANGE, METHOD, PAIR
-from feeline.operators.frames import UP_TO_THIS_ROW, extend, over, project, summarize
 from feeline.operators.intervals import COARSE, join_covering, with_period_totals
 from feeline.operators.price_book import RuleSource
 
@@ -90,7 +90,7 @@ def fee_impact(changes: DataFrame, payments: DataFrame, custom: DataFrame) -> Da
 
 
 def change_history(payments: DataFrame, changes: DataFrame, days: int = 90) -> DataFrame:
-    """Give each payment the days since its pair's last change, and the changes in the last ``days``.
+    """Give each payment the age of its pair's last change, and the changes in the last ``days``.
 
     Nothing after the payment's date counts. Both figures follow from values that only move when
     a change happens or grows too old, so they are worked out per segment and looked up.

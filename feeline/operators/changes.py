@@ -10,10 +10,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from feeline.frames import all_present, project
 from feeline.functions.dates import date_literal, utc_date
 from feeline.functions.money import rate_delta
 from feeline.operators.columns import BOUNDS, PAIR, RANGE, RATES
-from feeline.operators.frames import all_present, project
 from feeline.operators.skew import with_previous
 
 FIXED_DELTA = rate_delta("fixed_rate", "previous.fixed_rate")

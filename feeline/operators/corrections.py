@@ -2,17 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from feeline.frames import extend, greatest_per_key, having_keys, project, summarize, union_all
 from feeline.functions.dates import month_of
 from feeline.functions.money import fee, total
 from feeline.operators.columns import PAIR, PAYMENT, RATES
-from feeline.operators.frames import (
-    extend,
-    greatest_per_key,
-    having_keys,
-    project,
-    summarize,
-    union_all,
-)
+from feeline.operators.intervals import COARSE, join_covering
 from feeline.operators.price_book import PriceBook, RuleSource
 from feeline.operators.rating import rate_rows, with_fees
 from feeline.operators.segments import SEGMENT, overlay, winning_segments
@@ -66,44 +60,39 @@ def edited_rules(custom: DataFrame, edits: DataFrame) -> DataFrame:
     return union_all([untouched, surviving_rules(latest_edits(edits)).drop("edited")])
 
 
-def repriced_days(custom: DataFrame, edits: DataFrame) -> DataFrame:
-    """Segments on which ``edits`` change the custom price, with the ``old`` and ``new`` rates.
-
-    Either struct is null where no custom rule is in force. Only the timelines that an edit
-    enters or leaves are resolved.
-    """
-    left = custom.join(edits.selectExpr("pricing_id"), "pricing_id", "left_semi")
-    touched = having_keys(custom, left.selectExpr(*PAIR).union(edits.selectExpr(*PAIR)))
-    versions = {"old": touched, "new": edited_rules(touched, edits)}
-    layers = {
-        name: winning_segments(rules, PAIR, RATES).selectExpr(*PAIR, *SEGMENT, *RATES)
-        for name, rules in versions.items()
-    }
-    return overlay(layers, PAIR).where("NOT old <=> new")
+def versions_of_edited(custom: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every form that an edited rule has had: as it was stored, and as each edit left it."""
+    originals = custom.join(edits.selectExpr("pricing_id"), "pricing_id", "left_semi")
+    return union_all([originals, edits])
 
 
-def repriced_payments(payments: DataFrame, custom: DataFrame, edits: DataFrame) -> DataFrame:
-    """The payments that fall on ``repriced_days``, with its ``old`` and ``new`` columns."""
-    source = RuleSource.custom(custom)
-    hit = source.join(payments, "payment_date", repriced_days(custom, edits), "inner")
-    return project(hit, *PAYMENT, old=f"{source.prefix}old", new=f"{source.prefix}new")
+def edited_timelines(custom: DataFrame, edits: DataFrame) -> DataFrame:
+    """The unedited rules of each timeline that an edit enters or leaves."""
+    return having_keys(custom, versions_of_edited(custom, edits).selectExpr(*PAIR))
 
 
 def fee_corrections(
-    payments: DataFrame, custom: DataFrame, default: DataFrame, edits: DataFrame
+    payments: DataFrame, old_custom: DataFrame, new_custom: DataFrame, default: DataFrame
 ) -> DataFrame:
-    """The payments whose fee changes under ``edits``, with the fee before and after."""
-    listed = PriceBook(RuleSource.default(default)).attach(
-        repriced_payments(payments, custom, edits)
-    )
+    """The payments whose fee differs between two sets of custom rules, with both fees.
+
+    The sets are compared first, which leaves the few ranges of days on which they disagree. The
+    payments are then joined once, to those ranges, instead of being rated twice.
+    """
+    layers = {
+        side: winning_segments(rules, PAIR, RATES).selectExpr(*PAIR, *SEGMENT, *RATES)
+        for side, rules in (("old", old_custom), ("new", new_custom))
+    }
+    disputed = overlay(layers, PAIR).where("NOT old <=> new")
+    affected = join_covering(payments, "payment_date", disputed, PAIR, COARSE, prefix="_")
     fees = {
         f"{side}_fee": (
-            f"IF({side} IS NULL, {fee()}, {fee(f'{side}.fixed_rate', f'{side}.variable_rate')})"
+            f"IF(_{side} IS NULL, {fee()}, {fee(f'_{side}.fixed_rate', f'_{side}.variable_rate')})"
         )
-        for side in ("old", "new")
+        for side in layers
     }
-    changed = project(listed, *PAYMENT, **fees).where("old_fee <> new_fee")
-    return extend(changed, fee_delta="new_fee - old_fee")
+    compared = project(PriceBook(RuleSource.default(default)).attach(affected), *PAYMENT, **fees)
+    return extend(compared.where("old_fee <> new_fee"), fee_delta="new_fee - old_fee")
 
 
 def rated_as_known(rated: DataFrame, book: PriceBook) -> DataFrame:

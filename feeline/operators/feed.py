@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from feeline.frames import extend
 from feeline.functions.payloads import iso_date, json_fields, plain_amount
 from feeline.operators.columns import PAYMENT
-from feeline.operators.frames import extend
 
 ACCEPTED = "status = 'ok'"
 
@@ -38,4 +38,5 @@ def accepted_payments(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_messages(parsed: DataFrame) -> DataFrame:
-    return parsed.where(f"NOT {ACCEPTED}").selectExpr("message_id", "received_at", "status", "payload")
+    rejected = parsed.where(f"NOT {ACCEPTED}")
+    return rejected.selectExpr("message_id", "received_at", "status", "payload")

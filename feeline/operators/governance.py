@@ -6,11 +6,11 @@ from decimal import Decimal
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from feeline.frames import extend, over, project, summarize
 from feeline.functions.dates import days_to_anniversary, month_of
 from feeline.functions.money import decimal_literal
 from feeline.functions.statistics import beyond_sigmas, sample_stddev
 from feeline.operators.columns import CHANGE, METHOD, PAIR
-from feeline.operators.frames import extend, over, project, summarize
 from feeline.operators.skew import broadcast_if_small
 
 # The variable-rate move as a whole number of basis points.

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feeline.operators.frames import (
+from feeline.frames import (
     UP_TO_THIS_ROW,
     all_present,
     columns_except,
@@ -48,9 +48,6 @@ COARSE = Wheel(days=180, slots=6)
 # For price lists with a handful of keys: few comparisons for each day.
 FINE = Wheel(days=30, slots=64)
 
-# Roughly how many copies of a range the wheels make.
-_COPIES = 4
-
 
 def join_covering(
     points: DataFrame,
@@ -79,8 +76,8 @@ def join_covering(
         f"{day} < {prefix}valid_to",
     ]
     slotted = points.selectExpr("*", f"{wheel.slot(wheel.period(day))} AS _slot")
-    joined = slotted.join(broadcast_if_small(copies, _COPIES), F.expr(" AND ".join(conditions)), how)
-    return joined.drop("_slot", "_period")
+    sized = broadcast_if_small(copies, growth=wheel.slots)
+    return slotted.join(sized, F.expr(" AND ".join(conditions)), how).drop("_slot", "_period")
 
 
 def summed_by_day_where_hot(facts: DataFrame, keys: Sequence[str]) -> DataFrame:

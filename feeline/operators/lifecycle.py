@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from feeline.frames import all_present, extend, over, project, summarize
 from feeline.functions.dates import month_of, months_apart
 from feeline.functions.money import total
-from feeline.operators.frames import all_present, extend, over, project, summarize
 from feeline.operators.skew import broadcast_if_small
 
 _ON_CUSTOM_TERMS = "priority_name = 'custom_pricing'"
@@ -13,7 +13,7 @@ _SKETCH_BITS = 13
 
 
 def path_to_custom_terms(rated: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Per customer: when it first paid, when first on its own terms, and what it paid until then."""
+    """Per customer: when it first paid, when first on its own terms, and its fees until then."""
     daily = summarize(
         rated,
         ["customer_id", "payment_date"],

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame
 
 from feeline.functions.dates import month_of
-from feeline.operators.columns import PAYMENT
+from feeline.operators.columns import PAIR, PAYMENT
 from feeline.operators.corrections import (
     edited_rules,
     latest_deliveries,
     latest_edits,
-    repriced_payments,
+    versions_of_edited,
 )
+from feeline.operators.intervals import COARSE, join_covering
 from feeline.operators.price_book import PriceBook
 from feeline.operators.rating import rate_rows
+from feeline.operators.segments import coverage_segments
 from feeline.sources.merge import upsert
 from feeline.sources.tables import NO_VALUE, Table
 
@@ -42,13 +44,14 @@ def rerate_touched_months(
     """Bring the table of ``rate_all_months`` up to date, and return the months that were redone.
 
     ``payments`` holds all payments, ``arrivals`` those of them that are new, and ``custom`` the
-    rules before ``edits``. A month is redone if a payment arrived in it, or if an edit changes
-    the price of one of its payments. It is rebuilt from ``payments``, so redoing it twice doubles
-    nothing.
+    rules before ``edits``. A month is redone if a payment arrived in it, or if any version of
+    an edited rule covers one of its payments. It is rebuilt from ``payments``, so redoing it twice
+    doubles nothing.
     """
-    repriced = repriced_payments(table.read(), custom, edits)
+    edited_days = coverage_segments(versions_of_edited(custom, edits), PAIR).where("n_rules > 0")
+    covered = join_covering(table.read(), "payment_date", edited_days, PAIR, COARSE, "_edited_")
     months = table.partitioning.of(
-        arrivals.selectExpr("payment_date").union(repriced.selectExpr("payment_date"))
+        arrivals.selectExpr("payment_date").union(covered.selectExpr("payment_date"))
     )
     if months:
         book = PriceBook.standard(edited_rules(custom, edits), default)

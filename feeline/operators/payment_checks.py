@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame
 
+from feeline.frames import extend, project, struct_of, summarize, union_all
 from feeline.functions.dates import RULE_END
 from feeline.functions.money import FEE_TOTAL, fee, or_zero, total
 from feeline.operators.columns import FEES, PAIR, PAYMENT, RATES
-from feeline.operators.frames import extend, project, struct_of, summarize, union_all
 from feeline.operators.intervals import with_period_totals
 from feeline.operators.price_book import PriceBook, RuleSource
 from feeline.operators.rating import rate_rows
 from feeline.operators.segments import can_apply, coverage_segments, rule_ranges
-from feeline.operators.skew import hot_key_filter, with_group_totals
+from feeline.operators.skew import with_group_totals
 from feeline.sources.scratch import stage
 
 # One custom and one default rule may well be in force together.
@@ -26,12 +26,9 @@ def irregular_matches(payments: DataFrame, book: PriceBook) -> DataFrame:
     null for rows without an id, which never get a rule.
     """
     counts = [f"{source.name}_cnt" for source in book.sources]
-    pooled = with_group_totals(
-        book.count_matches(payments.selectExpr(*PAYMENT)),
-        "payment_id",
-        {name: f"sum({name})" for name in counts},
-        hot_key_filter(payments, ["payment_id"]),
-    )
+    sums = {f"pooled_{name}": f"sum({name})" for name in counts}
+    rows = with_group_totals(payments.selectExpr(*PAYMENT), "payment_id", sums, book.count_matches)
+    pooled = project(rows, *PAYMENT, **dict(zip(counts, sums, strict=True)))
     return extend(pooled, total_matches=" + ".join(counts)).where(f"{_UNPRICED} OR {_OVERMATCHED}")
 
 
@@ -52,9 +49,7 @@ def negative_fees(rated: DataFrame) -> DataFrame:
 def repeated_ids(payments: DataFrame) -> DataFrame:
     """Ids with several rows, how many differ, and whether they could need different rules."""
     identified = payments.where("payment_id IS NOT NULL").selectExpr(*PAYMENT)
-    counted = with_group_totals(
-        identified, "payment_id", {"n_rows": "count(*)"}, hot_key_filter(identified, ["payment_id"])
-    )
+    counted = with_group_totals(identified, "payment_id", {"n_rows": "count(*)"})
     versions = counted.where("n_rows > 1").distinct()
     lookup = struct_of(*PAIR, "payment_date")
     return summarize(
@@ -115,7 +110,7 @@ def _finalists(won: DataFrame, source: RuleSource) -> DataFrame:
 
 
 def coverage_gaps(payments: DataFrame, book: PriceBook) -> DataFrame:
-    """The runs of days inside a timeline that none of its rules covers, and the payments in them."""
+    """The runs of days inside a timeline that no rule covers, and the payments in them."""
 
     def gaps_of(source: RuleSource) -> DataFrame:
         gaps = coverage_segments(source.rules, source.keys).where("n_rules = 0").drop("n_rules")

@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feeline.concurrency import map_concurrently
-from feeline.functions.dates import date_literal
-from feeline.operators.columns import METHOD, PAIR, RATES
-from feeline.operators.frames import (
+from feeline.frames import (
     UP_TO_THIS_ROW,
     columns_except,
     extend,
@@ -21,6 +19,8 @@ from feeline.operators.frames import (
     struct_of,
     summarize,
 )
+from feeline.functions.dates import date_literal
+from feeline.operators.columns import METHOD, PAIR, RATES
 from feeline.operators.intervals import COARSE, FINE, Wheel, join_covering
 from feeline.operators.segments import coverage_segments, rule_ranges, winning_segments
 from feeline.operators.skew import broadcast_if_small

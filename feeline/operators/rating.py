@@ -4,13 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from feeline.frames import extend, greatest_per_key, project, struct_of
 from feeline.functions.dates import local_date
 from feeline.functions.money import fee, or_zero
 from feeline.operators.columns import FEES, PAYMENT, RANGE, RATES
-from feeline.operators.frames import extend, greatest_per_key, project, struct_of
 from feeline.operators.price_book import PRECEDENCE, PriceBook, RuleSource
 from feeline.operators.segments import rule_ranges
-from feeline.operators.skew import hot_key_filter, with_group_totals
+from feeline.operators.skew import with_group_totals
 
 # Across sources, the rule that is greatest by these expressions wins.
 _RANK = ("-priority_id", *PRECEDENCE)
@@ -53,9 +53,8 @@ def rate_by_id(payments: DataFrame, book: PriceBook) -> DataFrame:
     same fees without the shuffle by id.
     """
     rule = f"IF(priority_id IS NULL, NULL, {struct_of(*_RANK, *RATES)})"
-    own = project(book.attach(payments), "payment_id", "total_volume", rule=rule)
     shared = with_group_totals(
-        own, "payment_id", {"best": "max(rule)"}, hot_key_filter(payments, ["payment_id"])
+        payments.selectExpr(*PAYMENT), "payment_id", {"best": f"max({rule})"}, book.attach
     )
     rated = with_fees(shared.selectExpr("payment_id", "total_volume", "best.*"))
     return rated.selectExpr("payment_id", "total_volume", *FEES)

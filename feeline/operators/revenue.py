@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feeline.frames import all_present, project, summarize
 from feeline.functions.dates import month_of
 from feeline.functions.money import VOLUME_TOTAL, total
 from feeline.operators.columns import METHOD, PAIR
-from feeline.operators.frames import all_present, project, summarize
 from feeline.operators.terms import with_cost
 from feeline.sources.scratch import stage
 

@@ -8,11 +8,11 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
+from feeline.frames import all_present, having_keys, project, summarize, union_all
 from feeline.functions.dates import RULE_END
 from feeline.functions.money import decimal_literal, rate_delta
 from feeline.operators.changes import RATES_MOVED, change_events, comparable, with_predecessor
-from feeline.operators.columns import PAIR, RANGE, RATES
-from feeline.operators.frames import all_present, having_keys, project, summarize, union_all
+from feeline.operators.columns import BOUNDS, PAIR, RANGE, RATES
 from feeline.operators.intervals import COARSE, join_covering
 from feeline.operators.price_book import PriceBook, RuleSource
 from feeline.operators.segments import rule_ranges
@@ -47,11 +47,10 @@ def touching_ranges(rules: DataFrame, keys: Sequence[str]) -> DataFrame:
             other_valid_from, other_ends_at, starts_at, ends_at)
         AS (a_starts_at, a_ends_at, b_starts_at, b_ends_at)
     """
-    repeated = repeat_rows(
-        project(pairs, *keys, *RANGE, "other_valid_from", "other_ends_at", n="copies * other_copies"),
-        "n",
+    counted = project(
+        pairs, *keys, *RANGE, "other_valid_from", "other_ends_at", n="copies * other_copies"
     )
-    return repeated.selectExpr(*keys, both_orders)
+    return repeat_rows(counted, "n").selectExpr(*keys, both_orders)
 
 
 def true_overlaps(book: PriceBook) -> DataFrame:
@@ -145,6 +144,16 @@ def missing_rates(rules: DataFrame) -> DataFrame:
     return rules.where("fixed_rate IS NULL AND variable_rate IS NULL")
 
 
+def contradictory_bounds(book: PriceBook) -> DataFrame:
+    """Rules whose minimum fee is above their cap. They charge the cap on every payment."""
+    return union_all(
+        source.rules.where("min_fee > max_fee").selectExpr(
+            f"'{source.name}' AS src", "pricing_id", *source.keys, *RANGE, *BOUNDS
+        )
+        for source in book.sources
+    )
+
+
 def rates_out_of_bounds(
     rules: DataFrame, lowest: Decimal | None = Decimal(0), highest: Decimal | None = None
 ) -> DataFrame:

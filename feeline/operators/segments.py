@@ -10,8 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from feeline.functions.dates import END_OF_TIME, RULE_END
-from feeline.operators.frames import (
+from feeline.frames import (
     BEFORE_THIS_ROW,
     UP_TO_THIS_ROW,
     all_present,
@@ -22,6 +21,7 @@ from feeline.operators.frames import (
     summarize,
     union_all,
 )
+from feeline.functions.dates import END_OF_TIME, RULE_END
 from feeline.operators.intervals import summed_by_day_where_hot
 from feeline.operators.skew import condensed
 

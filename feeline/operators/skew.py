@@ -12,7 +12,7 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feeline.operators.frames import (
+from feeline.frames import (
     BEFORE_THIS_ROW,
     columns_except,
     extend,
@@ -78,28 +78,29 @@ def condensed(
 
 
 def with_group_totals(
-    rows: DataFrame, key: str, aggregates: Mapping[str, str], hot: str | None
+    rows: DataFrame,
+    key: str,
+    aggregates: Mapping[str, str],
+    enrich: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Give each row the named aggregates over all rows of its key; null if its key is null.
 
-    ``hot`` comes from ``hot_key_filter``, which the caller can run on something cheaper to scan
-    than ``rows``. Null and hot keys are salted with the partition that the row came from, which
-    is the same when a task is retried.
+    ``enrich`` first adds the columns that the aggregates need. It is a step of its own so that
+    the search for hot keys does not have to run it. The rows of a hot key are never shuffled:
+    their totals are aggregated and sent back to them.
     """
-    spread = f"{key} IS NULL OR {hot or 'false'}"
-    salted = extend(rows, _salt=f"IF({spread}, spark_partition_id(), 0)")
+    # Rows without a key belong to no group, so their content decides where they go.
+    salted = rows.selectExpr("*", f"IF({key} IS NULL, hash(*), 0) AS _salt")
+    hot = hot_key_filter(salted, [key, "_salt"])
+    enriched = enrich(salted) if enrich else salted
     window = over([key, "_salt"])
-    totals = {name: f"{value} {window}" for name, value in aggregates.items()}
-    if hot:
-        whole = {f"_whole_{name}": value for name, value in aggregates.items()}
-        # One row per hot key, so at most _MAX_HOT_KEYS.
-        salted = salted.join(F.broadcast(summarize(rows.where(hot), [key], **whole)), key, "left")
-        totals = {name: f"coalesce(_whole_{name}, {value})" for name, value in totals.items()}
-    return project(
-        salted,
-        *columns_except(rows, totals),
-        **{name: f"IF({key} IS NULL, NULL, {value})" for name, value in totals.items()},
-    )
+    totals = {name: f"IF({key} IS NULL, NULL, {agg} {window})" for name, agg in aggregates.items()}
+    if not hot:
+        return extend(enriched, **totals).drop("_salt")
+    many = enriched.where(hot)
+    # One row per hot key, so at most _MAX_HOT_KEYS.
+    split = many.join(F.broadcast(summarize(many, [key], **aggregates)), key, "left")
+    return extend(enriched.where(f"NOT {hot}"), **totals).unionByName(split).drop("_salt")
 
 
 def with_previous(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feeline.frames import all_present, columns_except, extend, over, project, summarize
 from feeline.functions.dates import NEVER, month_of
 from feeline.functions.money import (
     VOLUME_TOTAL,
@@ -12,7 +13,6 @@ from feeline.functions.money import (
     millionths_to_cents,
 )
 from feeline.operators.columns import BOUNDS, METHOD, PAIR
-from feeline.operators.frames import all_present, columns_except, extend, over, project, summarize
 from feeline.operators.intervals import FINE, join_covering
 from feeline.operators.price_book import PriceBook, RuleSource
 from feeline.operators.segments import winning_segments
@@ -102,7 +102,7 @@ def with_charged_fee(rated: DataFrame) -> DataFrame:
 
 
 def with_fx_rate(payments: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Add ``fx_rate``: the currency's latest quote on or before the payment date, however old."""
+    """Add ``quoted_on`` and ``fx_rate`` of the latest quote by the payment date, however old."""
     usable = quotes.where("currency IS NOT NULL AND quoted_on IS NOT NULL AND fx_rate IS NOT NULL")
     daily = summarize(usable, ["currency", "quoted_on"], fx_rate="max_by(fx_rate, quote_id)")
     ranges = project(
@@ -113,7 +113,8 @@ def with_fx_rate(payments: DataFrame, quotes: DataFrame) -> DataFrame:
         valid_to=f"lead(quoted_on, 1, {NEVER}) {over(['currency'], 'quoted_on')}",
     )
     joined = join_covering(payments, "payment_date", ranges, ["currency"], FINE, "_quote_", "left")
-    return project(joined, *columns_except(payments, ["fx_rate"]), fx_rate="_quote_fx_rate")
+    quote = {"quoted_on": "_quote_valid_from", "fx_rate": "_quote_fx_rate"}
+    return project(joined, *columns_except(payments, quote), **quote)
 
 
 def with_converted_fee(rated: DataFrame, quotes: DataFrame, amount: str = "total_fee") -> DataFrame:

@@ -55,7 +55,8 @@ MONTHLY_RISES_AND_CUTS = f"""
 """
 
 MOST_CHANGED_CUSTOMERS = f"""
-    SELECT *, row_number() OVER (PARTITION BY year ORDER BY n_changes DESC, customer_id)::INT AS rank
+    SELECT *,
+           row_number() OVER (PARTITION BY year ORDER BY n_changes DESC, customer_id)::INT AS rank
     FROM (SELECT year(starts_at)::INT AS year, customer_id, count(*) AS n_changes
           FROM {DATED_CHANGES} GROUP BY ALL)
     QUALIFY rank <= 10
@@ -70,7 +71,8 @@ CHANGES_BY_DISTANCE_TO_RENEWAL = f"""
            avg(abs(variable_delta)) AS avg_abs_variable_delta
     FROM (SELECT *, list_min([
                      abs(starts_at - (contract_start + to_years(n::INT))::DATE)
-                     FOR n IN range(1, abs(year(starts_at) - year(contract_start)) + 3)]) AS distance
+                     FOR n IN range(1, abs(year(starts_at) - year(contract_start)) + 3)
+                 ]) AS distance
           FROM {DATED_CHANGES} LEFT JOIN customer_contracts USING (customer_id))
     GROUP BY ALL
 """

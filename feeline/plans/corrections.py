@@ -79,12 +79,15 @@ def rerate_payments(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Re-rate all history under the edited rules, and store the payments whose fee changes."""
-    changed = corrections.fee_corrections(*read_inputs(spark, input_dir, *_EDITED_HISTORY))
+    payments, custom, default, edits = read_inputs(spark, input_dir, *_EDITED_HISTORY)
+    before = corrections.edited_timelines(custom, edits)
+    after = corrections.edited_rules(before, edits)
+    changed = corrections.fee_corrections(payments, before, after, default)
     return publish(changed, output_dir, "rerate_payments")
 
 
 def backdated_rule_corrections(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Work out what to backfill because rules were entered after the payments they cover came in."""
+    """Work out what to backfill for rules entered after the payments they cover came in."""
     book, payments = read_book(spark, input_dir, PAYMENTS)
     return corrections.backdating_corrections(payments, book)
 

@@ -1,5 +1,6 @@
 """Jobs for billing, revenue reporting and customer lifecycle."""
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,6 +104,14 @@ def custom_discount_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
     return backtests.discounts(*inputs)
 
 
+def price_outlook(
+    spark: SparkSession, input_dir: str, as_of: date = date(2024, 12, 31), days: int = 90
+) -> DataFrame:
+    """Show whose price is about to move, through new terms or an expiry, and what that is worth."""
+    book, payments = read_book(spark, input_dir, PAYMENTS)
+    return backtests.outlook(payments, book, as_of, days)
+
+
 def revenue_neutral_rate(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find per method the one flat variable rate that would have earned history's revenue."""
     book, payments = read_book(spark, input_dir, PAYMENTS)

@@ -19,7 +19,8 @@ _INVOICEABLE = f"""
 
 INVOICES = f"""{rating(_INVOICEABLE)},
     lines AS (
-        SELECT *, if(priority_id IS NULL, NULL, {CHARGED_FEE} * {FX_RATE}) AS amount FROM rated AS p)
+        SELECT *, if(priority_id IS NULL, NULL, {CHARGED_FEE} * {FX_RATE}) AS amount
+        FROM rated AS p)
     SELECT customer_id, {PAYMENT_MONTH} AS month, currency,
            count(amount) AS n_billed, count(*) - count(amount) AS n_held,
            round(ifnull(sum(amount), 0), 2)::DECIMAL(38,2) AS amount_due
@@ -83,7 +84,8 @@ MARGINS = f"""{RATING},
         LEFT JOIN method_costs AS c
                ON c.payment_method_id = p.payment_method_id AND c.starts_at <= payment_date
               AND payment_date < ifnull(c.ends_at, DATE '9999-12-31')
-        QUALIFY row_number() OVER (PARTITION BY fact_id ORDER BY c.starts_at DESC, cost_id DESC) = 1)
+        QUALIFY row_number() OVER (
+            PARTITION BY fact_id ORDER BY c.starts_at DESC, cost_id DESC) = 1)
     SELECT customer_id, {PAYMENT_MONTH} AS month,
            count(*) AS n_payments, count(*) - count(outlay) AS n_uncosted,
            {total("total_fee", "outlay IS NOT NULL")} AS revenue, {total("outlay")} AS cost,
@@ -112,7 +114,8 @@ REVENUE_BRIDGE_TO_2024 = f"""{RATING},
 PATH_TO_CUSTOM_TERMS = f"""{RATING},
     history AS (
         SELECT c.customer_id, contract_start, payment_date, total_fee,
-               min(payment_date) FILTER (priority_id = 1) OVER (PARTITION BY c.customer_id) AS reached
+               min(payment_date) FILTER (priority_id = 1)
+                   OVER (PARTITION BY c.customer_id) AS reached
         FROM customer_contracts AS c
         LEFT JOIN rated AS p ON p.customer_id = c.customer_id AND payment_date >= contract_start
         WHERE contract_start IS NOT NULL)
@@ -139,7 +142,8 @@ CUSTOM_DISCOUNTS = f"""{RATING},
     listed AS (
         SELECT fact_id, {fee()} AS standard FROM facts JOIN candidates USING (fact_id)
         WHERE priority_id = 2
-        QUALIFY row_number() OVER (PARTITION BY fact_id ORDER BY starts_at DESC, pricing_id DESC) = 1)
+        QUALIFY row_number() OVER (
+            PARTITION BY fact_id ORDER BY starts_at DESC, pricing_id DESC) = 1)
     SELECT customer_id, count(*) AS n_payments, sum(total_fee) AS custom_fee,
            sum(standard) AS list_fee, sum(standard - total_fee) AS discount,
            count(*) FILTER (total_fee > standard) AS n_above_list
@@ -147,6 +151,30 @@ CUSTOM_DISCOUNTS = f"""{RATING},
     WHERE priority_id = 1 AND total_volume IS NOT NULL GROUP BY ALL
 """
 
+_RECENT_PAIRS_ON_TWO_DAYS = """
+    (SELECT *, unnest([DATE '2024-12-31', DATE '2024-12-31' + 90]) AS day
+     FROM (SELECT customer_id, payment_method_id, count(*) AS n_payments,
+                  sum(total_volume)::DECIMAL(28,2) AS total_volume
+           FROM payments
+           WHERE DATE '2024-12-31' - payment_date BETWEEN 0 AND 89
+             AND customer_id || payment_method_id || total_volume IS NOT NULL
+           GROUP BY ALL))
+"""
+
+PRICE_MOVES_EARLY_IN_2025 = f"""{rating(_RECENT_PAIRS_ON_TWO_DAYS, "day")}
+    SELECT customer_id, payment_method_id, n_payments, total_volume,
+           a.priority_name AS old_priority_name,
+           a.fixed_rate AS old_fixed_rate, a.variable_rate AS old_variable_rate,
+           b.priority_name AS new_priority_name,
+           b.fixed_rate AS new_fixed_rate, b.variable_rate AS new_variable_rate,
+           (n_payments * (b.total_fixed_fee - a.total_fixed_fee)
+            + b.total_variable_fee - a.total_variable_fee)::DECIMAL(38,6) AS fee_delta
+    FROM rated AS a JOIN rated AS b USING (customer_id, payment_method_id, n_payments, total_volume)
+    WHERE a.day < b.day
+      AND (a.total_fixed_fee <> b.total_fixed_fee
+           OR ifnull(a.variable_rate, 0) <> ifnull(b.variable_rate, 0))
+"""
+
 # A bisection over the rate's steps, from -1 (too low) to 10001 (none found).
 REVENUE_NEUTRAL_RATES = f"""
     WITH RECURSIVE sales AS MATERIALIZED (
@@ -182,7 +210,8 @@ PRICE_ELASTICITIES = f"""{rating(_MONTHLY_VOLUMES, "day")},
                count(DISTINCT variable_rate) OVER pair AS n_rates
         FROM rated WHERE variable_rate > 0
         WINDOW pair AS (PARTITION BY customer_id, payment_method_id))
-    SELECT payment_method_id, count(*) AS n_observations, count(DISTINCT customer_id) AS n_customers,
+    SELECT payment_method_id, count(*) AS n_observations,
+           count(DISTINCT customer_id) AS n_customers,
            if(max(n_rates) > 1, sum(x * y) / sum(x * x), NULL) AS elasticity
     FROM centred GROUP BY ALL
 """

@@ -60,7 +60,8 @@ DATED_CHANGES = f"""
 
 
 def fee(fixed: str = "fixed_rate", variable: str = "variable_rate") -> str:
-    return f"(ifnull({fixed}, 0) + ifnull({variable}, 0) * total_volume::DECIMAL(20,2))::DECIMAL(30,6)"
+    wide_volume = "total_volume::DECIMAL(20,2)"
+    return f"(ifnull({fixed}, 0) + ifnull({variable}, 0) * {wide_volume})::DECIMAL(30,6)"
 
 
 def fee_columns() -> str:

@@ -18,7 +18,7 @@ from feeline.sources.schemas import (
     METHOD_COSTS,
     PAYMENTS,
 )
-from feeline.sources.tables import output_folder, publish
+from feeline.sources.tables import output_folder
 
 
 def churn_risk_model(
@@ -27,7 +27,7 @@ def churn_risk_model(
     """Score who will leave within a year, with a stored model learnt from the year before."""
     changes, contracts, payments = read_changes(spark, input_dir, CUSTOMER_CONTRACTS, PAYMENTS)
     model = churn.fit(churn.customers_at(year - 1, contracts, changes, payments))
-    publish(model.to_frame(spark), output_dir, "churn_risk_model")
+    model.save(spark, f"{output_folder(spark, output_dir)}/churn_risk_model")
     return churn.score(churn.customers_at(year, contracts, changes, payments), model)
 
 
@@ -38,12 +38,10 @@ def conversion_model(
     score_from: date = date(2024, 1, 1),
 ) -> DataFrame:
     """Score how likely checkouts are to be paid, with a stored model learnt from earlier ones."""
-    folder = output_folder(spark, output_dir)
     book, checkouts = read_book(spark, input_dir, CHECKOUTS)
     priced = priced_checkouts(checkouts, book)
     model = ConversionModel.fit(priced.where(f"checkout_date < {date_literal(score_from)}"))
-    publish(model.methods, folder, "conversion_model_methods")
-    publish(model.regression.to_frame(spark), folder, "conversion_model")
+    model.save(spark, f"{output_folder(spark, output_dir)}/conversion_model")
     scored = model.score(priced.where(f"checkout_date >= {date_literal(score_from)}"))
     return scored.selectExpr("checkout_id", *RATES, "paid", "p_paid")
 

@@ -4,13 +4,13 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feeline.operators import payment_checks, rule_checks
+from feeline.operators import leakage, payment_checks, rule_checks
 from feeline.operators.columns import METHOD, PAIR
 from feeline.operators.rating import rate_by_id
 from feeline.operators.skew import sorted_by
 from feeline.plans.inputs import read_book
-from feeline.sources.inputs import read_input
-from feeline.sources.schemas import CUSTOM_PRICING, DEFAULT_PRICING, PAYMENTS
+from feeline.sources.inputs import read_input, read_inputs
+from feeline.sources.schemas import CUSTOM_PRICING, DEFAULT_PRICING, FX_RATES, PAYMENTS
 
 
 def qc_custom_overlaps(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -71,6 +71,12 @@ def qc_rate_bounds(
     return rule_checks.rates_out_of_bounds(rule_checks.all_rules(book), lowest, highest).drop("src")
 
 
+def qc_contradictory_bounds(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find custom and default rules whose minimum fee is above their cap."""
+    [book] = read_book(spark, input_dir)
+    return rule_checks.contradictory_bounds(book)
+
+
 def qc_null_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find custom rules with neither rate; they win over the default and charge nothing."""
     custom = read_input(spark, input_dir, CUSTOM_PRICING)
@@ -134,6 +140,18 @@ def qc_repeated_payment_ids(spark: SparkSession, input_dir: str) -> DataFrame:
     return payment_checks.repeated_ids(read_input(spark, input_dir, PAYMENTS))
 
 
+def qc_stale_fx_rates(spark: SparkSession, input_dir: str, max_age_days: int = 4) -> DataFrame:
+    """Find payments converted at a quote older than a long weekend, or with no quote at all."""
+    payments, quotes = read_inputs(spark, input_dir, PAYMENTS, FX_RATES)
+    return leakage.stale_quotes(payments, quotes, max_age_days)
+
+
+def unpriced_payment_causes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Explain why payments found no rule, and what fixing misspelt methods would recover."""
+    inputs = read_inputs(spark, input_dir, PAYMENTS, CUSTOM_PRICING, DEFAULT_PRICING)
+    return leakage.unpriced_causes(*inputs)
+
+
 def rule_usage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the payments each rule matched and won, exposing invalid, unused and shadowed rules."""
     book, payments = read_book(spark, input_dir, PAYMENTS)

@@ -8,7 +8,9 @@ from feeline.plans.inputs_sql import (
     UNTIL,
     VERSIONS,
     fee,
+    rating,
     total,
+    volume_total,
 )
 from feeline.plans.rating_sql import FEES_BY_PAYMENT_ID
 
@@ -29,13 +31,14 @@ def _touching_ranges(table: str, keys: str) -> str:
 
 
 def _duplicate_starts(table: str, keys: str) -> str:
-    return f"FROM (SELECT {keys}, starts_at, count(*) AS cnt FROM {table} GROUP BY ALL) WHERE cnt > 1"
+    return f"SELECT {keys}, starts_at, count(*) AS cnt FROM {table} GROUP BY ALL HAVING cnt > 1"
 
 
 def _breaks(table: str, keys: str) -> str:
     return f"""
         SELECT {keys}, starts_at, {UNTIL} AS ends_at_norm,
-               lag(ends_at_norm) OVER (PARTITION BY {keys} ORDER BY starts_at, pricing_id) AS prev_end
+               lag(ends_at_norm) OVER (PARTITION BY {keys} ORDER BY starts_at, pricing_id)
+                   AS prev_end
         FROM {table} QUALIFY starts_at - prev_end > 1
     """
 
@@ -53,6 +56,11 @@ INVERTED_CUSTOM_RANGES = f"SELECT pricing_id, {_RULE} FROM custom_pricing WHERE
 
 NEGATIVE_RATES = f"SELECT {_RULE} FROM {ALL_RULES} WHERE least(fixed_rate, variable_rate) < 0"
 
+CONTRADICTORY_BOUNDS = f"""
+    SELECT src, pricing_id, {_PAIR}, starts_at, ends_at, min_fee, max_fee
+    FROM {ALL_RULES} WHERE max_fee < min_fee
+"""
+
 RULES_WITHOUT_RATES = f"""
     SELECT pricing_id, {_RULE} FROM custom_pricing WHERE ifnull(fixed_rate, variable_rate) IS NULL
 """
@@ -134,6 +142,41 @@ REPEATED_PAYMENT_IDS = f"""
     FROM payments WHERE payment_id IS NOT NULL GROUP BY ALL HAVING n_rows > 1
 """
 
+STALE_QUOTES = """
+    SELECT p.currency, quoted_on, min(payment_date) AS first_payment_date,
+           max(payment_date) AS last_payment_date, count(*) AS n_payments
+    FROM payments AS p
+    ASOF LEFT JOIN (FROM fx_rates WHERE fx_rate IS NOT NULL) AS q
+           ON p.currency = q.currency AND payment_date >= quoted_on
+    WHERE payment_date IS NOT NULL AND ifnull(payment_date - quoted_on > 4, true)
+    GROUP BY ALL
+"""
+
+_DIAGNOSED = f"""({RATING},
+    spellings AS (
+        SELECT payment_method_id AS usual, strip_accents(lower(trim(usual, ' '))) AS loose,
+               count(*) AS n, min(starts_at) AS opens, max(until) AS closes
+        FROM {APPLICABLE_RULES} WHERE src = 'default' GROUP BY ALL),
+    schedules AS (
+        FROM spellings QUALIFY rank() OVER (PARTITION BY loose ORDER BY n DESC, usual DESC) = 1)
+    SELECT customer_id, payment_date, total_volume, p.payment_method_id AS written,
+           nullif(usual, written) AS payment_method_id,
+           CASE WHEN written IS NULL THEN 'no_method' WHEN payment_date IS NULL THEN 'no_date'
+                WHEN usual IS NULL THEN 'no_schedule' WHEN usual <> written THEN 'misspelt_method'
+                WHEN payment_date < opens THEN 'before_schedule'
+                WHEN payment_date < closes THEN 'schedule_gap' ELSE 'after_schedule' END AS cause
+    FROM rated AS p
+    LEFT JOIN schedules ON loose = strip_accents(lower(trim(payment_method_id, ' ')))
+    WHERE priority_id IS NULL)
+"""
+
+CAUSES_OF_UNPRICED_PAYMENTS = f"""{rating(_DIAGNOSED)}
+    SELECT written AS payment_method_id, cause, rated.payment_method_id AS suggested_method,
+           count(*) AS n_payments, {volume_total()} AS total_volume,
+           {total("total_fee")} AS recoverable_fee
+    FROM rated GROUP BY ALL
+"""
+
 RULE_USAGE = f"""{RATING},
     usage AS (
         SELECT replace(c.priority_name, '_pricing', '') AS src, c.pricing_id, total_fee,

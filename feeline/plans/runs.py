@@ -6,11 +6,11 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from feeline.concurrency import map_concurrently
+from feeline.frames import project, union_all
 from feeline.functions.money import FEE_TOTAL, total
 from feeline.operators import payment_checks, rule_checks
 from feeline.operators.changes import change_events
 from feeline.operators.columns import METHOD, PAIR
-from feeline.operators.frames import project, union_all
 from feeline.operators.price_book import PriceBook
 from feeline.operators.rating import rate_by_id
 from feeline.sources.inputs import fingerprint, read_input, read_inputs, read_unaltered
@@ -39,16 +39,15 @@ def load_typed_tables(
     Nothing is written unless all three inputs have their declared columns.
     """
     folder = output_folder(spark, output_dir)
-    inputs = map_concurrently(spark, lambda t: (t, read_unaltered(spark, input_dir, t)), _CORE_INPUTS)
+    inputs = {table.name: read_unaltered(spark, input_dir, table) for table in _CORE_INPUTS}
 
-    def load(table: InputTable, rows: DataFrame) -> DataFrame:
+    def load(table: InputTable) -> DataFrame:
+        stored = publish(inputs[table.name], folder, table.name)
         nulls = ", ".join(f"'{name}', count(*) - count({name})" for name in table.required)
-        counts = project(publish(rows, folder, table.name), n_rows="count(*)", nulls=f"map({nulls})")
-        return counts.selectExpr(
-            f"'{table.name}' AS table_name", "n_rows", "explode(nulls) AS (column_name, n_null)"
-        )
+        counts = project(stored, table_name=f"'{table.name}'", nulls=f"map({nulls})", n="count(*)")
+        return project(counts, "table_name", "explode(nulls) AS (column_name, n_null)", n_rows="n")
 
-    profiles = map_concurrently(spark, lambda pair: load(*pair), inputs)
+    profiles = map_concurrently(spark, load, _CORE_INPUTS)
     return union_all(profiles).selectExpr("table_name", "column_name", "n_rows", "n_null")
 
 

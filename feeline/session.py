@@ -4,16 +4,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results are the same without any of these; they only affect speed.
+# Results are the same without any of these; they only affect speed and memory.
 RECOMMENDED_SETTINGS = {
     # Split an oversized join partition even where that costs a later step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Copies of a row compress so well that a far smaller partition than usual can be oversized.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Join without sorting the payments when each partition of rules is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Jobs share most of their stages, so keep more of the compiled ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike INT96, this type has min/max statistics for readers to skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keep the state of streams off the heap, and checkpoint only what each batch changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from feeline.operators.frames import having_keys, lacking_keys
+from feeline.frames import having_keys, lacking_keys
 from feeline.sources.scratch import cached
 from feeline.sources.tables import Table
 
@@ -31,17 +31,20 @@ def upsert(
     table.rewrite(touched, resolve(candidates), tag)
 
 
-def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, tag: str | None = None) -> None:
+def replace_keys(
+    table: Table, keys: DataFrame, rows: DataFrame, tag: str | None = None, scope: str = "true"
+) -> None:
     """Make ``rows`` the only stored rows that have one of ``keys``. Rows must be distinct.
 
-    Rows that are stored already cause no rewrite.
+    Rows that are stored already cause no rewrite. ``scope`` is a condition that all stored rows
+    of these keys are known to meet; it lets the scan skip files.
     """
     if table.is_at(tag):
         return
     if not table.exists:
         table.replace(rows, tag)
         return
-    with cached(having_keys(table.read(), keys)) as stored, cached(rows) as wanted:
+    with cached(having_keys(table.read().where(scope), keys)) as stored, cached(rows) as wanted:
         outdated, added = lacking_keys(stored, wanted), lacking_keys(wanted, stored)
         touched = table.partitioning.of(outdated)
         table.rewrite(touched, lacking_keys(table.read(touched), outdated).unionByName(added), tag)

@@ -21,7 +21,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feeline.operators.frames import empty_frame
+from feeline.frames import empty_frame
 from feeline.sources.files import Folder
 from feeline.sources.scratch import shared_folder
 

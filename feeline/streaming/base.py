@@ -5,11 +5,17 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feeline.operators.frames import empty_frame
+from feeline.frames import empty_frame
 from feeline.sources.scratch import cached
 from feeline.sources.tables import Partitioning, Table
 
 
+def earliest(rows: DataFrame, instant: str) -> str | None:
+    """The least value of a timestamp column, as a constant by which a scan can skip files."""
+    micros = rows.selectExpr(f"unix_micros(min({instant}))").first()[0]
+    return None if micros is None else f"timestamp_micros({micros})"
+
+
 class StreamJob(ABC):
     """A stream and the tables it keeps. They share ``folder`` with the stream's checkpoint."""
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from feeline.frames import extend, greatest_per_key, union_all
 from feeline.operators.columns import PAYMENT
 from feeline.operators.feed import ACCEPTED, accepted_payments, parse_messages, rejected_messages
-from feeline.operators.frames import extend, greatest_per_key, union_all
 from feeline.operators.price_book import PriceBook
 from feeline.operators.rating import rate_rows
 from feeline.sources.layouts import BY_RECEIVED_DAY

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from feeline.frames import having_keys, project, union_all
 from feeline.operators.columns import FEES, PAIR, PAYMENT, RANGE, RATES
 from feeline.operators.corrections import rated_as_known
-from feeline.operators.frames import having_keys, project, union_all
-from feeline.operators.price_book import PriceBook, RuleSource
+from feeline.operators.intervals import COARSE, join_covering
+from feeline.operators.price_book import PriceBook
 from feeline.operators.rating import rate_rows
-from feeline.operators.segments import rule_ranges
+from feeline.operators.segments import coverage_segments
 from feeline.sources.layouts import BY_RECEIVED_MONTH
 from feeline.sources.scratch import cached
 from feeline.sources.tables import Partitioning
-from feeline.streaming.base import MicroBatchJob, StreamJob
+from feeline.streaming.base import MicroBatchJob, StreamJob, earliest
 
 _ARRIVAL = (*PAYMENT, "received_at")
 _RULE = ("pricing_id", *PAIR, *RANGE, *RATES, "recorded_at")
@@ -51,8 +52,8 @@ class LiveRuleRating(MicroBatchJob):
         folder: str,
         partitioning: Partitioning = BY_RECEIVED_MONTH,
     ):
-        tagged = [project(payments, *_ARRIVAL, is_rule="false"), project(custom, *_RULE, is_rule="true")]
-        super().__init__(union_all(tagged), folder)
+        arrivals = project(payments, *_ARRIVAL, is_rule="false")
+        super().__init__(union_all([arrivals, project(custom, *_RULE, is_rule="true")]), folder)
         self._default = default
         self.rules = self._table("known_rules")
         self.rated = self._table("rated_payments", partitioning)
@@ -76,20 +77,14 @@ class LiveRuleRating(MicroBatchJob):
             )
 
     def _partitions_that_missed(self, new_rules: DataFrame) -> set[str]:
-        """The partitions with a payment that one of ``new_rules`` covered when it came in."""
-        if not self.rated.exists:
+        """The partitions with payments that ``new_rules`` cover and that may have come in later."""
+        since = self.rated.exists and earliest(new_rules, "recorded_at")
+        if not since:
             return set()
-        earliest = new_rules.selectExpr("unix_micros(min(recorded_at))").first()[0]
-        if earliest is None:
-            return set()
-        recent = self.rated.read().where(f"received_at >= timestamp_micros({earliest})")
-        source = RuleSource.custom(new_rules)
-        covered = source.join(
-            recent, "payment_date", rule_ranges(new_rules, PAIR, "recorded_at"), "inner"
-        )
-        return self.rated.partitioning.of(
-            covered.where(f"{source.prefix}recorded_at <= received_at")
-        )
+        recent = self.rated.read().where(f"received_at >= {since}")
+        days = coverage_segments(new_rules, PAIR).where("n_rules > 0")
+        covered = join_covering(recent, "payment_date", days, PAIR, COARSE, "_new_")
+        return self.rated.partitioning.of(covered)
 
     def _stored(self) -> DataFrame:
         return self.rated.read()

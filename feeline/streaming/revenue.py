@@ -6,9 +6,9 @@ with the payments. Run them on the RocksDB state store, as ``session.build_sessi
 
 from pyspark.sql import DataFrame
 
+from feeline.frames import extend, summarize, union_all
 from feeline.functions.money import VOLUME_TOTAL, total
 from feeline.operators.columns import METHOD, PAYMENT
-from feeline.operators.frames import extend, summarize, union_all
 from feeline.operators.price_book import PriceBook
 from feeline.operators.rating import rate_rows
 from feeline.operators.revenue import daily_revenue
@@ -16,7 +16,7 @@ from feeline.sources.layouts import BY_PAYMENT_YEAR, BY_RECEIVED_MONTH
 from feeline.sources.merge import replace_keys, upsert
 from feeline.sources.scratch import cached
 from feeline.sources.tables import Partitioning
-from feeline.streaming.base import StatefulJob
+from feeline.streaming.base import StatefulJob, earliest
 
 _DAY = ("payment_date", *METHOD)
 _MICROS_PER_HOUR = 3_600_000_000
@@ -92,7 +92,9 @@ class UnbilledPayments(StatefulJob):
         """
         judged = extend(batch.where("received_at IS NOT NULL"), status=status)
         found = judged.where("status IS NOT NULL")
-        replace_keys(self.findings, judged.selectExpr("payment_id"), found, tag)
+        # A payment's first arrival only ever moves back, so no older finding is affected.
+        scope = f"received_at >= {earliest(batch, 'received_at') or 'NULL'}"
+        replace_keys(self.findings, judged.selectExpr("payment_id"), found, tag, scope)
 
     def _stored(self) -> DataFrame:
         return self.findings.read()

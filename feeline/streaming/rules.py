@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from feeline.frames import having_keys
 from feeline.operators.changes import change_events
 from feeline.operators.columns import PAIR, RANGE, RATES
 from feeline.operators.corrections import as_unedited, latest_edits, surviving_rules
-from feeline.operators.frames import having_keys
 from feeline.operators.maintenance import merge_edits
 from feeline.operators.price_book import RuleSource
 from feeline.sources.layouts import BY_CHANGE_YEAR, BY_START_YEAR

@@ -22,14 +22,14 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order. Only doubles may differ, by rounding."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
-    exact = [f.name for f in actual.schema if not pa.types.is_floating(f.type)]
-    actual, expected = (t.sort_by([(name, "ascending") for name in exact]) for t in (actual, expected))
+    order = [(f.name, "ascending") for f in actual.schema if not pa.types.is_floating(f.type)]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         if actual[name].equals(expected[name]):
             continue
         pairs = zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)
         for position, (found, wanted) in enumerate(pairs):
-            assert _close(found, wanted), [t.slice(position, 1).to_pylist() for t in (actual, expected)]
+            assert _close(found, wanted), (name, wanted, actual.slice(position, 1).to_pylist())
 
 
 def assert_matches_sql(rows: DataFrame, statement: str, input_dir: str | Path) -> None:

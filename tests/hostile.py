@@ -11,7 +11,7 @@ _FIXED_RATES = ["0.1", "0.1", "0.25", "0.3333", "0.7", "0", "-0.05", None]
 _VARIABLE_RATES = ["0.01", "0.01", "0.0125", "0.011", "0.0129", "0.0299", "0", "-0.0025", None]
 _VOLUMES = ["100", "100", "0.01", "33.33", "250.5", "999.99", "123456789012.34", "0", "-50", None]
 _BOUNDS = ["0.3", "1.5", "2.0005", "25", "-1", None, None, None]
-_ODD_DAYS = [None, None, date(1969, 12, 31), date(1970, 1, 1), date(9999, 12, 30), date(9999, 12, 31)]
+_ODD_DAYS = [None, None, date(1969, 12, 31), date(1970, 1, 1), date(9999, 12, 30), date.max]
 
 
 def hostile_tables(seed: int) -> dict[str, list[dict]]:

@@ -54,6 +54,7 @@ STATEMENTS = {
     quality.qc_inverted_ranges: quality_sql.INVERTED_RANGES,
     quality.qc_custom_inverted_ranges: quality_sql.INVERTED_CUSTOM_RANGES,
     quality.qc_rate_bounds: quality_sql.NEGATIVE_RATES,
+    quality.qc_contradictory_bounds: quality_sql.CONTRADICTORY_BOUNDS,
     quality.qc_null_rates: quality_sql.RULES_WITHOUT_RATES,
     quality.qc_noop_changes: quality_sql.UNCHANGED_VERSIONS,
     quality.qc_custom_gaps: quality_sql.CUSTOM_BREAKS,
@@ -64,6 +65,8 @@ STATEMENTS = {
     quality.qc_ambiguous_matches: quality_sql.AMBIGUOUS_MATCHES,
     quality.qc_negative_fees: quality_sql.NEGATIVE_FEES,
     quality.qc_repeated_payment_ids: quality_sql.REPEATED_PAYMENT_IDS,
+    quality.qc_stale_fx_rates: quality_sql.STALE_QUOTES,
+    quality.unpriced_payment_causes: quality_sql.CAUSES_OF_UNPRICED_PAYMENTS,
     quality.rule_usage: quality_sql.RULE_USAGE,
     runs.load_typed_tables: runs_sql.NULL_COUNTS,
     runs.rating_quality_suite: runs_sql.RATING_VERDICTS,
@@ -89,6 +92,7 @@ STATEMENTS = {
     finance.time_to_custom_pricing: finance_sql.PATH_TO_CUSTOM_TERMS,
     finance.customer_cohorts: finance_sql.COHORTS,
     finance.custom_discount_backtest: finance_sql.CUSTOM_DISCOUNTS,
+    finance.price_outlook: finance_sql.PRICE_MOVES_EARLY_IN_2025,
     finance.revenue_neutral_rate: finance_sql.REVENUE_NEUTRAL_RATES,
     finance.price_elasticity: finance_sql.PRICE_ELASTICITIES,
     streams.rate_payment_stream: streams_sql.FEES_PER_ROW,

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from feeline.sources import schemas
 from feeline.sources.schemas import InputTable
 
-ALL_TABLES = {table.name: table for table in vars(schemas).values() if isinstance(table, InputTable)}
+ALL_TABLES = {item.name: item for item in vars(schemas).values() if isinstance(item, InputTable)}
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -52,6 +52,15 @@ def rule(pricing_id, customer, start, end, fixed, variable, method="card", **oth
     }
 
 
+def one_move_each(moves: Iterable[str]) -> list[dict]:
+    """Custom rules for one customer per move, whose variable rate changes once by that much."""
+    return [
+        rule(2 * number + month, str(number), date(2024, month, 1), None, f"0.{month}", rate)
+        for number, move in enumerate(moves)
+        for month, rate in ((1, Decimal(1)), (2, 1 + Decimal(move)))
+    ]
+
+
 def checkout(checkout_id, customer, day, outcome) -> dict:
     return {
         "checkout_id": checkout_id,
@@ -67,7 +76,7 @@ def add_file(input_dir: Path, name: str, rows: Iterable[Mapping]) -> None:
     """Add one file to an input table. Values may be given as text; absent ones are null."""
     columns = ALL_TABLES[name].columns
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in columns.items()})
-    typed = [{column: _typed(row.get(column), kind) for column, kind in columns.items()} for row in rows]
+    typed = [{key: _typed(row.get(key), kind) for key, kind in columns.items()} for row in rows]
     folder = input_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))

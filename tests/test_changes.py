@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from feeline.plans import changes, quality
-from tests.tables import payment, rule, write_inputs
+from tests.tables import one_move_each, payment, rule, write_inputs
 
 # The fixed and variable rate of one timeline, from January on.
 MONTHLY_RATES = [
@@ -32,12 +32,7 @@ def timeline_dir(tmp_path):
 
 
 def write_moves(tmp_path, moves):
-    """One customer per variable-rate move."""
-    versions = []
-    for number, move in enumerate(moves):
-        versions.append(rule(2 * number, str(number), "2024-01-01", None, "0.1", Decimal(1)))
-        versions.append(rule(2 * number + 1, str(number), "2024-02-01", None, "0.2", 1 + Decimal(move)))
-    return write_inputs(tmp_path, custom_pricing=versions)
+    return write_inputs(tmp_path, custom_pricing=one_move_each(moves))
 
 
 @pytest.mark.parametrize(("exact", "months"), [(False, [3, 4, 6]), (True, [3, 4, 6, 7])])
@@ -78,10 +73,8 @@ def test_alert_limits_are_parameters(spark, timeline_dir):
     alerts = changes.change_alerts(
         spark, timeline_dir, max_fixed_delta=Decimal("0.15"), max_changes=1, within_days=32
     )
-    assert {a.pricing_updated_at.month: (a.too_large, a.too_frequent) for a in alerts.collect()} == {
-        4: (False, True),
-        6: (True, False),
-    }
+    flags = {a.pricing_updated_at.month: (a.too_large, a.too_frequent) for a in alerts.collect()}
+    assert flags == {4: (False, True), 6: (True, False)}
 
 
 def test_a_huge_spike_does_not_hide_smaller_ones(spark, tmp_path):

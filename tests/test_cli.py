@@ -18,13 +18,14 @@ def input_dir(tmp_path):
 
 
 def test_a_job_stores_its_table_and_shows_it(spark, input_dir, tmp_path, capsys):
-    cli.main(["active_pricing_snapshot", input_dir, "--output-dir", str(tmp_path), "--as-of", "2024-02-10"])
+    options = ["--output-dir", str(tmp_path), "--as-of", "2024-02-10"]
+    cli.main(["active_pricing_snapshot", input_dir, *options])
     assert "0.2000" in capsys.readouterr().out
     assert Table(spark, str(tmp_path / "active_pricing_snapshot")).read().first().pricing_id == 2
 
 
 def test_a_result_can_be_exported_as_plain_parquet(spark, input_dir, tmp_path):
-    cli.main(["qc_rate_bounds", input_dir, "--highest", "0.15", "--export", str(tmp_path / "found")])
+    cli.main(["qc_rate_bounds", input_dir, "--highest", "0.15", "--export", f"{tmp_path}/found"])
     assert pq.read_table(tmp_path / "found").num_rows == 2
 
 

@@ -43,7 +43,8 @@ def test_each_quantile_is_a_real_fee_near_its_rank(spark, input_dir):
 
 
 def test_active_customers_are_within_five_percent(spark, input_dir):
-    exact = {(r["day"], r["priority_name"]): r for r in run_sql(EXACT_ACTIVITY, input_dir).to_pylist()}
+    groups = run_sql(EXACT_ACTIVITY, input_dir).to_pylist()
+    exact = {(group["day"], group["priority_name"]): group for group in groups}
     rows = finance.approx_active_customers(spark, input_dir).collect()
     assert len(rows) == len(exact)
     for row in rows:

@@ -9,8 +9,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from feeline import Table
 from feeline.models import churn
+from feeline.models.conversion import ConversionModel
 from feeline.models.logistic import LogisticModel
 from feeline.plans import modelling
 from feeline.plans.inputs import read_changes
@@ -18,7 +18,7 @@ from feeline.plans.inputs_sql import DATED_CHANGES, ranking
 from feeline.sources.schemas import CUSTOMER_CONTRACTS, PAYMENTS
 from tests.compare import assert_matches_sql, run_sql
 from tests.hostile import hostile_tables
-from tests.tables import checkout, payment, rule, write_inputs
+from tests.tables import checkout, one_move_each, payment, rule, write_inputs
 
 CUT_OFF = date(2024, 1, 1)
 USABLE_CHECKOUTS = "(SELECT DISTINCT * FROM checkouts WHERE outcome IS NOT NULL AND amount > 0)"
@@ -48,9 +48,10 @@ def test_churn_risk_beats_counting_changes(spark, data_dir, tmp_path):
     """
     assert_matches_sql(scored.drop("risk"), eligible, input_dir)
     rows = scored.toPandas()
-    assert area_under_curve(rows.risk, rows.churned) > area_under_curve(rows.n_changes, rows.churned)
+    baseline = area_under_curve(rows.n_changes, rows.churned)
+    assert area_under_curve(rows.risk, rows.churned) > baseline
 
-    stored = LogisticModel.from_frame(Table(spark, str(tmp_path / "churn_risk_model")).read())
+    stored = LogisticModel.load(spark, f"{tmp_path}/churn_risk_model")
     changes, contracts, payments = read_changes(spark, input_dir, CUSTOMER_CONTRACTS, PAYMENTS)
     again = churn.score(churn.customers_at(2024, contracts, changes, payments), stored).toPandas()
     assert sorted(again.risk) == pytest.approx(sorted(rows.risk))
@@ -77,9 +78,9 @@ def test_churn_risk_ignores_the_year_that_it_predicts(spark, hostile_dir, tmp_pa
     assert all(0 < risk < 1 for risk in whole.values())
 
 
-def test_conversion_model_beats_each_methods_average(spark, data_dir):
+def test_conversion_model_beats_each_methods_average(spark, data_dir, tmp_path):
     input_dir = str(data_dir / "sf0.01")
-    scored = modelling.conversion_model(spark, input_dir)
+    scored = modelling.conversion_model(spark, input_dir, str(tmp_path))
     later = f"""{ranking(USABLE_CHECKOUTS, "checkout_date")}
         SELECT checkout_id, ifnull(fixed_rate, 0.0) AS fixed_rate,
                ifnull(variable_rate, 0.0) AS variable_rate, outcome = 'paid' AS paid,
@@ -89,11 +90,20 @@ def test_conversion_model_beats_each_methods_average(spark, data_dir):
         WINDOW method AS (PARTITION BY payment_method_id)
         QUALIFY year(checkout_date) >= 2024
     """
-    assert_matches_sql(scored.drop("p_paid"), f"SELECT * EXCLUDE baseline FROM ({later})", input_dir)
+    facts = f"SELECT * EXCLUDE baseline FROM ({later})"
+    assert_matches_sql(scored.drop("p_paid"), facts, input_dir)
     baselines = run_sql(later, input_dir).select(["checkout_id", "baseline"]).to_pandas()
     rows = scored.toPandas().merge(baselines)
     assert log_loss(rows.p_paid, rows.paid) < log_loss(rows.baseline, rows.paid)
 
+    offers = spark.sql("""
+        SELECT 'card_credit' AS payment_method_id, 50BD AS amount, 0.25BD AS fixed_rate,
+               explode(array(0.02BD, 0.03BD)) AS variable_rate
+    """)
+    stored = ConversionModel.load(spark, f"{tmp_path}/conversion_model")
+    cheaper, dearer = stored.score(offers).orderBy("variable_rate").collect()
+    assert cheaper.p_paid > dearer.p_paid
+
 
 def test_conversion_model_ignores_the_outcomes_that_it_predicts(spark, hostile_dir, tmp_path):
     tables = hostile_tables(seed=1)
@@ -125,13 +135,10 @@ def test_each_customer_is_nearest_to_its_own_segment(spark, data_dir):
     assert (np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1) == rows.cluster).all()
 
 
-@pytest.mark.parametrize(("new_rates", "sizes"), [("11", [2]), ("1122", [2, 2]), ("01112", [1, 1, 3])])
-def test_fewer_distinct_profiles_give_fewer_segments(spark, tmp_path, new_rates, sizes):
-    versions = []
-    for number, rate in enumerate(new_rates):
-        versions.append(rule(2 * number, str(number), "2024-01-01", None, "1", "1"))
-        versions.append(rule(2 * number + 1, str(number), "2024-02-01", None, "2", rate))
-    input_dir = write_inputs(tmp_path, custom_pricing=versions)
+@pytest.mark.parametrize("sizes", [[2], [2, 2], [1, 1, 3]], ids=str)
+def test_fewer_distinct_profiles_give_fewer_segments(spark, tmp_path, sizes):
+    moves = [str(kind - 1) for kind, size in enumerate(sizes) for _ in range(size)]
+    input_dir = write_inputs(tmp_path, custom_pricing=one_move_each(moves))
     clusters = modelling.pricing_behaviour_segments(spark, input_dir).toPandas().cluster
     assert sorted(clusters.value_counts()) == sizes
 
@@ -164,7 +171,7 @@ def test_the_causal_estimate_finds_a_planted_effect_despite_a_trend(spark, tmp_p
             payments.append(payment(None, customer, day, f"{volume:.2f}"))
             for _ in range(10):
                 paid = random.random() < 0.9 - 0.02 * month - (0.2 if dearer else 0)
-                checkouts.append(checkout(next(ids), customer, day, "paid" if paid else "abandoned"))
+                checkouts.append(checkout(next(ids), customer, day, "paid" if paid else "declined"))
     input_dir = write_inputs(
         tmp_path,
         payments=payments,
@@ -199,9 +206,9 @@ def test_planted_anomalies_are_found_and_named(spark, tmp_path):
                 checkouts.append(checkout(next(ids), customer, day, "fraud" if fraud else "paid"))
             if trouble == "refunds":
                 payments += [payment(None, customer, day, "-10")] * 3
-    costs = {"cost_id": 1, "payment_method_id": "card", "starts_at": "2024-01-01", "fixed_cost": "1"}
+    cost = {"cost_id": 1, "payment_method_id": "card", "starts_at": "2024-01-01", "fixed_cost": "1"}
     input_dir = write_inputs(
-        tmp_path, payments=payments, checkouts=checkouts, custom_pricing=custom, method_costs=[costs]
+        tmp_path, payments=payments, checkouts=checkouts, custom_pricing=custom, method_costs=[cost]
     )
     scores = modelling.post_change_anomalies(spark, input_dir).collect()
     assert len(scores) == 24

@@ -16,7 +16,7 @@ def plan_of(rows, capsys) -> str:
 
 
 def scans_of(plan: str, table: str) -> list[str]:
-    return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
+    return re.findall(rf"FileScan .*/{table}\.parquet.*", plan)
 
 
 @pytest.fixture
@@ -44,7 +44,7 @@ def no_broadcasts(set_option):
         finance.customer_cohorts,
     ],
 )
-def test_large_inputs_meet_only_keyed_joins_and_no_python(spark, input_dir, no_broadcasts, capsys, job):
+def test_large_inputs_meet_only_keyed_jvm_steps(spark, input_dir, no_broadcasts, capsys, job):
     plan = plan_of(job(spark, input_dir), capsys)
     assert not re.search("Cartesian|NestedLoop|Broadcast|Python|Pandas|SinglePartition", plan)
 
@@ -58,14 +58,14 @@ def test_rating_scans_payments_once_and_reads_only_what_it_needs(spark, input_di
     assert plan.count("BroadcastHashJoin") == 2
 
 
-def test_rules_too_large_to_broadcast_cost_one_shuffle_of_payments(spark, input_dir, set_option, capsys):
+def test_large_rules_cost_one_shuffle_of_payments(spark, input_dir, set_option, capsys):
     set_option("spark.sql.autoBroadcastJoinThreshold", "30000")
     plan = plan_of(rating.explain_payment_fees(spark, input_dir), capsys)
     assert plan.count("BroadcastHashJoin") == 1
     assert len(re.findall(r"Exchange hashpartitioning\(customer_id.*_slot", plan)) == 1
 
 
-def test_a_hot_customer_is_split_in_the_rule_join(spark, input_dir, no_broadcasts, set_option, capsys):
+def test_the_rule_join_splits_a_hot_customer(spark, input_dir, no_broadcasts, set_option, capsys):
     set_option("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     set_option("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     set_option("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
@@ -87,7 +87,8 @@ def test_rankings_are_cut_before_the_shuffle(spark, input_dir, capsys, job):
 
 
 def test_date_bounds_reach_the_scan(spark, input_dir, capsys):
-    [custom] = scans_of(plan_of(changes.pricing_changes_as_of(spark, input_dir), capsys), "custom_pricing")
+    events = changes.pricing_changes_as_of(spark, input_dir)
+    [custom] = scans_of(plan_of(events, capsys), "custom_pricing")
     assert "LessThanOrEqual(starts_at,2023-12-31)" in custom
     [payments] = scans_of(plan_of(finance.revenue_bridge(spark, input_dir), capsys), "payments")
     assert "GreaterThanOrEqual(payment_date,2023-01-01)" in payments

@@ -1,7 +1,6 @@
 """Rating, on cases that were worked out by hand."""
 
 from collections import Counter
-from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -54,7 +53,7 @@ def column_by_id(rows, name):
 
 def test_fees(spark, cases_dir):
     found = rating.rate_payments(spark, cases_dir).drop("total_volume").collect()
-    expected = [(row["payment_id"], *(fee and Decimal(fee) for fee in fees)) for row, *fees in CASES]
+    expected = [(p["payment_id"], *(fee and Decimal(fee) for fee in fees)) for p, *fees in CASES]
     assert Counter(map(tuple, found)) == Counter(expected)
 
 
@@ -81,7 +80,8 @@ def test_payment_checks(spark, cases_dir, check, flagged):
     [("America/New_York", [14, 15, 14, 15]), ("Asia/Tokyo", [15, 15, 15, 15])],
 )
 def test_billing_day_turns_at_local_midnight(spark, tmp_path, zone, days):
-    moments = ["2024-01-15T04:59:59.999999", "2024-01-15T05:00", "2024-07-15T03:59", "2024-07-15T04:00"]
+    winter = ["2024-01-15T04:59:59.999999", "2024-01-15T05:00"]
+    moments = [*winter, "2024-07-15T03:59", "2024-07-15T04:00"]
     payments = [payment(moment, "A", None, paid_at=moment) for moment in moments]
     rated = rating.rate_timestamped_payments(spark, write_inputs(tmp_path, payments=payments), zone)
     billing_dates = column_by_id(rated, "billing_date")
@@ -101,9 +101,11 @@ def test_tiers_count_only_strictly_earlier_volume_of_the_month(spark, tmp_path):
         payment("no time", "A", "2024-01-02", "10"),
         payment("new month", "A", "2024-02-01", "10"),
     ]
-    tiers = [{"tier_id": 1, "payment_method_id": "card", "tier": 2, "lo": "100", "variable_rate": "0.5"}]
+    tiers = [
+        {"tier_id": 1, "payment_method_id": "card", "tier": 2, "lo": "100", "variable_rate": "0.5"}
+    ]
     rated = rating.rate_tiered(spark, write_inputs(tmp_path, payments=payments, volume_tiers=tiers))
-    assert {row.payment_id: (row.prior_volume, row.tier, row.total_fee) for row in rated.collect()} == {
+    assert {r.payment_id: (r.prior_volume, r.tier, r.total_fee) for r in rated.collect()} == {
         "first": (0, None, 0),
         "tied 1": (60, None, 0),
         "tied 2": (60, None, 0),
@@ -114,10 +116,10 @@ def test_tiers_count_only_strictly_earlier_volume_of_the_month(spark, tmp_path):
 
 def test_the_cap_wins_over_a_higher_minimum(spark, tmp_path):
     custom = [rule(1, "A", "2024-01-01", None, "1", "0", min_fee="5", max_fee="3")]
-    payments = [payment("bounded", "A", "2024-01-02"), payment("no volume", "A", "2024-01-02", None)]
+    payments = [payment("bounded", "A", "2024-01-02"), payment("unknown", "A", "2024-01-02", None)]
     input_dir = write_inputs(tmp_path, payments=payments, custom_pricing=custom)
     charged = column_by_id(rating.rate_with_min_and_cap(spark, input_dir), "charged_fee")
-    assert charged == {"bounded": 3, "no volume": None}
+    assert charged == {"bounded": 3, "unknown": None}
 
 
 def test_conversion_rounds_the_exact_product_once(spark, tmp_path):
@@ -133,7 +135,7 @@ def test_conversion_rounds_the_exact_product_once(spark, tmp_path):
         payments=[payment(n, "A", "2024-01-02", case[0], currency=n) for n, case in cases.items()],
         default_pricing=[rule(1, None, "2024-01-01", None, "0", "0.0001")],
         fx_rates=[
-            {"quote_id": number, "currency": name, "quoted_on": date(2020, 1, 1), "fx_rate": case[1]}
+            {"quote_id": number, "currency": name, "quoted_on": "2020-01-01", "fx_rate": case[1]}
             for number, (name, case) in enumerate(cases.items())
         ],
     )

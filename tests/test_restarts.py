@@ -73,19 +73,26 @@ def test_payments_without_an_id_are_quarantined(spark, hostile_dir, tmp_path):
 def test_incremental_rating_redoes_only_the_touched_months(spark, tmp_path):
     history = [payment(f"p{month}", "A", f"2024-0{month}-15") for month in (1, 2, 3, 4)]
     late = payment("late", "A", "2024-01-20", received_at="2024-12-05T00:00")
-    shortened = rule(1, "A", "2024-01-01", "2024-04-01", "1", "0", edit_id=1, op="upsert")
+    spring = rule(2, "A", "2024-04-01", None, "2", "0")
     input_dir = write_inputs(
         tmp_path / "in",
         payments=[*history, late],
-        custom_pricing=[rule(1, "A", "2024-01-01", None, "1", "0")],
-        pricing_edits=[shortened],
+        custom_pricing=[rule(1, "A", "2024-01-01", "2024-04-01", "1", "0"), spring],
+        pricing_edits=[spring | {"edit_id": 1, "op": "upsert", "ends_at": "2024-04-10"}],
     )
-    rated = corrections.rate_incremental(spark, input_dir, str(tmp_path / "out"))
-    fees = {row.payment_id: row.total_fee for row in rated.collect()}
-    assert fees == {"p1": 1, "p2": 1, "p3": 1, "p4": 0, "late": 1}
+
+    def fees():
+        rated = corrections.rate_incremental(spark, input_dir, str(tmp_path / "out"))
+        return {row.payment_id: row.total_fee for row in rated.collect()}
+
+    assert fees() == {"p1": 1, "p2": 1, "p3": 1, "p4": 0, "late": 1}
     redone = {path.name for path in (tmp_path / "out").glob("rate_incremental/v2-*/*=*")}
     assert redone == {"payment_month=2024-01-01", "payment_month=2024-04-01"}
 
+    # An edit that restores the original rule must bring its month back too.
+    add_file(tmp_path / "in", "pricing_edits", [spring | {"edit_id": 2, "op": "upsert"}])
+    assert fees() == {"p1": 1, "p2": 1, "p3": 1, "p4": 2, "late": 1}
+
 
 def test_every_payment_is_billed_or_explained(spark, hostile_dir, tmp_path):
     invoices = finance.monthly_invoices(spark, hostile_dir, str(tmp_path))
@@ -94,7 +101,8 @@ def test_every_payment_is_billed_or_explained(spark, hostile_dir, tmp_path):
         "SELECT count(DISTINCT payment_id) + count(*) - count(payment_id) AS n FROM payments",
         hostile_dir,
     )
-    assert sum(row.n_billed for row in invoices.collect()) + len(exceptions) == payments["n"][0].as_py()
+    billed = sum(row.n_billed for row in invoices.collect())
+    assert billed + len(exceptions) == payments["n"][0].as_py()
     assert {(row.status, row.reason) for row in exceptions} == {
         ("set_aside", "no_payment_id"),
         ("set_aside", "no_customer"),

@@ -12,7 +12,7 @@ from tests.tables import rule, write_inputs
 
 # Each customer is one case; its ranges lie in 2024.
 TIMELINES = {
-    "back to back": [("01-01", "02-01"), ("02-01", None)],
+    "touching": [("01-01", "02-01"), ("02-01", None)],
     "one-day hole": [("01-01", "01-31"), ("02-01", None)],
     "two-day hole": [("01-01", "01-30"), ("02-01", None)],
     "overlap": [("01-01", "03-01"), ("02-01", None)],
@@ -27,7 +27,7 @@ TIMELINES = {
 @pytest.mark.parametrize(
     ("check", "findings"),
     [
-        (quality.qc_custom_overlaps, {"back to back": 2, "overlap": 2, "same start": 2, "nested": 4}),
+        (quality.qc_custom_overlaps, {"touching": 2, "overlap": 2, "same start": 2, "nested": 4}),
         (quality.qc_strict_overlaps, {"overlap": 1, "identical": 1, "same start": 1, "nested": 2}),
         (quality.qc_custom_duplicate_starts, {"identical": 1, "same start": 1}),
         (quality.qc_custom_inverted_ranges, {"inverted": 1}),

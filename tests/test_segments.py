@@ -60,6 +60,7 @@ def test_coverage_counts_the_rules_in_force(rules, timelines, as_if_large):
 @pytest.mark.parametrize("wheel", [Wheel(1, 3), Wheel(4, 2), Wheel(7, 64), Wheel(1000, 1)], ids=str)
 def test_any_wheel_finds_each_covering_range_once(spark, rules, timelines, wheel):
     points = spark.createDataFrame([(k, day) for k in KEYS for day in DAYS], "key INT, day DATE")
-    joined = join_covering(points, "day", rule_ranges(rules, ["key"], "pricing_id"), ["key"], wheel, "r_")
-    expected = [(k, day, hit[1]) for k in KEYS for day in DAYS for hit in in_force(timelines[k], day)]
+    ranges = rule_ranges(rules, ["key"], "pricing_id")
+    joined = join_covering(points, "day", ranges, ["key"], wheel, "r_")
+    expected = [(k, d, hit[1]) for k in KEYS for d in DAYS for hit in in_force(timelines[k], d)]
     assert sorted(map(tuple, joined.select("key", "day", "r_pricing_id").collect())) == expected

@@ -55,15 +55,17 @@ def test_group_totals(rows):
 
 def test_previous_row(rows):
     linked = skew.with_previous(rows, ["key"], "day", "id", ["id"])
+    in_order = "PARTITION BY key ORDER BY day NULLS LAST, id"
     assert_spread_and_equal(
         linked.withColumn("previous", F.col("previous.id")),
-        rows.selectExpr("*", "lag(id) OVER (PARTITION BY key ORDER BY day NULLS LAST, id) previous"),
+        rows.selectExpr("*", f"lag(id) OVER ({in_order}) AS previous"),
     )
 
 
 def test_total_before(rows):
     position = "coalesce(unix_date(day), 99999) * 1000 + moment"
-    earlier = f"PARTITION BY key ORDER BY {position} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    frame = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = f"PARTITION BY key ORDER BY {position} {frame}"
     assert_spread_and_equal(
         skew.with_total_before(rows, ["key"], "day", "moment", "amount"),
         rows.selectExpr("*", f"coalesce(sum(amount) OVER ({earlier}), 0) AS total_before"),

@@ -61,7 +61,7 @@ def ids(spark, table):
         ),
     ],
 )
-def test_a_faulty_schema_is_refused_before_any_write(spark, input_dir, tmp_path, job, change, message):
+def test_a_faulty_schema_stops_all_writes(spark, input_dir, tmp_path, job, change, message):
     alter(input_dir, "custom_pricing", change)
     with pytest.raises(SchemaError, match=message):
         job(spark, input_dir, str(tmp_path / "out"))
@@ -87,7 +87,8 @@ def test_the_required_columns_are_enough_for_the_main_jobs(spark, input_dir):
 
 def test_timestamps_without_a_zone_are_read_as_utc(spark, input_dir):
     naive = pa.array([datetime(1970, 1, 1, 1)], pa.timestamp("us"))
-    alter(input_dir, "payments", lambda rows: rows.drop_columns("paid_at").append_column("paid_at", naive))
+    position = list(PAYMENTS.columns).index("paid_at")
+    alter(input_dir, "payments", lambda rows: rows.set_column(position, "paid_at", naive))
     payments = read_input(spark, input_dir, PAYMENTS)
     assert payments.selectExpr("unix_seconds(paid_at)").first()[0] == 3600
 

@@ -30,6 +30,7 @@ JOBS = {
 }
 
 GOOD = '"payment_id":"p","payment_date":"2025-01-31"'
+BAD_AMOUNTS = ["", " 1", "+1", "1.", "1\n", "\N{ARABIC-INDIC DIGIT ONE}"]
 # Made-up messages, most of them deliberately corrupted, with the status that each should get.
 MESSAGES = [
     (f"{{{GOOD}}}", "ok"),
@@ -59,7 +60,7 @@ MESSAGES = [
     ),
     *(
         (f'{{{GOOD},"total_volume":{volume}}}', "bad_volume")
-        for volume in ('""', '" 1"', '"+1"', '"1."', '"1\\n"', '"١٢"', "1.500", "1e2", "true", "1" * 17)
+        for volume in (*map(json.dumps, BAD_AMOUNTS), "1.500", "1e2", "true", "1" * 17)
     ),
 ]
 
@@ -69,7 +70,8 @@ def test_input_in_shuffled_parts_with_a_stop_inside_a_batch(spark, tmp_path, job
     streamed, writes_per_batch = JOBS[job]
     tables = hostile_tables(seed=2)
     first_parts = {name: tables[name][0::3] for name in streamed}
-    input_dir, output_dir = write_inputs(tmp_path / "in", **tables | first_parts), str(tmp_path / "out")
+    input_dir = write_inputs(tmp_path / "in", **tables | first_parts)
+    output_dir = str(tmp_path / "out")
     assert_matches_sql(job(spark, input_dir, output_dir), STATEMENTS[job], input_dir)
 
     for part in (1, 2):
@@ -78,7 +80,8 @@ def test_input_in_shuffled_parts_with_a_stop_inside_a_batch(spark, tmp_path, job
     if writes_per_batch:
         with stopping_after(commits=writes_per_batch - 1):
             job(spark, input_dir, output_dir, files_per_batch=1)
-    assert_matches_sql(job(spark, input_dir, output_dir, files_per_batch=1), STATEMENTS[job], input_dir)
+    resumed = job(spark, input_dir, output_dir, files_per_batch=1)
+    assert_matches_sql(resumed, STATEMENTS[job], input_dir)
 
     # Without its entry in the checkpoint, the last batch is delivered a second time.
     for entry in (tmp_path / "out").glob("**/checkpoint/commits/*2*"):
@@ -126,4 +129,5 @@ def test_bare_numbers_keep_their_digits_and_escapes_are_decoded(spark, tmp_path)
                    "payment_date": "2024-02-29", "total_volume" : 1234567890123456.78 }"""
     input_dir = write_inputs(tmp_path, payment_feed=[{"message_id": 1, "payload": payload}])
     [row] = streams.ingest_payment_feed(spark, input_dir).collect()
-    assert row[1:] == ("ok", "1.10", ' é"', "true", date(2024, 2, 29), Decimal("1234567890123456.78"))
+    assert row[1:-1] == ("ok", "1.10", ' é"', "true", date(2024, 2, 29))
+    assert row.total_volume == Decimal("1234567890123456.78")
