@@ -70,10 +70,8 @@ class ConversionModel:
         overall = f"{training.selectExpr('(count_if(paid) + 1) / (count(*) + 2)').first()[0]!r}D"
         prior = _PRIOR_CHECKOUTS
         own = f"((count_if(paid) + {prior} * {overall}) / (count(*) + {prior}))"
-        usual = {
-            f"usual_{rate}": f"percentile_approx({rate}, 0.5) FILTER (WHERE {rate} > 0)"
-            for rate in RATES
-        }
+        # An exact median keeps one count per distinct value, and rates take few values.
+        usual = {f"usual_{rate}": f"median(IF({rate} > 0, {rate}, NULL))" for rate in RATES}
         appeal = f"{_log_odds(own)} - {_log_odds(overall)}"
         methods = stage(summarize(training, METHOD, appeal=appeal, **usual))
         examples = _with_features(training, methods)

@@ -46,9 +46,8 @@ def test_only_oversized_keys_are_hot(rows):
 
 
 def test_group_totals(rows):
-    hot = skew.hot_key_filter(rows, ["key"])
     assert_spread_and_equal(
-        skew.with_group_totals(rows, "key", {"total": "sum(amount)"}, hot),
+        skew.with_group_totals(rows, "key", {"total": "sum(amount)"}),
         rows.selectExpr("*", "IF(key IS NULL, NULL, sum(amount) OVER (PARTITION BY key)) AS total"),
     )
 
