@@ -16,7 +16,7 @@ def sample_stddev(value: str) -> str:
 def correlation(x: str, y: str) -> str:
     """Aggregate: Pearson's r, null if either side is constant."""
     ratio = f"try_divide(covar_samp({x}, {y}), stddev_samp({x}) * stddev_samp({y}))"
-    return f"IF({varies(x)} AND {varies(y)}, least(greatest({ratio}, -1), 1), NULL)"
+    return f"IF({varies(x)} AND {varies(y)}, sign({ratio}) * least(abs({ratio}), 1), NULL)"
 
 
 def beyond_sigmas(value: str, n: str, total: str, squares: str, sigmas: Decimal) -> str:

@@ -43,8 +43,9 @@ _FEATURES = {
 
 def priced_checkouts(checkouts: DataFrame, book: PriceBook) -> DataFrame:
     """Each settled checkout of a positive amount, with its rates and whether it was ``paid``."""
+    usable = settled_checkouts(checkouts).where("amount > 0")
     return project(
-        book.attach(settled_checkouts(checkouts).where("amount > 0"), "checkout_date"),
+        book.expecting(checkouts).attach(usable, "checkout_date"),
         "checkout_id",
         *METHOD,
         "checkout_date",

@@ -142,10 +142,10 @@ def elasticities(payments: DataFrame, book: PriceBook) -> DataFrame:
         [*PAIR, f"date_add({month_of('payment_date')}, 14) AS mid_month"],
         volume="sum(total_volume)",
     )
-    observed = book.attach(months, "mid_month", ["variable_rate"]).where("variable_rate > 0")
+    priced = book.expecting(payments).attach(months, "mid_month", ["variable_rate"])
     logs = "ln(volume), ln(variable_rate)"
     customers = summarize(
-        observed,
+        priced.where("variable_rate > 0"),
         PAIR,
         n="count(*)",
         xy=f"IF({varies('variable_rate')}, regr_sxy({logs}), NULL)",

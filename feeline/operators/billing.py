@@ -40,7 +40,7 @@ def invoice_lines(payments: DataFrame, book: PriceBook, quotes: DataFrame) -> Da
              WHEN fx_rate IS NULL THEN 'no_fx_rate' END
     """
     return project(
-        with_fx_rate(rate_rows(candidates, book, terms=BOUNDS), quotes),
+        with_fx_rate(rate_rows(candidates, book.expecting(payments), terms=BOUNDS), quotes),
         *PAYMENT,
         "currency",
         "priority_name",

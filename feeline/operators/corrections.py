@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from feeline.frames import extend, greatest_per_key, having_keys, project, summarize, union_all
 from feeline.functions.dates import month_of
 from feeline.functions.money import fee, total
-from feeline.operators.columns import PAIR, PAYMENT, RATES
+from feeline.operators.columns import PAIR, PAYMENT, RANGE, RATES
 from feeline.operators.intervals import COARSE, join_covering
 from feeline.operators.price_book import PriceBook, RuleSource
 from feeline.operators.rating import rate_rows, with_fees
@@ -60,15 +60,19 @@ def edited_rules(custom: DataFrame, edits: DataFrame) -> DataFrame:
     return union_all([untouched, surviving_rules(latest_edits(edits)).drop("edited")])
 
 
-def versions_of_edited(custom: DataFrame, edits: DataFrame) -> DataFrame:
-    """Every form that an edited rule has had: as it was stored, and as each edit left it."""
+def edited_ranges(custom: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every pair and range that an edited rule has had: as stored, and after each edit."""
     originals = custom.join(edits.selectExpr("pricing_id"), "pricing_id", "left_semi")
-    return union_all([originals, edits])
+    return union_all([originals, edits]).selectExpr(*PAIR, *RANGE)
 
 
 def edited_timelines(custom: DataFrame, edits: DataFrame) -> DataFrame:
-    """The unedited rules of each timeline that an edit enters or leaves."""
-    return having_keys(custom, versions_of_edited(custom, edits).selectExpr(*PAIR))
+    """The unedited rules of each timeline that an edit enters or leaves.
+
+    They are staged, so that their true size is known and a few edits lead to a broadcast.
+    """
+    rules = custom.selectExpr("pricing_id", *PAIR, *RANGE, *RATES)
+    return stage(having_keys(rules, edited_ranges(custom, edits).selectExpr(*PAIR)))
 
 
 def fee_corrections(

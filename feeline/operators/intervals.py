@@ -1,6 +1,6 @@
 """Joins and sums between dated rows and date ranges, without comparing all pairs of a key."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from feeline.frames import (
     summarize,
     union_all,
 )
-from feeline.operators.skew import broadcast_if_small, condensed
+from feeline.operators.skew import condensed, hot_key_filter, is_small
 
 
 @dataclass(frozen=True)
@@ -24,29 +24,34 @@ class Wheel:
     """The calendar cut into periods of ``days`` and wound around a wheel of ``slots``.
 
     A day lies in one slot, and a range is copied to every slot that it touches. With the slot
-    in the join key, a day meets only the nearby ranges of its key, and a busy key is spread over
-    several partitions. As the wheel wraps, even an open-ended range has at most ``slots`` copies.
+    in the join key, a day meets only the nearby ranges of its key. As the wheel wraps, even an
+    open-ended range has at most ``slots`` copies.
     """
 
     days: int
     slots: int
 
-    def period(self, day: str) -> str:
-        return f"int(unix_date({day}) div {self.days})"
+    def slot(self, day: str) -> str:
+        return self.slot_of_period(self._period(day))
 
-    def slot(self, period: str) -> str:
+    def slot_of_period(self, period: str) -> str:
         return f"pmod({period}, {self.slots})"
 
     def periods(self, first_day: str, last_day: str) -> str:
         """An array with one period for each slot that the range touches."""
-        first, last = self.period(first_day), self.period(last_day)
+        first, last = self._period(first_day), self._period(last_day)
         return f"sequence({first}, least({last}, {first} + {self.slots - 1}))"
 
+    def _period(self, day: str) -> str:
+        return f"int(unix_date({day}) div {self.days})"
+
 
 # For tables that grow with the customers: few copies of each range.
 COARSE = Wheel(days=180, slots=6)
 # For price lists with a handful of keys: few comparisons for each day.
 FINE = Wheel(days=30, slots=64)
+# For the few keys with a huge number of rows: a slot for each day.
+_DAILY = Wheel(days=1, slots=1024)
 
 
 def join_covering(
@@ -57,27 +62,40 @@ def join_covering(
     wheel: Wheel,
     prefix: str,
     how: str = "inner",
+    traffic: DataFrame | None = None,
 ) -> DataFrame:
     """Join each point to the ranges of its key with ``valid_from <= day < valid_to``.
 
     ``ranges`` must not hold empty or inverted ranges. Its columns appear under ``prefix``.
     Null keys and days match nothing.
+
+    Small ranges are broadcast. Otherwise both sides are shuffled by key and slot, with hot keys
+    split by day; Spark's adaptive skew join further splits a single huge day. Hot keys are sought
+    in ``points``, or in ``traffic`` if that has the same keys and is cheaper to scan.
     """
-    periods = wheel.periods("valid_from", "date_sub(valid_to, 1)")
+    small = is_small(ranges, growth=wheel.slots)
+    probed = points if traffic is None else traffic
+    hot = None if small or probed.isStreaming or not keys else hot_key_filter(probed, keys)
+
+    def on_own_wheel(value: Callable[[Wheel], str]) -> str:
+        return f"IF({hot}, {value(_DAILY)}, {value(wheel)})" if hot else value(wheel)
+
+    periods = on_own_wheel(lambda own: own.periods("valid_from", "date_sub(valid_to, 1)"))
     copies = project(
-        ranges,
+        project(ranges, "*", _period=f"explode({periods})"),
         **{f"{prefix}{name}": name for name in ranges.columns},
-        _period=f"explode({periods})",
+        _range_slot=on_own_wheel(lambda own: own.slot_of_period("_period")),
     )
     conditions = [
         *(f"{key} = {prefix}{key}" for key in keys),
-        f"_slot = {wheel.slot('_period')}",
+        "_slot = _range_slot",
         f"{day} >= {prefix}valid_from",
         f"{day} < {prefix}valid_to",
     ]
-    slotted = points.selectExpr("*", f"{wheel.slot(wheel.period(day))} AS _slot")
-    sized = broadcast_if_small(copies, growth=wheel.slots)
-    return slotted.join(sized, F.expr(" AND ".join(conditions)), how).drop("_slot", "_period")
+    joined = project(points, "*", _slot=on_own_wheel(lambda own: own.slot(day))).join(
+        F.broadcast(copies) if small else copies, F.expr(" AND ".join(conditions)), how
+    )
+    return joined.drop("_slot", "_range_slot")
 
 
 def summed_by_day_where_hot(facts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -23,7 +23,7 @@ def unpriced_causes(payments: DataFrame, custom: DataFrame, default: DataFrame)
     spelling that the most default rules use. Such payments are rated again under that
     ``suggested_method``, which gives the ``recoverable_fee``.
     """
-    book = PriceBook.standard(custom, default)
+    book = PriceBook.standard(custom, default).expecting(payments)
     unpriced = book.attach(payments).where("priority_id IS NULL").selectExpr(*PAYMENT)
     placed = unpriced.join(
         broadcast_if_small(_schedules(default)), F.expr(f"{_LOOSE_METHOD} = loose"), "left"

@@ -5,16 +5,17 @@ from pyspark.sql import DataFrame
 from feeline.functions.dates import month_of
 from feeline.operators.columns import PAIR, PAYMENT
 from feeline.operators.corrections import (
+    edited_ranges,
     edited_rules,
     latest_deliveries,
     latest_edits,
-    versions_of_edited,
 )
 from feeline.operators.intervals import COARSE, join_covering
 from feeline.operators.price_book import PriceBook
 from feeline.operators.rating import rate_rows
 from feeline.operators.segments import coverage_segments
 from feeline.sources.merge import upsert
+from feeline.sources.scratch import stage
 from feeline.sources.tables import NO_VALUE, Table
 
 
@@ -48,7 +49,7 @@ def rerate_touched_months(
     an edited rule covers one of its payments. It is rebuilt from ``payments``, so redoing it twice
     doubles nothing.
     """
-    edited_days = coverage_segments(versions_of_edited(custom, edits), PAIR).where("n_rules > 0")
+    edited_days = coverage_segments(stage(edited_ranges(custom, edits)), PAIR).where("n_rules > 0")
     covered = join_covering(table.read(), "payment_date", edited_days, PAIR, COARSE, "_edited_")
     months = table.partitioning.of(
         arrivals.selectExpr("payment_date").union(covered.selectExpr("payment_date"))

@@ -69,7 +69,7 @@ def ambiguous_matches(payments: DataFrame, book: PriceBook) -> DataFrame:
     contested = book.count_matches(payments.selectExpr(*PAYMENT)).where(
         " OR ".join(f"{name} > 1" for name in counts)
     )
-    decided = stage(book.attach(contested, terms=()))
+    decided = stage(book.expecting(payments).attach(contested, terms=()))
 
     def fee_range(source: RuleSource) -> DataFrame:
         won = decided.where(f"priority_name = '{source.label}'")

@@ -39,6 +39,7 @@ class RuleSource:
     keys: tuple[str, ...]
     wheel: Wheel = COARSE
     stored_segments: DataFrame | None = None
+    traffic: DataFrame | None = None
 
     @classmethod
     def custom(cls, rules: DataFrame) -> Self:
@@ -76,7 +77,9 @@ class RuleSource:
 
     def join(self, rows: DataFrame, day: str, ranges: DataFrame, how: str) -> DataFrame:
         """Join ``rows`` to ranges that have this source's keys."""
-        return join_covering(rows, day, ranges, self.keys, self.wheel, self.prefix, how)
+        return join_covering(
+            rows, day, ranges, self.keys, self.wheel, self.prefix, how, self.traffic
+        )
 
 
 class PriceBook:
@@ -99,6 +102,18 @@ class PriceBook:
         """A customer's own terms, else the default terms of the payment method."""
         return cls(RuleSource.custom(custom), RuleSource.default(default))
 
+    def expecting(self, traffic: DataFrame) -> Self:
+        """The same book, seeking hot keys in ``traffic`` rather than in the rows that it prices.
+
+        This saves computing those rows twice when they are derived from it at some cost.
+        """
+
+        def informed(source: RuleSource) -> RuleSource:
+            has_keys = set(source.keys) <= set(traffic.columns)
+            return replace(source, traffic=traffic) if has_keys else source
+
+        return type(self)(*map(informed, self.sources))
+
     def staged(self) -> Self:
         """The same book with its rates resolved once and stored, for a stream to reuse."""
 

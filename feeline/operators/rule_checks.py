@@ -38,9 +38,9 @@ def touching_ranges(rules: DataFrame, keys: Sequence[str]) -> DataFrame:
         valid_from="starts_at",
         valid_to="date_add(ends_at, 1)",
     )
-    pairs = join_covering(spans, "starts_at", closed, keys, COARSE, "other_").where("""
-        (other_valid_from < starts_at OR other_ends_at < ends_at) AND other_valid_from <= ends_at
-    """)
+    pairs = join_covering(spans, "starts_at", closed, keys, COARSE, "other_", traffic=dated).where(
+        "(other_valid_from < starts_at OR other_ends_at < ends_at) AND other_valid_from <= ends_at"
+    )
     both_orders = """
         stack(2,
             starts_at, ends_at, other_valid_from, other_ends_at,

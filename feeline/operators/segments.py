@@ -70,14 +70,21 @@ def winning_segments(
     ranges = condensed(rule_ranges(rules, keys, rule), keys, lambda many: _contenders(many, keys))
 
     newest_first = f"valid_from DESC, rule.{rule_id} DESC"
-    next_start = f"lag(valid_from, 1, {END_OF_TIME}) {over(keys, newest_first)}"
+    linked = project(
+        ranges,
+        "*",
+        next_start=f"lag(valid_from, 1, {END_OF_TIME}) {over(keys, newest_first)}",
+        next_end=f"lag(valid_to, 1, {END_OF_TIME}) {over(keys, newest_first)}",
+    )
     lapse = "IF(valid_to < next_start, valid_to, NULL)"
-    first_lapse = f"min({lapse}) {over(keys, newest_first, BEFORE_THIS_ROW)}"
-    ranked = project(project(ranges, "*", next_start=next_start), "*", first_lapse=first_lapse)
+    ranked = project(
+        linked, "*", next_lapse=f"min({lapse}) {over(keys, newest_first, BEFORE_THIS_ROW)}"
+    )
 
-    # There is one leader per start day. A rule stands by only if it outlives a later leader.
+    # The leaders are the best rule of each start day. A rule can only resume if it outlives the
+    # rule after it, and is still in force when some later leader lapses.
     leader = "IF(valid_from < next_start, struct(valid_from, valid_to, next_start, rule), NULL)"
-    standby = "IF(valid_to > first_lapse, struct(rule, valid_to), NULL)"
+    standby = "IF(valid_to > next_end AND valid_to > next_lapse, struct(rule, valid_to), NULL)"
     timelines = summarize(
         ranked,
         keys,

@@ -1,9 +1,9 @@
 """Windows, sorts and broadcasts that hold up when one key owns much of a table.
 
-Spark copes with skew in aggregations (partial aggregation) and joins (adaptive skew splitting),
-but a window sends a whole group to one task. The operators here first look for oversized groups.
-Ordinary groups take the plain window, at the cost of one shuffle; oversized ones take a route
-that splits them. Both routes are exact, so the choice never changes a result.
+An aggregation shrinks a huge group before the shuffle, but a window sends it whole to one task.
+So the operators here first look for oversized groups. Ordinary groups take the plain window, at
+the cost of one shuffle; oversized ones take a route that splits them. Both routes are exact, so
+the choice never changes a result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -27,7 +27,7 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 
 # How often a key at the limit is expected to turn up among the rows that are probed.
 _PROBE_HITS = 100
-# The largest keys are split. Any further one holds less than this fraction's inverse of the rows.
+# This many of the largest keys are split. Any further one holds under 0.01% of the rows.
 _MAX_HOT_KEYS = 10_000
 _BLOCKS_PER_DAY = 1024
 _COPIES_PER_CHUNK = 10_000
@@ -53,7 +53,8 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> str | None:
     """A predicate that holds for the rows of oversized groups, or None if there are none.
 
     Group sizes are estimated from a thin slice of the key columns. The estimate only chooses
-    the route that a group takes; every row is processed either way.
+    the route that a group takes; every row is processed either way. An input that is small
+    enough to broadcast cannot overload a task, and is not searched.
     """
     if is_small(rows):
         return None

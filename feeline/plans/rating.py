@@ -72,8 +72,8 @@ def rate_timestamped_payments(
 def rate_tiered(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rate payments at the variable rate that the customer's month-to-date volume has earned."""
     book, payments, tiers = read_book(spark, input_dir, PAYMENTS, VOLUME_TIERS)
-    priced = terms.with_tier_rate(book.attach(terms.with_prior_volume(payments)), tiers)
-    return rating.with_fees(priced).selectExpr(
+    priced = book.expecting(payments).attach(terms.with_prior_volume(payments))
+    return rating.with_fees(terms.with_tier_rate(priced, tiers)).selectExpr(
         "payment_id", "total_volume", "prior_volume", "tier", "total_fee"
     )
 
@@ -98,7 +98,8 @@ def rate_with_partner_overrides(spark: SparkSession, input_dir: str) -> DataFram
     payments, contracts, *rules = read_inputs(
         spark, input_dir, PAYMENTS, CUSTOMER_CONTRACTS, *_THREE_SOURCES
     )
-    rated = rating.rate_rows(terms.with_partner(payments, contracts), terms.partner_book(*rules))
+    book = terms.partner_book(*rules).expecting(payments)
+    rated = rating.rate_rows(terms.with_partner(payments, contracts), book)
     return rated.selectExpr("payment_id", "total_volume", "priority_name", "pricing_id", *FEES)
 
 
@@ -108,7 +109,8 @@ def rate_with_all_terms(spark: SparkSession, input_dir: str) -> DataFrame:
         spark, input_dir, PAYMENTS, CUSTOMER_CONTRACTS, VOLUME_TIERS, FX_RATES, *_THREE_SOURCES
     )
     described = terms.with_partner(terms.with_prior_volume(payments), contracts)
-    priced = terms.partner_book(*rules).attach(described, terms=(*RATES, *BOUNDS))
+    book = terms.partner_book(*rules).expecting(payments)
+    priced = book.attach(described, terms=(*RATES, *BOUNDS))
     charged = terms.with_charged_fee(rating.with_fees(terms.with_tier_rate(priced, tiers)))
     return terms.with_converted_fee(charged, quotes, "charged_fee").selectExpr(
         "payment_id",

@@ -38,9 +38,10 @@ def stage(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the actions of one block. Lost parts are recomputed."""
+    """Compute all of ``rows`` now and keep them for one block. Lost parts are recomputed."""
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -88,10 +88,8 @@ class StatefulJob(MicroBatchJob):
     """A job whose stream aggregates. ``process`` gets the updated groups, cached."""
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Such a stream's own session has adaptive execution off, and skew handling with it. The
-        # union moves the batch to the job's session.
+        # Such a stream's own session has adaptive execution off, and skew handling with it, so the
+        # union moves the batch to the job's session. The state is saved only once the whole batch
+        # is read, which caching ensures even on a replay that leaves the tables alone.
         with cached(self._no_rows().union(batch)) as updates:
-            # The state is saved only when the whole batch is read, so this happens even on a
-            # replay that leaves the tables alone.
-            updates.count()
             super()._apply(updates, batch_id)

@@ -65,7 +65,7 @@ def test_large_rules_cost_one_shuffle_of_payments(spark, input_dir, set_option,
     assert len(re.findall(r"Exchange hashpartitioning\(customer_id.*_slot", plan)) == 1
 
 
-def test_the_rule_join_splits_a_hot_customer(spark, input_dir, no_broadcasts, set_option, capsys):
+def test_the_rule_join_splits_one_huge_day(spark, input_dir, no_broadcasts, set_option, capsys):
     set_option("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     set_option("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     set_option("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")

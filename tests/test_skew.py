@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feeline.operators import skew
+from feeline.operators.intervals import COARSE, join_covering
 from feeline.sources.inputs import read_input
 from feeline.sources.schemas import PAYMENTS
 from tests.compare import assert_same_table
@@ -27,7 +28,7 @@ def rows(spark, set_option):
 
 
 def largest_share_of_one_task(rows):
-    sizes = [row["count"] for row in rows.groupBy("task").count().collect()]
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -71,9 +72,20 @@ def test_total_before(rows):
     )
 
 
+def test_a_range_join_splits_a_hot_key_by_day(spark, rows, set_option):
+    set_option("spark.sql.adaptive.enabled", "false")
+    points = rows.selectExpr("key", "date_add(DATE'2024-01-01', int(id % 20)) AS day")
+    ranges = spark.sql("""
+        SELECT 'hot' AS key, DATE'2020-01-01' AS valid_from, DATE'9999-12-31' AS valid_to
+    """)
+    joined = join_covering(points, "day", ranges, ["key"], COARSE, "rule_")
+    assert joined.count() == ROWS / 3
+    assert largest_share_of_one_task(joined) < 0.7
+
+
 def test_a_sort_splits_a_long_run_of_equal_values(rows):
     ordered = skew.sorted_by(rows.where("key = 'hot'"), "key")
-    assert largest_share_of_one_task(ordered.withColumn("task", F.spark_partition_id())) < 0.7
+    assert largest_share_of_one_task(ordered) < 0.7
 
 
 def test_broadcast_depends_on_the_size_of_the_source_files(spark, data_dir, set_option):
