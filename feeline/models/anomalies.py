@@ -18,6 +18,9 @@ _ADVERSE = {
 }
 # Fewer payments than this in either period say too little about the spread of margins.
 _MIN_COSTED = 5
+# Volume and margin drift by about this share in the normal course of business. Without allowing
+# for it, any small move of a large customer would be significant.
+_NORMAL_DRIFT = 0.1
 
 
 def score_changes(
@@ -96,13 +99,14 @@ def _volume_score() -> str:
     That also discounts seasons, and periods that the data covers only in part.
     """
     share = "try_divide(double(market_after), double(market_before + market_after))"
-    surplus = f"double(sales_after) - {share} * double(sales_before + sales_after)"
-    variance = f"{share} * (1 - {share}) * (sales_squared_before + sales_squared_after)"
-    return f"IF({variance} > 0, ({surplus}) / sqrt({variance}), NULL)"
+    sales, balance = "double(sales_before + sales_after)", f"{share} * (1 - {share})"
+    chance = f"{balance} * (sales_squared_before + sales_squared_after)"
+    variance = f"{chance} + pow({_NORMAL_DRIFT} * {balance} * {sales}, 2)"
+    return f"IF({variance} > 0, (sales_after - {share} * {sales}) / sqrt({variance}), NULL)"
 
 
 def _margin_score() -> str:
-    """Welch's t for the mean margin of a sale."""
+    """Welch's t for the mean margin of a sale, allowing for normal drift."""
 
     def mean(period: str) -> str:
         return f"(double(margin_{period}) / n_costed_{period})"
@@ -111,7 +115,7 @@ def _margin_score() -> str:
         spread = f"margin_squared_{period} / n_costed_{period} - pow({mean(period)}, 2)"
         return f"greatest({spread}, 0) / (n_costed_{period} - 1)"
 
-    # Margins count as uncertain by a tenth of a cent, so that identical ones still give a score.
-    noise = f"sqrt({variance_of_mean('before')} + {variance_of_mean('after')} + 1e-6)"
+    drift = f"{_NORMAL_DRIFT} * greatest(abs({mean('before')}), abs({mean('after')}))"
+    noise = f"sqrt({variance_of_mean('before')} + {variance_of_mean('after')} + pow({drift}, 2))"
     enough = f"least(n_costed_before, n_costed_after) >= {_MIN_COSTED}"
-    return f"IF({enough}, ({mean('after')} - {mean('before')}) / {noise}, NULL)"
+    return f"IF({enough}, try_divide({mean('after')} - {mean('before')}, {noise}), NULL)"

@@ -10,7 +10,10 @@ An episode is four consecutive months of one customer and method:
 The price charged, custom or default, is read on the first and last day of the before and after
 months. An episode is *treated* if the price held within both and rose between them, and a
 *control* if it held throughout. Each treated episode is compared with the controls of the same
-method, customer segment and calendar months, which takes out seasons and market trends.
+method, customer segment, pricing source and calendar months, which takes out seasons and trends.
+
+The effect is that on customers who stay to the end of the episode. Those on their way out are
+seldom given new terms, so as controls they would make rises look harmless; see ``churn`` for them.
 """
 
 from statistics import NormalDist
@@ -26,9 +29,12 @@ from feeline.operators.skew import broadcast_if_small
 from feeline.sources.scratch import stage
 
 _MONTHS_AHEAD = {"before": 1, "after": 3}
-_STRATUM = ("outcome", *METHOD, "segment", "month")
+_STRATUM = ("outcome", *METHOD, "segment", "priced_by", "month")
 # With one control there is no telling how much controls vary.
 _MIN_CONTROLS = 2
+# An episode's weight grows with the sales of its first month, which make it less noisy, and levels
+# off around this many, so that no large customer decides the result alone.
+_STEADY_SALES = 20
 
 
 def episodes(
@@ -41,9 +47,11 @@ def episodes(
     'conversion' it is the difference in the share of checkouts paid.
     """
     months = stage(_qualifying_months(payments, checkouts))
-    segments = broadcast_if_small(contracts.selectExpr("customer_id", "segment"))
-    described = months.join(_treatment(months, book), [*PAIR, "month"]).join(
-        segments, "customer_id", "left"
+    customers = broadcast_if_small(contracts.selectExpr("customer_id", "segment", "closed_on"))
+    described = (
+        months.join(_treatment(months, book), [*PAIR, "month"])
+        .join(customers, "customer_id", "left")
+        .where(f"coalesce(closed_on > last_day(add_months(month, {_MONTHS_AHEAD['after']})), true)")
     )
     outcomes = """
         stack(2,
@@ -55,8 +63,10 @@ def episodes(
         *PAIR,
         "coalesce(segment, 'unknown') AS segment",
         "month",
+        "priced_by",
         "treated",
         "variable_rate_move",
+        f"n_sales / (n_sales + {_STEADY_SALES}) AS weight",
         "volume_after > 0 AS still_selling",
         outcomes,
     ).where("change IS NOT NULL")
@@ -72,6 +82,7 @@ def _qualifying_months(payments: DataFrame, checkouts: DataFrame) -> DataFrame:
         union_all([sales, attempts]).where(all_present(*PAIR, "day")),
         [*PAIR, f"{month_of('day')} AS month"],
         volume="double(sum(volume))",
+        n_sales="count(volume)",
         n="count(outcome)",
         paid="count_if(outcome = 'paid')",
     )
@@ -85,8 +96,7 @@ def _qualifying_months(payments: DataFrame, checkouts: DataFrame) -> DataFrame:
         for period, months in _MONTHS_AHEAD.items()
         for figure in ("volume", "n", "paid")
     }
-    ahead = project(monthly, *PAIR, "month", "volume", **figures)
-    return ahead.where("volume IS NOT NULL").drop("volume")
+    return project(monthly, *PAIR, "month", "n_sales", **figures).where("n_sales > 0")
 
 
 def _treatment(months: DataFrame, book: PriceBook) -> DataFrame:
@@ -107,68 +117,76 @@ def _treatment(months: DataFrame, book: PriceBook) -> DataFrame:
     moves = summarize(
         readings,
         [*PAIR, "month"],
+        priced_by="min_by(priority_name, reading)",
         **{f"{rate}_move": f"{level(rate, 2)} - {level(rate, 0)}" for rate in RATES},
     )
     return project(
         moves.where("fixed_rate_move >= 0 AND variable_rate_move >= 0"),
         *PAIR,
         "month",
+        "priced_by",
         "variable_rate_move",
         treated="fixed_rate_move > 0 OR variable_rate_move > 0",
     )
 
 
 def average_effects(episodes: DataFrame, confidence: float = 0.95) -> DataFrame:
-    """The mean effect on the treated, per outcome and method, and over all methods (null).
+    """The weighted mean effect on the treated, per outcome and method, and over all methods (null).
 
     Standard errors are clustered by customer, because one customer's episodes overlap and move
-    together. They include the uncertainty of the controls' means.
+    together. They include the uncertainty of the controls' means. The intervals are normal ones,
+    and too narrow where ``n_customers`` is small.
     """
     matched = _with_residuals(stage(episodes))
     customers = summarize(
         extend(matched, scope="explode(array(payment_method_id, NULL))"),
         ["outcome", "scope", "customer_id"],
-        treated="count_if(treated)",
-        controls="count_if(NOT treated)",
-        rise="sum(variable_rate_move)",
-        gain="sum(IF(treated, residual, 0))",
-        influence="sum(weight * residual)",
+        n_treated="count_if(treated)",
+        n_controls="count_if(NOT treated)",
+        mass="sum(IF(treated, weight, 0))",
+        rise="sum(weight * variable_rate_move)",
+        gain="sum(IF(treated, weight * residual, 0))",
+        influence="sum(pull * residual)",
     )
-    effect = "(sum(gain) / sum(treated))"
-    # The sum over customers of (influence - effect * treated) squared, multiplied out.
-    squares = f"""(
-        sum(pow(influence, 2)) - 2 * {effect} * sum(influence * treated)
-        + pow({effect}, 2) * sum(pow(treated, 2)))
+    effect = "(sum(gain) / sum(mass))"
+    # The sum over customers of (influence - effect * mass) squared, multiplied out.
+    squares = f"""
+        sum(pow(influence, 2)) - 2 * {effect} * sum(influence * mass)
+        + pow({effect}, 2) * sum(pow(mass, 2))
     """
     estimates = summarize(
         customers,
         ["outcome", "scope AS payment_method_id"],
-        n_treated="sum(treated)",
-        n_controls="sum(controls)",
+        n_treated="sum(n_treated)",
+        n_controls="sum(n_controls)",
         n_customers="count(*)",
-        avg_variable_rise="double(sum(rise)) / sum(treated)",
+        avg_variable_rise="sum(rise) / sum(mass)",
         effect=effect,
-        std_error=f"sqrt(greatest({squares}, 0) * count(*) / (count(*) - 1)) / sum(treated)",
+        std_error=f"sqrt(greatest({squares}, 0) * count(*) / (count(*) - 1)) / sum(mass)",
     )
     margin = f"{NormalDist().inv_cdf((1 + confidence) / 2)!r}D * std_error"
     return extend(estimates, ci_low=f"effect - {margin}", ci_high=f"effect + {margin}")
 
 
 def _with_residuals(episodes: DataFrame) -> DataFrame:
-    """The episodes that have counterparts, each with its distance from the controls' mean.
+    """The episodes with counterparts: each one's distance from the controls' mean, and its pull.
 
-    A stratum in which nobody sells in the after month lies beyond the end of the data.
+    The pull says how strongly that distance moves the estimate. A control's is scaled up for its
+    own part in the mean. A stratum in which nobody sells in the after month lies beyond the end
+    of the data.
     """
     strata = summarize(
         episodes,
         _STRATUM,
-        n_treated="count_if(treated)",
         n_controls="count_if(NOT treated)",
-        expected="avg(change) FILTER (WHERE NOT treated)",
+        treated_mass="sum(weight) FILTER (WHERE treated)",
+        control_mass="sum(weight) FILTER (WHERE NOT treated)",
+        control_change="sum(weight * change) FILTER (WHERE NOT treated)",
         observed="bool_or(still_selling)",
-    ).where(f"observed AND n_treated > 0 AND n_controls >= {_MIN_CONTROLS}")
+    ).where(f"observed AND treated_mass > 0 AND n_controls >= {_MIN_CONTROLS}")
+    share = "(weight / control_mass)"
     return extend(
         episodes.join(broadcast_if_small(strata), list(_STRATUM)),
-        residual="change - expected",
-        weight="IF(treated, 1D, -n_treated / sqrt(double(n_controls) * (n_controls - 1)))",
+        residual="change - control_change / control_mass",
+        pull=f"IF(treated, weight, -treated_mass * {share} / sqrt(1 - {share}))",
     )

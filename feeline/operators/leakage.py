@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feeline.frames import extend, project, summarize
 from feeline.functions.money import VOLUME_TOTAL, total
+from feeline.functions.text import folded
 from feeline.operators.columns import METHOD, PAYMENT
 from feeline.operators.price_book import PriceBook
 from feeline.operators.rating import rate_rows
@@ -13,7 +14,7 @@ from feeline.operators.skew import broadcast_if_small
 from feeline.operators.terms import with_fx_rate
 
 # A method's id as it compares when case, accents and padding are ignored.
-_LOOSE_METHOD = "trim(payment_method_id) COLLATE UNICODE_CI_AI"
+_LOOSE_METHOD = folded("payment_method_id")
 
 
 def unpriced_causes(payments: DataFrame, custom: DataFrame, default: DataFrame) -> DataFrame:

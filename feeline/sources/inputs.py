@@ -7,6 +7,19 @@ from feeline.concurrency import map_concurrently
 from feeline.sources.schemas import InputTable
 
 
+def as_input(rows: DataFrame, table: InputTable) -> DataFrame:
+    """Make rows from any source ready for the operators, or raise ``SchemaError``.
+
+    Rules without a ``pricing_id`` get one made from their content, so that ties break the same
+    way in every run.
+    """
+    table.conform(rows.schema)
+    if "pricing_id" not in table.optional or "pricing_id" in rows.columns:
+        return rows
+    content = f"to_json(struct({', '.join(table.required)}))"
+    return rows.selectExpr(f"xxhash64({content}) AS pricing_id", "*")
+
+
 def read_unaltered(spark: SparkSession, input_dir: str, table: InputTable) -> DataFrame:
     """Read one input under its declared schema, or raise ``SchemaError``."""
     path = _path(input_dir, table)
@@ -15,7 +28,7 @@ def read_unaltered(spark: SparkSession, input_dir: str, table: InputTable) -> Da
 
 def read_input(spark: SparkSession, input_dir: str, table: InputTable) -> DataFrame:
     """Read one input, ready for the operators."""
-    return _with_rule_ids(read_unaltered(spark, input_dir, table), table)
+    return as_input(read_unaltered(spark, input_dir, table), table)
 
 
 def read_inputs(spark: SparkSession, input_dir: str, *tables: InputTable) -> list[DataFrame]:
@@ -35,7 +48,7 @@ def stream_input(
         schema = table.ddl
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # The file source accepts a single file only through a glob pattern.
-    return _with_rule_ids(reader.parquet(f"{input_dir}/{{{table.name}.parquet}}"), table)
+    return as_input(reader.parquet(f"{input_dir}/{{{table.name}.parquet}}"), table)
 
 
 def fingerprint(spark: SparkSession, input_dir: str, *tables: InputTable) -> str:
@@ -48,11 +61,3 @@ def fingerprint(spark: SparkSession, input_dir: str, *tables: InputTable) -> str
 
 def _path(input_dir: str, table: InputTable) -> str:
     return f"{input_dir}/{table.name}.parquet"
-
-
-def _with_rule_ids(rows: DataFrame, table: InputTable) -> DataFrame:
-    """Give rules that lack a ``pricing_id`` one made from their content, so ties break stably."""
-    if "pricing_id" not in table.optional or "pricing_id" in rows.columns:
-        return rows
-    content = f"to_json(struct({', '.join(table.required)}))"
-    return rows.selectExpr(f"xxhash64({content}) AS pricing_id", "*")

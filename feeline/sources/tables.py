@@ -120,9 +120,17 @@ class Table:
             self._commit(split, self.read(split).hint("rebalance"), self._head.tag)
 
     def unused_folders(self) -> list[str]:
-        """Superseded and abandoned versions, for a retention policy to remove between writes."""
-        used = {_COMMITS} | {folder.split("/")[0] for folder in self._head.partition_by_folder}
-        return [f"{self.path}/{name}" for name in self._folder.names_in(".") if name not in used]
+        """Superseded and abandoned folders, for a retention policy to remove between writes."""
+        live = set(self._head.partition_by_folder)
+        live_versions = {folder.split("/")[0] for folder in live}
+        versions = set(self._folder.names_in(".")) - {_COMMITS}
+        partitions = {
+            f"{version}/{name}"
+            for version in live_versions - live
+            for name in self._folder.names_in(version)
+        }
+        unused = (versions - live_versions) | (partitions - live)
+        return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
     def _latest_commit(self) -> _Commit:
         names = self._folder.names_in(_COMMITS)

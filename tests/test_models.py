@@ -157,7 +157,7 @@ def test_empty_tables_give_an_empty_result(spark, tmp_path, job):
     assert job(spark, write_inputs(tmp_path)).collect() == []
 
 
-def test_the_causal_estimate_finds_a_planted_effect_despite_a_trend(spark, tmp_path):
+def test_the_causal_estimate_finds_a_planted_effect_despite_trend_and_churn(spark, tmp_path):
     random, ids = Random(3), count()
     payments, checkouts, custom = [], [], []
     for number in range(240):
@@ -172,10 +172,15 @@ def test_the_causal_estimate_finds_a_planted_effect_despite_a_trend(spark, tmp_p
             for _ in range(10):
                 paid = random.random() < 0.9 - 0.02 * month - (0.2 if dearer else 0)
                 checkouts.append(checkout(next(ids), customer, day, "paid" if paid else "declined"))
+    leavers = [{"customer_id": f"x{n}", "closed_on": date(2023, 4 + n % 5, 1)} for n in range(60)]
+    for contract in leavers:
+        months = range(1, contract["closed_on"].month)
+        payments += [payment(None, contract["customer_id"], date(2023, m, 20)) for m in months]
     input_dir = write_inputs(
         tmp_path,
         payments=payments,
         checkouts=checkouts,
+        customer_contracts=leavers,
         custom_pricing=custom,
         default_pricing=[rule(1, None, "2020-01-01", None, "0.1", "0.02")],
     )

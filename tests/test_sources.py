@@ -106,6 +106,7 @@ def test_a_rewrite_touches_only_its_partitions(spark, table):
     assert ids(spark, table) == [0, 1, 2, *range(10, 20)]
     assert table.partitions == {"0", "1"}
     assert table.folders(["1"]) == untouched
+    assert [Path(folder).name for folder in table.unused_folders()] == ["tens=0", "tens=none"]
 
 
 def test_a_table_can_become_empty(spark, table):
