@@ -5,6 +5,7 @@ A job's keyword parameters are its options, so ``as_of`` is given as ``--as-of``
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
@@ -40,6 +41,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     job, export_dir = JOBS[options.pop("job")], options.pop("export")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("feeline").setLevel(logging.INFO)
     try:
         result = job(build_session(), **options)
     except SchemaError as error:

@@ -14,6 +14,7 @@ from feeline.frames import (
     columns_except,
     extend,
     greatest_per_key,
+    having_keys,
     over,
     project,
     struct_of,
@@ -23,7 +24,7 @@ from feeline.functions.dates import date_literal
 from feeline.operators.columns import METHOD, PAIR, RATES
 from feeline.operators.intervals import COARSE, FINE, Wheel, join_covering
 from feeline.operators.segments import coverage_segments, rule_ranges, winning_segments
-from feeline.operators.skew import broadcast_if_small
+from feeline.operators.skew import broadcast_if_small, is_small
 from feeline.sources.scratch import stage
 
 # Within a source, the rule that is greatest by these columns wins.
@@ -32,7 +33,11 @@ PRECEDENCE = ("starts_at", "pricing_id")
 
 @dataclass(frozen=True, eq=False)
 class RuleSource:
-    """One table of rules, and the columns in which a payment must equal a rule."""
+    """One table of rules, and the ``keys`` in which a payment must equal a rule.
+
+    The other fields only affect speed. ``PriceBook.staged`` sets ``stored_segments``, and
+    ``PriceBook.expecting`` sets ``traffic``.
+    """
 
     name: str
     rules: DataFrame
@@ -64,6 +69,7 @@ class RuleSource:
         return f"_{self.name}_"
 
     def segments(self, terms: Sequence[str] = RATES) -> DataFrame:
+        """The source's winning rules with their ``terms``, as ranges that never overlap."""
         if self.stored_segments is not None and set(terms) <= set(self.stored_segments.columns):
             return self.stored_segments
         return winning_segments(self.rules, self.keys, terms)
@@ -123,6 +129,24 @@ class PriceBook:
         spark = self.sources[0].rules.sparkSession
         return type(self)(*map_concurrently(spark, store, self.sources))
 
+    def narrowed_to(self, rows: DataFrame) -> Self:
+        """The same book for a small batch of ``rows``: large sources keep only the batch's keys.
+
+        They are then scanned but not shuffled. A large batch gains nothing, and changes nothing.
+        """
+
+        def narrow(source: RuleSource) -> RuleSource:
+            if is_small(source.rules):
+                return source
+            keys, stored = rows.selectExpr(*source.keys), source.stored_segments
+            return replace(
+                source,
+                rules=having_keys(source.rules, keys),
+                stored_segments=None if stored is None else having_keys(stored, keys),
+            )
+
+        return type(self)(*map(narrow, self.sources)) if is_small(rows) else self
+
     def attach(
         self, rows: DataFrame, day: str = "payment_date", terms: Sequence[str] = RATES
     ) -> DataFrame:

@@ -6,6 +6,7 @@ the cost of one shuffle; oversized ones take a route that splits them. Both rout
 the choice never changes a result.
 """
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml.feature import QuantileDiscretizer
@@ -32,6 +33,8 @@ _MAX_HOT_KEYS = 10_000
 _BLOCKS_PER_DAY = 1024
 _COPIES_PER_CHUNK = 10_000
 
+_log = logging.getLogger(__name__)
+
 
 def is_small(rows: DataFrame, growth: int = 1) -> bool:
     """Whether all that ``rows`` is computed from, times ``growth``, may be broadcast.
@@ -64,7 +67,10 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> str | None:
     sizes = project(rows, digest=digest).sample(fraction, seed=0).groupBy("digest").count()
     oversized = sizes.where(f"count > {limit * fraction}").orderBy(F.desc("count"))
     digests = sorted(row.digest for row in oversized.take(_MAX_HOT_KEYS))
-    return f"{digest} IN ({', '.join(f'{value}L' for value in digests)})" if digests else None
+    if not digests:
+        return None
+    _log.info("%d groups by %s have over %d rows and will be split", len(digests), keys, limit)
+    return f"{digest} IN ({', '.join(f'{value}L' for value in digests)})"
 
 
 def condensed(

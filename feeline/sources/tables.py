@@ -14,6 +14,7 @@ A write that stops halfway leaves no commit and is never read. Nothing is ever d
 """
 
 import json
+import logging
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -29,6 +30,7 @@ from feeline.sources.scratch import shared_folder
 NO_VALUE = "none"
 
 _COMMITS = "commits"
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -149,6 +151,7 @@ class Table:
         commit = _Commit(version, tag, rows.schema.jsonValue(), kept | added)
         self._folder.create_text(f"{_COMMITS}/{version:08d}.json", json.dumps(asdict(commit)))
         self._head = commit
+        _log.info("%s: v%d keeps %d folders and adds %d", self.path, version, len(kept), len(added))
 
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
         path = f"{self.path}/{folder}"

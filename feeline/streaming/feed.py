@@ -55,7 +55,7 @@ class FeedRating(MicroBatchJob):
     def process(self, batch: DataFrame, tag: str | None) -> None:
         with cached(batch):
             self.quarantine.append(rejected_messages(batch), tag)
-            rated = rate_rows(accepted_payments(batch), self._book)
+            rated = rate_rows(accepted_payments(batch), self._book.narrowed_to(batch))
             upsert(
                 self.fees,
                 rated.selectExpr(*PAYMENT, "message_id", "total_fee", "received_at"),

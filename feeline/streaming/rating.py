@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from feeline.frames import having_keys, project, union_all
+from feeline.frames import project, union_all
 from feeline.operators.columns import FEES, PAIR, PAYMENT, RANGE, RATES
 from feeline.operators.corrections import rated_as_known
 from feeline.operators.intervals import COARSE, join_covering
@@ -68,8 +68,7 @@ class LiveRuleRating(MicroBatchJob):
         stale = self._partitions_that_missed(new_rules)
         if stale:
             due = due.union(self.rated.read(stale).selectExpr(*_ARRIVAL))
-        relevant = having_keys(self.rules.read(), due.selectExpr(*PAIR))
-        book = PriceBook.standard(relevant, self._default)
+        book = PriceBook.standard(self.rules.read(), self._default).narrowed_to(due)
         with cached(rate_rows(due, book, terms=["recorded_at"])) as rated:
             fees = rated_as_known(rated, book)
             self.rated.rewrite(

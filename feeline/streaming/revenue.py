@@ -39,7 +39,7 @@ class DailyRevenue(StatefulJob):
         self.totals = self._table("daily_totals", BY_PAYMENT_YEAR)
 
     def process(self, batch: DataFrame, tag: str | None) -> None:
-        with cached(daily_revenue(rate_rows(batch, self._book))) as increments:
+        with cached(daily_revenue(rate_rows(batch, self._book.narrowed_to(batch)))) as increments:
             upsert(self.totals, increments, _DAY, _added_up, tag)
 
     def _stored(self) -> DataFrame:

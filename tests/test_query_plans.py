@@ -8,6 +8,9 @@ from feeline.operators.columns import METHOD, PAIR
 from feeline.operators.rating import rate_rows
 from feeline.plans import changes, finance, price_tables, quality, rating
 from feeline.plans.inputs import read_book
+from feeline.sources.inputs import read_input
+from feeline.sources.schemas import PAYMENTS
+from tests.compare import assert_same_table
 
 
 def plan_of(rows, capsys) -> str:
@@ -65,6 +68,17 @@ def test_large_rules_cost_one_shuffle_of_payments(spark, input_dir, set_option,
     assert len(re.findall(r"Exchange hashpartitioning\(customer_id.*_slot", plan)) == 1
 
 
+@pytest.mark.parametrize("staged", [False, True])
+def test_a_small_batch_filters_large_rules_first(spark, data_dir, set_option, capsys, staged):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "200k")
+    [book] = read_book(spark, str(data_dir / "sf0.1"))
+    batch = read_input(spark, str(data_dir / "sf0.001"), PAYMENTS)
+    narrowed = rate_rows(batch, (book.staged() if staged else book).narrowed_to(batch))
+    assert re.search("BroadcastHashJoin .* LeftSemi", plan_of(narrowed, capsys))
+    assert not narrowed.where("priority_name = 'custom_pricing'").isEmpty()
+    assert_same_table(narrowed.toArrow(), rate_rows(batch, book).toArrow())
+
+
 def test_the_rule_join_splits_one_huge_day(spark, input_dir, no_broadcasts, set_option, capsys):
     set_option("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     set_option("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
