@@ -1,5 +1,6 @@
 """The command line."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -36,6 +37,7 @@ def test_a_faulty_input_is_reported_in_one_line(spark, tmp_path, capsys):
     assert "customer_id should be string but is bigint" in capsys.readouterr().err
 
 
-def test_the_readme_lists_every_job():
-    readme = (Path(__file__).parents[1] / "README.md").read_text()
-    assert [name for name in cli.JOBS if f"`{name}`" not in readme] == []
+@pytest.mark.parametrize("document", ["README.md", "docs/jobs.md"])
+def test_every_job_is_documented(document):
+    text = (Path(__file__).parents[1] / document).read_text()
+    assert set(cli.JOBS) <= set(re.findall(r"\w+", text))
