@@ -38,7 +38,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """What the job has stored so far."""
+        """What the job has stored so far. It needs at least one finished micro-batch."""
 
     @abstractmethod
     def _writer(self) -> DataStreamWriter:
@@ -59,17 +59,13 @@ class MicroBatchJob(StreamJob):
     def process(self, batch: DataFrame, tag: str | None) -> None:
         """Apply one micro-batch, writing each table once."""
 
-    @abstractmethod
-    def _stored(self) -> DataFrame:
-        """The result as read from the tables."""
-
-    def result(self) -> DataFrame:
+    def drain(self) -> DataFrame:
         try:
-            return self._stored()
+            return super().drain()
         except FileNotFoundError:
             # No input has arrived yet; an empty batch creates the tables.
             self.process(self._no_rows(), None)
-            return self._stored()
+            return self.result()
 
     def _table(self, name: str, partitioning: Partitioning | None = None) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", partitioning)

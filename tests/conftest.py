@@ -1,13 +1,14 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from feeline import build_session
-from feeline.operators.skew import HOT_KEY_ROWS_SETTING
 from tests.hostile import hostile_tables
+from tests.settings import AS_IF_LARGE, settings
 from tests.tables import write_inputs
 
 pytest.register_assert_rewrite("tests.compare")
@@ -44,22 +45,11 @@ def hostile_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def set_option(spark) -> Iterator[Callable[[str, str], None]]:
     """Change a session setting for one test."""
-    original = {}
-
-    def change(name: str, value: str) -> None:
-        original.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in original.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda name, value: stack.enter_context(settings(spark, {name: value}))
 
 
 @pytest.fixture
-def as_if_large(set_option) -> None:
-    """Plan as for large tables: shuffle every join, and split any key of over a dozen rows."""
-    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
-    set_option(HOT_KEY_ROWS_SETTING, "12")
+def as_if_large(spark) -> Iterator[None]:
+    with settings(spark, AS_IF_LARGE):
+        yield

@@ -1,10 +1,11 @@
-"""Stopping a job at a chosen point, as a crash would."""
+"""Making things go wrong on purpose: crashes and lost executors."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
 
 import pytest
+from pyspark.sql import SparkSession
 
 from feeline.sources.files import Folder
 
@@ -24,3 +25,12 @@ def stopping_after(commits: int) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=STOPPED):
         patch.setattr(Folder, "create_text", create_or_stop)
         yield
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Discard all shuffle output and cached blocks, as the loss of every executor would."""
+    context = spark.sparkContext._jsc
+    blocks = context.env().blockManager()
+    context.env().mapOutputTracker().removeOutputsOnExecutor(blocks.blockManagerId().executorId())
+    for rdd_id in list(context.getPersistentRDDs()):
+        blocks.master().removeRdd(rdd_id, True)

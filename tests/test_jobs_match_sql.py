@@ -1,19 +1,42 @@
 """Every job returns exactly the rows, columns and types of its SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.compare import assert_matches_sql, assert_same_table, run_sql
+from tests.compare import assert_same_table, run_sql
+from tests.settings import AS_IF_LARGE, settings
 from tests.statements import STATEMENTS
 
 pytestmark = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
 
-def test_on_sample_tables(spark, data_dir, job):
-    input_dir = str(data_dir / "sf0.01")
-    expected = run_sql(STATEMENTS[job], input_dir)
+def run_selected_jobs(request, spark, input_dir):
+    """Each selected job with its outcome. They run side by side, as one keeps few cores busy."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            job: pool.submit(lambda job=job: job(spark, input_dir).toArrow())
+            for job in (test.callspec.params["job"] for test in tests)
+        }
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, data_dir):
+    return run_selected_jobs(request, spark, str(data_dir / "sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def hostile_results(request, spark, hostile_dir):
+    with settings(spark, AS_IF_LARGE):
+        return run_selected_jobs(request, spark, hostile_dir)
+
+
+def test_on_sample_tables(sample_results, data_dir, job):
+    expected = run_sql(STATEMENTS[job], data_dir / "sf0.01")
     assert expected.num_rows > 0
-    assert_same_table(job(spark, input_dir).toArrow(), expected)
+    assert_same_table(sample_results[job].result(), expected)
 
 
-def test_on_hostile_tables_with_plans_for_large_inputs(spark, hostile_dir, as_if_large, job):
-    assert_matches_sql(job(spark, hostile_dir), STATEMENTS[job], hostile_dir)
+def test_on_hostile_tables_with_plans_for_large_inputs(hostile_results, hostile_dir, job):
+    assert_same_table(hostile_results[job].result(), run_sql(STATEMENTS[job], hostile_dir))

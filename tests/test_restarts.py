@@ -1,4 +1,4 @@
-"""Batch jobs that store tables end in the same state when stopped, repeated or fed in parts."""
+"""Jobs that store tables end in the same state when stopped, repeated or fed in parts."""
 
 from pathlib import Path
 
@@ -6,12 +6,12 @@ import pytest
 
 from feeline import Table
 from feeline.operators.maintenance import merge_payments
-from feeline.plans import corrections, corrections_sql, finance, runs, runs_sql
+from feeline.plans import corrections, corrections_sql, finance, rating, runs, runs_sql, streams
 from feeline.sources.inputs import read_input
 from feeline.sources.layouts import BY_RECEIVED_MONTH
 from feeline.sources.schemas import PAYMENTS
 from tests.compare import assert_matches_sql, run_sql
-from tests.faults import stopping_after
+from tests.faults import lose_executor_data, stopping_after
 from tests.statements import STATEMENTS
 from tests.tables import add_file, payment, rule, write_inputs
 
@@ -36,6 +36,23 @@ def test_a_stopped_or_repeated_job_ends_in_the_same_table(spark, hostile_dir, tm
         assert_matches_sql(job(spark, hostile_dir, str(tmp_path)), STATEMENTS[job], hostile_dir)
 
 
+@pytest.mark.parametrize(
+    "job", [rating.rate_payments, streams.rate_stream_live_rules, streams.stream_unbilled_payments]
+)
+def test_a_job_survives_lost_executors(spark, hostile_dir, as_if_large, monkeypatch, job):
+    rewrite = Table.rewrite
+
+    def lose_data_and_rewrite(*arguments):
+        lose_executor_data(spark)
+        rewrite(*arguments)
+
+    monkeypatch.setattr(Table, "rewrite", lose_data_and_rewrite)
+    result = job(spark, hostile_dir)
+    for _ in range(2):
+        assert_matches_sql(result, STATEMENTS[job], hostile_dir)
+        lose_executor_data(spark)
+
+
 def test_the_full_run_resumes_without_redoing_finished_outputs(spark, hostile_dir, tmp_path):
     with stopping_after(commits=5):
         runs.full_pricing_run(spark, hostile_dir, str(tmp_path))
