@@ -75,6 +75,17 @@ def edited_timelines(custom: DataFrame, edits: DataFrame) -> DataFrame:
     return stage(having_keys(rules, edited_ranges(custom, edits).selectExpr(*PAIR)))
 
 
+def fee_differences(payments: DataFrame, old: PriceBook, new: PriceBook) -> DataFrame:
+    """The payments whose fee differs between any two books, with both fees.
+
+    Each payment is rated twice in one scan. If only custom rules differ, ``fee_corrections``
+    gives the same rows for less.
+    """
+    before = project(rate_rows(payments, old), *PAYMENT, old_fee="total_fee")
+    after = rate_rows(before, new.expecting(payments))
+    return _differing(project(after, *PAYMENT, "old_fee", new_fee="total_fee"))
+
+
 def fee_corrections(
     payments: DataFrame, old_custom: DataFrame, new_custom: DataFrame, default: DataFrame
 ) -> DataFrame:
@@ -95,7 +106,11 @@ def fee_corrections(
         )
         for side in layers
     }
-    compared = project(PriceBook(RuleSource.default(default)).attach(affected), *PAYMENT, **fees)
+    listed = PriceBook(RuleSource.default(default)).attach(affected)
+    return _differing(project(listed, *PAYMENT, **fees))
+
+
+def _differing(compared: DataFrame) -> DataFrame:
     return extend(compared.where("old_fee <> new_fee"), fee_delta="new_fee - old_fee")
 
 

@@ -4,31 +4,38 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from feeline.concurrency import map_concurrently
+from feeline.frames import extend
+from feeline.functions.dates import utc_date
 from feeline.sources.schemas import InputTable
 
 
 def as_input(rows: DataFrame, table: InputTable) -> DataFrame:
-    """Make rows from any source ready for the operators, or raise ``SchemaError``.
+    """Make rows from any source fit the table's declared schema, or raise ``SchemaError``.
 
-    Rules without a ``pricing_id`` get one made from their content, so that ties break the same
-    way in every run.
+    A ``payment_date`` that is a timestamp becomes its date in UTC, and also serves as ``paid_at``
+    if that is absent. Rules without a ``pricing_id`` get one made from their content, so that
+    ties break the same way in every run.
     """
-    table.conform(rows.schema)
-    if "pricing_id" not in table.optional or "pricing_id" in rows.columns:
-        return rows
-    content = f"to_json(struct({', '.join(table.required)}))"
-    return rows.selectExpr(f"xxhash64({content}) AS pricing_id", "*")
+    if ("payment_date", "timestamp") in rows.dtypes:
+        moment = "paid_at" if "paid_at" in rows.columns else "payment_date"
+        rows = extend(rows, paid_at=moment, payment_date=utc_date("payment_date"))
+    table.validate(rows.schema)
+    if "pricing_id" in table.optional and "pricing_id" not in rows.columns:
+        content = f"to_json(struct({', '.join(table.required)}))"
+        rows = rows.selectExpr(f"xxhash64({content}) AS pricing_id", "*")
+    return rows
 
 
-def read_unaltered(spark: SparkSession, input_dir: str, table: InputTable) -> DataFrame:
-    """Read one input under its declared schema, or raise ``SchemaError``."""
-    path = _path(input_dir, table)
-    return spark.read.schema(table.conform(spark.read.parquet(path).schema)).parquet(path)
+def read_input(spark: SparkSession, input_dir: str, table: InputTable) -> DataFrame:
+    """Read one input under its declared schema, keeping any further columns."""
+    return as_input(_read(spark, input_dir, table), table)
 
 
-def read_input(spark: SparkSession, input_dir: str, table: InputTable) -> DataFrame:
-    """Read one input, ready for the operators."""
-    return as_input(read_unaltered(spark, input_dir, table), table)
+def read_unaltered(spark: SparkSession, input_dir: str, table: InputTable) -> DataFrame:
+    """Read one input that must have its declared schema as it is, or raise ``SchemaError``."""
+    rows = _read(spark, input_dir, table)
+    table.validate(rows.schema)
+    return rows
 
 
 def read_inputs(spark: SparkSession, input_dir: str, *tables: InputTable) -> list[DataFrame]:
@@ -41,7 +48,7 @@ def stream_input(
 ) -> DataFrame:
     """Read one input as a stream of files. Its folder may still be empty."""
     try:
-        schema = table.conform(spark.read.parquet(_path(input_dir, table)).schema)
+        schema = table.schema_for(spark.read.parquet(_path(input_dir, table)).schema)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
@@ -59,5 +66,10 @@ def fingerprint(spark: SparkSession, input_dir: str, *tables: InputTable) -> str
     return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
 
+def _read(spark: SparkSession, input_dir: str, table: InputTable) -> DataFrame:
+    path = _path(input_dir, table)
+    return spark.read.schema(table.schema_for(spark.read.parquet(path).schema)).parquet(path)
+
+
 def _path(input_dir: str, table: InputTable) -> str:
     return f"{input_dir}/{table.name}.parquet"

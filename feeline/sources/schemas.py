@@ -26,12 +26,19 @@ class InputTable:
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
-    def conform(self, found: StructType) -> StructType:
-        """The schema to read files with: the declared columns plus any further ones they have.
+    def schema_for(self, found: StructType) -> StructType:
+        """The schema to read files with. In declared columns, a timestamp without a zone is UTC."""
+        return StructType(
+            [
+                StructField(column.name, TimestampType())
+                if column.name in self.columns and column.dataType == TimestampNTZType()
+                else column
+                for column in found
+            ]
+        )
 
-        A declared timestamp that was written without a zone is read as UTC.
-        """
-        schema = StructType([self._as_declared(column) for column in found])
+    def validate(self, schema: StructType) -> None:
+        """Raise ``SchemaError`` unless every required column is there with its declared type."""
         kinds = {column.name: column.dataType.simpleString() for column in schema}
         problems = [
             f"{name} should be {kind} but is {kinds.get(name, 'missing')}"
@@ -40,12 +47,6 @@ class InputTable:
         ]
         if problems:
             raise SchemaError(f"{self.name}: {'; '.join(problems)}")
-        return schema
-
-    def _as_declared(self, column: StructField) -> StructField:
-        if self.columns.get(column.name) == "timestamp" and column.dataType == TimestampNTZType():
-            return StructField(column.name, TimestampType())
-        return column
 
 
 _RANGE = {"starts_at": "date", "ends_at": "date"}

@@ -15,6 +15,8 @@ A write that stops halfway leaves no commit and is never read. Nothing is ever d
 
 import json
 import logging
+import re
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -30,6 +32,8 @@ from feeline.sources.scratch import shared_folder
 NO_VALUE = "none"
 
 _COMMITS = "commits"
+_MERGED = "-merged"
+
 _log = logging.getLogger(__name__)
 
 
@@ -89,20 +93,13 @@ class Table:
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The plain Parquet folders that hold the table, or some of its partitions."""
-        return [
-            f"{self.path}/{folder}"
-            for folder, partition in self._head.partition_by_folder.items()
-            if partitions is None or partition in partitions
-        ]
+        return [f"{self.path}/{folder}" for folder in self._holding(partitions)]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows. Later writes do not affect the returned DataFrame."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been committed at {self.path}")
-        schema = StructType.fromJson(self._head.schema)
-        if folders := self.folders(partitions):
-            return self._spark.read.schema(schema).parquet(*folders)
-        return empty_frame(self._spark, schema)
+        return self._read(self._holding(partitions))
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         self.rewrite(self.partitions, rows, tag)
@@ -113,25 +110,39 @@ class Table:
     def rewrite(self, partitions: Collection[str], rows: DataFrame, tag: str | None = None) -> None:
         """Drop ``partitions`` and add ``rows`` in one commit. Other files stay as they are."""
         if not self.is_at(tag):
-            self._commit(partitions, rows, tag)
+            self._commit(self._holding(partitions), rows, tag)
+
+    def compact(self, min_folders: int = 2) -> None:
+        """Merge the folders of each partition that has gained ``min_folders`` through writes.
 
-    def compact(self) -> None:
-        """Rewrite the partitions that appends have spread over several folders."""
-        split = {partition for partition in self.partitions if len(self.folders([partition])) > 1}
-        if split:
-            self._commit(split, self.read(split).hint("rebalance"), self._head.tag)
+        Merged folders are left alone from then on, so no row is copied more than once.
+        """
+        fresh = defaultdict(list)
+        for folder, partition in self._head.partition_by_folder.items():
+            if _MERGED not in folder:
+                fresh[partition].append(folder)
+        crowded = [name for names in fresh.values() if len(names) >= min_folders for name in names]
+        if crowded:
+            self._commit(crowded, self._read(crowded).hint("rebalance"), self._head.tag, _MERGED)
 
     def unused_folders(self) -> list[str]:
-        """Superseded and abandoned folders, for a retention policy to remove between writes."""
+        """Superseded and abandoned folders, for a retention policy to remove.
+
+        The folder of a write that may still be under way is not among them.
+        """
         live = set(self._head.partition_by_folder)
         live_versions = {folder.split("/")[0] for folder in live}
-        versions = set(self._folder.names_in(".")) - {_COMMITS}
+        settled_versions = {
+            name
+            for name in self._folder.names_in(".")
+            if (numbered := re.match(r"v(\d+)-", name)) and int(numbered[1]) <= self._head.version
+        }
         partitions = {
             f"{version}/{name}"
             for version in live_versions - live
             for name in self._folder.names_in(version)
         }
-        unused = (versions - live_versions) | (partitions - live)
+        unused = (settled_versions - live_versions) | (partitions - live)
         return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
     def _latest_commit(self) -> _Commit:
@@ -140,18 +151,29 @@ class Table:
             return _Commit()
         return _Commit(**json.loads(self._folder.read_text(f"{_COMMITS}/{names[-1]}")))
 
-    def _commit(self, dropped: Collection[str], rows: DataFrame, tag: str | None) -> None:
-        version = self._head.version + 1
-        kept = {
-            folder: partition
+    def _holding(self, partitions: Collection[str] | None) -> list[str]:
+        return [
+            folder
             for folder, partition in self._head.partition_by_folder.items()
-            if partition not in dropped
-        }
-        added = self._write(rows, f"v{version}-{uuid4().hex[:8]}")
-        commit = _Commit(version, tag, rows.schema.jsonValue(), kept | added)
+            if partitions is None or partition in partitions
+        ]
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._head.schema)
+        if not folders:
+            return empty_frame(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+
+    def _commit(self, dropped: list[str], rows: DataFrame, tag: str | None, mark: str = "") -> None:
+        version = self._head.version + 1
+        added = self._write(rows, f"v{version}-{uuid4().hex[:8]}{mark}")
+        folders = self._head.partition_by_folder | added
+        for folder in dropped:
+            del folders[folder]
+        commit = _Commit(version, tag, rows.schema.jsonValue(), folders)
         self._folder.create_text(f"{_COMMITS}/{version:08d}.json", json.dumps(asdict(commit)))
         self._head = commit
-        _log.info("%s: v%d keeps %d folders and adds %d", self.path, version, len(kept), len(added))
+        _log.info("%s: v%d drops %d folders, adds %d", self.path, version, len(dropped), len(added))
 
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
         path = f"{self.path}/{folder}"

@@ -9,6 +9,9 @@ from feeline.frames import empty_frame
 from feeline.sources.scratch import cached
 from feeline.sources.tables import Partitioning, Table
 
+# Each micro-batch adds a folder to the partitions that it appends to. This many are merged.
+FOLDERS_PER_COMPACTION = 64
+
 
 def earliest(rows: DataFrame, instant: str) -> str | None:
     """The least value of a timestamp column, as a constant by which a scan can skip files."""
@@ -55,6 +58,10 @@ class MicroBatchJob(StreamJob):
     that already has the batch is left alone.
     """
 
+    def __init__(self, stream: DataFrame, folder: str):
+        super().__init__(stream, folder)
+        self._tables: list[Table] = []
+
     @abstractmethod
     def process(self, batch: DataFrame, tag: str | None) -> None:
         """Apply one micro-batch, writing each table once."""
@@ -68,7 +75,8 @@ class MicroBatchJob(StreamJob):
             return self.result()
 
     def _table(self, name: str, partitioning: Partitioning | None = None) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", partitioning)
+        self._tables.append(Table(self.spark, f"{self.folder}/{name}", partitioning))
+        return self._tables[-1]
 
     def _no_rows(self) -> DataFrame:
         return empty_frame(self.spark, self.stream.schema)
@@ -78,6 +86,8 @@ class MicroBatchJob(StreamJob):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         self.process(batch, f"batch-{batch_id}")
+        for table in self._tables:
+            table.compact(FOLDERS_PER_COMPACTION)
 
 
 class StatefulJob(MicroBatchJob):

@@ -7,6 +7,7 @@ import pytest
 from feeline import PriceBook
 from feeline.operators.changes import change_events, with_predecessor
 from feeline.operators.columns import PAIR, PAYMENT
+from feeline.operators.corrections import fee_corrections, fee_differences
 from feeline.operators.rating import rate_rows
 from feeline.operators.rule_checks import true_overlaps, unchanged_versions
 from feeline.plans import changes, finance, price_tables, quality, rating
@@ -63,6 +64,16 @@ def test_without_any_extra_terms_all_terms_give_the_plain_fee(spark, hostile_dir
     assert_same_table(extended.select(columns).toArrow(), plain.select(columns).toArrow())
 
 
+def test_comparing_rules_first_equals_rating_twice(inputs):
+    payments, custom, default = inputs
+    fewer = custom.where("pricing_id < 150")
+    twice = fee_differences(
+        payments, PriceBook.standard(custom, default), PriceBook.standard(fewer, default)
+    ).toArrow()
+    assert twice.num_rows > 0
+    assert_same_table(fee_corrections(payments, custom, fewer, default).toArrow(), twice)
+
+
 def test_the_bridge_adds_up(spark, data_dir):
     for row in finance.revenue_bridge(spark, str(data_dir / "sf0.01"), year=2023).collect():
         effects = float(row.new_effect + row.lost_effect) + row.volume_effect + row.price_effect

@@ -93,10 +93,25 @@ def test_timestamps_without_a_zone_are_read_as_utc(spark, input_dir):
     assert payments.selectExpr("unix_seconds(paid_at)").first()[0] == 3600
 
 
+@pytest.mark.parametrize("zone", [None, "UTC"])
+def test_the_payment_date_may_be_a_timestamp(spark, input_dir, zone):
+    moments = pa.array([datetime(2024, 1, 31, 23)], pa.timestamp("us", zone))
+    alter(input_dir, "payments", lambda rows: rows.drop_columns(["payment_date", "paid_at"]))
+    alter(input_dir, "payments", lambda rows: rows.append_column("payment_date", moments))
+    assert rating.rate_payments(spark, input_dir).first().total_fee == 1
+    assert rating.rate_timestamped_payments(spark, input_dir, "Asia/Tokyo").first().total_fee == 2
+    with pytest.raises(SchemaError, match="payment_date should be date"):
+        runs.load_typed_tables(spark, input_dir)
+
+
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, table):
     with stopping_after(commits=0):
         table.replace(spark.range(5))
     assert ids(spark, table) == list(range(30))
+
+    # Until a later commit, the leftover cannot be told from a write in progress.
+    assert table.unused_folders() == []
+    table.append(spark.range(1))
     assert len(table.unused_folders()) == 1
 
 
@@ -123,6 +138,18 @@ def test_a_repeated_tag_writes_nothing_even_after_compaction(spark, table):
     assert ids(spark, table) == sorted([0, 1, *range(30)])
 
 
+def test_compaction_copies_no_row_twice(spark, table):
+    table.append(spark.range(2))
+    table.compact()
+    merged = table.folders(["0"])
+    for _ in range(2):
+        table.append(spark.range(2))
+        table.compact()
+    assert len(table.folders(["0"])) == 2
+    assert set(merged) < set(table.folders(["0"]))
+    assert ids(spark, table) == sorted([0, 1] * 3 + list(range(30)))
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, table):
     rival = Table(spark, table.path, BY_TENS)
     table.replace(spark.range(1))

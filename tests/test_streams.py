@@ -66,7 +66,8 @@ MESSAGES = [
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_input_in_shuffled_parts_with_a_stop_inside_a_batch(spark, tmp_path, job):
+def test_input_in_shuffled_parts_with_a_stop_inside_a_batch(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr("feeline.streaming.base.FOLDERS_PER_COMPACTION", 3)
     streamed, writes_per_batch = JOBS[job]
     tables = hostile_tables(seed=2)
     first_parts = {name: tables[name][0::3] for name in streamed}
