@@ -65,13 +65,16 @@ def winning_segments(
 
     A day is won by the covering rule with the latest start, then the highest id. So an older
     rule resumes when a newer one expires.
+
+    This takes one shuffle by key. A key's two arrays stay small: it has at most one leader per
+    calendar day, and a hot key is first cut down to the rules that can win at all.
     """
     rule = f"{struct_of('starts_at', rule_id, *terms)} AS rule"
     ranges = condensed(rule_ranges(rules, keys, rule), keys, lambda many: _contenders(many, keys))
 
-    newest_first = f"valid_from DESC, rule.{rule_id} DESC"
+    newest_first = "valid_from DESC, rule_id DESC"
     linked = project(
-        ranges,
+        project(ranges, "*", rule_id=f"rule.{rule_id}"),
         "*",
         next_start=f"lag(valid_from, 1, {END_OF_TIME}) {over(keys, newest_first)}",
         next_end=f"lag(valid_to, 1, {END_OF_TIME}) {over(keys, newest_first)}",

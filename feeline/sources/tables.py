@@ -62,11 +62,12 @@ class _Commit:
     version: int = 0
     tag: str | None = None
     schema: dict | None = None
+    partitioning: Partitioning | None = None
     partition_by_folder: dict[str, str] = field(default_factory=dict)
 
 
 class Table:
-    """A stored table.
+    """A stored table. ``partitioning`` applies if it is new; after that it keeps its own.
 
     A write may carry a ``tag`` that names the work it completes, such as a micro-batch. Writing
     under the tag of the latest commit does nothing, which makes retries harmless.
@@ -74,15 +75,18 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
         self.path = path
-        self.partitioning = partitioning
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._head = self._latest_commit()
+        self._head = self._latest_commit() or _Commit(partitioning=partitioning)
 
     @property
     def exists(self) -> bool:
         return self._head.version > 0
 
+    @property
+    def partitioning(self) -> Partitioning | None:
+        return self._head.partitioning
+
     @property
     def partitions(self) -> set[str]:
         return set(self._head.partition_by_folder.values())
@@ -145,11 +149,13 @@ class Table:
         unused = (settled_versions - live_versions) | (partitions - live)
         return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
-    def _latest_commit(self) -> _Commit:
+    def _latest_commit(self) -> _Commit | None:
         names = self._folder.names_in(_COMMITS)
         if not names:
-            return _Commit()
-        return _Commit(**json.loads(self._folder.read_text(f"{_COMMITS}/{names[-1]}")))
+            return None
+        content = json.loads(self._folder.read_text(f"{_COMMITS}/{names[-1]}"))
+        layout = content.pop("partitioning")
+        return _Commit(partitioning=Partitioning(**layout) if layout else None, **content)
 
     def _holding(self, partitions: Collection[str] | None) -> list[str]:
         return [
@@ -170,7 +176,7 @@ class Table:
         folders = self._head.partition_by_folder | added
         for folder in dropped:
             del folders[folder]
-        commit = _Commit(version, tag, rows.schema.jsonValue(), folders)
+        commit = _Commit(version, tag, rows.schema.jsonValue(), self.partitioning, folders)
         self._folder.create_text(f"{_COMMITS}/{version:08d}.json", json.dumps(asdict(commit)))
         self._head = commit
         _log.info("%s: v%d drops %d folders, adds %d", self.path, version, len(dropped), len(added))

@@ -124,6 +124,12 @@ def test_a_rewrite_touches_only_its_partitions(spark, table):
     assert [Path(folder).name for folder in table.unused_folders()] == ["tens=0", "tens=none"]
 
 
+def test_a_table_remembers_its_partitioning(spark, table):
+    reopened = Table(spark, table.path)
+    reopened.append(spark.range(40, 42))
+    assert reopened.partitions == {"0", "1", "none", "4"}
+
+
 def test_a_table_can_become_empty(spark, table):
     table.replace(spark.range(0))
     assert ids(spark, table) == []
@@ -134,7 +140,7 @@ def test_a_repeated_tag_writes_nothing_even_after_compaction(spark, table):
     assert len(table.folders()) == 4
     table.compact()
     assert len(table.folders()) == 3
-    Table(spark, table.path, BY_TENS).append(spark.range(2), tag="batch-1")
+    Table(spark, table.path).append(spark.range(2), tag="batch-1")
     assert ids(spark, table) == sorted([0, 1, *range(30)])
 
 
@@ -151,7 +157,7 @@ def test_compaction_copies_no_row_twice(spark, table):
 
 
 def test_a_second_writer_cannot_overwrite_a_commit(spark, table):
-    rival = Table(spark, table.path, BY_TENS)
+    rival = Table(spark, table.path)
     table.replace(spark.range(1))
     with pytest.raises(FileExistsError):
         rival.replace(spark.range(2))
