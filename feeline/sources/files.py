@@ -10,7 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._path_class(path)
+        self._root = self._path_class(str(path))
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names_in(self, name: str) -> list[str]:
@@ -21,6 +21,9 @@ class Folder:
         entries = (status.getPath().getName() for status in self._system.listStatus(path))
         return sorted(entry for entry in entries if not entry.startswith((".", "_")))
 
+    def has_file(self, name: str) -> bool:
+        return self._system.isFile(self._resolve(name))
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._resolve(name))
         try:

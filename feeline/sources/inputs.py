@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feeline.concurrency import map_concurrently
 from feeline.frames import extend
 from feeline.functions.dates import utc_date
+from feeline.sources.files import Folder
 from feeline.sources.schemas import InputTable
 
 
@@ -47,15 +48,18 @@ def stream_input(
     spark: SparkSession, input_dir: str, table: InputTable, files_per_batch: int
 ) -> DataFrame:
     """Read one input as a stream of files. Its folder may still be empty."""
+    path, name = _path(input_dir, table), f"{table.name}.parquet"
     try:
-        schema = table.schema_for(spark.read.parquet(_path(input_dir, table)).schema)
+        schema = table.schema_for(spark.read.parquet(path).schema)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         schema = table.ddl
+    if Folder(spark, input_dir).has_file(name):
+        # The file source accepts a single file only through a glob pattern.
+        path = f"{input_dir}/{{{name}}}"
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    # The file source accepts a single file only through a glob pattern.
-    return as_input(reader.parquet(f"{input_dir}/{{{table.name}.parquet}}"), table)
+    return as_input(reader.parquet(path), table)
 
 
 def fingerprint(spark: SparkSession, input_dir: str, *tables: InputTable) -> str:

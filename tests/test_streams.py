@@ -98,6 +98,15 @@ def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
     assert streams.ingest_payment_feed(spark, str(tmp_path), output_dir).count() == 1
 
 
+def test_a_stream_reads_columns_from_partition_folders(spark, hostile_dir, tmp_path):
+    for name in ("custom_pricing", "default_pricing"):
+        add_file(tmp_path, name, hostile_tables(seed=1)[name])
+    [payments] = read_inputs(spark, hostile_dir, PAYMENTS)
+    payments.write.partitionBy("payment_date").parquet(f"{tmp_path}/payments.parquet")
+    job = streams.rate_payment_stream
+    assert_matches_sql(job(spark, str(tmp_path)), STATEMENTS[job], hostile_dir)
+
+
 def test_a_running_stream_updates_its_table(spark, tmp_path):
     first = payment("first", "A", "2024-01-01")
     input_dir = write_inputs(tmp_path / "in", payments=[first])
