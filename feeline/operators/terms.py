@@ -32,7 +32,7 @@ def partner_book(custom: DataFrame, partner: DataFrame, default: DataFrame) -> P
 def with_partner(payments: DataFrame, contracts: DataFrame) -> DataFrame:
     """Add the customer's ``partner_id``, null for direct and unknown customers."""
     partners = contracts.where("partner_id IS NOT NULL").selectExpr("customer_id", "partner_id")
-    return payments.join(broadcast_if_small(partners), "customer_id", "left")
+    return payments.drop("partner_id").join(broadcast_if_small(partners), "customer_id", "left")
 
 
 def with_prior_volume(payments: DataFrame) -> DataFrame:

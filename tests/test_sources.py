@@ -77,6 +77,12 @@ def test_loading_keeps_further_columns_and_never_doubles(spark, input_dir, tmp_p
     assert rating.rate_payments(spark, input_dir).first().total_fee == 2
 
 
+def test_further_columns_may_share_a_name_with_computed_ones(spark, input_dir):
+    for name in ("partner_id", "tier", "fx_rate", "fixed_rate", "total_fee"):
+        alter(input_dir, "payments", lambda rows, name=name: rows.append_column(name, [["x"]]))
+    assert rating.rate_with_all_terms(spark, input_dir).first().total_fee == 2
+
+
 def test_the_required_columns_are_enough_for_the_main_jobs(spark, input_dir):
     for declared in (PAYMENTS, CUSTOM_PRICING, DEFAULT_PRICING):
         alter(input_dir, declared.name, lambda rows, names=declared.required: rows.select([*names]))
