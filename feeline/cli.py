@@ -38,6 +38,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, then show or export its result."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     job, export_dir = JOBS[options.pop("job")], options.pop("export")

@@ -21,6 +21,7 @@ def fee(fixed: str = "fixed_rate", variable: str = "variable_rate") -> str:
 
 
 def rate_delta(new: str, old: str) -> str:
+    """How far a rate moved, a missing one counting as 0."""
     return f"({or_zero(new)} - {or_zero(old)})"
 
 

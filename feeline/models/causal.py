@@ -12,8 +12,8 @@ months. An episode is *treated* if the price held within both and rose between t
 *control* if it held throughout. Each treated episode is compared with the controls of the same
 method, customer segment, pricing source and calendar months, which takes out seasons and trends.
 
-The effect is that on customers who stay to the end of the episode. Those on their way out are
-seldom given new terms, so as controls they would make rises look harmless; see ``churn`` for them.
+The effect is that on customers who stay to the end of the episode. Those on their way out may
+no longer be given new terms, and as controls they would then make rises look harmless.
 """
 
 from statistics import NormalDist

@@ -34,9 +34,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 
 def accepted_payments(parsed: DataFrame) -> DataFrame:
+    """The typed payments, each with the id and arrival time of its message."""
     return parsed.where(ACCEPTED).selectExpr("message_id", "received_at", *PAYMENT)
 
 
 def rejected_messages(parsed: DataFrame) -> DataFrame:
+    """The faulty messages as they arrived, with the fault as ``status``."""
     rejected = parsed.where(f"NOT {ACCEPTED}")
     return rejected.selectExpr("message_id", "received_at", "status", "payload")

@@ -43,6 +43,7 @@ def overmatched(irregular: DataFrame) -> DataFrame:
 
 
 def negative_fees(rated: DataFrame) -> DataFrame:
+    """Rated payments with any of the three fees below 0."""
     return rated.where(" OR ".join(f"{name} < 0" for name in FEES))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from feeline.frames import project, union_all
+from feeline.frames import having_keys, lacking_keys, project, summarize, union_all
 from feeline.operators.columns import FEES, PAIR, PAYMENT, RANGE, RATES
 from feeline.operators.corrections import rated_as_known
 from feeline.operators.intervals import COARSE, join_covering
@@ -16,6 +16,7 @@ from feeline.sources.tables import Partitioning
 from feeline.streaming.base import MicroBatchJob, StreamJob, earliest
 
 _ARRIVAL = (*PAYMENT, "received_at")
+_OUTCOME = ("priority_name", "pricing_id", "total_fee")
 _RULE = ("pricing_id", *PAIR, *RANGE, *RATES, "recorded_at")
 
 
@@ -41,7 +42,7 @@ class LiveRuleRating(MicroBatchJob):
     """Rates each payment with the rules recorded by its arrival, while rules stream in too.
 
     The two streams need not keep pace. If a rule is read after payments that should have seen
-    it, their partitions are rated again, so the result depends on the recorded times alone.
+    it, they are rated again, so the result depends on the recorded times alone.
     """
 
     def __init__(
@@ -64,26 +65,26 @@ class LiveRuleRating(MicroBatchJob):
         new_rules = batch.where("is_rule").selectExpr(*_RULE)
         self.rules.append(new_rules, tag)
 
-        due = batch.where("NOT is_rule").selectExpr(*_ARRIVAL)
-        stale = self._partitions_that_missed(new_rules)
-        if stale:
-            due = due.union(self.rated.read(stale).selectExpr(*_ARRIVAL))
+        due, unaffected = batch.where("NOT is_rule").selectExpr(*_ARRIVAL), []
+        if stale := self._partitions_that_missed(new_rules):
+            stored, pairs = self.rated.read(stale), new_rules.selectExpr(*PAIR)
+            due = due.union(having_keys(stored, pairs).selectExpr(*_ARRIVAL))
+            unaffected.append(lacking_keys(stored, pairs))
         book = PriceBook.standard(self.rules.read(), self._default).narrowed_to(due)
         with cached(rate_rows(due, book, terms=["recorded_at"])) as rated:
-            fees = rated_as_known(rated, book)
-            self.rated.rewrite(
-                stale, fees.selectExpr(*_ARRIVAL, "priority_name", "pricing_id", "total_fee"), tag
-            )
+            fees = rated_as_known(rated, book).selectExpr(*_ARRIVAL, *_OUTCOME)
+            self.rated.rewrite(stale, union_all([fees, *unaffected]), tag)
 
     def _partitions_that_missed(self, new_rules: DataFrame) -> set[str]:
-        """The partitions with payments that ``new_rules`` cover and that may have come in later."""
+        """The partitions with payments that ``new_rules`` cover and that came in after them."""
         since = self.rated.exists and earliest(new_rules, "recorded_at")
         if not since:
             return set()
         recent = self.rated.read().where(f"received_at >= {since}")
-        days = coverage_segments(new_rules, PAIR).where("n_rules > 0")
+        known_from = summarize(new_rules, PAIR, known_from="min(recorded_at)")
+        days = coverage_segments(new_rules, PAIR).where("n_rules > 0").join(known_from, list(PAIR))
         covered = join_covering(recent, "payment_date", days, PAIR, COARSE, "_new_")
-        return self.rated.partitioning.of(covered)
+        return self.rated.partitioning.of(covered.where("received_at >= _new_known_from"))
 
     def result(self) -> DataFrame:
         return self.rated.read()
