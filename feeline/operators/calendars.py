@@ -86,13 +86,14 @@ def monthly_slices(payments: DataFrame, book: PriceBook) -> DataFrame:
     )
     whole_months = extend(rules, starts_at="valid_from", valid_from=month_of("valid_from"))
     # Ten thousand years have 120,000 months, which bounds the broadcast.
-    covered = join_covering(F.broadcast(months), "month", whole_months, [], FINE, prefix="")
-    return covered.selectExpr(
-        "src",
-        "pricing_id",
-        "month",
-        *PAIR,
-        "greatest(starts_at, month) AS valid_from",
-        "least(valid_to, add_months(month, 1)) AS valid_to",
-        *RATES,
+    covered = join_covering(F.broadcast(months), "month", whole_months, [], FINE, "rule_")
+    return project(
+        covered,
+        src="rule_src",
+        pricing_id="rule_pricing_id",
+        month="month",
+        **{key: f"rule_{key}" for key in PAIR},
+        valid_from="greatest(rule_starts_at, month)",
+        valid_to="least(rule_valid_to, add_months(month, 1))",
+        **{rate: f"rule_{rate}" for rate in RATES},
     )

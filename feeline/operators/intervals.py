@@ -16,7 +16,8 @@ from feeline.frames import (
     summarize,
     union_all,
 )
-from feeline.operators.skew import condensed, hot_key_filter, is_small
+from feeline.operators.skew import HotKeys, broadcast_if_small, condensed, find_hot_keys, is_small
+from feeline.sources.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,9 @@ COARSE = Wheel(days=180, slots=6)
 FINE = Wheel(days=30, slots=64)
 # For the few keys with a huge number of rows: a slot for each day.
 _DAILY = Wheel(days=1, slots=1024)
+# One key and day with more than this share of all rows is a flood. That is usually copies of one
+# row, which compress too well for Spark's adaptive skew join to notice them.
+_FLOOD_SHARE = 0.05
 
 
 def join_covering(
@@ -70,12 +74,13 @@ def join_covering(
     Null keys and days match nothing.
 
     Small ranges are broadcast. Otherwise both sides are shuffled by key and slot, with hot keys
-    split by day; Spark's adaptive skew join further splits a single huge day. Hot keys are sought
-    in ``points``, or in ``traffic`` if that has the same keys and is cheaper to scan.
+    split by day. The points of a flood stay where they are, and the few ranges of their day are
+    sent to them. Hot keys are sought in ``points``, or in ``traffic`` if that has the same keys
+    and is cheaper to scan.
     """
     small = is_small(ranges, growth=wheel.slots)
-    probed = points if traffic is None else traffic
-    hot = None if small or probed.isStreaming or not keys else hot_key_filter(probed, keys)
+    busy = HotKeys() if small else find_hot_keys(points if traffic is None else traffic, keys)
+    hot = busy.filter()
 
     def on_own_wheel(value: Callable[[Wheel], str]) -> str:
         return f"IF({hot}, {value(_DAILY)}, {value(wheel)})" if hot else value(wheel)
@@ -83,19 +88,28 @@ def join_covering(
     periods = on_own_wheel(lambda own: own.periods("valid_from", "date_sub(valid_to, 1)"))
     copies = project(
         project(ranges, "*", _period=f"explode({periods})"),
-        **{f"{prefix}{name}": name for name in ranges.columns},
-        _range_slot=on_own_wheel(lambda own: own.slot_of_period("_period")),
+        *ranges.columns,
+        _slot=on_own_wheel(lambda own: own.slot_of_period("_period")),
     )
-    conditions = [
-        *(f"{key} = {prefix}{key}" for key in keys),
-        "_slot = _range_slot",
-        f"{day} >= {prefix}valid_from",
-        f"{day} < {prefix}valid_to",
-    ]
-    joined = project(points, "*", _slot=on_own_wheel(lambda own: own.slot(day))).join(
-        F.broadcast(copies) if small else copies, F.expr(" AND ".join(conditions)), how
-    )
-    return joined.drop("_slot", "_range_slot")
+    slotted = project(points, "*", _slot=on_own_wheel(lambda own: own.slot(day)))
+
+    def join(some_points: DataFrame, some_copies: DataFrame) -> DataFrame:
+        conditions = [
+            *(f"{key} = {prefix}{key}" for key in (*keys, "_slot")),
+            f"{day} >= {prefix}valid_from",
+            f"{day} < {prefix}valid_to",
+        ]
+        renamed = some_copies.toDF(*(f"{prefix}{name}" for name in copies.columns))
+        joined = some_points.join(renamed, F.expr(" AND ".join(conditions)), how)
+        return joined.drop("_slot", f"{prefix}_slot")
+
+    flood = None
+    if busy.filter(_FLOOD_SHARE):
+        flood = find_hot_keys(slotted, [*keys, "_slot"]).filter(_FLOOD_SHARE)
+    if not flood:
+        return join(slotted, F.broadcast(copies) if small else copies)
+    flooded = join(slotted.where(flood), broadcast_if_small(stage(copies.where(flood))))
+    return join(slotted.where(f"NOT {flood}"), copies).unionByName(flooded)
 
 
 def summed_by_day_where_hot(facts: DataFrame, keys: Sequence[str]) -> DataFrame:

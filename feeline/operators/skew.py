@@ -8,6 +8,7 @@ the choice never changes a result.
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame
@@ -52,25 +53,43 @@ def broadcast_if_small(rows: DataFrame, growth: int = 1) -> DataFrame:
     return F.broadcast(rows) if is_small(rows, growth) else rows
 
 
-def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> str | None:
-    """A predicate that holds for the rows of oversized groups, or None if there are none.
+@dataclass(frozen=True)
+class HotKeys:
+    """Oversized groups: the share of all rows that each holds, by the ``digest`` of its key."""
+
+    digest: str = ""
+    shares: Mapping[int, float] = field(default_factory=dict)
+
+    def filter(self, min_share: float = 0) -> str | None:
+        """A predicate for the rows of the groups above ``min_share``; None if there are none."""
+        values = [f"{value}L" for value, share in sorted(self.shares.items()) if share > min_share]
+        return f"{self.digest} IN ({', '.join(values)})" if values else None
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Find the oversized groups.
 
     Group sizes are estimated from a thin slice of the key columns. The estimate only chooses
     the route that a group takes; every row is processed either way. An input that is small
     enough to broadcast cannot overload a task, and is not searched.
     """
-    if is_small(rows):
-        return None
+    if not keys or rows.isStreaming or is_small(rows):
+        return HotKeys()
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _PROBE_HITS / limit)
     digest = f"xxhash64({', '.join(keys)})"
-    sizes = project(rows, digest=digest).sample(fraction, seed=0).groupBy("digest").count()
+    sizes = project(rows, digest=digest).sample(fraction, seed=0).rollup("digest").count()
     oversized = sizes.where(f"count > {limit * fraction}").orderBy(F.desc("count"))
-    digests = sorted(row.digest for row in oversized.take(_MAX_HOT_KEYS))
-    if not digests:
-        return None
-    _log.info("%d groups by %s have over %d rows and will be split", len(digests), keys, limit)
-    return f"{digest} IN ({', '.join(f'{value}L' for value in digests)})"
+    counts = dict(oversized.take(_MAX_HOT_KEYS + 1))
+    everything = counts.pop(None, 0)
+    if counts:
+        _log.info("%d groups by %s have over %d rows and will be split", len(counts), keys, limit)
+    return HotKeys(digest, {value: count / everything for value, count in counts.items()})
+
+
+def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """A predicate that holds for the rows of oversized groups, or None if there are none."""
+    return find_hot_keys(rows, keys).filter()
 
 
 def condensed(

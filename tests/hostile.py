@@ -17,8 +17,10 @@ _ODD_DAYS = [None, None, date(1969, 12, 31), date(1970, 1, 1), date(9999, 12, 30
 def hostile_tables(seed: int) -> dict[str, list[dict]]:
     """Rows for every input table, by table name."""
     maker = _RowMaker(Random(seed))
+    pair = {"customer_id": "hot", "payment_method_id": "card", "payment_date": maker.days[2]}
+    flood = [maker.payment() | pair] * 60
     return {
-        "payments": maker.with_copies([maker.payment() for _ in range(500)]),
+        "payments": maker.with_copies([maker.payment() for _ in range(500)]) + flood,
         "custom_pricing": [maker.rule(number) for number in maker.shuffled(220)],
         "default_pricing": [maker.rule(number) for number in maker.shuffled(30)],
         "partner_pricing": [maker.rule(number) for number in maker.shuffled(20)],

@@ -6,6 +6,7 @@ import pytest
 
 from feeline.operators.columns import METHOD, PAIR
 from feeline.operators.rating import rate_rows
+from feeline.operators.skew import HOT_KEY_ROWS_SETTING
 from feeline.plans import changes, finance, price_tables, quality, rating
 from feeline.plans.inputs import read_book
 from feeline.sources.inputs import read_input
@@ -79,20 +80,22 @@ def test_a_small_batch_filters_large_rules_first(spark, data_dir, set_option, ca
     assert_same_table(narrowed.toArrow(), rate_rows(batch, book).toArrow())
 
 
-def test_the_rule_join_splits_one_huge_day(spark, input_dir, no_broadcasts, set_option, capsys):
-    set_option("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
-    set_option("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    set_option("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+def test_a_flood_of_copies_is_rated_where_it_lies(spark, input_dir, set_option):
     [book] = read_book(spark, input_dir)
-    payments = spark.range(50_000, numPartitions=8).selectExpr(
-        "IF(id % 100 = 0, string(id), 'hot') AS customer_id",
-        "'card_credit' AS payment_method_id",
-        "date_add(DATE'2024-01-01', int(id % 2)) AS payment_date",
-        "CAST(id AS DECIMAL(18,2)) AS total_volume",
+    known = book.sources[0].rules.where("ends_at > starts_at").dropna().first()
+    payments = spark.range(48_000, numPartitions=8).selectExpr(
+        f"IF(id % 3 = 0, '{known.customer_id}', string(id)) AS customer_id",
+        f"'{known.payment_method_id}' AS payment_method_id",
+        f"DATE'{known.starts_at}' AS payment_date",
+        "CAST(10 AS DECIMAL(18,2)) AS total_volume",
     )
-    rated = rate_rows(payments, book)
-    assert len(rated.collect()) == 50_000
-    assert "skew=true" in plan_of(rated, capsys)
+    expected = rate_rows(payments, book).toArrow()
+    set_option("spark.sql.autoBroadcastJoinThreshold", "30000")
+    set_option(HOT_KEY_ROWS_SETTING, "1000")
+    rated = rate_rows(payments, book).selectExpr("*", "spark_partition_id() AS task").toArrow()
+    assert_same_table(rated.drop_columns("task"), expected)
+    copies = rated.to_pandas().query("priority_name == 'custom_pricing'")
+    assert copies.task.value_counts().tolist() == [2000] * 8
 
 
 @pytest.mark.parametrize("job", [rating.select_active_pricing, changes.top_customers_by_changes])
