@@ -25,7 +25,7 @@ from feeline.functions.dates import month_of
 from feeline.operators.change_effects import settled_checkouts
 from feeline.operators.columns import METHOD, PAIR, RATES
 from feeline.operators.price_book import PriceBook
-from feeline.operators.skew import broadcast_if_small
+from feeline.operators.sizes import broadcast_if_small
 from feeline.sources.scratch import stage
 
 _MONTHS_AHEAD = {"before": 1, "after": 3}

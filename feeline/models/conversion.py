@@ -12,7 +12,7 @@ from feeline.models.logistic import LogisticModel
 from feeline.operators.change_effects import settled_checkouts
 from feeline.operators.columns import METHOD, RATES
 from feeline.operators.price_book import PriceBook
-from feeline.operators.skew import broadcast_if_small
+from feeline.operators.sizes import broadcast_if_small
 from feeline.sources.scratch import stage
 from feeline.sources.tables import Table
 

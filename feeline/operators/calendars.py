@@ -12,7 +12,7 @@ from feeline.operators.columns import METHOD, PAIR, RANGE, RATES
 from feeline.operators.intervals import FINE, join_covering
 from feeline.operators.price_book import PriceBook, RuleSource
 from feeline.operators.segments import rule_ranges, winning_segments, with_gaps
-from feeline.operators.skew import broadcast_if_small
+from feeline.operators.sizes import broadcast_if_small
 
 _BEGINNING_OF_TIME = "DATE'0001-01-01'"
 

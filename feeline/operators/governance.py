@@ -11,7 +11,7 @@ from feeline.functions.dates import days_to_anniversary, month_of
 from feeline.functions.money import decimal_literal
 from feeline.functions.statistics import beyond_sigmas, sample_stddev
 from feeline.operators.columns import CHANGE, METHOD, PAIR
-from feeline.operators.skew import broadcast_if_small
+from feeline.operators.sizes import broadcast_if_small
 
 # The variable-rate move as a whole number of basis points.
 _BASIS_POINTS = "CAST(variable_delta * 10000 AS DECIMAL(11,0))"

@@ -16,7 +16,8 @@ from feeline.frames import (
     summarize,
     union_all,
 )
-from feeline.operators.skew import HotKeys, broadcast_if_small, condensed, find_hot_keys, is_small
+from feeline.operators.sizes import broadcast_if_small, is_small
+from feeline.operators.skew import condensed, hot_key_filter
 from feeline.sources.scratch import stage
 
 
@@ -53,9 +54,6 @@ COARSE = Wheel(days=180, slots=6)
 FINE = Wheel(days=30, slots=64)
 # For the few keys with a huge number of rows: a slot for each day.
 _DAILY = Wheel(days=1, slots=1024)
-# One key and day with more than this share of all rows is a flood. That is usually copies of one
-# row, which compress too well for Spark's adaptive skew join to notice them.
-_FLOOD_SHARE = 0.05
 
 
 def join_covering(
@@ -74,13 +72,14 @@ def join_covering(
     Null keys and days match nothing.
 
     Small ranges are broadcast. Otherwise both sides are shuffled by key and slot, with hot keys
-    split by day. The points of a flood stay where they are, and the few ranges of their day are
-    sent to them. Hot keys are sought in ``points``, or in ``traffic`` if that has the same keys
-    and is cheaper to scan.
+    split by day. A single day that is still oversized is a flood, usually of copies that compress
+    too well for Spark's adaptive skew join to notice. Its points stay where they are, and the
+    few ranges of that day are sent to them. Hot keys are sought in ``points``, or in ``traffic``
+    if that has the same keys and is cheaper to scan.
     """
     small = is_small(ranges, growth=wheel.slots)
-    busy = HotKeys() if small else find_hot_keys(points if traffic is None else traffic, keys)
-    hot = busy.filter()
+    traffic = points if traffic is None else traffic
+    hot = None if small else hot_key_filter(traffic, keys)
 
     def on_own_wheel(value: Callable[[Wheel], str]) -> str:
         return f"IF({hot}, {value(_DAILY)}, {value(wheel)})" if hot else value(wheel)
@@ -91,7 +90,8 @@ def join_covering(
         *ranges.columns,
         _slot=on_own_wheel(lambda own: own.slot_of_period("_period")),
     )
-    slotted = project(points, "*", _slot=on_own_wheel(lambda own: own.slot(day)))
+    slot = on_own_wheel(lambda own: own.slot(day))
+    slotted = project(points, "*", _slot=slot)
 
     def join(some_points: DataFrame, some_copies: DataFrame) -> DataFrame:
         conditions = [
@@ -104,8 +104,9 @@ def join_covering(
         return joined.drop("_slot", f"{prefix}_slot")
 
     flood = None
-    if busy.filter(_FLOOD_SHARE):
-        flood = find_hot_keys(slotted, [*keys, "_slot"]).filter(_FLOOD_SHARE)
+    if hot:
+        dated = traffic if day in traffic.columns else points
+        flood = hot_key_filter(project(dated, *keys, _slot=slot), [*keys, "_slot"])
     if not flood:
         return join(slotted, F.broadcast(copies) if small else copies)
     flooded = join(slotted.where(flood), broadcast_if_small(stage(copies.where(flood))))

@@ -10,7 +10,7 @@ from feeline.operators.columns import METHOD, PAYMENT
 from feeline.operators.price_book import PriceBook
 from feeline.operators.rating import rate_rows
 from feeline.operators.segments import rule_ranges
-from feeline.operators.skew import broadcast_if_small
+from feeline.operators.sizes import broadcast_if_small
 from feeline.operators.terms import with_fx_rate
 
 # A method's id as it compares when case, accents and padding are ignored.

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from feeline.frames import all_present, extend, over, project, summarize
 from feeline.functions.dates import month_of, months_apart
 from feeline.functions.money import total
-from feeline.operators.skew import broadcast_if_small
+from feeline.operators.sizes import broadcast_if_small
 
 _ON_CUSTOM_TERMS = "priority_name = 'custom_pricing'"
 # 2**13 registers give a standard error of about 1.2%.

@@ -24,7 +24,7 @@ from feeline.functions.dates import date_literal
 from feeline.operators.columns import METHOD, PAIR, RATES
 from feeline.operators.intervals import COARSE, FINE, Wheel, join_covering
 from feeline.operators.segments import coverage_segments, rule_ranges, winning_segments
-from feeline.operators.skew import broadcast_if_small, is_small
+from feeline.operators.sizes import broadcast_if_small, is_small
 from feeline.sources.scratch import stage
 
 # Within a source, the rule that is greatest by these columns wins.

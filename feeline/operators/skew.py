@@ -1,16 +1,14 @@
-"""Windows, sorts and broadcasts that hold up when one key owns much of a table.
+"""Windows, joins and sorts that hold up when one key owns much of a table.
 
-An aggregation shrinks a huge group before the shuffle, but a window sends it whole to one task.
-So the operators here first look for oversized groups. Ordinary groups take the plain window, at
-the cost of one shuffle; oversized ones take a route that splits them. Both routes are exact, so
-the choice never changes a result.
+An aggregation shrinks a huge group before the shuffle, but a window or a join sends it whole to
+one task. So the operators here first look for oversized groups. Ordinary groups take the plain
+route, at the cost of one shuffle; oversized ones take a route that splits them. Both routes are
+exact, so the choice never changes a result.
 """
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
 
-from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,73 +21,76 @@ from feeline.frames import (
     struct_of,
     summarize,
 )
+from feeline.functions.search import bounds_passed
+from feeline.operators.sizes import is_small, source_rows
 
+# A fixed limit on a group's rows, in place of the one that follows the size of the table.
 HOT_KEY_ROWS_SETTING = "spark.feeline.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+# Any task can take this many narrow rows, however small the table is.
+MIN_HOT_KEY_ROWS = 500_000
 
 # How often a key at the limit is expected to turn up among the rows that are probed.
 _PROBE_HITS = 100
-# This many of the largest keys are split. Any further one holds under 0.01% of the rows.
-_MAX_HOT_KEYS = 10_000
 _BLOCKS_PER_DAY = 1024
 _COPIES_PER_CHUNK = 10_000
 
 _log = logging.getLogger(__name__)
 
 
-def is_small(rows: DataFrame, growth: int = 1) -> bool:
-    """Whether all that ``rows`` is computed from, times ``growth``, may be broadcast.
+def hot_key_filter(
+    rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_KEY_ROWS
+) -> str | None:
+    """A predicate that holds for the rows of oversized groups, or None if there are none.
 
-    This compares the sizes of the source files with ``spark.sql.autoBroadcastJoinThreshold`` and
-    runs no job. A source of unknown size is not small.
-    """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
-    return size * growth <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def broadcast_if_small(rows: DataFrame, growth: int = 1) -> DataFrame:
-    """Mark ``rows`` for broadcast if it is small; otherwise the join shuffles as usual."""
-    return F.broadcast(rows) if is_small(rows, growth) else rows
-
-
-@dataclass(frozen=True)
-class HotKeys:
-    """Oversized groups: the share of all rows that each holds, by the ``digest`` of its key."""
-
-    digest: str = ""
-    shares: Mapping[int, float] = field(default_factory=dict)
-
-    def filter(self, min_share: float = 0) -> str | None:
-        """A predicate for the rows of the groups above ``min_share``; None if there are none."""
-        values = [f"{value}L" for value, share in sorted(self.shares.items()) if share > min_share]
-        return f"{self.digest} IN ({', '.join(values)})" if values else None
-
-
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Find the oversized groups.
+    A group is oversized if it has over ``min_rows`` rows and would fill over half of an average
+    shuffle partition. So there are fewer than two of them per partition, at any scale.
 
     Group sizes are estimated from a thin slice of the key columns. The estimate only chooses
-    the route that a group takes; every row is processed either way. An input that is small
-    enough to broadcast cannot overload a task, and is not searched.
+    the route that a group takes; every row is processed either way.
     """
-    if not keys or rows.isStreaming or is_small(rows):
-        return HotKeys()
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    if not keys or rows.isStreaming:
+        return None
+    settings, total = rows.sparkSession.conf, source_rows(rows)
+    fixed = settings.get(HOT_KEY_ROWS_SETTING, None)
+    halves = 2 * int(settings.get("spark.sql.shuffle.partitions"))
+    limit = int(fixed) if fixed else max(min_rows, total // halves)
+    if total <= limit:
+        return None
     fraction = min(1.0, _PROBE_HITS / limit)
     digest = f"xxhash64({', '.join(keys)})"
     sizes = project(rows, digest=digest).sample(fraction, seed=0).rollup("digest").count()
-    oversized = sizes.where(f"count > {limit * fraction}").orderBy(F.desc("count"))
-    counts = dict(oversized.take(_MAX_HOT_KEYS + 1))
+    large = sizes.where(f"count > {limit * fraction}").orderBy(F.desc("count"))
+    # A step may have multiplied the source rows, so the share is taken of the probed ones.
+    counts = dict(large.collect() if fixed else large.take(halves))
     everything = counts.pop(None, 0)
-    if counts:
-        _log.info("%d groups by %s have over %d rows and will be split", len(counts), keys, limit)
-    return HotKeys(digest, {value: count / everything for value, count in counts.items()})
+    hot = sorted(value for value, count in counts.items() if fixed or count * halves > everything)
+    if not hot:
+        return None
+    _log.info("%d groups by %s have over %d rows and will be split", len(hot), keys, limit)
+    return f"{digest} IN ({', '.join(f'{value}L' for value in hot)})"
 
 
-def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> str | None:
-    """A predicate that holds for the rows of oversized groups, or None if there are none."""
-    return find_hot_keys(rows, keys).filter()
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, min_rows: int = MIN_HOT_KEY_ROWS
+) -> DataFrame:
+    """Add the other columns of ``lookup``, which has at most one row per ``key``; null if none.
+
+    A small lookup is broadcast. Of a large one only the rows of the hot keys are, and the rows
+    that they serve pass through the shuffle spread by the column ``spread_by``.
+    """
+    values = [name for name in lookup.columns if name != key]
+    entries, rows = project(lookup, key, _entry=struct_of(*values)), rows.drop(*values)
+    if is_small(lookup):
+        joined = rows.join(F.broadcast(entries), key, "left")
+    elif hot := hot_key_filter(rows, [key], min_rows):
+        sent = F.broadcast(entries.where(hot).withColumnRenamed("_entry", "_sent"))
+        salt = f"IF({hot}, hash({spread_by}, spark_partition_id()), 0)"
+        salted = extend(rows.join(sent, key, "left"), _salt=salt)
+        rest = extend(entries, _salt=f"IF({hot}, NULL, 0)")
+        joined = extend(salted.join(rest, [key, "_salt"], "left"), _entry="coalesce(_sent, _entry)")
+    else:
+        joined = rows.join(entries, key, "left")
+    return joined.selectExpr(*columns_except(rows, []), "_entry.*")
 
 
 def condensed(
@@ -108,6 +109,7 @@ def with_group_totals(
     key: str,
     aggregates: Mapping[str, str],
     enrich: Callable[[DataFrame], DataFrame] | None = None,
+    min_rows: int = MIN_HOT_KEY_ROWS,
 ) -> DataFrame:
     """Give each row the named aggregates over all rows of its key; null if its key is null.
 
@@ -117,14 +119,14 @@ def with_group_totals(
     """
     # Rows without a key belong to no group, so their content decides where they go.
     salted = rows.selectExpr("*", f"IF({key} IS NULL, hash(*), 0) AS _salt")
-    hot = hot_key_filter(salted, [key, "_salt"])
+    hot = hot_key_filter(salted, [key, "_salt"], min_rows)
     enriched = enrich(salted) if enrich else salted
     window = over([key, "_salt"])
     totals = {name: f"IF({key} IS NULL, NULL, {agg} {window})" for name, agg in aggregates.items()}
     if not hot:
         return extend(enriched, **totals).drop("_salt")
     many = enriched.where(hot)
-    # One row per hot key, so at most _MAX_HOT_KEYS.
+    # One row per hot key, so fewer than two per shuffle partition.
     split = many.join(F.broadcast(summarize(many, [key], **aggregates)), key, "left")
     return extend(enriched.where(f"NOT {hot}"), **totals).unionByName(split).drop("_salt")
 
@@ -195,13 +197,11 @@ def _in_blocks(
     block is one day and one quantile of ``tiebreak``, so even a single huge day is split, and a
     key has no more blocks than days times quantiles.
     """
-    ranked = extend(rows, _position=f"double({tiebreak})")
-    quantiles = QuantileDiscretizer(
-        numBuckets=_BLOCKS_PER_DAY, relativeError=1e-4, inputCol="_position", outputCol="_quantile"
-    )
+    levels = ", ".join(f"{part / _BLOCKS_PER_DAY}D" for part in range(1, _BLOCKS_PER_DAY))
+    (quantiles,) = rows.selectExpr(f"approx_percentile({tiebreak}, array({levels}))").first()
+    part = bounds_passed(tiebreak, sorted(set(quantiles or [])))
     blocked = extend(
-        quantiles.fit(ranked).transform(ranked),
-        _block=struct_of(f"{struct_of(*keys)} AS key", f"{day} AS day", "int(_quantile) AS part"),
+        rows, _block=struct_of(f"{struct_of(*keys)} AS key", f"{day} AS day", f"{part} AS part")
     )
     earlier = over(["_block.key"], "_block.day NULLS LAST, _block.part", BEFORE_THIS_ROW)
     summaries = summarize(blocked, ["_block"], _summary=summary)

@@ -16,7 +16,8 @@ from feeline.operators.columns import BOUNDS, METHOD, PAIR
 from feeline.operators.intervals import FINE, join_covering
 from feeline.operators.price_book import PriceBook, RuleSource
 from feeline.operators.segments import winning_segments
-from feeline.operators.skew import broadcast_if_small, with_total_before
+from feeline.operators.sizes import broadcast_if_small
+from feeline.operators.skew import with_total_before
 
 _AFTER_EVERY_INSTANT = 2**63 - 1
 

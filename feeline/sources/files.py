@@ -13,6 +13,11 @@ class Folder:
         self._root = self._path_class(str(path))
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of its file system."""
+        return self._system.makeQualified(self._root).toUri().toASCIIString()
+
     def names_in(self, name: str) -> list[str]:
         """The sorted entries of a subfolder, hidden ones left out; none if it does not exist."""
         path = self._resolve(name)
@@ -32,11 +37,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all, and never replaces another."""
         target, draft = self._resolve(name), self._resolve(f".{uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self._system.mkdirs(target.getParent())

@@ -24,6 +24,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder within the shared one, which lasts until the application ends."""
+    return Folder(spark, shared_folder(spark)).new_temporary_subfolder()
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, and return them read back from there.
 
@@ -31,7 +36,7 @@ def stage(rows: DataFrame) -> DataFrame:
     It lasts until the application ends.
     """
     spark = rows.sparkSession
-    path = f"{Folder(spark, shared_folder(spark)).new_temporary_subfolder()}/rows"
+    path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feeline.operators import skew
 from feeline.operators.intervals import COARSE, join_covering
+from feeline.operators.sizes import is_small
 from feeline.sources.inputs import read_input
 from feeline.sources.schemas import PAYMENTS
 from tests.compare import assert_same_table
@@ -92,6 +93,31 @@ def test_broadcast_depends_on_the_size_of_the_source_files(spark, data_dir, set_
     payments = read_input(spark, str(data_dir / "sf0.01"), PAYMENTS)
     size = (data_dir / "sf0.01" / "payments.parquet").stat().st_size
     set_option("spark.sql.autoBroadcastJoinThreshold", str(size))
-    assert skew.is_small(payments)
-    assert not skew.is_small(payments, growth=2)
-    assert not skew.is_small(payments.union(payments).select("payment_id"))
+    assert is_small(payments)
+    assert not is_small(payments, growth=2)
+    assert not is_small(payments.union(payments).select("payment_id"))
+
+
+def test_a_lookup_spreads_the_rows_of_a_hot_key(spark, rows):
+    keys = spark.range(400).selectExpr("IF(id = 0, 'hot', string(id)) AS key", "id * 2 AS value")
+    assert_spread_and_equal(
+        skew.join_lookup(rows, keys, "key", spread_by="id"),
+        rows.join(keys, "key", "left").select(*rows.columns, "value"),
+    )
+
+
+def test_a_well_compressed_flood_is_split_under_default_settings(spark, tmp_path):
+    path = str(tmp_path / "flood")
+    copies = 2 * skew.MIN_HOT_KEY_ROWS
+    spark.range(copies, numPartitions=4).selectExpr("repeat('x', 9) AS key").write.parquet(path)
+    flood = spark.read.parquet(path)
+    counted = skew.with_group_totals(flood, "key", {"n": "count(*)"})
+    assert largest_share_of_one_task(counted.where(f"n = {copies}")) < 0.7
+    assert not is_small(flood, growth=6)
+
+
+def test_the_limit_follows_the_rows_per_shuffle_partition(spark, set_option):
+    rows = spark.range(ROWS).selectExpr("IF(id % 2 = 0, id % 40, -id) AS key")
+    assert skew.hot_key_filter(rows, ["key"], min_rows=10) is None
+    set_option("spark.sql.shuffle.partitions", "50")
+    assert rows.where(skew.hot_key_filter(rows, ["key"], min_rows=10)).count() == ROWS / 2
