@@ -27,24 +27,9 @@ from feeline.operators.skew import condensed
 
 SEGMENT = ("valid_from", "valid_to")
 
-# A leader wins from its start until it expires or the next leader starts. If it expires first,
-# the older rules on standby take over in turn, newest first, each for as long as it lasts.
-_SUCCESSION = """
-    inline(flatten(transform(leaders, leader -> aggregate(
-        IF(leader.valid_to < leader.next_start, standby, array()),
-        array(struct(
-            leader.valid_from AS valid_from,
-            least(leader.valid_to, leader.next_start) AS valid_to,
-            leader.rule AS rule)),
-        (won, older) -> IF(
-            older.rule.starts_at <= leader.valid_from
-                AND element_at(won, -1).valid_to < least(older.valid_to, leader.next_start),
-            array_append(won, struct(
-                element_at(won, -1).valid_to AS valid_from,
-                least(older.valid_to, leader.next_start) AS valid_to,
-                older.rule AS rule)),
-            won)))))
-"""
+# The rules on standby form a tree of this many levels of groups, each of this many members.
+_STANDBY_LEVELS = 2
+_GROUP_SIZE = 64
 
 
 def can_apply(keys: Sequence[str]) -> str:
@@ -87,14 +72,59 @@ def winning_segments(
     # The leaders are the best rule of each start day. A rule can only resume if it outlives the
     # rule after it, and is still in force when some later leader lapses.
     leader = "IF(valid_from < next_start, struct(valid_from, valid_to, next_start, rule), NULL)"
-    standby = "IF(valid_to > next_end AND valid_to > next_lapse, struct(rule, valid_to), NULL)"
+    resumes = "valid_to > next_end AND valid_to > next_lapse"
+    standby = f"IF({resumes}, struct(rule, valid_from, valid_to), NULL)"
     timelines = summarize(
         ranked,
         keys,
         leaders=f"collect_list({leader})",
         standby=f"sort_array(collect_list({standby}), false)",
     )
-    return timelines.selectExpr(*keys, _SUCCESSION).selectExpr(*keys, *SEGMENT, "rule.*")
+    for _ in range(_STANDBY_LEVELS):
+        timelines = extend(timelines, standby=_in_groups("standby"))
+    return timelines.selectExpr(*keys, _succession()).selectExpr(*keys, *SEGMENT, "rule.*")
+
+
+def _in_groups(ranges: str) -> str:
+    """Consecutive ``members`` of an array of ranges, each group with the range that spans them."""
+    firsts = f"sequence(1, greatest(size({ranges}), 1), {_GROUP_SIZE})"
+    return f"""
+        transform(transform({firsts}, at -> slice({ranges}, at, {_GROUP_SIZE})), members -> struct(
+            array_min(members.valid_from) AS valid_from,
+            array_max(members.valid_to) AS valid_to,
+            members AS members))
+    """
+
+
+def _succession() -> str:
+    """The segments of a timeline, from its ``leaders`` and its tree of rules on ``standby``.
+
+    A leader wins from its start until it expires or the next leader starts. If it expires first,
+    the older rules take over in turn, newest first, each for as long as it lasts. A group is opened
+    only if its range could take over, so a leader meets few of a long timeline's rules.
+    """
+
+    def take_turns(level: int, candidates: str, so_far: str) -> str:
+        won, older = f"won{level}", f"older{level}"
+        start = f"element_at({won}, -1).valid_to"
+        end = f"least({older}.valid_to, leader.next_start)"
+        segment = f"struct({start} AS valid_from, {end} AS valid_to, {older}.rule AS rule)"
+        extended = (
+            take_turns(level - 1, f"{older}.members", won)
+            if level
+            else f"array_append({won}, {segment})"
+        )
+        step = f"IF({older}.valid_from <= leader.valid_from AND {start} < {end}, {extended}, {won})"
+        return f"aggregate({candidates}, {so_far}, ({won}, {older}) -> {step})"
+
+    own = """array(struct(
+        leader.valid_from AS valid_from,
+        least(leader.valid_to, leader.next_start) AS valid_to,
+        leader.rule AS rule))
+    """
+    waiting = "IF(leader.valid_to < leader.next_start, standby, array())"
+    segments = take_turns(_STANDBY_LEVELS, waiting, own)
+    return f"inline(flatten(transform(leaders, leader -> {segments})))"
 
 
 def _contenders(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:

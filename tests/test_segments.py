@@ -64,3 +64,23 @@ def test_any_wheel_finds_each_covering_range_once(spark, rules, timelines, wheel
     joined = join_covering(points, "day", ranges, ["key"], wheel, "r_")
     expected = [(k, d, hit[1]) for k in KEYS for d in DAYS for hit in in_force(timelines[k], d)]
     assert sorted(map(tuple, joined.select("key", "day", "r_pricing_id").collect())) == expected
+
+
+@pytest.mark.parametrize("growth", [0, -1], ids=["equal ends", "nested"])
+def test_a_long_timeline_with_many_promotions(spark, growth):
+    n_rules, origin = 80_000, date(2000, 1, 1)
+    rules = spark.range(n_rules).selectExpr(
+        "0 AS key",
+        "id AS pricing_id",
+        f"DATE'{origin}' + int(id) AS starts_at",
+        f"DATE'{origin}' + int(IF(id % 100 = 50, id + 1, 90000 + {growth} * id div 40)) AS ends_at",
+    )
+    ends = [(row.ends_at - origin).days for row in rules.collect()]
+    expected, started = [], []
+    for day in range(max(ends)):
+        started.extend([day] if day < n_rules else [])
+        while ends[started[-1]] <= day:
+            started.pop()
+        expected.append(started[-1])
+    segments = sorted(winning_segments(rules, ["key"], []).collect())
+    assert [s.pricing_id for s in segments for _ in range((s[2] - s[1]).days)] == expected
