@@ -15,7 +15,8 @@ BEFORE_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 def over(keys: Sequence[str], order: str = "", frame: str = "") -> str:
     """The ``OVER`` clause of a window function."""
     ordering = f"ORDER BY {order}" if order else ""
-    return f"OVER (PARTITION BY {', '.join(keys)} {ordering} {frame})"
+    grouping = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    return f"OVER ({grouping} {ordering} {frame})"
 
 
 def struct_of(*fields: str) -> str:

@@ -16,9 +16,8 @@ from feeline.frames import (
     summarize,
     union_all,
 )
-from feeline.operators.sizes import broadcast_if_small, is_small
-from feeline.operators.skew import condensed, hot_key_filter
-from feeline.sources.scratch import stage
+from feeline.operators.sizes import is_small
+from feeline.operators.skew import condensed, hot_key_filter, join_around_floods
 
 
 @dataclass(frozen=True)
@@ -107,10 +106,7 @@ def join_covering(
     if hot:
         dated = traffic if day in traffic.columns else points
         flood = hot_key_filter(project(dated, *keys, _slot=slot), [*keys, "_slot"])
-    if not flood:
-        return join(slotted, F.broadcast(copies) if small else copies)
-    flooded = join(slotted.where(flood), broadcast_if_small(stage(copies.where(flood))))
-    return join(slotted.where(f"NOT {flood}"), copies).unionByName(flooded)
+    return join_around_floods(slotted, F.broadcast(copies) if small else copies, flood, join)
 
 
 def summed_by_day_where_hot(facts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -22,7 +22,8 @@ from feeline.frames import (
     summarize,
 )
 from feeline.functions.search import bounds_passed
-from feeline.operators.sizes import is_small, source_rows
+from feeline.operators.sizes import broadcast_if_small, is_small, source_rows
+from feeline.sources.scratch import stage
 
 # A fixed limit on a group's rows, in place of the one that follows the size of the table.
 HOT_KEY_ROWS_SETTING = "spark.feeline.hotKeyRows"
@@ -71,18 +72,24 @@ def hot_key_filter(
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, min_rows: int = MIN_HOT_KEY_ROWS
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: str,
+    min_rows: int = MIN_HOT_KEY_ROWS,
+    traffic: DataFrame | None = None,
 ) -> DataFrame:
     """Add the other columns of ``lookup``, which has at most one row per ``key``; null if none.
 
     A small lookup is broadcast. Of a large one only the rows of the hot keys are, and the rows
-    that they serve pass through the shuffle spread by the column ``spread_by``.
+    that they serve pass through the shuffle spread by the column ``spread_by``. Hot keys are
+    sought in ``rows``, or in ``traffic`` if that has the same keys and is cheaper to scan.
     """
     values = [name for name in lookup.columns if name != key]
     entries, rows = project(lookup, key, _entry=struct_of(*values)), rows.drop(*values)
     if is_small(lookup):
         joined = rows.join(F.broadcast(entries), key, "left")
-    elif hot := hot_key_filter(rows, [key], min_rows):
+    elif hot := hot_key_filter(rows if traffic is None else traffic, [key], min_rows):
         sent = F.broadcast(entries.where(hot).withColumnRenamed("_entry", "_sent"))
         salt = f"IF({hot}, hash({spread_by}, spark_partition_id()), 0)"
         salted = extend(rows.join(sent, key, "left"), _salt=salt)
@@ -93,6 +100,22 @@ def join_lookup(
     return joined.selectExpr(*columns_except(rows, []), "_entry.*")
 
 
+def join_around_floods(
+    rows: DataFrame,
+    others: DataFrame,
+    flood: str | None,
+    join: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """``join(rows, others)``, but the rows of the ``flood`` stay put and their matches travel.
+
+    ``flood`` is a predicate over the join key, as ``hot_key_filter`` gives it.
+    """
+    if not flood:
+        return join(rows, others)
+    flooded = join(rows.where(flood), broadcast_if_small(stage(others.where(flood))))
+    return join(rows.where(f"NOT {flood}"), others).unionByName(flooded)
+
+
 def condensed(
     rows: DataFrame, keys: Sequence[str], condense: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -143,11 +166,11 @@ def with_previous(
     hot = hot_key_filter(rows, keys)
     if not hot:
         return extend(rows, previous=lagged)
-    blocks = _in_blocks(
-        rows.where(hot), keys, day, tiebreak, summary=f"max_by({value}, {tiebreak})", fold="last"
-    )
+    many = rows.where(hot)
+    part = bounds_passed(tiebreak, _quantiles(many, tiebreak))
+    blocked = extend(many, _block=_block(keys, day, part))
     split = project(
-        blocks,
+        blocked.join(_carried(blocked, f"max_by({value}, {tiebreak})", fold="last"), "_block"),
         *columns_except(rows, ["previous"]),
         previous=f"coalesce(lag({value}) {over(['_block'], tiebreak)}, _carried)",
     )
@@ -159,54 +182,54 @@ def with_total_before(
 ) -> DataFrame:
     """Add ``total_before``: the sum of ``amount`` over the key's strictly earlier rows, or 0.
 
-    Rows are ordered by the date ``day``, nulls last, then by ``tiebreak``, a number that is never
-    null. Tied rows do not count each other.
+    Rows are ordered by the date ``day``, nulls last, then by ``tiebreak``, an integer that is
+    never null. Tied rows do not count each other.
+
+    A hot key is windowed day by day, on top of the total of its earlier days. A day that is still
+    oversized is cut at quantiles of ``tiebreak``.
     """
     order = f"{day} NULLS LAST, {tiebreak}"
-    so_far, tied = (
-        f"coalesce(sum({amount}) {over(keys, order, f'RANGE BETWEEN {first} AND CURRENT ROW')}, 0)"
-        for first in ("UNBOUNDED PRECEDING", "CURRENT ROW")
-    )
+
+    def earlier_in(*group: str) -> str:
+        frames = (f"RANGE {first}" for first in ("UNBOUNDED PRECEDING", "CURRENT ROW"))
+        return " - ".join(f"coalesce(sum({amount}) {over(group, order, f)}, 0)" for f in frames)
+
     hot = hot_key_filter(rows, keys)
-    plain = extend(rows.where(f"NOT {hot}") if hot else rows, total_before=f"{so_far} - {tied}")
     if not hot:
-        return plain
-    # Ties can be as many as the key's rows, so they are added up first and joined back.
-    position = ["_key", "_day", "_tiebreak"]
-    placed = extend(rows.where(hot), _key=struct_of(*keys), _day=day, _tiebreak=tiebreak)
-    moments = summarize(placed, position, _amount=f"sum({amount})")
-    blocks = _in_blocks(moments, ["_key"], "_day", "_tiebreak", summary="sum(_amount)", fold="sum")
-    in_block = f"sum(_amount) {over(['_block'], '_tiebreak', BEFORE_THIS_ROW)}"
-    totals = project(
-        blocks,
-        _moment=struct_of(*position),
-        _before=f"coalesce(_carried, 0) + coalesce({in_block}, 0)",
-    )
-    split = placed.join(totals, F.expr(f"{struct_of(*position)} = _moment"))
-    return plain.unionByName(
-        project(split, *columns_except(rows, ["total_before"]), total_before="_before")
+        return extend(rows, total_before=earlier_in(*keys))
+    part = salt = "0"
+    if flood := hot_key_filter(rows, [*keys, day]):
+        # A huge tie is always among the quantiles. It gets a block of its own, in which no row
+        # counts another, so the block can be dealt out at will.
+        cuts = _quantiles(rows.where(flood), tiebreak)
+        on_cut = f"{tiebreak} IN ({', '.join(f'{cut}L' for cut in cuts)})"
+        part = f"IF({hot} AND {flood}, 2 * {bounds_passed(tiebreak, cuts)} - int({on_cut}), 0)"
+        salt = f"IF({hot} AND {flood} AND {on_cut}, spark_partition_id(), 0)"
+    blocked = extend(rows, _block=_block(keys, f"IF({hot}, {day}, NULL)", part), _deal=salt)
+    offsets = stage(_carried(blocked.where(hot), f"sum({amount})", fold="sum"))
+    return project(
+        join_lookup(blocked, offsets, "_block", spread_by=tiebreak),
+        *columns_except(rows, ["total_before"]),
+        total_before=f"coalesce(_carried, 0) + {earlier_in('_block', '_deal')}",
     )
 
 
-def _in_blocks(
-    rows: DataFrame, keys: Sequence[str], day: str, tiebreak: str, summary: str, fold: str
-) -> DataFrame:
-    """Cut each key's ordered rows into consecutive blocks that can be windowed on their own.
+def _block(keys: Sequence[str], day: str, part: str) -> str:
+    """Names a run of a key's ordered rows that can be windowed on its own."""
+    return struct_of(f"{struct_of(*keys)} AS key", f"{day} AS day", f"{part} AS part")
 
-    Adds ``_block`` and ``_carried``, the ``fold`` of the ``summary`` of all earlier blocks. A
-    block is one day and one quantile of ``tiebreak``, so even a single huge day is split, and a
-    key has no more blocks than days times quantiles.
-    """
+
+def _quantiles(rows: DataFrame, number: str) -> list[int]:
     levels = ", ".join(f"{part / _BLOCKS_PER_DAY}D" for part in range(1, _BLOCKS_PER_DAY))
-    (quantiles,) = rows.selectExpr(f"approx_percentile({tiebreak}, array({levels}))").first()
-    part = bounds_passed(tiebreak, sorted(set(quantiles or [])))
-    blocked = extend(
-        rows, _block=struct_of(f"{struct_of(*keys)} AS key", f"{day} AS day", f"{part} AS part")
-    )
+    (found,) = rows.selectExpr(f"approx_percentile({number}, array({levels}))").first()
+    return sorted(set(found or []))
+
+
+def _carried(blocked: DataFrame, summary: str, fold: str) -> DataFrame:
+    """Per ``_block``: ``_carried``, the ``fold`` of the ``summary`` of its key's earlier blocks."""
     earlier = over(["_block.key"], "_block.day NULLS LAST, _block.part", BEFORE_THIS_ROW)
     summaries = summarize(blocked, ["_block"], _summary=summary)
-    carried = project(summaries, "_block", _carried=f"{fold}(_summary) {earlier}")
-    return blocked.join(carried, "_block")
+    return project(summaries, "_block", _carried=f"{fold}(_summary) {earlier}")
 
 
 def sorted_by(rows: DataFrame, *columns: str, descending: bool = False) -> DataFrame:
@@ -216,9 +239,13 @@ def sorted_by(rows: DataFrame, *columns: str, descending: bool = False) -> DataF
     return salted.orderBy(*map(direction, columns), "_salt").drop("_salt")
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Emit each row as often as its positive column ``times`` says, a chunk per task at a time."""
+def repeat_rows(rows: DataFrame, times: str, number: str | None = None) -> DataFrame:
+    """Emit each row as often as its positive column ``times`` says, a chunk per task at a time.
+
+    ``number`` names a column in which to count each row's copies from 1.
+    """
     chunks = extend(rows, _first=f"explode(sequence(1L, {times}, {_COPIES_PER_CHUNK}L))")
     last = f"least({times}, _first + {_COPIES_PER_CHUNK - 1})"
-    spread = chunks.repartition(*chunks.columns)
-    return extend(spread, _copy=f"explode(sequence(_first, {last}))").drop(times, "_first", "_copy")
+    spread = chunks.repartition(*columns_except(chunks, []))
+    copies = extend(spread, **{number or "_copy": f"explode(sequence(_first, {last}))"})
+    return copies.drop(times, "_first", "_copy")

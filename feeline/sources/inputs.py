@@ -6,25 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from feeline.concurrency import map_concurrently
 from feeline.frames import extend
 from feeline.functions.dates import utc_date
+from feeline.operators.columns import RANGE, RATES
+from feeline.operators.rule_keys import with_rule_keys
 from feeline.sources.files import Folder
 from feeline.sources.schemas import InputTable
+from feeline.sources.scratch import stage
 
 
 def as_input(rows: DataFrame, table: InputTable) -> DataFrame:
     """Make rows from any source fit the table's declared schema, or raise ``SchemaError``.
 
     A ``payment_date`` that is a timestamp becomes its date in UTC, and also serves as ``paid_at``
-    if that is absent. Rules without a ``pricing_id`` get one made from their content, so that
-    ties break the same way in every run.
+    if that is absent. Rules without a ``pricing_id`` get one from ``with_rule_keys``. In a stream,
+    which cannot be numbered, they get a hash of their content: copies then share an id, and ties
+    fall by that hash.
     """
     if ("payment_date", "timestamp") in rows.dtypes:
         moment = "paid_at" if "paid_at" in rows.columns else "payment_date"
         rows = extend(rows, paid_at=moment, payment_date=utc_date("payment_date"))
     table.validate(rows.schema)
-    if "pricing_id" in table.optional and "pricing_id" not in rows.columns:
+    if "pricing_id" not in table.optional or "pricing_id" in rows.columns:
+        return rows
+    if rows.isStreaming:
         content = f"to_json(struct({', '.join(table.required)}))"
-        rows = rows.selectExpr(f"xxhash64({content}) AS pricing_id", "*")
-    return rows
+        return rows.selectExpr(f"xxhash64({content}) AS pricing_id", "*")
+    keys = [name for name in table.required if name not in (*RANGE, *RATES)]
+    return stage(with_rule_keys(rows, keys))
 
 
 def read_input(spark: SparkSession, input_dir: str, table: InputTable) -> DataFrame:
