@@ -1,29 +1,99 @@
-"""Strict parsing of JSON messages with built-in functions."""
+"""Strict parsing of JSON messages."""
 
-from collections.abc import Sequence
+import json
+import re
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feeline.frames import extend
 
-_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_BLANKS = " \t\r\n"
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_TOKEN = re.compile(rf"[{_BLANKS}]*({_STRING}|{_NUMBER}|true|false|null|[\[\]{{}}:,])")
+# The characters with which a value can begin.
+_VALUE = '{["-0123456789tfn'
+
+
+def with_json_fields(rows: DataFrame, payload: str, names: Sequence[str], into: str) -> DataFrame:
+    """Add a struct of the named top-level fields; null unless ``payload`` is one JSON object.
+
+    A string is decoded, null stays null, and any other value is taken exactly as it is written.
+    Spark's parser reads the usual message, whose named fields are strings or null. It would
+    reformat other values and it limits nesting, so only the remaining payloads go to Python.
+    """
+    schema = f"STRUCT<{', '.join(f'{name}: STRING' for name in names)}>"
+    # A named field with another kind of value, or an escape that could spell part of a name.
+    unusual = rf'"(?:{"|".join(names)})"\s*:\s*[^\s"n]|\\u00[2-7]'
+    usual = f"IF({payload} RLIKE r'{unusual}', NULL, {_one_object(payload, schema, names[0])})"
+    exactly = F.arrow_udf(_exact_parser(names), schema)
+    remaining = F.when(F.col(into).isNull(), F.make_valid_utf8(payload))
+    return extend(rows, **{into: usual}).withColumn(into, F.coalesce(into, exactly(remaining)))
 
 
-def json_fields(payload: str, names: Sequence[str]) -> str:
-    """A struct of the named top-level fields as text; null unless ``payload`` is one object.
+def _one_object(payload: str, schema: str, field: str) -> str:
+    """``from_json``, except that nothing may follow the object.
 
-    ``from_json`` alone is too lenient in two ways. It passes bare numbers through a double, so
-    they are quoted first to keep their digits. It also ignores whatever follows the first value,
-    so the payload is parsed as the head of a list that must end with the payload's own digest.
+    The payload is parsed as the head of a list that must end with the payload's own digest.
     """
-    bare_number = rf'("(?:{"|".join(names)})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])'
-    quoted = f"""regexp_replace({payload}, r'{bare_number}', '$1"$2"')"""
-    listed = f"""concat('[', {quoted}, ',{{"{names[0]}":"', md5({payload}), '"}}]')"""
-    schema = f"ARRAY<STRUCT<{', '.join(f'{name}: STRING' for name in names)}>>"
-    whole = f"size(items) = 2 AND get(items, 1).{names[0]} = md5({payload})"
+    listed = f"""concat('[', {payload}, ',{{"{field}":"', md5({payload}), '"}}]')"""
+    whole = f"size(items) = 2 AND get(items, 1).{field} = md5({payload})"
     return (
-        f"transform(array(from_json({listed}, '{schema}', {_STRICT})),"
+        f"transform(array(from_json({listed}, 'ARRAY<{schema}>', {_STRICT})),"
         f" items -> IF({whole}, get(items, 0), NULL))[0]"
     )
 
 
+def _exact_parser(names: Sequence[str]) -> Callable[[pa.Array], pa.Array]:
+    """Its parts are nested so that they travel by value, and executors need not have them."""
+
+    def written_values(payload: str) -> dict[str, str] | None:
+        """The text of each top-level value, found without recursion; None if it is no object."""
+        found, closers, allowed, position, naming = {}, [], "{", 0, False
+        while (match := _TOKEN.match(payload, position)) and (kind := match[1][0]) in allowed:
+            position = match.end()
+            if allowed == _VALUE and len(closers) == 1:
+                start = match.start(1)
+            if kind == '"' and naming:
+                if len(closers) == 1:
+                    name = json.loads(match[1])
+                allowed = ":"
+            elif kind in "{[":
+                closers.append("}" if kind == "{" else "]")
+                allowed = '"}' if kind == "{" else f"{_VALUE}]"
+            elif kind in ":,":
+                allowed = '"' if (kind, closers[-1]) == (",", "}") else _VALUE
+            else:
+                if kind in "}]":
+                    closers.pop()
+                if not closers:
+                    return None if payload[position:].strip(_BLANKS) else found
+                if len(closers) == 1:
+                    found[name] = payload[start:position]
+                allowed = f",{closers[-1]}"
+            naming = allowed in ('"', '"}')
+        return None
+
+    def decoded(value: str) -> str | None:
+        if value.startswith('"'):
+            return json.loads(value).encode(errors="replace").decode()
+        return None if value == "null" else value
+
+    def parse(payloads: pa.Array) -> pa.Array:
+        objects = (written_values(text) if text else None for text in payloads.to_pylist())
+        fields = [
+            None if values is None else tuple(decoded(values.get(name, "null")) for name in names)
+            for values in objects
+        ]
+        return pa.array(fields, pa.struct(dict.fromkeys(names, pa.string())))
+
+    return parse
+
+
 def iso_date(text: str) -> str:
     """The date, if ``text`` is a real one written exactly as yyyy-mm-dd; else null."""
     pattern = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from feeline.frames import extend
-from feeline.functions.payloads import iso_date, json_fields, plain_amount
+from feeline.frames import columns_except, extend, struct_of
+from feeline.functions.payloads import iso_date, plain_amount, with_json_fields
 from feeline.operators.columns import PAYMENT
 
 ACCEPTED = "status = 'ok'"
@@ -18,7 +18,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     values = {name: f"_fields.{name}" for name in PAYMENT}
     values["payment_date"] = iso_date(values["payment_date"])
     values["total_volume"] = plain_amount(values["total_volume"])
-    typed = extend(extend(messages, _fields=json_fields("payload", PAYMENT)), **values)
+    typed = extend(with_json_fields(messages, "payload", PAYMENT, into="_fields"), **values)
     judged = extend(
         typed,
         status="""
@@ -29,8 +29,10 @@ def parse_messages(messages: DataFrame) -> DataFrame:
                  ELSE 'ok' END
         """,
     )
-    cleared = extend(judged, **{name: f"IF({ACCEPTED}, {name}, NULL)" for name in PAYMENT})
-    return cleared.drop("_fields")
+    cleared = (f"IF({ACCEPTED}, {name}, NULL) AS {name}" for name in PAYMENT)
+    # Coming out of a generator, the status can be filtered on without parsing the payload again.
+    outcome = f"inline(array({struct_of('status', *cleared)}))"
+    return judged.selectExpr(*columns_except(messages, ["status", *PAYMENT]), outcome)
 
 
 def accepted_payments(parsed: DataFrame) -> DataFrame:
