@@ -1,5 +1,7 @@
 """Keeping stored tables current. Every step may be stopped or repeated without harm."""
 
+import json
+
 from pyspark.sql import DataFrame
 
 from feeline.functions.dates import month_of
@@ -13,7 +15,7 @@ from feeline.operators.corrections import (
 from feeline.operators.intervals import COARSE, join_covering
 from feeline.operators.price_book import PriceBook
 from feeline.operators.rating import rate_rows
-from feeline.operators.segments import coverage_segments
+from feeline.operators.segments import coverage_segments, rule_ranges
 from feeline.sources.merge import upsert
 from feeline.sources.scratch import stage
 from feeline.sources.tables import NO_VALUE, Table
@@ -41,25 +43,38 @@ def rerate_touched_months(
     custom: DataFrame,
     default: DataFrame,
     edits: DataFrame,
+    tag: str | None = None,
 ) -> set[str]:
     """Bring the table of ``rate_all_months`` up to date, and return the months that were redone.
 
     ``payments`` holds all payments, ``arrivals`` those of them that are new, and ``custom`` the
     rules before ``edits``. A month is redone if a payment arrived in it, or if any version of
     an edited rule covers one of its payments. It is rebuilt from ``payments``, so redoing it twice
-    doubles nothing.
+    doubles nothing. Nothing is read if the table already has ``tag``, which names these inputs.
     """
-    edited_days = coverage_segments(stage(edited_ranges(custom, edits)), PAIR).where("n_rules > 0")
-    covered = join_covering(table.read(), "payment_date", edited_days, PAIR, COARSE, "_edited_")
+    if table.is_at(tag):
+        return set()
+    ranges = stage(edited_ranges(custom, edits))
+    edited_days = coverage_segments(ranges, PAIR).where("n_rules > 0")
+    exposed = table.read(_months_overlapping(ranges, table.partitions - {NO_VALUE}))
+    covered = join_covering(exposed, "payment_date", edited_days, PAIR, COARSE, "_edited_")
     months = table.partitioning.of(
         arrivals.selectExpr("payment_date").union(covered.selectExpr("payment_date"))
     )
     if months:
         book = PriceBook.standard(edited_rules(custom, edits), default)
-        table.rewrite(months, _with_total_fee(payments.where(_dated_in(months)), book))
+        table.rewrite(months, _with_total_fee(payments.where(_dated_in(months)), book), tag)
     return months
 
 
+def _months_overlapping(rules: DataFrame, months: set[str]) -> set[str]:
+    """Those of ``months``, each named by its first day, in which any of the rules covers a day."""
+    listed = f"from_json('{json.dumps(sorted(months))}', 'array<string>')"
+    overlaps = f"date(month) >= {month_of('valid_from')} AND date(month) < valid_to"
+    found = rule_ranges(rules, PAIR).selectExpr(f"explode(filter({listed}, month -> {overlaps}))")
+    return {month for (month,) in found.distinct().collect()}
+
+
 def _with_total_fee(payments: DataFrame, book: PriceBook) -> DataFrame:
     return rate_rows(payments, book).selectExpr(*PAYMENT, "total_fee")
 

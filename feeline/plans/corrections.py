@@ -9,8 +9,8 @@ from feeline.operators import corrections, maintenance
 from feeline.operators.columns import BOUNDS, PAIR, RANGE, RATES
 from feeline.operators.price_book import PriceBook
 from feeline.plans.inputs import read_book
-from feeline.sources.inputs import read_input, read_inputs
-from feeline.sources.layouts import BY_PAYMENT_MONTH, BY_RECEIVED_MONTH, BY_START_YEAR
+from feeline.sources.inputs import fingerprint, read_input, read_inputs
+from feeline.sources.layouts import BY_PAYMENT_MONTH, BY_RECEIVED_MONTH, BY_RULE_ID
 from feeline.sources.schemas import CUSTOM_PRICING, DEFAULT_PRICING, PAYMENTS, PRICING_EDITS
 from feeline.sources.tables import Table, output_folder, publish
 
@@ -47,7 +47,7 @@ def apply_pricing_edits(
     The copy is made if there is none yet.
     """
     custom, edits = read_inputs(spark, input_dir, CUSTOM_PRICING, PRICING_EDITS)
-    table = Table(spark, f"{output_folder(spark, output_dir)}/apply_pricing_edits", BY_START_YEAR)
+    table = Table(spark, f"{output_folder(spark, output_dir)}/apply_pricing_edits", BY_RULE_ID)
     if not table.exists:
         table.replace(corrections.as_unedited(custom))
     maintenance.merge_edits(table, edits)
@@ -64,14 +64,15 @@ def rate_incremental(
     """Keep a rated table current, redoing only the months that new payments or rule edits touch.
 
     Payments received from ``since`` on are new. If there is no table yet, it is first built from
-    those received before, under the unedited rules.
+    those received before, under the unedited rules. A second run on the same files does nothing.
     """
     payments, custom, default, edits = read_inputs(spark, input_dir, *_EDITED_HISTORY)
     history, arrivals = _split(payments, since)
     table = Table(spark, f"{output_folder(spark, output_dir)}/rate_incremental", BY_PAYMENT_MONTH)
     if not table.exists:
         maintenance.rate_all_months(table, history, PriceBook.standard(custom, default))
-    maintenance.rerate_touched_months(table, payments, arrivals, custom, default, edits)
+    tag = f"{fingerprint(spark, input_dir, *_EDITED_HISTORY)} since {since.isoformat()}"
+    maintenance.rerate_touched_months(table, payments, arrivals, custom, default, edits, tag)
     return table.read()
 
 

@@ -1,12 +1,23 @@
-"""How the stored tables are partitioned: by time, so that a merge touches few partitions."""
+"""How the stored tables are partitioned, so that a merge or a reader touches few partitions.
+
+Tables that grow with the payments go by time. Rules are corrected at any age, so they go by a
+hash of the key that they are looked up with.
+"""
 
 from feeline.functions.dates import month_of, utc_date
 from feeline.sources.tables import Partitioning
 
+
+def by_key_bucket(*keys: str, buckets: int = 16) -> Partitioning:
+    """Choose more ``buckets`` for a larger table: a load reads and rewrites whole ones."""
+    return Partitioning("key_bucket", f"pmod(xxhash64({', '.join(keys)}), {buckets})")
+
+
 BY_PAYMENT_MONTH = Partitioning("payment_month", month_of("payment_date"))
 BY_RECEIVED_MONTH = Partitioning("received_month", month_of(utc_date("received_at")))
+BY_RECEIVED_WEEK = Partitioning("received_week", f"trunc({utc_date('received_at')}, 'WEEK')")
 BY_RECEIVED_DAY = Partitioning("received_day", utc_date("received_at"))
 BY_MONTH = Partitioning("calendar_month", "month")
 BY_PAYMENT_YEAR = Partitioning("payment_year", "year(payment_date)")
-BY_START_YEAR = Partitioning("start_year", "year(starts_at)")
-BY_CHANGE_YEAR = Partitioning("change_year", "year(pricing_updated_at)")
+BY_RULE_ID = by_key_bucket("pricing_id")
+BY_PAIR = by_key_bucket("customer_id", "payment_method_id")

@@ -1,18 +1,31 @@
 """Merging rows into a partitioned table by key.
 
-A merge scans the key columns to find the partitions that hold affected rows, and rewrites only
-those. Rows with new keys are added next to the existing files.
+A merge looks for the affected rows only in the partitions that can hold their keys, and rewrites
+only those in which it finds some. Rows with new keys are added next to the existing files.
 """
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 
-from feeline.frames import having_keys, lacking_keys
+from feeline.frames import having_keys, lacking_keys, union_all
 from feeline.sources.scratch import cached
 from feeline.sources.tables import Table
 
 
+def rows_of_keys(table: Table, keys: DataFrame, within: Collection[str] | None = None) -> DataFrame:
+    """The stored rows that have one of ``keys``.
+
+    ``within`` names the partitions that are known to hold them all. Without it, a table that is
+    partitioned by these keys is read in the keys' own partitions, and any other table in full.
+    """
+    decisive = set(re.findall(r"\w+", table.partitioning.expression)) & set(table.read(()).columns)
+    if within is None and decisive <= set(keys.columns):
+        within = table.partitioning.of(keys)
+    return having_keys(table.read(within), keys)
+
+
 def upsert(
     table: Table,
     rows: DataFrame,
@@ -20,31 +33,35 @@ def upsert(
     resolve: Callable[[DataFrame], DataFrame],
     tag: str | None = None,
 ) -> None:
-    """Merge ``rows`` in. ``resolve`` reduces stored and new rows together to one per key."""
+    """Merge ``rows`` in. ``resolve`` reduces them and the stored rows of their keys to one each."""
     if table.is_at(tag):
         return
     if not table.exists:
         table.replace(resolve(rows), tag)
         return
-    touched = table.partitioning.of(having_keys(table.read(), rows.select(*keys)))
-    candidates = table.read(touched).unionByName(rows, allowMissingColumns=True)
-    table.rewrite(touched, resolve(candidates), tag)
+    loaded = rows.select(*keys)
+    touched = table.partitioning.of(rows_of_keys(table, loaded))
+    merged = resolve(union_all([rows_of_keys(table, loaded, touched), rows]))
+    table.rewrite(touched, union_all([lacking_keys(table.read(touched), loaded), merged]), tag)
 
 
 def replace_keys(
-    table: Table, keys: DataFrame, rows: DataFrame, tag: str | None = None, scope: str = "true"
+    table: Table,
+    keys: DataFrame,
+    rows: DataFrame,
+    tag: str | None = None,
+    within: Collection[str] | None = None,
 ) -> None:
     """Make ``rows`` the only stored rows that have one of ``keys``. Rows must be distinct.
 
-    Rows that are stored already cause no rewrite. ``scope`` is a condition that all stored rows
-    of these keys are known to meet; it lets the scan skip files.
+    Rows that are stored already cause no rewrite. For ``within``, see ``rows_of_keys``.
     """
     if table.is_at(tag):
         return
     if not table.exists:
         table.replace(rows, tag)
         return
-    with cached(having_keys(table.read().where(scope), keys)) as stored, cached(rows) as wanted:
+    with cached(rows_of_keys(table, keys, within)) as stored, cached(rows) as wanted:
         outdated, added = lacking_keys(stored, wanted), lacking_keys(wanted, stored)
         touched = table.partitioning.of(outdated)
         table.rewrite(touched, lacking_keys(table.read(touched), outdated).unionByName(added), tag)

@@ -19,12 +19,22 @@ def earliest(rows: DataFrame, instant: str) -> str | None:
     return None if micros is None else f"timestamp_micros({micros})"
 
 
-class StreamJob(ABC):
-    """A stream and the tables it keeps. They share ``folder`` with the stream's checkpoint."""
+def partitions_seen(batch: DataFrame) -> set[str]:
+    """The union of the sets ``seen_in``, in which a stream's state notes each key's partitions."""
+    return {name for (name,) in batch.selectExpr("explode(seen_in)").distinct().collect()}
+
+
+class MicroBatchJob(ABC):
+    """A stream and the tables it keeps. They share ``folder`` with the stream's checkpoint.
+
+    Spark replays a batch that was interrupted. Every write carries the batch's tag, so a table
+    that already has the batch is left alone.
+    """
 
     def __init__(self, stream: DataFrame, folder: str):
         self.stream = stream
         self.folder = folder
+        self._tables: list[Table] = []
 
     @property
     def spark(self) -> SparkSession:
@@ -32,47 +42,23 @@ class StreamJob(ABC):
 
     def start(self, interval: str) -> StreamingQuery:
         """Run until stopped, looking for new input every ``interval``, such as '1 minute'."""
-        return self._checkpointed().trigger(processingTime=interval).start()
+        return self._writer().trigger(processingTime=interval).start()
 
     def drain(self) -> DataFrame:
         """Process all input that has arrived, stop, and return the ``result``."""
-        self._checkpointed().trigger(availableNow=True).start().awaitTermination()
+        self._writer().trigger(availableNow=True).start().awaitTermination()
+        if not all(table.exists for table in self._tables):
+            # No input has arrived yet; an empty batch creates the tables.
+            self.process(self._no_rows(), None)
         return self.result()
 
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """What the job has stored so far. It needs at least one finished micro-batch."""
-
-    @abstractmethod
-    def _writer(self) -> DataStreamWriter:
-        """The stream with its sink."""
-
-    def _checkpointed(self) -> DataStreamWriter:
-        return self._writer().option("checkpointLocation", f"{self.folder}/checkpoint")
-
-
-class MicroBatchJob(StreamJob):
-    """A job that applies each micro-batch to its tables.
-
-    Spark replays a batch that was interrupted. Every write carries the batch's tag, so a table
-    that already has the batch is left alone.
-    """
-
-    def __init__(self, stream: DataFrame, folder: str):
-        super().__init__(stream, folder)
-        self._tables: list[Table] = []
-
     @abstractmethod
     def process(self, batch: DataFrame, tag: str | None) -> None:
         """Apply one micro-batch, writing each table once."""
 
-    def drain(self) -> DataFrame:
-        try:
-            return super().drain()
-        except FileNotFoundError:
-            # No input has arrived yet; an empty batch creates the tables.
-            self.process(self._no_rows(), None)
-            return self.result()
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What the job has stored so far. It needs at least one finished micro-batch."""
 
     def _table(self, name: str, partitioning: Partitioning | None = None) -> Table:
         self._tables.append(Table(self.spark, f"{self.folder}/{name}", partitioning))
@@ -82,7 +68,8 @@ class MicroBatchJob(StreamJob):
         return empty_frame(self.spark, self.stream.schema)
 
     def _writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.outputMode("update").foreachBatch(self._apply)
+        writer = self.stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+        return writer.outputMode("update").foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         self.process(batch, f"batch-{batch_id}")

@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from feeline.frames import extend, greatest_per_key, union_all
+from feeline.frames import extend, project, struct_of, summarize, union_all
 from feeline.operators.columns import PAYMENT
 from feeline.operators.feed import ACCEPTED, accepted_payments, parse_messages, rejected_messages
 from feeline.operators.price_book import PriceBook
 from feeline.operators.rating import rate_rows
 from feeline.sources.layouts import BY_RECEIVED_DAY
-from feeline.sources.merge import upsert
+from feeline.sources.merge import replace_keys
 from feeline.sources.scratch import cached
 from feeline.sources.tables import Partitioning
-from feeline.streaming.base import MicroBatchJob
+from feeline.streaming.base import MicroBatchJob, StatefulJob, partitions_seen
 
 
 def _parsed(feed: DataFrame) -> DataFrame:
@@ -37,8 +37,12 @@ class FeedIngestion(MicroBatchJob):
         return messages.selectExpr("message_id", "status", *PAYMENT)
 
 
-class FeedRating(MicroBatchJob):
-    """Keeps one rated row per payment: that of its accepted message with the highest id."""
+class FeedRating(StatefulJob):
+    """Keeps one rated row per payment: that of its accepted message with the highest id.
+
+    The state holds that message and the partitions in which the payment's row can lie, so a batch
+    reads no others. It grows with the payments, as an amendment may come at any time.
+    """
 
     def __init__(
         self,
@@ -47,22 +51,26 @@ class FeedRating(MicroBatchJob):
         folder: str,
         partitioning: Partitioning = BY_RECEIVED_DAY,
     ):
-        super().__init__(_parsed(feed), folder)
+        parsed = _parsed(feed)
+        standing = summarize(
+            accepted_payments(parsed),
+            ["payment_id"],
+            latest=f"max({struct_of('message_id', 'received_at', *PAYMENT)})",
+            seen_in=f"collect_set({partitioning.label})",
+        )
+        updates = project(standing, "latest.*", "seen_in", status="'ok'")
+        super().__init__(union_all([updates, rejected_messages(parsed)]), folder)
         self._book = book.staged()
         self.fees = self._table("fees", partitioning)
         self.quarantine = self._table("quarantine")
 
     def process(self, batch: DataFrame, tag: str | None) -> None:
-        with cached(batch):
-            self.quarantine.append(rejected_messages(batch), tag)
-            rated = rate_rows(accepted_payments(batch), self._book.narrowed_to(batch))
-            upsert(
-                self.fees,
-                rated.selectExpr(*PAYMENT, "message_id", "total_fee", "received_at"),
-                ["payment_id"],
-                lambda rows: greatest_per_key(rows, ["payment_id"], ["message_id"]),
-                tag,
-            )
+        self.quarantine.append(rejected_messages(batch), tag)
+        payments = accepted_payments(batch)
+        rated = rate_rows(payments, self._book.narrowed_to(payments))
+        fees = rated.selectExpr(*PAYMENT, "message_id", "total_fee", "received_at")
+        keys = payments.selectExpr("payment_id")
+        replace_keys(self.fees, keys, fees, tag, within=partitions_seen(batch))
 
     def result(self) -> DataFrame:
         return self.fees.read()

@@ -1,7 +1,6 @@
 """Rating payments as they arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from feeline.frames import having_keys, lacking_keys, project, summarize, union_all
 from feeline.operators.columns import FEES, PAIR, PAYMENT, RANGE, RATES
@@ -10,32 +9,34 @@ from feeline.operators.intervals import COARSE, join_covering
 from feeline.operators.price_book import PriceBook
 from feeline.operators.rating import rate_rows
 from feeline.operators.segments import coverage_segments
-from feeline.sources.layouts import BY_RECEIVED_MONTH
+from feeline.sources.layouts import BY_PAIR, BY_RECEIVED_WEEK
 from feeline.sources.scratch import cached
 from feeline.sources.tables import Partitioning
-from feeline.streaming.base import MicroBatchJob, StreamJob, earliest
+from feeline.streaming.base import MicroBatchJob, earliest
 
 _ARRIVAL = (*PAYMENT, "received_at")
 _OUTCOME = ("priority_name", "pricing_id", "total_fee")
 _RULE = ("pricing_id", *PAIR, *RANGE, *RATES, "recorded_at")
 
 
-class PaymentRating(StreamJob):
+class PaymentRating(MicroBatchJob):
     """Appends each payment with its fees under fixed rules.
 
-    A payment is rated by its own date, so there is no state and no limit on lateness.
+    A payment is rated by its own date, so there is no state and no limit on lateness. Each
+    batch is planned on its own, which lets it narrow the rules to its keys and split a hot one.
     """
 
     def __init__(self, payments: DataFrame, book: PriceBook, folder: str):
-        rated = rate_rows(payments, book.staged())
-        super().__init__(rated.selectExpr(*PAYMENT, "priority_name", "pricing_id", *FEES), folder)
-        self._path = f"{folder}/rated_payments"
+        super().__init__(payments.selectExpr(*PAYMENT), folder)
+        self._book = book.staged()
+        self.rated = self._table("rated_payments")
 
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(self.stream.schema).parquet(self._path)
+    def process(self, batch: DataFrame, tag: str | None) -> None:
+        rated = rate_rows(batch, self._book.narrowed_to(batch))
+        self.rated.append(rated.selectExpr(*PAYMENT, "priority_name", "pricing_id", *FEES), tag)
 
-    def _writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.format("parquet").option("path", self._path)
+    def result(self) -> DataFrame:
+        return self.rated.read()
 
 
 class LiveRuleRating(MicroBatchJob):
@@ -43,6 +44,7 @@ class LiveRuleRating(MicroBatchJob):
 
     The two streams need not keep pace. If a rule is read after payments that should have seen
     it, they are rated again, so the result depends on the recorded times alone.
+    ``partitioning`` must give a date that follows from ``received_at``, such as its day or week.
     """
 
     def __init__(
@@ -51,12 +53,13 @@ class LiveRuleRating(MicroBatchJob):
         custom: DataFrame,
         default: DataFrame,
         folder: str,
-        partitioning: Partitioning = BY_RECEIVED_MONTH,
+        partitioning: Partitioning = BY_RECEIVED_WEEK,
+        rule_partitioning: Partitioning = BY_PAIR,
     ):
         arrivals = project(payments, *_ARRIVAL, is_rule="false")
         super().__init__(union_all([arrivals, project(custom, *_RULE, is_rule="true")]), folder)
         self._default = default
-        self.rules = self._table("known_rules")
+        self.rules = self._table("known_rules", rule_partitioning)
         self.rated = self._table("rated_payments", partitioning)
 
     def process(self, batch: DataFrame, tag: str | None) -> None:
@@ -70,7 +73,8 @@ class LiveRuleRating(MicroBatchJob):
             stored, pairs = self.rated.read(stale), new_rules.selectExpr(*PAIR)
             due = due.union(having_keys(stored, pairs).selectExpr(*_ARRIVAL))
             unaffected.append(lacking_keys(stored, pairs))
-        book = PriceBook.standard(self.rules.read(), self._default).narrowed_to(due)
+        rules = self.rules.read(self.rules.partitioning.of(due))
+        book = PriceBook.standard(rules, self._default).narrowed_to(due)
         with cached(rate_rows(due, book, terms=["recorded_at"])) as rated:
             fees = rated_as_known(rated, book).selectExpr(*_ARRIVAL, *_OUTCOME)
             self.rated.rewrite(stale, union_all([fees, *unaffected]), tag)
@@ -80,7 +84,10 @@ class LiveRuleRating(MicroBatchJob):
         since = self.rated.exists and earliest(new_rules, "recorded_at")
         if not since:
             return set()
-        recent = self.rated.read().where(f"received_at >= {since}")
+        # The partitions are named by dates of arrival, so those that sort lower are too old.
+        (first,) = self.rated.partitioning.of(self.spark.sql(f"SELECT {since} AS received_at"))
+        later = {name for name in self.rated.partitions if name >= first}
+        recent = self.rated.read(later).where(f"received_at >= {since}")
         known_from = summarize(new_rules, PAIR, known_from="min(recorded_at)")
         days = coverage_segments(new_rules, PAIR).where("n_rules > 0").join(known_from, list(PAIR))
         covered = join_covering(recent, "payment_date", days, PAIR, COARSE, "_new_")

@@ -12,11 +12,11 @@ from feeline.operators.columns import METHOD, PAYMENT
 from feeline.operators.price_book import PriceBook
 from feeline.operators.rating import rate_rows
 from feeline.operators.revenue import daily_revenue
-from feeline.sources.layouts import BY_PAYMENT_YEAR, BY_RECEIVED_MONTH
+from feeline.sources.layouts import BY_PAYMENT_YEAR, BY_RECEIVED_WEEK
 from feeline.sources.merge import replace_keys, upsert
 from feeline.sources.scratch import cached
 from feeline.sources.tables import Partitioning
-from feeline.streaming.base import StatefulJob, earliest
+from feeline.streaming.base import StatefulJob, partitions_seen
 
 _DAY = ("payment_date", *METHOD)
 _MICROS_PER_HOUR = 3_600_000_000
@@ -26,15 +26,10 @@ class DailyRevenue(StatefulJob):
     """Keeps totals per payment date and method. A resend counts once; a late payment still does."""
 
     def __init__(self, payments: DataFrame, book: PriceBook, folder: str):
-        # ``dropDuplicates`` would shuffle every copy of a payment to one task, whereas an
-        # aggregation folds them first. The clock of a stream stands still within a micro-batch,
-        # so a payment is new exactly when it has been seen at one time only.
-        sightings = summarize(
-            extend(payments.where("payment_date IS NOT NULL"), seen="current_timestamp()"),
-            PAYMENT,
-            is_new="min(seen) = max(seen)",
-        )
-        super().__init__(sightings.where("is_new").drop("is_new"), folder)
+        # The state of ``dropDuplicates`` marks the payments seen. By itself it would shuffle every
+        # copy of a payment to one task, so an aggregation folds them first.
+        folded = summarize(payments.where("payment_date IS NOT NULL"), PAYMENT, n_copies="count(*)")
+        super().__init__(folded.dropDuplicates(list(PAYMENT)), folder)
         self._book = book.staged()
         self.totals = self._table("daily_totals", BY_PAYMENT_YEAR)
 
@@ -58,7 +53,10 @@ def _added_up(totals: DataFrame) -> DataFrame:
 
 
 class UnbilledPayments(StatefulJob):
-    """Keeps the payments that have no billing line yet, or whose first line came too late."""
+    """Keeps the payments that have no billing line yet, or whose first line came too late.
+
+    The state notes in which partitions a payment's finding can lie, so a batch reads no others.
+    """
 
     def __init__(
         self,
@@ -66,7 +64,7 @@ class UnbilledPayments(StatefulJob):
         billed: DataFrame,
         folder: str,
         grace_hours: int = 168,
-        partitioning: Partitioning = BY_RECEIVED_MONTH,
+        partitioning: Partitioning = BY_RECEIVED_WEEK,
     ):
         events = union_all(
             [
@@ -79,6 +77,7 @@ class UnbilledPayments(StatefulJob):
             ["payment_id"],
             received_at="min(received_at)",
             billed_at="min(billed_at)",
+            seen_in=f"collect_set({partitioning.label})",
         )
         super().__init__(firsts, folder)
         self._grace_micros = grace_hours * _MICROS_PER_HOUR
@@ -91,10 +90,9 @@ class UnbilledPayments(StatefulJob):
                  THEN 'late' END
         """
         judged = extend(batch.where("received_at IS NOT NULL"), status=status)
-        found = judged.where("status IS NOT NULL")
-        # A payment's first arrival only ever moves back, so no older finding is affected.
-        scope = f"received_at >= {earliest(batch, 'received_at') or 'NULL'}"
-        replace_keys(self.findings, judged.selectExpr("payment_id"), found, tag, scope)
+        found = judged.where("status IS NOT NULL").drop("seen_in")
+        keys = judged.selectExpr("payment_id")
+        replace_keys(self.findings, keys, found, tag, within=partitions_seen(judged))
 
     def result(self) -> DataFrame:
         return self.findings.read()

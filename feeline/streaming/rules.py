@@ -1,17 +1,20 @@
-"""Tables that follow the custom rules as versions and edits arrive, in any order."""
+"""Tables that follow the custom rules as versions and edits arrive, in any order.
+
+All are partitioned by the key that they are looked up with, so a batch reads only its own buckets.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from feeline.frames import having_keys
+from feeline.frames import lacking_keys
 from feeline.operators.changes import change_events
 from feeline.operators.columns import PAIR, RANGE, RATES
 from feeline.operators.corrections import as_unedited, latest_edits, surviving_rules
 from feeline.operators.maintenance import merge_edits
 from feeline.operators.price_book import RuleSource
-from feeline.sources.layouts import BY_CHANGE_YEAR, BY_START_YEAR
-from feeline.sources.merge import replace_keys
+from feeline.sources.layouts import BY_PAIR, BY_RULE_ID
+from feeline.sources.merge import replace_keys, rows_of_keys
 from feeline.sources.scratch import cached
 from feeline.sources.tables import Partitioning
 from feeline.streaming.base import MicroBatchJob
@@ -26,15 +29,15 @@ class ChangeEvents(MicroBatchJob):
     out the events of the timelines it touches afresh, and stores the difference.
     """
 
-    def __init__(self, custom: DataFrame, folder: str, partitioning: Partitioning = BY_CHANGE_YEAR):
+    def __init__(self, custom: DataFrame, folder: str, partitioning: Partitioning = BY_PAIR):
         super().__init__(custom.selectExpr("pricing_id", *PAIR, "starts_at", *RATES), folder)
-        self.versions = self._table("versions")
+        self.versions = self._table("versions", partitioning)
         self.events = self._table("events", partitioning)
 
     def process(self, batch: DataFrame, tag: str | None) -> None:
         self.versions.append(batch, tag)
         touched = batch.selectExpr(*PAIR)
-        timelines = having_keys(self.versions.read(), touched)
+        timelines = rows_of_keys(self.versions, touched)
         replace_keys(self.events, touched, change_events(timelines), tag)
 
     def result(self) -> DataFrame:
@@ -44,7 +47,8 @@ class ChangeEvents(MicroBatchJob):
 class ActivePrices(MicroBatchJob):
     """Keeps the custom rule in force on ``as_of`` for each customer and method.
 
-    The tables are filled from ``custom`` on first use; after that only the edits are read.
+    The tables are filled from ``custom`` on first use; after that only the edits are read. The
+    rules are kept twice: by id, to learn which pair an edit concerns, and as each pair's timeline.
     """
 
     def __init__(
@@ -53,23 +57,29 @@ class ActivePrices(MicroBatchJob):
         custom: DataFrame,
         as_of: date,
         folder: str,
-        partitioning: Partitioning = BY_START_YEAR,
+        partitioning: Partitioning = BY_PAIR,
+        id_partitioning: Partitioning = BY_RULE_ID,
     ):
         super().__init__(edits.selectExpr(*_RULE, "edit_id", "op"), folder)
         self._as_of = as_of
-        self.rules = self._table("rules", partitioning)
+        self.rules = self._table("rules", id_partitioning)
+        self.timelines = self._table("timelines", partitioning)
         self.prices = self._table("prices", partitioning)
         if not self.rules.exists:
             self.prices.replace(self._in_force(custom))
+            self.timelines.replace(custom.selectExpr(*_RULE))
             self.rules.replace(as_unedited(custom.selectExpr(*_RULE)))
 
     def process(self, batch: DataFrame, tag: str | None) -> None:
-        # The prices go first: once the rules are merged, it is lost which pair a rule has left.
-        before = self.rules.read()
-        replaced = having_keys(before, batch.selectExpr("pricing_id"))
-        with cached(replaced.unionByName(batch).selectExpr(*PAIR)) as touched:
-            rules = surviving_rules(latest_edits(having_keys(before, touched).unionByName(batch)))
-            replace_keys(self.prices, touched, self._in_force(rules), tag)
+        # The rules go last: once they are merged, it is lost which pair a rule has left.
+        edited = batch.selectExpr("pricing_id")
+        with cached(rows_of_keys(self.rules, edited).unionByName(batch)) as versions:
+            touched = versions.selectExpr(*PAIR)
+            others = lacking_keys(rows_of_keys(self.timelines, touched), edited)
+            standing = surviving_rules(latest_edits(versions)).selectExpr(*_RULE)
+            with cached(others.unionByName(standing)) as timelines:
+                replace_keys(self.prices, touched, self._in_force(timelines), tag)
+                replace_keys(self.timelines, touched, timelines, tag)
         merge_edits(self.rules, batch, tag)
 
     def _in_force(self, rules: DataFrame) -> DataFrame:

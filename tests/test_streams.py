@@ -19,23 +19,30 @@ from tests.tables import add_file, payment, write_inputs
 
 # Each job's streamed inputs, and how many tables it writes per micro-batch.
 JOBS = {
-    streams.rate_payment_stream: (["payments"], 0),
+    streams.rate_payment_stream: (["payments"], 1),
     streams.rate_stream_live_rules: (["payments", "custom_pricing"], 2),
     streams.ingest_payment_feed: (["payment_feed"], 2),
     streams.rate_feed_upserts: (["payment_feed"], 2),
     streams.stream_daily_revenue: (["payments"], 1),
     streams.stream_unbilled_payments: (["payments", "billed_fees"], 1),
     streams.stream_pricing_changes: (["custom_pricing"], 2),
-    streams.stream_active_pricing: (["pricing_edits"], 2),
+    streams.stream_active_pricing: (["pricing_edits"], 3),
 }
 
 GOOD = '"payment_id":"p","payment_date":"2025-01-31"'
+ESCAPED_VOLUME = r"t\u006ftal_volume"
 BAD_AMOUNTS = ["", " 1", "+1", "1.", "1\n", "\N{ARABIC-INDIC DIGIT ONE}"]
 # Made-up messages, most of them deliberately corrupted, with the status that each should get.
 MESSAGES = [
     (f"{{{GOOD}}}", "ok"),
     (f' \n{{{GOOD},"meta":{{"payment_id":null,"n":[1,2.50]}}}} ', "ok"),
     (f'{{"payment_id":null,{GOOD},"total_volume":null}}', "ok"),
+    (f'{{{GOOD},"{ESCAPED_VOLUME}":12345678.50}}', "ok"),
+    (f'{{{GOOD},"{ESCAPED_VOLUME}":1.500}}', "bad_volume"),
+    *((f'{{{GOOD},"meta":{"[" * n}{"]" * n}}}', "ok") for n in (1200, 50_000)),
+    (f'{{{GOOD},"meta":{"[" * 1200}{"]" * 1199}}}', "malformed"),
+    (f'{{{GOOD},"meta":{{"a":1,2}}}}', "malformed"),
+    (f'{{{GOOD},"meta":[1,]}}', "malformed"),
     (None, "malformed"),
     ("", "malformed"),
     ("null", "malformed"),
@@ -78,9 +85,8 @@ def test_input_in_shuffled_parts_with_a_stop_inside_a_batch(spark, tmp_path, mon
     for part in (1, 2):
         for name in streamed:
             add_file(tmp_path / "in", name, tables[name][part::3])
-    if writes_per_batch:
-        with stopping_after(commits=writes_per_batch - 1):
-            job(spark, input_dir, output_dir, files_per_batch=1)
+    with stopping_after(commits=writes_per_batch - 1):
+        job(spark, input_dir, output_dir, files_per_batch=1)
     resumed = job(spark, input_dir, output_dir, files_per_batch=1)
     assert_matches_sql(resumed, STATEMENTS[job], input_dir)
 
@@ -141,3 +147,13 @@ def test_bare_numbers_keep_their_digits_and_escapes_are_decoded(spark, tmp_path)
     [row] = streams.ingest_payment_feed(spark, input_dir).collect()
     assert row[1:-1] == ("ok", "1.10", ' é"', "true", date(2024, 2, 29))
     assert row.total_volume == Decimal("1234567890123456.78")
+
+
+def test_objects_and_arrays_are_taken_exactly_as_written(spark, tmp_path):
+    customer, method = '{"total_volume": 1.50, "a": 2.50}', '[ 1e2 ,{"x":{}}, "]" ]'
+    payload = f'{{{GOOD},"customer_id":{customer},"payment_method_id": {method} }}'
+    input_dir = write_inputs(tmp_path, payment_feed=[{"message_id": 1, "payload": payload}])
+    for job in (streams.ingest_payment_feed, streams.rate_feed_upserts):
+        [row] = job(spark, input_dir).collect()
+        assert (row.customer_id, row.payment_method_id) == (customer, method)
+        assert row.total_volume is None
