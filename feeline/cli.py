@@ -9,10 +9,12 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
 
+from feeline.operators.backtests import Scenarios
 from feeline.plans import (
     changes,
     corrections,
@@ -26,22 +28,34 @@ from feeline.plans import (
 )
 from feeline.session import build_session
 from feeline.sources.schemas import SchemaError
+from feeline.sources.tables import Table
 
-_MODULES = (rating, changes, quality, runs, price_tables, corrections, finance, streams, modelling)
+type Jobs = dict[str, Callable[..., DataFrame]]
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in _MODULES
-    for name, job in inspect.getmembers(module, inspect.isfunction)
-    if job.__module__ == module.__name__ and not name.startswith("_")
-}
 
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The public functions that the modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and not name.startswith("_")
+    }
 
-def main(arguments: Sequence[str] | None = None) -> None:
+
+JOBS = jobs_of(
+    rating, changes, quality, runs, price_tables, corrections, finance, streams, modelling
+)
+
+
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run the job that the arguments name, then show or export its result."""
-    parser = _parser()
+    parser = _parser(jobs)
     options = vars(parser.parse_args(arguments))
-    job, export_dir = JOBS[options.pop("job")], options.pop("export")
+    if options["job"] == "folders":
+        print(*Table(build_session(), options["table"]).folders(), sep="\n")
+        return
+    job, export_dir = jobs[options.pop("job")], options.pop("export")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("feeline").setLevel(logging.INFO)
     try:
@@ -54,10 +68,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="feeline", description="Run one pricing job on Spark.")
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="feeline", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    listing = commands.add_parser("folders", help="Print the live folders of a stored table.")
+    listing.add_argument("table", help="the table's path")
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("input_dir", help="the folder that holds the input tables")
@@ -77,7 +93,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif kind is bool:
         command.add_argument(flag, action="store_true")
     else:
-        parse = {date: date.fromisoformat, datetime: datetime.fromisoformat, Decimal: _decimal}
+        parse = {
+            date: date.fromisoformat,
+            datetime: datetime.fromisoformat,
+            Decimal: _decimal,
+            Scenarios: _decimal_pairs,
+        }
         command.add_argument(
             flag, type=parse.get(kind, kind), default=parameter.default, help="default: %(default)s"
         )
@@ -88,3 +109,8 @@ def _decimal(text: str) -> Decimal:
         return Decimal(text)
     except InvalidOperation:
         raise argparse.ArgumentTypeError(f"not a number: {text!r}") from None
+
+
+def _decimal_pairs(text: str) -> list[tuple[Decimal, Decimal]]:
+    halves = (pair.partition(":") for pair in text.split(","))
+    return [(_decimal(first), _decimal(second)) for first, _, second in halves]

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame
 from feeline.frames import extend, project, summarize, union_all
 from feeline.functions.statistics import share_shift_score
 from feeline.operators.change_effects import before_and_after, settled_checkouts
-from feeline.operators.columns import CHANGE, METHOD, PAIR
-from feeline.operators.terms import with_cost
+from feeline.operators.columns import CHANGE
 from feeline.sources.scratch import stage
 
 # The part of each score that is bad news. Volume is suspect whichever way it jumps.
@@ -16,8 +15,6 @@ _ADVERSE = {
     "volume": "coalesce(abs(volume_score), 0)",
     "margin": "greatest(-margin_score, 0)",
 }
-# Fewer payments than this in either period say too little about the spread of margins.
-_MIN_COSTED = 5
 # Volume and margin drift by about this share in the normal course of business. Without allowing
 # for it, any small move of a large customer would be significant.
 _NORMAL_DRIFT = 0.1
@@ -25,23 +22,23 @@ _NORMAL_DRIFT = 0.1
 
 def score_changes(
     changes: DataFrame,
-    rated: DataFrame,
+    costed: DataFrame,
     checkouts: DataFrame,
-    costs: DataFrame,
     days: int = 30,
     threshold: float = 4.0,
 ) -> DataFrame:
-    """Compare the ``days`` from each change with those before, for its customer and method.
+    """Compare the ``days`` from each change with those before, over all its customer's methods.
 
-    Each of the four signals is a z-score, null where there is nothing to compare.
-    ``anomaly_score`` is the length of their adverse parts taken as a vector, ``main_signal``
-    names the largest, and ``is_anomaly`` marks scores above ``threshold``.
+    Each of the four signals is a z-score, null where there is nothing to compare, and
+    ``n_signals`` counts the others. ``anomaly_score`` is the length of their adverse parts taken
+    as a vector, ``main_signal`` names the largest, and ``is_anomaly`` marks scores above
+    ``threshold``. Without any signal, all three are null.
     """
-    daily = stage(_daily_figures(with_cost(rated, costs), checkouts))
-    market = summarize(daily, [*METHOD, "day"], market="sum(sales)")
-    in_market = before_and_after(changes, market, days, METHOD)
+    daily = stage(_daily_figures(costed, checkouts))
+    market = summarize(daily, ["day"], market="sum(sales)")
+    in_market = before_and_after(changes, market, days, keys=())
     scored = project(
-        before_and_after(in_market, daily, days),
+        before_and_after(in_market, daily, days, ["customer_id"]),
         *CHANGE,
         "n_payments_before",
         "n_payments_after",
@@ -58,28 +55,28 @@ def score_changes(
     )
     length = f"sqrt({' + '.join(f'pow({part}, 2)' for part in _ADVERSE.values())})"
     ranked = ", ".join(f"({part} AS size, '{name}' AS name)" for name, part in _ADVERSE.items())
+    signals = "size(array_compact(array(fraud_score, refund_score, volume_score, margin_score)))"
     return extend(
-        scored,
-        anomaly_score=length,
-        main_signal=f"IF({length} > 0, greatest({ranked}).name, NULL)",
-        is_anomaly=f"{length} > {threshold}",
+        extend(scored, n_signals=signals, anomaly_score=f"IF({signals} > 0, {length}, NULL)"),
+        main_signal=f"IF(anomaly_score > 0, greatest({ranked}).name, NULL)",
+        is_anomaly=f"anomaly_score > {threshold}",
     )
 
 
 def _daily_figures(costed: DataFrame, checkouts: DataFrame) -> DataFrame:
     payments = project(
         costed,
-        *PAIR,
+        "customer_id",
         "total_volume",
         day="payment_date",
         is_payment="true",
         sale="greatest(total_volume, 0)",
         margin="IF(total_volume > 0, total_fee - cost, NULL)",
     )
-    attempts = project(settled_checkouts(checkouts), *PAIR, "outcome", day="checkout_date")
+    attempts = project(settled_checkouts(checkouts), "customer_id", "outcome", day="checkout_date")
     return summarize(
         union_all([payments, attempts]),
-        [*PAIR, "day"],
+        ["customer_id", "day"],
         n_payments="count(is_payment)",
         refunds="count_if(total_volume < 0)",
         sales="sum(sale)",
@@ -93,7 +90,7 @@ def _daily_figures(costed: DataFrame, checkouts: DataFrame) -> DataFrame:
 
 
 def _volume_score() -> str:
-    """How far sales lean towards one period, beyond the lean of the method's whole market.
+    """How far sales lean towards one period, beyond the lean of the whole market.
 
     If nothing happened, each sale falls into the later period with the market's share of it.
     That also discounts seasons, and periods that the data covers only in part.
@@ -106,16 +103,15 @@ def _volume_score() -> str:
 
 
 def _margin_score() -> str:
-    """Welch's t for the mean margin of a sale, allowing for normal drift."""
+    """The shift in the mean margin of a sale, against what reshuffling the sales would give.
 
-    def mean(period: str) -> str:
-        return f"(double(margin_{period}) / n_costed_{period})"
-
-    def variance_of_mean(period: str) -> str:
-        spread = f"margin_squared_{period} / n_costed_{period} - pow({mean(period)}, 2)"
-        return f"greatest({spread}, 0) / (n_costed_{period} - 1)"
-
-    drift = f"{_NORMAL_DRIFT} * greatest(abs({mean('before')}), abs({mean('after')}))"
-    noise = f"sqrt({variance_of_mean('before')} + {variance_of_mean('after')} + pow({drift}, 2))"
-    enough = f"least(n_costed_before, n_costed_after) >= {_MIN_COSTED}"
-    return f"IF({enough}, try_divide({mean('after')} - {mean('before')}, {noise}), NULL)"
+    The spread is that of both periods together. So one sale on each side is enough for a score,
+    yet n sales cannot score above the root of n - 1, however far apart they lie.
+    """
+    before, after = (f"try_divide(double(margin_{p}), n_costed_{p})" for p in ("before", "after"))
+    n, margin = "(n_costed_before + n_costed_after)", "double(margin_before + margin_after)"
+    squares = f"greatest(margin_squared_before + margin_squared_after - pow({margin}, 2) / {n}, 0)"
+    chance = f"{squares} / ({n} - 1) * (1 / n_costed_before + 1 / n_costed_after)"
+    drift = f"{_NORMAL_DRIFT} * greatest(abs({before}), abs({after}))"
+    score = f"coalesce(try_divide({after} - {before}, sqrt({chance} + pow({drift}, 2))), 0)"
+    return f"IF(least(n_costed_before, n_costed_after) > 0, {score}, NULL)"

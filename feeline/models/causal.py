@@ -13,7 +13,8 @@ months. An episode is *treated* if the price held within both and rose between t
 method, customer segment, pricing source and calendar months, which takes out seasons and trends.
 
 The effect is that on customers who stay to the end of the episode. Those on their way out may
-no longer be given new terms, and as controls they would then make rises look harmless.
+no longer be given new terms, and as controls they would then make rises look harmless. The
+result counts the treated episodes that it leaves out, for this or any other reason.
 """
 
 from statistics import NormalDist
@@ -30,6 +31,7 @@ from feeline.sources.scratch import stage
 
 _MONTHS_AHEAD = {"before": 1, "after": 3}
 _STRATUM = ("outcome", *METHOD, "segment", "priced_by", "month")
+_LEFT_OUT = ("departed", "unmeasured", "unmatched")
 # With one control there is no telling how much controls vary.
 _MIN_CONTROLS = 2
 # An episode's weight grows with the sales of its first month, which make it less noisy, and levels
@@ -44,15 +46,14 @@ def episodes(
 
     For 'volume' the change is the growth relative to the mean of the two months: near the usual
     growth rate for small moves, and between -2 and 2 even when a month has no sales. For
-    'conversion' it is the difference in the share of checkouts paid.
+    'conversion' it is the difference in the share of checkouts paid. It is null where there is
+    nothing to measure. ``departed`` marks customers who left before the episode's end.
     """
     months = stage(_qualifying_months(payments, checkouts))
     customers = broadcast_if_small(contracts.selectExpr("customer_id", "segment", "closed_on"))
-    described = (
-        months.join(_treatment(months, book), [*PAIR, "month"])
-        .join(customers, "customer_id", "left")
-        .where(f"coalesce(closed_on > last_day(add_months(month, {_MONTHS_AHEAD['after']})), true)")
-    )
+    priced = months.join(_treatment(months, book), [*PAIR, "month"])
+    described = priced.join(customers, "customer_id", "left")
+    last_day = f"last_day(add_months(month, {_MONTHS_AHEAD['after']}))"
     outcomes = """
         stack(2,
             'volume', 2 * try_divide(volume_after - volume_before, volume_after + volume_before),
@@ -68,8 +69,9 @@ def episodes(
         "variable_rate_move",
         f"n_sales / (n_sales + {_STEADY_SALES}) AS weight",
         "volume_after > 0 AS still_selling",
+        f"coalesce(closed_on <= {last_day}, false) AS departed",
         outcomes,
-    ).where("change IS NOT NULL")
+    )
 
 
 def _qualifying_months(payments: DataFrame, checkouts: DataFrame) -> DataFrame:
@@ -136,17 +138,21 @@ def average_effects(episodes: DataFrame, confidence: float = 0.95) -> DataFrame:
     Standard errors are clustered by customer, because one customer's episodes overlap and move
     together. They include the uncertainty of the controls' means. The intervals are normal ones,
     and too narrow where ``n_customers`` is small.
+
+    Besides the ``n_treated`` in the estimate, it counts the treated episodes of customers who left
+    (``n_departed``), without a measurable change (``n_unmeasured``) and without comparable
+    controls (``n_unmatched``). Where that leaves none, the estimate is null.
     """
-    matched = _with_residuals(stage(episodes))
     customers = summarize(
-        extend(matched, scope="explode(array(payment_method_id, NULL))"),
+        extend(_with_residuals(stage(episodes)), scope="explode(array(payment_method_id, NULL))"),
         ["outcome", "scope", "customer_id"],
-        n_treated="count_if(treated)",
+        n_treated="count_if(treated AND fate = 'matched')",
         n_controls="count_if(NOT treated)",
-        mass="sum(IF(treated, weight, 0))",
-        rise="sum(weight * variable_rate_move)",
-        gain="sum(IF(treated, weight * residual, 0))",
-        influence="sum(pull * residual)",
+        **{f"n_{fate}": f"count_if(fate = '{fate}')" for fate in _LEFT_OUT},
+        mass="sum(IF(treated, weight, 0)) FILTER (WHERE fate = 'matched')",
+        rise="sum(weight * variable_rate_move) FILTER (WHERE fate = 'matched')",
+        gain="sum(IF(treated, weight * residual, 0)) FILTER (WHERE fate = 'matched')",
+        influence="sum(pull * residual) FILTER (WHERE fate = 'matched')",
     )
     effect = "(sum(gain) / sum(mass))"
     # The sum over customers of (influence - effect * mass) squared, multiplied out.
@@ -159,24 +165,25 @@ def average_effects(episodes: DataFrame, confidence: float = 0.95) -> DataFrame:
         ["outcome", "scope AS payment_method_id"],
         n_treated="sum(n_treated)",
         n_controls="sum(n_controls)",
-        n_customers="count(*)",
+        n_customers="count(mass)",
+        **{f"n_{fate}": f"sum(n_{fate})" for fate in _LEFT_OUT},
         avg_variable_rise="sum(rise) / sum(mass)",
         effect=effect,
-        std_error=f"sqrt(greatest({squares}, 0) * count(*) / (count(*) - 1)) / sum(mass)",
+        std_error=f"sqrt(greatest({squares}, 0) * count(mass) / (count(mass) - 1)) / sum(mass)",
     )
     margin = f"{NormalDist().inv_cdf((1 + confidence) / 2)!r}D * std_error"
     return extend(estimates, ci_low=f"effect - {margin}", ci_high=f"effect + {margin}")
 
 
 def _with_residuals(episodes: DataFrame) -> DataFrame:
-    """The episodes with counterparts: each one's distance from the controls' mean, and its pull.
+    """The treated episodes and their controls, each with its ``fate``, 'matched' if it is used.
 
-    The pull says how strongly that distance moves the estimate. A control's is scaled up for its
-    own part in the mean. A stratum in which nobody sells in the after month lies beyond the end
-    of the data.
+    ``residual`` is a used episode's distance from the controls' mean, and ``pull`` says how
+    strongly that moves the estimate. A control's is scaled up for its own part in the mean. A
+    stratum in which nobody sells in the after month lies beyond the end of the data.
     """
     strata = summarize(
-        episodes,
+        episodes.where("NOT departed AND change IS NOT NULL"),
         _STRATUM,
         n_controls="count_if(NOT treated)",
         treated_mass="sum(weight) FILTER (WHERE treated)",
@@ -185,8 +192,17 @@ def _with_residuals(episodes: DataFrame) -> DataFrame:
         observed="bool_or(still_selling)",
     ).where(f"observed AND treated_mass > 0 AND n_controls >= {_MIN_CONTROLS}")
     share = "(weight / control_mass)"
+    judged = extend(
+        episodes.join(broadcast_if_small(stage(strata)), list(_STRATUM), "left"),
+        fate="""
+            CASE WHEN departed THEN 'departed'
+                 WHEN change IS NULL THEN 'unmeasured'
+                 WHEN n_controls IS NULL THEN 'unmatched'
+                 ELSE 'matched' END
+        """,
+    )
     return extend(
-        episodes.join(broadcast_if_small(strata), list(_STRATUM)),
+        judged.where("treated OR fate = 'matched'"),
         residual="change - control_change / control_mass",
         pull=f"IF(treated, weight, -treated_mass * {share} / sqrt(1 - {share}))",
     )

@@ -58,6 +58,8 @@ def _k_means(points: DataFrame, k: int) -> KMeansModel:
     )
     for seed in _SEEDS:
         model = estimator.setSeed(seed).fit(points)
+        if model.summary.numIter >= _MAX_ITERATIONS:
+            raise RuntimeError(f"k-means did not converge in {_MAX_ITERATIONS} iterations")
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             return model
     raise RuntimeError(f"k-means did not find {k} non-empty clusters")

@@ -1,16 +1,32 @@
 """What history would have earned under other prices, and how volume responds to price."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from feeline.frames import UP_TO_THIS_ROW, all_present, extend, over, project, summarize
+from feeline.frames import UP_TO_THIS_ROW, all_present, extend, over, project, summarize, union_all
 from feeline.functions.dates import date_literal, month_of
-from feeline.functions.money import FEE_TOTAL, bounded, fee, or_zero, rate_delta, total
+from feeline.functions.money import (
+    FEE_TOTAL,
+    VOLUME_TOTAL,
+    bounded,
+    decimal_literal,
+    fee,
+    or_zero,
+    rate_delta,
+    total,
+)
 from feeline.functions.statistics import varies
+from feeline.operators.calendars import price_moves
 from feeline.operators.columns import BOUNDS, METHOD, PAIR, RATES
 from feeline.operators.price_book import PriceBook, RuleSource
 from feeline.operators.rating import rate_rows
+from feeline.sources.scratch import stage
+
+# Pairs of what to add to every custom and to every default variable rate.
+type Scenarios = Sequence[tuple[Decimal, Decimal]]
 
 # Candidate rates run from 0 to 1 in steps of 0.0001.
 _RATE_STEPS = 10_000
@@ -41,30 +57,63 @@ def discounts(payments: DataFrame, custom: DataFrame, default: DataFrame) -> Dat
     )
 
 
-def outlook(payments: DataFrame, book: PriceBook, as_of: date, days: int) -> DataFrame:
-    """The pairs whose rates will differ ``days`` after ``as_of``, by the rules as they stand.
+def outlook(
+    payments: DataFrame, custom: DataFrame, default: DataFrame, as_of: date, days: int
+) -> DataFrame:
+    """Every move of a price in the ``days`` after ``as_of``, by the rules as they stand.
 
-    Expiries and default changes count as well as new custom terms. ``fee_delta`` is what the
-    later rates would have added to the pair's payments of the ``days`` ending with ``as_of``.
+    It covers each customer and method with a payment or a rule. Expiries and default changes count
+    as well as new custom terms, so a promotion shows as two moves. ``fee_delta`` is what the move
+    would have added to the pair's payments of the ``days`` ending with ``as_of``, 0 without any.
     """
     first_day, last_day = date_literal(as_of - timedelta(days - 1)), date_literal(as_of)
-    recent = payments.where(f"payment_date BETWEEN {first_day} AND {last_day}")
-    compared = summarize(
-        recent.where(all_present(*PAIR, "total_volume")),
-        PAIR,
-        n_payments="count(*)",
-        total_volume="sum(total_volume)",
+    recent = f"IF(payment_date BETWEEN {first_day} AND {last_day}, total_volume, NULL)"
+    seen = union_all([project(payments, *PAIR, recent=recent), custom.selectExpr(*PAIR)])
+    pairs = stage(
+        summarize(
+            seen.where(all_present(*PAIR)),
+            PAIR,
+            n_payments="count(recent)",
+            total_volume=total("recent", VOLUME_TOTAL),
+        )
     )
-    for side, day in (("old", as_of), ("new", as_of + timedelta(days))):
-        price = {f"{side}_{name}": name for name in ("priority_name", *RATES)}
-        compared = project(book.attach_on(compared, day), *compared.columns, **price)
+    moves = price_moves(pairs.select(*PAIR), custom, default, as_of, as_of + timedelta(days))
     fixed, variable = (rate_delta(f"new_{rate}", f"old_{rate}") for rate in RATES)
     return extend(
-        compared.where(f"{fixed} <> 0 OR {variable} <> 0"),
+        moves.join(pairs, list(PAIR)),
         fee_delta=f"CAST({fixed} * n_payments + {variable} * total_volume AS {FEE_TOTAL})",
     )
 
 
+def shifted_margins(costed: DataFrame, scenarios: Scenarios) -> DataFrame:
+    """Per scenario and method: the margin that history leaves, and the customers served at a loss.
+
+    ``costed`` has each payment's rule, with its bounds, and its cost. All scenarios are summed side
+    by side in one pass, so the payments are not multiplied.
+    """
+    if not scenarios:
+        raise ValueError("need at least one scenario")
+    revenues, outcomes = {}, []
+    for number, shifts in enumerate(dict.fromkeys(map(tuple, scenarios))):
+        custom, default = (f"CAST({decimal_literal(shift)} AS DECIMAL(10,4))" for shift in shifts)
+        shift = f"IF(priority_name = 'custom_pricing', {custom}, {default})"
+        charge = bounded(fee(variable=f"{or_zero('variable_rate')} + {shift}"))
+        revenues[f"revenue_{number}"] = total(charge)
+        outcomes.append(f"{custom}, {default}, revenue_{number}")
+    used = costed.where(all_present("priority_id", "cost"))
+    customers = summarize(used, PAIR, n="count(*)", cost=total("cost"), **revenues)
+    each = f"stack({len(outcomes)}, {', '.join(outcomes)})"
+    return summarize(
+        customers.selectExpr("*", f"{each} AS (custom_shift, default_shift, revenue)"),
+        ["custom_shift", "default_shift", *METHOD],
+        n_payments="sum(n)",
+        revenue=total("revenue"),
+        cost=total("cost"),
+        margin=f"{total('revenue')} - {total('cost')}",
+        n_loss_customers="count_if(customer_id IS NOT NULL AND revenue < cost)",
+    )
+
+
 def neutral_rates(payments: DataFrame, book: PriceBook) -> DataFrame:
     """Per method, the lowest flat variable rate that earns at least what history did.
 

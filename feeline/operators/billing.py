@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from feeline.frames import UP_TO_THIS_ROW, all_present, extend, over, project, summarize
+from feeline.frames import UP_TO_THIS_ROW, all_present, extend, over, project, summarize, union_all
 from feeline.functions.dates import month_of
 from feeline.functions.money import (
     FEE_TOTAL,
@@ -14,20 +14,23 @@ from feeline.functions.money import (
     millionths_to_cents,
     total,
 )
-from feeline.operators.columns import BOUNDS, PAYMENT
+from feeline.operators.columns import PAYMENT
 from feeline.operators.corrections import latest_deliveries
-from feeline.operators.price_book import PriceBook
-from feeline.operators.rating import rate_rows
-from feeline.operators.terms import with_fx_rate
 
 
-def invoice_lines(payments: DataFrame, book: PriceBook, quotes: DataFrame) -> DataFrame:
-    """Each payment once, with its charge, its ``status`` and the ``reason`` if it is not billed.
+def invoice_candidates(payments: DataFrame) -> DataFrame:
+    """The last delivery of each payment, and all rows without an id."""
+    return latest_deliveries(payments).unionByName(payments.where("payment_id IS NULL"))
+
+
+def invoice_lines(candidates: DataFrame) -> DataFrame:
+    """Each candidate with its charge, its ``status`` and the ``reason`` if it is not billed.
+
+    The candidates must be rated, with their rule's bounds, and have their ``fx_rate``.
 
     A payment is 'set_aside' if it cannot be placed on an invoice, 'held' if it can but its
     charge is in doubt, and otherwise 'billed'.
     """
-    candidates = latest_deliveries(payments).unionByName(payments.where("payment_id IS NULL"))
     unplaceable = """
         CASE WHEN payment_id IS NULL THEN 'no_payment_id'
              WHEN customer_id IS NULL THEN 'no_customer'
@@ -40,12 +43,13 @@ def invoice_lines(payments: DataFrame, book: PriceBook, quotes: DataFrame) -> Da
              WHEN fx_rate IS NULL THEN 'no_fx_rate' END
     """
     return project(
-        with_fx_rate(rate_rows(candidates, book.expecting(payments), terms=BOUNDS), quotes),
+        candidates,
         *PAYMENT,
         "currency",
         "priority_name",
         "pricing_id",
         "fx_rate",
+        "total_fee",
         charged_fee=bounded("total_fee"),
         month=month_of("payment_date"),
         status=f"""
@@ -92,6 +96,45 @@ def ledger(rated: DataFrame) -> DataFrame:
     )
 
 
+def closing_totals(payments: DataFrame, posted: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per month, the way from the fees in the ``posted`` ledger to those on the invoice ``lines``.
+
+    What was posted and is on no line belongs to deliveries that a later one superseded.
+    """
+    classed = project(
+        lines.where(all_present("customer_id", "payment_date", "total_fee")),
+        "payment_date",
+        "total_fee",
+        "charged_fee",
+        fate="""
+            CASE WHEN payment_id IS NULL THEN 'unidentified'
+                 WHEN status = 'billed' THEN 'invoiced'
+                 ELSE 'withheld' END
+        """,
+    )
+    entries = [
+        project(payments, "payment_date", is_payment="true"),
+        project(posted, "payment_date", net="charges - credits"),
+        classed,
+    ]
+
+    def total_of(fate: str, amount: str = "total_fee") -> str:
+        return total(f"IF(fate = '{fate}', {amount}, NULL)")
+
+    return summarize(
+        union_all(entries),
+        [f"{month_of('payment_date')} AS month"],
+        n_payments="count(is_payment)",
+        ledger_fee=total("net"),
+        unidentified_fee=total_of("unidentified"),
+        superseded_fee=f"{total('net')} - {total('total_fee')}",
+        withheld_fee=total_of("withheld"),
+        bounds_effect=total_of("invoiced", "charged_fee - total_fee"),
+        n_invoiced="count_if(fate = 'invoiced')",
+        invoiced_fee=total_of("invoiced", "charged_fee"),
+    )
+
+
 def reconcile(
     rated: DataFrame, billed: DataFrame, tolerance: Decimal = Decimal("0.01")
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feeline.frames import all_present, extend, over, project, struct_of, summarize, union_all
-from feeline.functions.dates import END_OF_TIME, month_of
+from feeline.functions.dates import END_OF_TIME, RULE_END, date_literal, month_of
 from feeline.functions.money import or_zero
 from feeline.operators.columns import METHOD, PAIR, RANGE, RATES
 from feeline.operators.intervals import FINE, join_covering
@@ -52,7 +52,32 @@ def price_calendar(custom: DataFrame, default: DataFrame) -> DataFrame:
     """
     dated = custom.where(all_present(*PAIR, "starts_at"))
     origins = summarize(dated, PAIR, valid_from="min(starts_at)")
-    own = with_gaps(winning_segments(custom, PAIR, RATES), PAIR, origins)
+    runs = _price_runs(origins, winning_segments(custom, PAIR, RATES), default)
+    ends_at = f"lead(day) {over(PAIR, 'day')} AS ends_at"
+    return runs.selectExpr(*PAIR, "day AS starts_at", ends_at, "price.*")
+
+
+def price_moves(
+    pairs: DataFrame, custom: DataFrame, default: DataFrame, after: date, through: date
+) -> DataFrame:
+    """Each day of a period on which a pair is charged other rates than on the day before."""
+    first, last = date_literal(after), date_literal(through)
+    in_period = f"starts_at <= {last} AND {RULE_END} > {first}"
+    own = winning_segments(custom.where(in_period), PAIR, RATES).where(f"valid_to > {first}")
+    clipped = extend(own, valid_from=f"greatest(valid_from, {first})")
+    runs = _price_runs(extend(pairs, valid_from=first), clipped, default.where(in_period))
+    moved = " OR ".join(f"price.{rate} <> before.{rate}" for rate in RATES)
+    sides = {
+        f"{side}_{name}": f"{price}.{name}"
+        for side, price in (("old", "before"), ("new", "price"))
+        for name in ("priority_name", *RATES)
+    }
+    return project(runs.where(f"day <= {last} AND ({moved})"), *PAIR, moves_on="day", **sides)
+
+
+def _price_runs(origins: DataFrame, custom_segments: DataFrame, default: DataFrame) -> DataFrame:
+    """Each ``day`` from a pair's origin on which a ``price`` begins, and the one ``before`` it."""
+    own = with_gaps(custom_segments, PAIR, origins)
     methods = project(default, *METHOD, valid_from=_BEGINNING_OF_TIME).distinct()
     standard = with_gaps(winning_segments(default, METHOD, RATES), METHOD, methods)
     fallback = standard.toDF(*(f"default_{name}" for name in standard.columns))
@@ -72,9 +97,7 @@ def price_calendar(custom: DataFrame, default: DataFrame) -> DataFrame:
         day="greatest(valid_from, default_valid_from)",
         price=struct_of(source, *rates),
     )
-    in_order = over(PAIR, "day")
-    runs = extend(pieces, before=f"lag(price) {in_order}").where("NOT price <=> before")
-    return runs.selectExpr(*PAIR, "day AS starts_at", f"lead(day) {in_order} AS ends_at", "price.*")
+    return extend(pieces, before=f"lag(price) {over(PAIR, 'day')}").where("NOT price <=> before")
 
 
 def monthly_slices(payments: DataFrame, book: PriceBook) -> DataFrame:

@@ -6,12 +6,14 @@ from decimal import Decimal
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from feeline.frames import extend, over, project, summarize
+from feeline.frames import extend, over, project, struct_of, summarize
 from feeline.functions.dates import days_to_anniversary, month_of
 from feeline.functions.money import decimal_literal
 from feeline.functions.statistics import beyond_sigmas, sample_stddev
 from feeline.operators.columns import CHANGE, METHOD, PAIR
 from feeline.operators.sizes import broadcast_if_small
+from feeline.operators.skew import join_lookup
+from feeline.sources.scratch import stage
 
 # The variable-rate move as a whole number of basis points.
 _BASIS_POINTS = "CAST(variable_delta * 10000 AS DECIMAL(11,0))"
@@ -69,8 +71,15 @@ def most_changed_customers(changes: DataFrame, top: int = 10) -> DataFrame:
 def by_distance_to_renewal(changes: DataFrame, contracts: DataFrame) -> DataFrame:
     """The number and mean size of changes, by days to the nearest contract anniversary."""
     starts = broadcast_if_small(contracts.selectExpr("customer_id", "contract_start"))
+    daily = summarize(
+        changes,
+        ["customer_id", "pricing_updated_at"],
+        n="count(*)",
+        fixed="sum(abs(fixed_delta))",
+        variable="sum(abs(variable_delta))",
+    )
     placed = extend(
-        changes.join(starts, "customer_id", "left"),
+        daily.join(starts, "customer_id", "left"),
         distance=days_to_anniversary("pricing_updated_at", "contract_start"),
     )
     bucket = """
@@ -83,9 +92,9 @@ def by_distance_to_renewal(changes: DataFrame, contracts: DataFrame) -> DataFram
     return summarize(
         placed,
         [bucket],
-        n_changes="count(*)",
-        avg_abs_fixed_delta="double(sum(abs(fixed_delta))) / count(*)",
-        avg_abs_variable_delta="double(sum(abs(variable_delta))) / count(*)",
+        n_changes="sum(n)",
+        avg_abs_fixed_delta="double(sum(fixed)) / sum(n)",
+        avg_abs_variable_delta="double(sum(variable)) / sum(n)",
     )
 
 
@@ -107,7 +116,7 @@ def instability(changes: DataFrame) -> DataFrame:
 
 def alerts(changes: DataFrame, limits: AlertLimits) -> DataFrame:
     """The changes that are too large, unusual for their method or too frequent."""
-    day = [*PAIR, "pricing_updated_at"]
+    changes, day = stage(changes), [*PAIR, "pricing_updated_at"]
     trailing = over(
         PAIR,
         "unix_date(pricing_updated_at)",
@@ -122,7 +131,7 @@ def alerts(changes: DataFrame, limits: AlertLimits) -> DataFrame:
         squares=f"sum({_BASIS_POINTS} * {_BASIS_POINTS})",
     )
     flagged = project(
-        changes.join(recent, day).join(broadcast_if_small(moments), list(METHOD)),
+        join_lookup(changes, stage(moments), *METHOD, spread_by="pricing_id").join(recent, day),
         *CHANGE,
         "fixed_delta",
         "variable_delta",
@@ -164,11 +173,14 @@ def clipped_outliers(changes: DataFrame, sigmas: Decimal = Decimal(4)) -> DataFr
         numbered = histogram.assign(found_in_round=histogram["move"].map(found))
         return numbered.dropna().drop(columns="n")
 
-    moves = extend(changes.where("variable_delta <> 0"), move=f"bigint({_BASIS_POINTS})")
-    clipped = (
+    moves = stage(extend(changes.where("variable_delta <> 0"), move=f"bigint({_BASIS_POINTS})"))
+    clipped = stage(
         summarize(moves, [*METHOD, "move"], n="count(*)")
         .groupBy(*METHOD)
         .applyInPandas(clip, "payment_method_id STRING, move BIGINT, found_in_round INT")
     )
-    found = moves.join(broadcast_if_small(clipped), [*METHOD, "move"])
+    bar = struct_of(*METHOD, "move")
+    fates = project(clipped, "found_in_round", bar=bar)
+    judged = join_lookup(extend(moves, bar=bar), fates, "bar", spread_by="pricing_id")
+    found = judged.where("found_in_round IS NOT NULL")
     return found.selectExpr(*CHANGE, "variable_delta", "found_in_round")

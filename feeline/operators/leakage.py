@@ -7,6 +7,7 @@ from feeline.frames import extend, project, summarize
 from feeline.functions.money import VOLUME_TOTAL, total
 from feeline.functions.text import folded
 from feeline.operators.columns import METHOD, PAYMENT
+from feeline.operators.payment_checks import irregular_matches, unpriced
 from feeline.operators.price_book import PriceBook
 from feeline.operators.rating import rate_rows
 from feeline.operators.segments import rule_ranges
@@ -18,15 +19,14 @@ _LOOSE_METHOD = folded("payment_method_id")
 
 
 def unpriced_causes(payments: DataFrame, custom: DataFrame, default: DataFrame) -> DataFrame:
-    """Count the rows that no rule covers by method and ``cause``.
+    """Count the rows of ``payment_checks.unpriced`` by method and ``cause``.
 
     A method is taken for misspelt if it differs only in case, accents or padding from the
-    spelling that the most default rules use. Such payments are rated again under that
-    ``suggested_method``, which gives the ``recoverable_fee``.
+    spelling that the most default rules use. ``recoverable_fee`` is what the rows would pay with
+    that ``suggested_method`` and an id of their own.
     """
     book = PriceBook.standard(custom, default).expecting(payments)
-    unpriced = book.attach(payments).where("priority_id IS NULL").selectExpr(*PAYMENT)
-    placed = unpriced.join(
+    placed = unpriced(irregular_matches(payments, book)).join(
         broadcast_if_small(_schedules(default)), F.expr(f"{_LOOSE_METHOD} = loose"), "left"
     )
     diagnosed = project(
@@ -35,9 +35,11 @@ def unpriced_causes(payments: DataFrame, custom: DataFrame, default: DataFrame)
         "payment_date",
         "total_volume",
         written="payment_method_id",
-        payment_method_id="nullif(schedule.payment_method_id, payment_method_id)",
+        payment_method_id="coalesce(schedule.payment_method_id, payment_method_id)",
+        suggested_method="nullif(schedule.payment_method_id, payment_method_id)",
         cause="""
-            CASE WHEN payment_method_id IS NULL THEN 'no_method'
+            CASE WHEN payment_id IS NULL THEN 'no_payment_id'
+                 WHEN payment_method_id IS NULL THEN 'no_method'
                  WHEN payment_date IS NULL THEN 'no_date'
                  WHEN schedule IS NULL THEN 'no_schedule'
                  WHEN payment_method_id <> schedule.payment_method_id THEN 'misspelt_method'
@@ -48,7 +50,7 @@ def unpriced_causes(payments: DataFrame, custom: DataFrame, default: DataFrame)
     )
     return summarize(
         rate_rows(diagnosed, book),
-        ["written AS payment_method_id", "cause", "payment_method_id AS suggested_method"],
+        ["written AS payment_method_id", "cause", "suggested_method"],
         n_payments="count(*)",
         total_volume=total("total_volume", VOLUME_TOTAL),
         recoverable_fee=total("total_fee"),
@@ -72,18 +74,18 @@ def _schedules(default: DataFrame) -> DataFrame:
 
 
 def stale_quotes(payments: DataFrame, quotes: DataFrame, max_age_days: int) -> DataFrame:
-    """The quotes that convert payments more than ``max_age_days`` later, and how many.
-
-    Payments without any quote are counted under a null ``quoted_on``.
-    """
-    daily = summarize(
-        payments.where("payment_date IS NOT NULL"), ["currency", "payment_date"], n="count(*)"
-    )
-    aged = extend(with_fx_rate(daily, quotes), age="datediff(payment_date, quoted_on)")
-    return summarize(
-        aged.where(f"age IS NULL OR age > {max_age_days}"),
-        ["currency", "quoted_on"],
-        first_payment_date="min(payment_date)",
-        last_payment_date="max(payment_date)",
-        n_payments="sum(n)",
+    """Each payment row that has no quote, or one more than ``max_age_days`` old, and why."""
+    judged = project(
+        extend(with_fx_rate(payments, quotes), age_days="datediff(payment_date, quoted_on)"),
+        *PAYMENT,
+        "currency",
+        "quoted_on",
+        "age_days",
+        reason=f"""
+            CASE WHEN currency IS NULL THEN 'no_currency'
+                 WHEN payment_date IS NULL THEN 'no_date'
+                 WHEN quoted_on IS NULL THEN 'no_quote'
+                 WHEN age_days > {max_age_days} THEN 'stale_quote' END
+        """,
     )
+    return judged.where("reason IS NOT NULL")

@@ -14,15 +14,8 @@ _SKETCH_BITS = 13
 
 def path_to_custom_terms(rated: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per customer: when it first paid, when first on its own terms, and its fees until then."""
-    daily = summarize(
-        rated,
-        ["customer_id", "payment_date"],
-        n="count(*)",
-        fee="sum(total_fee)",
-        custom=f"bool_or({_ON_CUSTOM_TERMS})",
-    )
     days = extend(
-        _started(contracts).join(daily, "customer_id", "left"),
+        _started(contracts).join(_customer_days(rated), "customer_id", "left"),
         day="IF(payment_date >= contract_start, payment_date, NULL)",
     )
     marked = extend(days, reached=f"min(IF(custom, day, NULL)) {over(['customer_id'])}")
@@ -42,12 +35,12 @@ def cohorts(rated: DataFrame, contracts: DataFrame) -> DataFrame:
     """Paying customers and their fees, by the month they signed and the months since."""
     started = _started(contracts)
     cohort = f"{month_of('contract_start')} AS cohort"
-    joined = rated.join(broadcast_if_small(started), "customer_id")
+    joined = _customer_days(rated).join(broadcast_if_small(started), "customer_id")
     customer_months = summarize(
         joined.where("payment_date >= contract_start"),
         ["customer_id", cohort, f"{months_apart('contract_start', 'payment_date')} AS age_months"],
-        custom=f"bool_or({_ON_CUSTOM_TERMS})",
-        fee="sum(total_fee)",
+        custom="bool_or(custom)",
+        fee="sum(fee)",
     )
     activity = summarize(
         customer_months,
@@ -89,5 +82,16 @@ def active_customers(rated: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
+def _customer_days(rated: DataFrame) -> DataFrame:
+    """Totals per customer and day, so that even the largest customer brings few rows to a join."""
+    return summarize(
+        rated,
+        ["customer_id", "payment_date"],
+        n="count(*)",
+        fee="sum(total_fee)",
+        custom=f"bool_or({_ON_CUSTOM_TERMS})",
+    )
+
+
 def _started(contracts: DataFrame) -> DataFrame:
     return contracts.where("contract_start IS NOT NULL").selectExpr("customer_id", "contract_start")

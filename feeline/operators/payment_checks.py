@@ -8,7 +8,7 @@ from feeline.functions.money import FEE_TOTAL, fee, or_zero, total
 from feeline.operators.columns import FEES, PAIR, PAYMENT, RATES
 from feeline.operators.intervals import with_period_totals
 from feeline.operators.price_book import PriceBook, RuleSource
-from feeline.operators.rating import rate_rows
+from feeline.operators.rating import DAILY_FEE, daily_volumes
 from feeline.operators.segments import can_apply, coverage_segments, rule_ranges
 from feeline.operators.skew import with_group_totals
 from feeline.sources.scratch import stage
@@ -135,9 +135,10 @@ def coverage_gaps(payments: DataFrame, book: PriceBook) -> DataFrame:
 
 def rule_usage(payments: DataFrame, book: PriceBook) -> DataFrame:
     """Every rule with the payments it matched and won, and whether it is of any use."""
+    days = stage(daily_volumes(payments))
 
     def matches(source: RuleSource) -> DataFrame:
-        facts = project(payments, *source.keys, day="payment_date", n="1")
+        facts = project(days, *source.keys, day="payment_date", n="n_payments")
         counted = with_period_totals(
             source.rules, facts, source.keys, {"matched": ("starts_at", RULE_END)}
         )
@@ -152,7 +153,7 @@ def rule_usage(payments: DataFrame, book: PriceBook) -> DataFrame:
         )
 
     rule = ["priority_name", "pricing_id"]
-    wins = summarize(rate_rows(payments, book), rule, n_won="count(*)", won_fee=total("total_fee"))
+    wins = summarize(book.attach(days), rule, n_won="sum(n_payments)", won_fee=total(DAILY_FEE))
     return project(
         union_all(map(matches, book.sources)).join(wins, rule, "left"),
         "src",

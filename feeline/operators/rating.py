@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from feeline.frames import extend, greatest_per_key, project, struct_of
+from feeline.frames import extend, greatest_per_key, project, struct_of, summarize
 from feeline.functions.dates import local_date
 from feeline.functions.money import fee, or_zero
-from feeline.operators.columns import FEES, PAYMENT, RANGE, RATES
+from feeline.operators.columns import FEES, PAIR, PAYMENT, RANGE, RATES
 from feeline.operators.price_book import PRECEDENCE, PriceBook, RuleSource
 from feeline.operators.segments import rule_ranges
 from feeline.operators.skew import with_group_totals
@@ -21,6 +21,19 @@ _MATCHED_PAYMENT = (
     "payment_method_id",
     "total_volume",
 )
+# The fees of a row of ``daily_volumes`` once a rule is attached to it.
+DAILY_FEE = f"({or_zero('fixed_rate')} * n_with_volume + {or_zero('variable_rate')} * volume)"
+
+
+def daily_volumes(payments: DataFrame) -> DataFrame:
+    """The payments added up per customer, method and day, which is all that decides their rule."""
+    return summarize(
+        payments,
+        [*PAIR, "payment_date"],
+        n_payments="count(*)",
+        n_with_volume="count(total_volume)",
+        volume="sum(total_volume)",
+    )
 
 
 def with_fees(rows: DataFrame) -> DataFrame:

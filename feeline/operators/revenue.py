@@ -7,7 +7,6 @@ from feeline.frames import all_present, project, summarize
 from feeline.functions.dates import month_of
 from feeline.functions.money import VOLUME_TOTAL, total
 from feeline.operators.columns import METHOD, PAIR
-from feeline.operators.terms import with_cost
 from feeline.sources.scratch import stage
 
 _MONTH = f"{month_of('payment_date')} AS month"
@@ -67,10 +66,10 @@ def revenue_cube(rated: DataFrame) -> DataFrame:
     )
 
 
-def margins(rated: DataFrame, costs: DataFrame) -> DataFrame:
+def margins(costed: DataFrame) -> DataFrame:
     """Fees against processing cost per customer and month, over the payments with a known cost."""
     return summarize(
-        with_cost(rated, costs),
+        costed,
         ["customer_id", _MONTH],
         n_payments="count(*)",
         n_uncosted="count_if(cost IS NULL)",

@@ -5,6 +5,7 @@ Checks that take ``keys`` serve any source: pass the columns that identify one o
 
 from collections.abc import Sequence
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -154,15 +155,25 @@ def contradictory_bounds(book: PriceBook) -> DataFrame:
     )
 
 
+class RateBounds(NamedTuple):
+    """The values that a rate may take, both ends included. None is no bound."""
+
+    lowest: Decimal | None = Decimal(0)
+    highest: Decimal | None = None
+
+    def breached_by(self, rate: str) -> str:
+        breaches = (
+            f"{rate} {comparison} {decimal_literal(limit)}"
+            for comparison, limit in zip("<>", self)
+            if limit is not None
+        )
+        return " OR ".join(breaches) or "false"
+
+
 def rates_out_of_bounds(
-    rules: DataFrame, lowest: Decimal | None = Decimal(0), highest: Decimal | None = None
+    rules: DataFrame, fixed: RateBounds = RateBounds(), variable: RateBounds = RateBounds()
 ) -> DataFrame:
-    """Rules with either rate below ``lowest`` or above ``highest``. None is no bound."""
-    limits = {"<": lowest, ">": highest}
-    breaches = [
-        f"{rate} {comparison} {decimal_literal(limit)}"
-        for comparison, limit in limits.items()
-        if limit is not None
-        for rate in RATES
-    ]
-    return rules.where(" OR ".join(breaches) or "false")
+    """Rules with a rate outside its own bounds. A null rate is within any."""
+    return rules.where(
+        f"{fixed.breached_by('fixed_rate')} OR {variable.breached_by('variable_rate')}"
+    )

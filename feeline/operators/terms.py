@@ -1,4 +1,8 @@
-"""Commercial terms beyond two rates: partners, volume tiers, fee bounds, currencies and costs."""
+"""Commercial terms beyond two rates: partners, volume tiers, fee bounds, currencies and costs.
+
+Where a function takes ``traffic``, hot keys are sought in that table of plain payments, so that
+rows which cost much to derive from it are not computed a second time.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +21,7 @@ from feeline.operators.intervals import FINE, join_covering
 from feeline.operators.price_book import PriceBook, RuleSource
 from feeline.operators.segments import winning_segments
 from feeline.operators.sizes import broadcast_if_small
-from feeline.operators.skew import with_total_before
+from feeline.operators.skew import join_lookup, with_total_before
 
 _AFTER_EVERY_INSTANT = 2**63 - 1
 
@@ -30,10 +34,12 @@ def partner_book(custom: DataFrame, partner: DataFrame, default: DataFrame) -> P
     )
 
 
-def with_partner(payments: DataFrame, contracts: DataFrame) -> DataFrame:
+def with_partner(
+    payments: DataFrame, contracts: DataFrame, traffic: DataFrame | None = None
+) -> DataFrame:
     """Add the customer's ``partner_id``, null for direct and unknown customers."""
     partners = contracts.where("partner_id IS NOT NULL").selectExpr("customer_id", "partner_id")
-    return payments.drop("partner_id").join(broadcast_if_small(partners), "customer_id", "left")
+    return join_lookup(payments, partners, "customer_id", spread_by="payment_id", traffic=traffic)
 
 
 def with_prior_volume(payments: DataFrame) -> DataFrame:
@@ -102,7 +108,9 @@ def with_charged_fee(rated: DataFrame) -> DataFrame:
     )
 
 
-def with_fx_rate(payments: DataFrame, quotes: DataFrame) -> DataFrame:
+def with_fx_rate(
+    payments: DataFrame, quotes: DataFrame, traffic: DataFrame | None = None
+) -> DataFrame:
     """Add ``quoted_on`` and ``fx_rate`` of the latest quote by the payment date, however old."""
     usable = quotes.where("currency IS NOT NULL AND quoted_on IS NOT NULL AND fx_rate IS NOT NULL")
     daily = summarize(usable, ["currency", "quoted_on"], fx_rate="max_by(fx_rate, quote_id)")
@@ -113,21 +121,27 @@ def with_fx_rate(payments: DataFrame, quotes: DataFrame) -> DataFrame:
         valid_from="quoted_on",
         valid_to=f"lead(quoted_on, 1, {NEVER}) {over(['currency'], 'quoted_on')}",
     )
-    joined = join_covering(payments, "payment_date", ranges, ["currency"], FINE, "_quote_", "left")
+    joined = join_covering(
+        payments, "payment_date", ranges, ["currency"], FINE, "_quote_", "left", traffic
+    )
     quote = {"quoted_on": "_quote_valid_from", "fx_rate": "_quote_fx_rate"}
     return project(joined, *columns_except(payments, quote), **quote)
 
 
-def with_converted_fee(rated: DataFrame, quotes: DataFrame, amount: str = "total_fee") -> DataFrame:
+def with_converted_fee(
+    rated: DataFrame, quotes: DataFrame, amount: str = "total_fee", traffic: DataFrame | None = None
+) -> DataFrame:
     """Add ``fx_rate`` and ``converted_fee``: ``amount`` in the invoice currency, in cents."""
     converted = millionths_to_cents(converted_millionths(amount, "fx_rate"), "DECIMAL(30,2)")
-    return extend(with_fx_rate(rated, quotes), converted_fee=converted)
+    return extend(with_fx_rate(rated, quotes, traffic), converted_fee=converted)
 
 
-def with_cost(payments: DataFrame, costs: DataFrame) -> DataFrame:
+def with_cost(payments: DataFrame, costs: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
     """Add what processing the payment ``cost``; null without a cost version or a volume."""
     segments = winning_segments(costs, METHOD, ["fixed_cost", "variable_cost"], rule_id="cost_id")
-    joined = join_covering(payments, "payment_date", segments, METHOD, FINE, "_cost_", "left")
+    joined = join_covering(
+        payments, "payment_date", segments, METHOD, FINE, "_cost_", "left", traffic
+    )
     amount = fee("_cost_fixed_cost", "_cost_variable_cost")
     return project(
         joined,

@@ -2,13 +2,16 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feeline.operators import backtests, billing, lifecycle, revenue
-from feeline.plans.inputs import read_book, read_rated
+from feeline.operators import backtests, billing, lifecycle, revenue, terms
+from feeline.operators.columns import BOUNDS
+from feeline.operators.rating import rate_rows
+from feeline.plans.inputs import read_book, read_costed, read_rated
 from feeline.sources.inputs import read_inputs
-from feeline.sources.layouts import BY_MONTH
+from feeline.sources.layouts import BY_MONTH, BY_PAYMENT_MONTH
 from feeline.sources.schemas import (
     BILLED_FEES,
     CUSTOM_PRICING,
@@ -20,6 +23,8 @@ from feeline.sources.schemas import (
 )
 from feeline.sources.tables import output_folder, publish
 
+_QUARTER_POINT_SHIFTS = tuple(product(map(Decimal, ("-0.0025", "0", "0.0025")), repeat=2))
+
 
 def monthly_invoices(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
@@ -31,11 +36,32 @@ def monthly_invoices(
     """
     folder = output_folder(spark, output_dir)
     book, payments, quotes = read_book(spark, input_dir, PAYMENTS, FX_RATES)
-    lines = publish(billing.invoice_lines(payments, book, quotes), folder, "invoice_lines")
+    rated = rate_rows(billing.invoice_candidates(payments), book.expecting(payments), terms=BOUNDS)
+    quoted = terms.with_fx_rate(rated, quotes, payments)
+    lines = publish(billing.invoice_lines(quoted), folder, "invoice_lines", BY_MONTH)
     publish(lines.where("status <> 'billed'"), folder, "invoice_exceptions")
     return publish(billing.invoices(lines), folder, "monthly_invoices", BY_MONTH)
 
 
+def month_end_close(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Close the books: account for every difference between posted and invoiced fees, by month.
+
+    The ledger posts every delivery at its plain fee, while invoices charge each identified payment
+    once, within its minimum and cap, and withhold the doubtful ones. The rated payments, the ledger
+    and the invoice lines are stored by month, and the totals are taken from those tables.
+    """
+    folder = f"{output_folder(spark, output_dir)}/month_end_close"
+    book, payments, quotes = read_book(spark, input_dir, PAYMENTS, FX_RATES)
+    charged = terms.with_charged_fee(rate_rows(payments, book, terms=BOUNDS))
+    quoted = terms.with_fx_rate(charged, quotes, payments)
+    rated = publish(quoted, folder, "payments", BY_PAYMENT_MONTH)
+    posted = publish(billing.ledger(rated), folder, "fee_ledger", BY_PAYMENT_MONTH)
+    lines = billing.invoice_lines(billing.invoice_candidates(rated))
+    return billing.closing_totals(rated, posted, publish(lines, folder, "invoice_lines", BY_MONTH))
+
+
 def reconcile_billing(
     spark: SparkSession, input_dir: str, tolerance: Decimal = Decimal("0.01")
 ) -> DataFrame:
@@ -47,7 +73,7 @@ def reconcile_billing(
 def fee_ledger(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a daily ledger of fees per customer, with month-to-date and running balances."""
     [rated] = read_rated(spark, input_dir)
-    return publish(billing.ledger(rated), output_dir, "fee_ledger")
+    return publish(billing.ledger(rated), output_dir, "fee_ledger", BY_PAYMENT_MONTH)
 
 
 def revenue_summary(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -64,8 +90,21 @@ def revenue_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def margin_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Set fees against processing cost per customer and month, and count the payments at a loss."""
-    rated, costs = read_rated(spark, input_dir, METHOD_COSTS)
-    return revenue.margins(rated, costs)
+    [costed] = read_costed(spark, input_dir)
+    return revenue.margins(costed)
+
+
+def margin_scenarios(
+    spark: SparkSession, input_dir: str, scenarios: backtests.Scenarios = _QUARTER_POINT_SHIFTS
+) -> DataFrame:
+    """Back-test rises and cuts of prices: the margin each leaves, and the customers at a loss.
+
+    A scenario shifts every custom and every default variable rate; minimums and caps still apply.
+    On the command line, write the pairs as --scenarios=0.001:0,-0.001:0.002.
+    """
+    book, payments, costs = read_book(spark, input_dir, PAYMENTS, METHOD_COSTS)
+    costed = terms.with_cost(rate_rows(payments, book, terms=BOUNDS), costs, payments)
+    return backtests.shifted_margins(costed, scenarios)
 
 
 def revenue_bridge(spark: SparkSession, input_dir: str, year: int = 2024) -> DataFrame:
@@ -107,9 +146,9 @@ def custom_discount_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
 def price_outlook(
     spark: SparkSession, input_dir: str, as_of: date = date(2024, 12, 31), days: int = 90
 ) -> DataFrame:
-    """Show whose price is about to move, through new terms or an expiry, and what that is worth."""
-    book, payments = read_book(spark, input_dir, PAYMENTS)
-    return backtests.outlook(payments, book, as_of, days)
+    """List each coming move of a price, by new terms or an expiry, with its date and its worth."""
+    inputs = read_inputs(spark, input_dir, PAYMENTS, CUSTOM_PRICING, DEFAULT_PRICING)
+    return backtests.outlook(*inputs, as_of, days)
 
 
 def revenue_neutral_rate(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from feeline.plans.inputs_sql import (
     CHARGED_FEE,
+    DELIVERY_RANK,
     LATEST_DELIVERIES,
     PAYMENT_MONTH,
     RATING,
@@ -76,16 +77,18 @@ REVENUE_CUBE = f"""{RATING}
     GROUP BY CUBE (month, payment_method_id, priority_name) HAVING count(*) > 0
 """
 
-MARGINS = f"""{RATING},
+_COSTING = f"""{RATING},
     costed AS (
-        SELECT customer_id, payment_date, total_fee,
-               if(cost_id IS NULL, NULL, {fee("fixed_cost", "variable_cost")}) AS outlay
+        SELECT p.*, if(cost_id IS NULL, NULL, {fee("fixed_cost", "variable_cost")}) AS outlay
         FROM rated AS p
         LEFT JOIN method_costs AS c
                ON c.payment_method_id = p.payment_method_id AND c.starts_at <= payment_date
               AND payment_date < ifnull(c.ends_at, DATE '9999-12-31')
         QUALIFY row_number() OVER (
             PARTITION BY fact_id ORDER BY c.starts_at DESC, cost_id DESC) = 1)
+"""
+
+MARGINS = f"""{_COSTING}
     SELECT customer_id, {PAYMENT_MONTH} AS month,
            count(*) AS n_payments, count(*) - count(outlay) AS n_uncosted,
            {total("total_fee", "outlay IS NOT NULL")} AS revenue, {total("outlay")} AS cost,
@@ -151,28 +154,28 @@ CUSTOM_DISCOUNTS = f"""{RATING},
     WHERE priority_id = 1 AND total_volume IS NOT NULL GROUP BY ALL
 """
 
-_RECENT_PAIRS_ON_TWO_DAYS = """
-    (SELECT *, unnest([DATE '2024-12-31', DATE '2024-12-31' + 90]) AS day
-     FROM (SELECT customer_id, payment_method_id, count(*) AS n_payments,
-                  sum(total_volume)::DECIMAL(28,2) AS total_volume
-           FROM payments
-           WHERE DATE '2024-12-31' - payment_date BETWEEN 0 AND 89
-             AND customer_id || payment_method_id || total_volume IS NOT NULL
+_RECENT = "payment_date BETWEEN DATE '2024-10-03' AND DATE '2024-12-31'"
+_PAIRS_DAY_BY_DAY = f"""
+    (SELECT *, DATE '2024-12-31' + unnest(range(91))::INT AS day
+     FROM (SELECT customer_id, payment_method_id,
+                  count(total_volume) FILTER ({_RECENT}) AS n_payments,
+                  {volume_total(_RECENT)} AS total_volume
+           FROM (FROM payments UNION ALL BY NAME FROM custom_pricing)
+           WHERE customer_id || payment_method_id IS NOT NULL
            GROUP BY ALL))
 """
 
-PRICE_MOVES_EARLY_IN_2025 = f"""{rating(_RECENT_PAIRS_ON_TWO_DAYS, "day")}
-    SELECT customer_id, payment_method_id, n_payments, total_volume,
-           a.priority_name AS old_priority_name,
-           a.fixed_rate AS old_fixed_rate, a.variable_rate AS old_variable_rate,
-           b.priority_name AS new_priority_name,
-           b.fixed_rate AS new_fixed_rate, b.variable_rate AS new_variable_rate,
-           (n_payments * (b.total_fixed_fee - a.total_fixed_fee)
+PRICE_MOVES_EARLY_IN_2025 = f"""{rating(_PAIRS_DAY_BY_DAY, "day")}
+    SELECT customer_id, payment_method_id, day AS moves_on,
+           a.priority_name AS old_priority_name, a.total_fixed_fee AS old_fixed_rate,
+           ifnull(a.variable_rate, 0.0) AS old_variable_rate,
+           b.priority_name AS new_priority_name, b.total_fixed_fee AS new_fixed_rate,
+           ifnull(b.variable_rate, 0.0) AS new_variable_rate, b.n_payments, b.total_volume,
+           (b.n_payments * (b.total_fixed_fee - a.total_fixed_fee)
             + b.total_variable_fee - a.total_variable_fee)::DECIMAL(38,6) AS fee_delta
-    FROM rated AS a JOIN rated AS b USING (customer_id, payment_method_id, n_payments, total_volume)
-    WHERE a.day < b.day
-      AND (a.total_fixed_fee <> b.total_fixed_fee
-           OR ifnull(a.variable_rate, 0) <> ifnull(b.variable_rate, 0))
+    FROM (SELECT * REPLACE (day + 1 AS day) FROM rated) AS a
+    JOIN rated AS b USING (customer_id, payment_method_id, day)
+    WHERE old_fixed_rate <> new_fixed_rate OR old_variable_rate <> new_variable_rate
 """
 
 # A bisection over the rate's steps, from -1 (too low) to 10001 (none found).
@@ -215,3 +218,39 @@ PRICE_ELASTICITIES = f"""{rating(_MONTHLY_VOLUMES, "day")},
            if(max(n_rates) > 1, sum(x * y) / sum(x * x), NULL) AS elasticity
     FROM centred GROUP BY ALL
 """
+
+_SHIFTED_RATE = "ifnull(variable_rate, 0.0) + if(priority_id = 1, custom_shift, default_shift)"
+
+MARGINS_UNDER_SHIFTED_RATES = f"""{_COSTING},
+    shifts AS (SELECT unnest([-0.0025, 0, 0.0025])::DECIMAL(10,4) AS shift),
+    charges AS (
+        SELECT custom_shift, default_shift, payment_method_id, customer_id, count(*) AS n,
+               sum(least(greatest({fee(variable=_SHIFTED_RATE)}, min_fee), max_fee)) AS charged,
+               sum(outlay) AS spent
+        FROM costed, shifts AS c(custom_shift), shifts AS d(default_shift)
+        WHERE priority_id IS NOT NULL AND outlay IS NOT NULL GROUP BY ALL)
+    SELECT custom_shift, default_shift, payment_method_id, sum(n)::BIGINT AS n_payments,
+           sum(charged) AS revenue, sum(spent) AS cost, sum(charged - spent) AS margin,
+           count(customer_id) FILTER (charged < spent) AS n_loss_customers
+    FROM charges GROUP BY ALL
+"""
+
+CLOSED_MONTHS = f"""{RATING},
+    classed AS (
+        SELECT *, {CHARGED_FEE} AS charged,
+               CASE WHEN customer_id || payment_date || total_fee IS NULL THEN NULL
+                    WHEN payment_id IS NULL THEN 'unidentified'
+                    WHEN {DELIVERY_RANK} > 1 THEN 'superseded'
+                    WHEN priority_id IS NULL OR {FX_RATE} IS NULL THEN 'withheld'
+                    ELSE 'invoiced' END AS class
+        FROM rated AS p)
+    SELECT {PAYMENT_MONTH} AS month, count(*) AS n_payments,
+           {total("total_fee", "class IS NOT NULL")} AS ledger_fee,
+           {total("total_fee", "class = 'unidentified'")} AS unidentified_fee,
+           {total("total_fee", "class = 'superseded'")} AS superseded_fee,
+           {total("total_fee", "class = 'withheld'")} AS withheld_fee,
+           {total("charged - total_fee", "class = 'invoiced'")} AS bounds_effect,
+           count(*) FILTER (class = 'invoiced') AS n_invoiced,
+           {total("charged", "class = 'invoiced'")} AS invoiced_fee
+    FROM classed GROUP BY ALL
+"""

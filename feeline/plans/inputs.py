@@ -5,8 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from feeline.operators.changes import dated_changes
 from feeline.operators.price_book import PriceBook
 from feeline.operators.rating import rate_rows
+from feeline.operators.terms import with_cost
 from feeline.sources.inputs import read_inputs
-from feeline.sources.schemas import CUSTOM_PRICING, DEFAULT_PRICING, PAYMENTS, InputTable
+from feeline.sources.schemas import (
+    CUSTOM_PRICING,
+    DEFAULT_PRICING,
+    METHOD_COSTS,
+    PAYMENTS,
+    InputTable,
+)
 
 
 def read_book(
@@ -23,6 +30,12 @@ def read_rated(spark: SparkSession, input_dir: str, *others: InputTable) -> list
     return [rate_rows(payments, book), *rest]
 
 
+def read_costed(spark: SparkSession, input_dir: str, *others: InputTable) -> list[DataFrame]:
+    """As ``read_rated``, with what each payment ``cost`` to process."""
+    book, payments, costs, *rest = read_book(spark, input_dir, PAYMENTS, METHOD_COSTS, *others)
+    return [with_cost(rate_rows(payments, book), costs, payments), *rest]
+
+
 def read_changes(spark: SparkSession, input_dir: str, *others: InputTable) -> list[DataFrame]:
     """The dated changes of the custom rules, followed by the ``others``."""
     custom, *rest = read_inputs(spark, input_dir, CUSTOM_PRICING, *others)

@@ -30,14 +30,15 @@ EDITED_RULES = """
          AND op <> 'delete')
 """
 
-LATEST_DELIVERIES = """
-    (FROM payments WHERE payment_id IS NOT NULL
-     QUALIFY row_number() OVER (
-         PARTITION BY payment_id
-         ORDER BY received_at DESC, total_volume DESC, payment_date DESC, customer_id DESC,
-                  payment_method_id DESC, currency DESC, paid_at DESC) = 1)
+DELIVERY_RANK = """
+    row_number() OVER (
+        PARTITION BY payment_id
+        ORDER BY received_at DESC, total_volume DESC, payment_date DESC, customer_id DESC,
+                 payment_method_id DESC, currency DESC, paid_at DESC)
 """
 
+LATEST_DELIVERIES = f"(FROM payments WHERE payment_id IS NOT NULL QUALIFY {DELIVERY_RANK} = 1)"
+
 VERSIONS = """
     (SELECT *,
             ifnull(fixed_rate, 0.0) - ifnull(prior.fixed_rate, 0.0) AS fixed_delta,

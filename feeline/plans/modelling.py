@@ -10,14 +10,8 @@ from feeline.models.conversion import ConversionModel, priced_checkouts
 from feeline.models.segments import behaviour_segments
 from feeline.operators.changes import dated_changes
 from feeline.operators.columns import RATES
-from feeline.plans.inputs import read_book, read_changes, read_rated
-from feeline.sources.schemas import (
-    CHECKOUTS,
-    CUSTOM_PRICING,
-    CUSTOMER_CONTRACTS,
-    METHOD_COSTS,
-    PAYMENTS,
-)
+from feeline.plans.inputs import read_book, read_changes, read_costed
+from feeline.sources.schemas import CHECKOUTS, CUSTOM_PRICING, CUSTOMER_CONTRACTS, PAYMENTS
 from feeline.sources.tables import output_folder
 
 
@@ -64,7 +58,5 @@ def post_change_anomalies(
     spark: SparkSession, input_dir: str, days: int = 30, threshold: float = 4.0
 ) -> DataFrame:
     """Score each price change by how abnormal fraud, refunds, volume and margin become after it."""
-    rated, custom, checkouts, costs = read_rated(
-        spark, input_dir, CUSTOM_PRICING, CHECKOUTS, METHOD_COSTS
-    )
-    return anomalies.score_changes(dated_changes(custom), rated, checkouts, costs, days, threshold)
+    costed, custom, checkouts = read_costed(spark, input_dir, CUSTOM_PRICING, CHECKOUTS)
+    return anomalies.score_changes(dated_changes(custom), costed, checkouts, days, threshold)

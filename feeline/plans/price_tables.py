@@ -1,16 +1,21 @@
 """Jobs that turn the rules into tables of prices."""
 
+from dataclasses import replace
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feeline.operators import calendars
-from feeline.operators.price_book import RuleSource
+from feeline.frames import extend, union_all
+from feeline.operators import calendars, rule_keys, screening
+from feeline.operators.columns import METHOD, PAIR, RANGE, RATES
+from feeline.operators.price_book import PriceBook, RuleSource
+from feeline.operators.rule_checks import RateBounds
 from feeline.plans.inputs import read_book
-from feeline.sources.inputs import read_input, read_inputs
+from feeline.sources.inputs import read_input, read_inputs, read_unaltered
 from feeline.sources.layouts import BY_MONTH
 from feeline.sources.schemas import CUSTOM_PRICING, DEFAULT_PRICING, PAYMENTS
-from feeline.sources.tables import publish
+from feeline.sources.tables import output_folder, publish
 
 
 def active_pricing_snapshot(
@@ -45,3 +50,47 @@ def monthly_rule_buckets(
     book, payments = read_book(spark, input_dir, PAYMENTS)
     slices = calendars.monthly_slices(payments, book)
     return publish(slices, output_dir, "monthly_rule_buckets", BY_MONTH)
+
+
+def assign_rule_keys(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store both rule tables under surrogate keys, so that ties fall the same way in every run.
+
+    Only the required columns are used. Among equal starts, the latest end and then the highest
+    rates get the highest key; copies each get their own. The stored tables call it ``pricing_id``.
+    """
+    folder, numbered = output_folder(spark, output_dir), []
+    sources = {"custom": (CUSTOM_PRICING, PAIR), "default": (DEFAULT_PRICING, METHOD)}
+    for name, (table, keys) in sources.items():
+        rules = read_unaltered(spark, input_dir, table).select(*table.required)
+        keyed = publish(rule_keys.with_rule_keys(rules, keys), folder, f"keyed_{table.name}")
+        numbered.append(extend(rule_keys.with_version_numbers(keyed, keys), src=f"'{name}'"))
+    return union_all(numbered).selectExpr(
+        "src", *PAIR, "version_no", "pricing_id AS rule_key", *RANGE, *RATES
+    )
+
+
+def publish_validated_rules(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    lowest_fixed: Decimal | None = Decimal(0),
+    highest_fixed: Decimal | None = Decimal("0.60"),
+    lowest_variable: Decimal | None = Decimal(0),
+    highest_variable: Decimal | None = Decimal("0.10"),
+) -> DataFrame:
+    """Publish the sound rules, quarantine the rest, and show what withdrawing them does to fees.
+
+    A payment that loses its rule falls to the next published one in force, or else pays nothing.
+    """
+    folder = output_folder(spark, output_dir)
+    book, payments = read_book(spark, input_dir, PAYMENTS)
+    bounds = RateBounds(lowest_fixed, highest_fixed), RateBounds(lowest_variable, highest_variable)
+    published, withdrawn = [], []
+    for source in book.sources:
+        sound, faulty = screening.screened(source, *bounds)
+        published.append(replace(source, rules=publish(sound, folder, f"published_{source.label}")))
+        withdrawn.append(extend(faulty, src=f"'{source.name}'"))
+    quarantine = publish(union_all(withdrawn), folder, "quarantined_rules")
+    return screening.withdrawal_effects(payments, book, PriceBook(*published), quarantine)

@@ -1,6 +1,16 @@
 """The tables of prices, in DuckDB SQL."""
 
-from feeline.plans.inputs_sql import APPLICABLE_RULES, PAYMENT_MONTH, ranking
+from feeline.plans.inputs_sql import (
+    ALL_RULES,
+    APPLICABLE_RULES,
+    BEST_FIRST,
+    PAYMENT_MONTH,
+    RATING,
+    UNTIL,
+    fee,
+    ranking,
+    total,
+)
 
 _PAIR = "customer_id, payment_method_id"
 _IN_ORDER = f"(PARTITION BY {_PAIR} ORDER BY day)"
@@ -57,3 +67,36 @@ RULES_BY_MONTH = f"""
     JOIN (SELECT DISTINCT {PAYMENT_MONTH} AS month FROM payments)
       ON starts_at <= last_day(month) AND month < until
 """
+
+# All of the keyed rules but the key, whose values are free.
+NUMBERED_VERSIONS = f"""
+    SELECT src, {_PAIR}, row_number() OVER (
+               PARTITION BY src, {_PAIR}
+               ORDER BY starts_at, {UNTIL}, fixed_rate NULLS FIRST, variable_rate NULLS FIRST,
+                        ends_at) AS version_no,
+           starts_at, ends_at, fixed_rate, variable_rate
+    FROM {ALL_RULES}
+"""
+
+SCREENED_RULES = f"""{RATING},
+    screened AS (
+        SELECT src, src || '_pricing' AS priority_name, pricing_id,
+               CASE WHEN payment_method_id IS NULL OR starts_at IS NULL
+                      OR src = 'custom' AND customer_id IS NULL THEN 'incomplete'
+                    WHEN {UNTIL} <= starts_at THEN 'bad_range'
+                    WHEN coalesce(fixed_rate, variable_rate) IS NULL THEN 'no_rates'
+                    WHEN fixed_rate NOT BETWEEN 0 AND 0.6 THEN 'bad_fixed_rate'
+                    WHEN variable_rate NOT BETWEEN 0 AND 0.1 THEN 'bad_variable_rate'
+                    ELSE 'published' END AS status
+        FROM {ALL_RULES}),
+    rerated AS (
+        SELECT fact_id, {fee()} AS new_fee
+        FROM candidates JOIN screened USING (priority_name, pricing_id) JOIN facts USING (fact_id)
+        WHERE status = 'published'
+        QUALIFY row_number() OVER (PARTITION BY fact_id ORDER BY {BEST_FIRST}) = 1)
+    SELECT src, pricing_id, status, count(fact_id) AS n_won,
+           {total("ifnull(new_fee, 0) - total_fee")} AS fee_delta
+    FROM screened LEFT JOIN rated USING (priority_name, pricing_id)
+    LEFT JOIN rerated USING (fact_id)
+    GROUP BY ALL
+"""

@@ -65,10 +65,21 @@ def qc_rate_bounds(
     input_dir: str,
     lowest: Decimal | None = Decimal(0),
     highest: Decimal | None = None,
+    lowest_fixed: Decimal | None = None,
+    highest_fixed: Decimal | None = None,
 ) -> DataFrame:
-    """Find custom and default rules with a rate out of bounds; by default, a negative one."""
+    """Find custom and default rules with a rate out of bounds; by default, a negative one.
+
+    ``lowest`` and ``highest`` bound both rates, unless the fixed rate, which is an amount and not
+    a multiplier, is given a bound of its own.
+    """
     [book] = read_book(spark, input_dir)
-    return rule_checks.rates_out_of_bounds(rule_checks.all_rules(book), lowest, highest).drop("src")
+    variable = rule_checks.RateBounds(lowest, highest)
+    fixed = rule_checks.RateBounds(
+        lowest if lowest_fixed is None else lowest_fixed,
+        highest if highest_fixed is None else highest_fixed,
+    )
+    return rule_checks.rates_out_of_bounds(rule_checks.all_rules(book), fixed, variable).drop("src")
 
 
 def qc_contradictory_bounds(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -142,36 +142,36 @@ REPEATED_PAYMENT_IDS = f"""
     FROM payments WHERE payment_id IS NOT NULL GROUP BY ALL HAVING n_rows > 1
 """
 
-STALE_QUOTES = """
-    SELECT p.currency, quoted_on, min(payment_date) AS first_payment_date,
-           max(payment_date) AS last_payment_date, count(*) AS n_payments
+STALE_QUOTES = f"""
+    SELECT {PAYMENT}, p.currency, quoted_on, (payment_date - quoted_on)::INT AS age_days,
+           CASE WHEN p.currency IS NULL THEN 'no_currency' WHEN payment_date IS NULL THEN 'no_date'
+                WHEN quoted_on IS NULL THEN 'no_quote' ELSE 'stale_quote' END AS reason
     FROM payments AS p
     ASOF LEFT JOIN (FROM fx_rates WHERE fx_rate IS NOT NULL) AS q
            ON p.currency = q.currency AND payment_date >= quoted_on
-    WHERE payment_date IS NOT NULL AND ifnull(payment_date - quoted_on > 4, true)
-    GROUP BY ALL
+    WHERE ifnull(payment_date - quoted_on > 4, true)
 """
 
-_DIAGNOSED = f"""({RATING},
-    spellings AS (
+_DIAGNOSED = f"""(
+    WITH spellings AS (
         SELECT payment_method_id AS usual, strip_accents(lower(trim(usual, ' '))) AS loose,
                count(*) AS n, min(starts_at) AS opens, max(until) AS closes
         FROM {APPLICABLE_RULES} WHERE src = 'default' GROUP BY ALL),
     schedules AS (
         FROM spellings QUALIFY rank() OVER (PARTITION BY loose ORDER BY n DESC, usual DESC) = 1)
     SELECT customer_id, payment_date, total_volume, p.payment_method_id AS written,
-           nullif(usual, written) AS payment_method_id,
-           CASE WHEN written IS NULL THEN 'no_method' WHEN payment_date IS NULL THEN 'no_date'
+           ifnull(usual, written) AS payment_method_id, nullif(usual, written) AS suggested_method,
+           CASE WHEN payment_id IS NULL THEN 'no_payment_id'
+                WHEN written IS NULL THEN 'no_method' WHEN payment_date IS NULL THEN 'no_date'
                 WHEN usual IS NULL THEN 'no_schedule' WHEN usual <> written THEN 'misspelt_method'
                 WHEN payment_date < opens THEN 'before_schedule'
                 WHEN payment_date < closes THEN 'schedule_gap' ELSE 'after_schedule' END AS cause
-    FROM rated AS p
-    LEFT JOIN schedules ON loose = strip_accents(lower(trim(payment_method_id, ' ')))
-    WHERE priority_id IS NULL)
+    FROM ({UNPRICED_PAYMENTS}) AS p
+    LEFT JOIN schedules ON loose = strip_accents(lower(trim(payment_method_id, ' '))))
 """
 
 CAUSES_OF_UNPRICED_PAYMENTS = f"""{rating(_DIAGNOSED)}
-    SELECT written AS payment_method_id, cause, rated.payment_method_id AS suggested_method,
+    SELECT written AS payment_method_id, cause, suggested_method,
            count(*) AS n_payments, {volume_total()} AS total_volume,
            {total("total_fee")} AS recoverable_fee
     FROM rated GROUP BY ALL

@@ -87,8 +87,9 @@ def rate_with_min_and_cap(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def convert_fees_fx(spark: SparkSession, input_dir: str) -> DataFrame:
     """Convert each fee into its invoice currency at the latest rate quoted by the payment date."""
-    rated, quotes = read_rated(spark, input_dir, FX_RATES)
-    return terms.with_converted_fee(rated, quotes).selectExpr(
+    book, payments, quotes = read_book(spark, input_dir, PAYMENTS, FX_RATES)
+    rated = rating.rate_rows(payments, book)
+    return terms.with_converted_fee(rated, quotes, traffic=payments).selectExpr(
         "payment_id", "payment_date", "currency", "total_fee", "fx_rate", "converted_fee"
     )
 
@@ -108,11 +109,11 @@ def rate_with_all_terms(spark: SparkSession, input_dir: str) -> DataFrame:
     payments, contracts, tiers, quotes, *rules = read_inputs(
         spark, input_dir, PAYMENTS, CUSTOMER_CONTRACTS, VOLUME_TIERS, FX_RATES, *_THREE_SOURCES
     )
-    described = terms.with_partner(terms.with_prior_volume(payments), contracts)
+    described = terms.with_partner(terms.with_prior_volume(payments), contracts, payments)
     book = terms.partner_book(*rules).expecting(payments)
     priced = book.attach(described, terms=(*RATES, *BOUNDS))
     charged = terms.with_charged_fee(rating.with_fees(terms.with_tier_rate(priced, tiers)))
-    return terms.with_converted_fee(charged, quotes, "charged_fee").selectExpr(
+    return terms.with_converted_fee(charged, quotes, "charged_fee", payments).selectExpr(
         "payment_id",
         "total_volume",
         "currency",

@@ -14,6 +14,7 @@ from feeline.operators.columns import METHOD, PAIR
 from feeline.operators.price_book import PriceBook
 from feeline.operators.rating import rate_by_id
 from feeline.sources.inputs import fingerprint, read_input, read_inputs, read_unaltered
+from feeline.sources.layouts import BY_PAYMENT_MONTH
 from feeline.sources.schemas import CUSTOM_PRICING, DEFAULT_PRICING, PAYMENTS, InputTable
 from feeline.sources.scratch import stage
 from feeline.sources.tables import Table, output_folder, publish
@@ -42,7 +43,8 @@ def load_typed_tables(
     inputs = {table.name: read_unaltered(spark, input_dir, table) for table in _CORE_INPUTS}
 
     def load(table: InputTable) -> DataFrame:
-        stored = publish(inputs[table.name], folder, table.name)
+        layout = BY_PAYMENT_MONTH if table is PAYMENTS else None
+        stored = publish(inputs[table.name], folder, table.name, layout)
         nulls = ", ".join(f"'{name}', count(*) - count({name})" for name in table.required)
         counts = project(stored, table_name=f"'{table.name}'", nulls=f"map({nulls})", n="count(*)")
         return project(counts, "table_name", "explode(nulls) AS (column_name, n_null)", n_rows="n")

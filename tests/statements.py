@@ -77,17 +77,20 @@ STATEMENTS = {
     price_tables.normalize_timeline: price_tables_sql.DISJOINT_CUSTOM_RULES,
     price_tables.effective_price_calendar: price_tables_sql.PRICE_CALENDAR,
     price_tables.monthly_rule_buckets: price_tables_sql.RULES_BY_MONTH,
+    price_tables.publish_validated_rules: price_tables_sql.SCREENED_RULES,
     corrections.upsert_payments: corrections_sql.MERGED_PAYMENTS,
     corrections.apply_pricing_edits: corrections_sql.MERGED_RULES,
     corrections.rate_incremental: corrections_sql.FEES_UNDER_EDITED_RULES,
     corrections.rerate_payments: corrections_sql.FEES_CHANGED_BY_EDITS,
     corrections.backdated_rule_corrections: corrections_sql.BACKDATING_CORRECTIONS,
     finance.monthly_invoices: finance_sql.INVOICES,
+    finance.month_end_close: finance_sql.CLOSED_MONTHS,
     finance.reconcile_billing: finance_sql.BILLING_RECONCILIATION,
     finance.fee_ledger: finance_sql.FEE_LEDGER,
     finance.revenue_summary: finance_sql.MONTHLY_REVENUE,
     finance.revenue_rollup: finance_sql.REVENUE_CUBE,
     finance.margin_report: finance_sql.MARGINS,
+    finance.margin_scenarios: finance_sql.MARGINS_UNDER_SHIFTED_RATES,
     finance.revenue_bridge: finance_sql.REVENUE_BRIDGE_TO_2024,
     finance.time_to_custom_pricing: finance_sql.PATH_TO_CUSTOM_TERMS,
     finance.customer_cohorts: finance_sql.COHORTS,
