@@ -41,3 +41,24 @@ def test_a_faulty_input_is_reported_in_one_line(spark, tmp_path, capsys):
 def test_every_job_is_documented(document):
     text = (Path(__file__).parents[1] / document).read_text()
     assert set(cli.JOBS) <= set(re.findall(r"\w+", text))
+
+
+def test_the_fixed_rate_can_have_its_own_bound(spark, input_dir, tmp_path):
+    bounds = ["--highest", "0.05", "--highest-fixed", "0.25"]
+    cli.main(["qc_rate_bounds", input_dir, *bounds, "--export", f"{tmp_path}/found"])
+    assert pq.read_table(tmp_path / "found").num_rows == 1
+
+
+def test_scenarios_are_given_as_pairs(spark, hostile_dir, tmp_path):
+    options = ["--scenarios=-1:0,0:2", "--export", f"{tmp_path}/out"]
+    cli.main(["margin_scenarios", hostile_dir, *options])
+    rows = pq.read_table(tmp_path / "out").to_pylist()
+    assert {(row["custom_shift"], row["default_shift"]) for row in rows} == {(-1, 0), (0, 2)}
+
+
+def test_the_live_folders_of_a_table_are_plain_parquet(spark, input_dir, tmp_path, capsys):
+    for _ in range(2):
+        cli.main(["normalize_timeline", input_dir, "--output-dir", str(tmp_path)])
+    capsys.readouterr()
+    cli.main(["folders", f"{tmp_path}/normalize_timeline"])
+    assert spark.read.parquet(*capsys.readouterr().out.split()).count() == 3

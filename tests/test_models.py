@@ -219,3 +219,28 @@ def test_planted_anomalies_are_found_and_named(spark, tmp_path):
     assert len(scores) == 24
     flagged = {row.customer_id: row.main_signal for row in scores if row.is_anomaly}
     assert flagged == {signal: signal for signal in ("fraud", "refunds", "volume", "margin")}
+
+
+def test_anomalies_pool_a_customers_methods_and_are_null_without_evidence(spark, tmp_path):
+    sales = [payment(None, "0", day, method="other") for day in ("2024-01-20", "2024-02-10")]
+    cost = {"cost_id": 1, "payment_method_id": "other", "starts_at": "2024-01-01"}
+    input_dir = write_inputs(
+        tmp_path, payments=sales, custom_pricing=one_move_each(["1", "1"]), method_costs=[cost]
+    )
+    scores = modelling.post_change_anomalies(spark, input_dir).orderBy("customer_id")
+    verdicts = scores.select("n_signals", "margin_score", "anomaly_score", "is_anomaly")
+    assert verdicts.collect() == [(3, 0, 0, False), (0, None, None, None)]
+
+
+def test_the_causal_estimate_counts_the_treated_episodes_that_it_leaves_out(spark, tmp_path):
+    months = {"alone": (1, 2, 4), "leaves": (1, 2), "quiet": (1,)}
+    input_dir = write_inputs(
+        tmp_path,
+        payments=[payment(None, name, date(2023, m, 5)) for name in months for m in months[name]],
+        custom_pricing=[rule(n, who, "2023-03-10", None, "1", "0") for n, who in enumerate(months)],
+        customer_contracts=[{"customer_id": "leaves", "closed_on": "2023-04-01"}],
+    )
+    estimates = modelling.price_change_causal_effect(spark, input_dir)
+    row = estimates.where("outcome = 'volume' AND payment_method_id IS NULL").first()
+    assert (row.n_treated, row.n_unmatched, row.n_departed, row.n_unmeasured) == (0, 1, 1, 1)
+    assert row.effect is None

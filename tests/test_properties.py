@@ -89,3 +89,25 @@ def test_the_order_of_rows_and_files_does_not_matter(spark, hostile_dir, tmp_pat
         for part in range(3):
             add_file(tmp_path, name, rows[part::3])
     assert_same_table(job(spark, str(tmp_path)).toArrow(), job(spark, hostile_dir).toArrow())
+
+
+def test_the_explaining_reports_leave_nothing_out(spark, data_dir):
+    input_dir = str(data_dir / "sf0.01")
+    causes = quality.unpriced_payment_causes(spark, input_dir).collect()
+    unpriced = quality.qc_unpriced_payments(spark, input_dir)
+    assert sum(row.n_payments for row in causes) == unpriced.count()
+
+    unquoted = quality.qc_stale_fx_rates(spark, input_dir).where("quoted_on IS NULL")
+    unconverted = rating.convert_fees_fx(spark, input_dir).where("fx_rate IS NULL")
+    assert_same_table(*(rows.select("payment_id").toArrow() for rows in (unquoted, unconverted)))
+
+    pair, rates = "customer_id, payment_method_id", "array(fixed_rate, variable_rate)"
+    calendar = price_tables.effective_price_calendar(spark, input_dir).selectExpr(
+        "customer_id",
+        "payment_method_id",
+        "starts_at AS moves_on",
+        f"{rates} <> lag({rates}) OVER (PARTITION BY {pair} ORDER BY starts_at) AS moved",
+    )
+    moves = calendar.where("moved AND moves_on BETWEEN '2025-01-01' AND '2025-03-31'").drop("moved")
+    outlook = finance.price_outlook(spark, input_dir).select(moves.columns)
+    assert set() < set(moves.collect()) <= set(outlook.collect())

@@ -7,6 +7,7 @@ import pytest
 from feeline.operators.columns import METHOD, PAIR
 from feeline.operators.rating import rate_rows
 from feeline.operators.skew import HOT_KEY_ROWS_SETTING
+from feeline.operators.terms import with_partner
 from feeline.plans import changes, finance, price_tables, quality, rating
 from feeline.plans.inputs import read_book
 from feeline.sources.inputs import read_input
@@ -98,6 +99,38 @@ def test_a_flood_of_copies_is_rated_where_it_lies(spark, input_dir, set_option):
     assert copies.task.value_counts().tolist() == [2000] * 8
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (rating.rate_tiered, "payments"),
+        (rating.rate_with_all_terms, "payments"),
+        (quality.rule_usage, "payments"),
+        (changes.change_alerts, "custom_pricing"),
+        (changes.robust_change_outliers, "custom_pricing"),
+    ],
+)
+def test_hot_keys_cost_no_rescans_and_no_join_by_method(
+    spark, input_dir, set_option, capsys, job, table
+):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "30000")
+    set_option(HOT_KEY_ROWS_SETTING, "12")
+    plan = plan_of(job(spark, input_dir), capsys)
+    assert len(scans_of(plan, table)) <= 1
+    assert not re.search(r"SortMergeJoin \[(payment_method_id|bar)#\d+\]", plan)
+
+
+def test_a_hot_customer_is_spread_when_its_partner_is_looked_up(spark, no_broadcasts, set_option):
+    set_option(HOT_KEY_ROWS_SETTING, "1000")
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    customer = "string(IF(id % 3 = 0, 0, id)) AS customer_id"
+    payments = spark.range(30_000).selectExpr("string(id) AS payment_id", customer)
+    contracts = spark.range(100).selectExpr("string(id) AS customer_id", "'P' || id AS partner_id")
+    placed = with_partner(payments, contracts).selectExpr("*", "spark_partition_id() AS task")
+    tasks = placed.toPandas().query("partner_id == 'P0'").task.value_counts()
+    assert tasks.sum() == 10_000
+    assert tasks.max() < 4000
+
+
 @pytest.mark.parametrize("job", [rating.select_active_pricing, changes.top_customers_by_changes])
 def test_rankings_are_cut_before_the_shuffle(spark, input_dir, capsys, job):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(job(spark, input_dir), capsys))
