@@ -28,8 +28,11 @@ _BUCKET_BITS = 20
 _BLOCK_POSITIONS = 1 << 16
 # One sampled text in this many is set aside to calibrate the scores.
 _CALIBRATION_STRIDE = 5
-_CALIBRATION_PASSAGES = 4000
+_CALIBRATION_PASSAGES = 6000
 _LONGEST_PASSAGE = 512
+_REST_OF_WORD = re.compile(r"\S{0,30}")
+
+type Labelled = Sequence[tuple[str, int]]
 
 
 @dataclass(frozen=True)
@@ -105,11 +108,10 @@ def train_language_model(
     fitting, held_out = [], []
     for label, texts in enumerate(sample.values()):
         for number, text in enumerate(texts, 1):
-            part = fitting if number % _CALIBRATION_STRIDE else held_out
-            part.extend((passage, label) for passage in _passages(text, random))
-    model = _descend(tuple(sample), fitting, dimensions, epochs, learning_rate, random)
-    chosen = random.permutation(len(held_out))[:_CALIBRATION_PASSAGES]
-    return _calibrated(model, [held_out[at] for at in chosen]) if held_out else model
+            (fitting if number % _CALIBRATION_STRIDE else held_out).append((text, label))
+    examples = list(_passages(fitting, random))
+    model = _descend(tuple(sample), examples, dimensions, epochs, learning_rate, random)
+    return _calibrated(model, held_out, random) if held_out else model
 
 
 def identify_language(
@@ -166,19 +168,19 @@ def _sample(
     return sample
 
 
-def _passages(text: str, random: np.random.Generator) -> Iterator[str]:
-    """All of a text in passages from a word to a paragraph long, so that every length is learnt."""
-    rest_of_word, start = re.compile(r"\S{0,30}"), 0
-    while start < len(text):
-        length = int(4 * (_LONGEST_PASSAGE / 4) ** random.random())
-        end = rest_of_word.match(text, start + length).end()
-        yield text[start:end]
-        start = end
+def _passages(texts: Labelled, random: np.random.Generator) -> Iterator[tuple[str, int]]:
+    """All of each text in passages from a word to a paragraph long, so every length is learnt."""
+    for text, label in texts:
+        start = 0
+        while start < len(text):
+            end = _REST_OF_WORD.match(text, start + int(_LONGEST_PASSAGE ** random.random())).end()
+            yield text[start:end], label
+            start = end
 
 
 def _descend(
     languages: tuple[str, ...],
-    examples: Sequence[tuple[str, int]],
+    examples: Labelled,
     dimensions: int,
     epochs: int,
     learning_rate: float,
@@ -213,16 +215,26 @@ def _descend(
     return LanguageModel(languages, rows, embeddings, weights)
 
 
-def _calibrated(model: LanguageModel, examples: Sequence[tuple[str, int]]) -> LanguageModel:
-    """Choose the scaling of the logits under which held-out labels are likeliest."""
-    texts, labels = zip(*examples)
+def _calibrated(
+    model: LanguageModel, held_out: Labelled, random: np.random.Generator
+) -> LanguageModel:
+    """Choose the scaling of the logits under which the labels of held-out passages are likeliest.
+
+    Only the rare mistakes hold the scale down, so a few texts are cut up in many different ways.
+    """
+    examples = []
+    while len(examples) < _CALIBRATION_PASSAGES:
+        examples.extend(_passages(held_out, random))
+    chosen = random.permutation(len(examples))[:_CALIBRATION_PASSAGES]
+    texts, labels = zip(*(examples[at] for at in chosen))
     logits, n_subwords, familiarity = model.evidence(pa.array(texts))
+    truth = np.arange(len(labels)), np.array(labels)
 
     def loss(scaling: tuple[float, float]) -> float:
         chances = _softmax(logits * scaling[0] * n_subwords[:, None] ** scaling[1])
-        return -np.log(chances[np.arange(len(labels)), labels] + 1e-9).mean()
+        return -np.log(chances[truth] + 1e-9).mean()
 
-    scale, power = min(product(np.geomspace(0.02, 5, 25), np.linspace(0, 0.6, 7)), key=loss)
+    scale, power = min(product(np.geomspace(0.01, 4, 25), np.linspace(0, 1, 6)), key=loss)
     usual = np.quantile(familiarity[n_subwords > 0], 0.05) if n_subwords.any() else 0.0
     return replace(model, scale=scale, power=power, usual_familiarity=usual)
 
