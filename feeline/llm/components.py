@@ -21,8 +21,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     while not _are_stars(links):
         both_ways = links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
         larger = _with_lowest_neighbour(both_ways).where("other > node")
-        links = _downward(larger, "other", "least(node, lowest)")
-        links = _downward(_with_lowest_neighbour(links), "IF(other = lowest, node, other)", "lowest")
+        smaller = _with_lowest_neighbour(_downward(larger, "other", "least(node, lowest)"))
+        links = _downward(smaller, "IF(other = lowest, node, other)", "lowest")
     return links.withColumnRenamed("other", "component")
 
 

@@ -81,7 +81,9 @@ def _windows(benchmark: DataFrame, id_col: str, text_cols: Sequence[str], size:
     return texts.select(windows.alias("words"), "item_id").where("words != ''").distinct()
 
 
-def _scan(windows: DataFrame, docs: DataFrame, text: Column, earlier: Column | None = None):
+def _scan(
+    windows: DataFrame, docs: DataFrame, text: Column, earlier: Column | None = None
+) -> DataFrame:
     """One pass over the documents, adding to the ``earlier`` findings."""
     scanner = docs.sparkSession.sparkContext.broadcast(_Scanner(windows.collect()))
     earlier = F.lit(None).cast(_EARLIER) if earlier is None else earlier
@@ -92,7 +94,7 @@ def _scan_after(
     earlier: Sequence[DataFrame], last: DataFrame, docs: DataFrame, text: Column
 ) -> DataFrame:
     """Store what the earlier passes find in each distinct text, and hand it to the last pass."""
-    rows = docs.select(F.struct("*").alias("doc"), text.alias("text"), F.sha2(text, 256).alias("key"))
+    rows = docs.select(F.struct("*"), text, F.sha2(text, 256)).toDF("doc", "text", "key")
     hits = union_all(
         stage(found.where("n_hit > 0").select("key", "item_ids", "passages").distinct())
         for found in (_scan(windows, rows, F.col("text")) for windows in earlier)

@@ -117,7 +117,8 @@ class _Measure:
             size = len(shingles)
             overlap = ceil(size * self.threshold)
             probe = shingles[: size - overlap + self._margin(size)]
-            rows.append((set_digest(shingles) if size else None, size, self._margin(overlap), probe))
+            digest = set_digest(shingles) if size else None
+            rows.append((digest, size, self._margin(overlap), probe))
         return list(zip(*rows))
 
     def link(self, cell: pa.Table) -> pa.Table:
@@ -191,7 +192,7 @@ def _seats(neighbours: DataFrame, threshold: Fraction, block_shingles: int) -> D
 
 
 def _itineraries(seats: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each class, the ``cells`` in which it is compared: pairs of blocks that may hold links."""
+    """The ``cells`` in which each class is compared: the pairs of blocks that may hold links."""
     blocks = summarize(seats, ["block"], smallest="min(size)", largest="max(size)", n="count(*)")
     reach = "explode(array(block.band, block.band + 1))"
     firsts = project(blocks, "block.neighbourhood", "largest", "n", band=reach, first="block")

@@ -5,7 +5,6 @@ The tables are ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, u
 folder that the environment variable TOKENIZER_DIR names.
 """
 
-import os
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +14,13 @@ from feeline.frames import extend, project
 from feeline.llm.arrays import packed_ids
 from feeline.llm.bpe import BytePairCodec, encode_and_verify
 from feeline.llm.decontamination import find_contamination
+from feeline.llm.inputs import (
+    PIECE_VOCABULARY,
+    RANK_VOCABULARY,
+    STORE_VOCABULARY,
+    read_table,
+    vocabulary_path,
+)
 from feeline.llm.jaccard import jaccard_join
 from feeline.llm.language import identify_language, train_language_model
 from feeline.llm.license_templates import CORE_MENTIONS, DEFAULT_TEMPLATES
@@ -27,21 +33,6 @@ from feeline.llm.unigram import UnigramModel, count_tokens
 from feeline.llm.warc import read_warc, write_warc
 from feeline.sources.scratch import scratch_folder
 
-PIECE_VOCABULARY = "piece_bpe_32k.model"
-RANK_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-STORE_VOCABULARY = "byte_bpe_50k.json"
-
-
-def read_table(spark: SparkSession, input_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(f"{input_dir}/{name}.parquet")
-
-
-def vocabulary_path(name: str, tokenizer_dir: str | None = None) -> str:
-    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        raise ValueError(f"pass tokenizer_dir or set TOKENIZER_DIR to the folder that holds {name}")
-    return os.path.join(folder, name)
-
 
 def language_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Predict every document's language, with a model that never saw the ``held_out`` fifth."""

@@ -4,8 +4,21 @@ from string import ascii_lowercase, ascii_uppercase
 
 from feeline.llm.columns import ALPHANUMERIC_WORD, SPACED_WORD
 
-_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
-_WORDS = f"regexp_extract_all({_LOWERED}, '{ALPHANUMERIC_WORD}')"
+_LOWERED = f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
+def _words(table: str, key: str, pattern: str, size: int, text: str = _LOWERED) -> str:
+    """A row per word: its ``start`` from 0, its text's ``n`` words, and the ``size`` from it on."""
+    return f"""(
+        SELECT {key}, start, n, list(word) OVER (
+            PARTITION BY serial ORDER BY start ROWS BETWEEN CURRENT ROW AND {size - 1} FOLLOWING
+        ) AS ahead
+        FROM (SELECT {key}, serial, len(words) AS n, unnest(words) AS word,
+                     unnest(range(len(words))) AS start
+              FROM (SELECT {key}, row_number() OVER () AS serial,
+                           regexp_extract_all({text}, '{pattern}') AS words FROM {table})))
+    """
+
 
 ARCHIVED_PAGES = """
     WITH payloads AS (
@@ -21,99 +34,75 @@ ARCHIVED_PAGES = """
 """
 
 BENCHMARK_OVERLAP = f"""
-    WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
-    items AS (SELECT item_id::VARCHAR AS item_id, {_WORDS} AS words FROM benchmark),
+    WITH words AS MATERIALIZED {_words("documents", "doc_id", ALPHANUMERIC_WORD, 13)},
     windows AS (
-        SELECT item_id, least(len(words), 13) AS size, unnest(
-            [array_to_string(words[i:i + 12], ' ') FOR i IN range(1, greatest(len(words) - 11, 2))]
-        ) AS phrase
-        FROM items WHERE len(words) > 0
-    ),
-    places AS (
-        SELECT doc_id, unnest(range(1, len(words) - size + 2)) AS start, unnest(
-            [array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]
-        ) AS phrase
-        FROM docs JOIN (SELECT DISTINCT size FROM windows) ON size <= len(words)
-    ),
+        SELECT item_id::VARCHAR AS item_id, ahead AS phrase
+        FROM {_words("benchmark", "item_id", ALPHANUMERIC_WORD, 13)}
+        WHERE len(ahead) = least(n, 13)),
     hits AS (
-        SELECT doc_id, item_id, unnest(range(start, start + size)) AS word
-        FROM places JOIN windows USING (phrase)
-    ),
+        SELECT doc_id, item_id, unnest(range(start, start + len(phrase))) AS word
+        FROM words JOIN (SELECT DISTINCT len(phrase) AS size FROM windows) ON size <= len(ahead)
+        JOIN windows ON ahead[:size] = phrase),
     found AS (
         SELECT doc_id, count(DISTINCT word) AS hit_words, list_sort(list(DISTINCT item_id)) AS ids
-        FROM hits GROUP BY doc_id
-    )
-    SELECT doc_id, len(words) AS n_words, coalesce(hit_words, 0) AS n_hit,
+        FROM hits GROUP BY doc_id)
+    SELECT doc_id, coalesce(n, 0) AS n_words, coalesce(hit_words, 0) AS n_hit,
            coalesce(len(ids), 0) AS n_items,
            sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256,
            n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
-    FROM docs LEFT JOIN found USING (doc_id)
+    FROM documents LEFT JOIN (SELECT DISTINCT doc_id, n FROM words) USING (doc_id)
+    LEFT JOIN found USING (doc_id)
 """
 
 NEAR_DUPLICATE_GROUPS = f"""
-    WITH RECURSIVE sets AS (
-        SELECT doc_id, IF(len(words) = 0, [], list_sort(list_distinct(
-            [array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]
-        ))) AS shingles
-        FROM (SELECT doc_id, regexp_extract_all({_LOWERED}, '{SPACED_WORD}') AS words FROM documents)
-    ),
-    postings AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
-    links AS (
-        SELECT a.doc_id, b.doc_id AS other
+    WITH RECURSIVE postings AS MATERIALIZED (
+        SELECT *, count(*) OVER (PARTITION BY doc_id) AS size
+        FROM (SELECT DISTINCT doc_id, array_to_string(ahead, ' ') AS shingle
+              FROM {_words("documents", "doc_id", SPACED_WORD, 4)} WHERE len(ahead) = least(n, 4))),
+    links AS MATERIALIZED (
+        SELECT a.doc_id, b.doc_id AS other, count(*) = greatest(a.size, b.size) AS equal
         FROM postings a JOIN postings b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
         GROUP BY a.doc_id, b.doc_id, a.size, b.size
-        HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
-    ),
+        HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
     reached(doc_id, other) AS (
-        SELECT doc_id, doc_id FROM sets
+        SELECT doc_id, doc_id FROM documents
         UNION
-        SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id
-    )
-    SELECT doc_id, len(shingles) AS n_shingles,
-           (SELECT min(other) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id,
-           IF(len(shingles) = 0, doc_id, min(doc_id) OVER (PARTITION BY shingles)) AS class_id,
-           (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
-    FROM sets
+        SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id)
+    SELECT doc_id, (SELECT count(*) FROM postings WHERE doc_id = d.doc_id) AS n_shingles,
+           (SELECT min(other) FROM reached WHERE doc_id = d.doc_id) AS component_id,
+           least(doc_id, (SELECT min(other) FROM links WHERE doc_id = d.doc_id AND equal))
+               AS class_id,
+           (SELECT count(*) FROM links WHERE doc_id = d.doc_id) AS n_links
+    FROM documents AS d
 """
 
 # The leading columns of the licence and quality reports.
 CORE_LICENSE_MENTIONS = f"""
-    WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
-    places AS (
-        SELECT doc_id, unnest(range(len(words))) AS start, unnest([
-            CASE WHEN words[i + 1:i + 4] = ['under', 'the', 'mit', 'license'] THEN 'mit'
-                 WHEN words[i + 1:i + 4] = ['apache', 'license', 'version', '2'] THEN 'apache-2'
-                 WHEN words[i + 1:i + 3] = ['cc', 'by', 'nc'] THEN 'cc-by-nc' END
-            FOR i IN range(len(words))
-        ]) AS name
-        FROM docs
-    )
-    SELECT doc_id, any_value(len(words)) AS n_words, count(name) AS n_base,
-           min(start) AS first_word, max(start) AS last_word,
+    WITH places AS (
+        SELECT *, CASE WHEN ahead = ['under', 'the', 'mit', 'license'] THEN 'mit'
+                       WHEN ahead = ['apache', 'license', 'version', '2'] THEN 'apache-2'
+                       WHEN ahead[:3] = ['cc', 'by', 'nc'] THEN 'cc-by-nc' END AS name
+        FROM {_words("documents", "doc_id", ALPHANUMERIC_WORD, 4)})
+    SELECT doc_id, count(start) AS n_words, count(name) AS n_base,
+           min(start) FILTER (name IS NOT NULL) AS first_word,
+           max(start) FILTER (name IS NOT NULL) AS last_word,
            coalesce(string_agg(DISTINCT name, ',' ORDER BY name), '') AS base_labels
-    FROM docs LEFT JOIN (FROM places WHERE name IS NOT NULL) USING (doc_id)
-    GROUP BY doc_id
+    FROM documents LEFT JOIN places USING (doc_id) GROUP BY doc_id
 """
 
 TEXT_MEASURES = f"""
     WITH docs AS (
         SELECT doc_id, coalesce(text, '') AS body,
                regexp_extract_all(body, '{SPACED_WORD}') AS words,
-               [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '{SPACED_WORD}')] AS lines
-        FROM documents
-    ),
-    windows AS (
-        SELECT doc_id, unnest(range(1, len(words) - 3)) AS start,
-               unnest([words[i:i + 4] FOR i IN range(1, len(words) - 3)]) AS phrase
-        FROM docs
-    ),
+               [l FOR l IN split(body, chr(10)) IF regexp_matches(l, '{SPACED_WORD}')] AS lines
+        FROM documents),
     repeats AS (
         SELECT doc_id, unnest(range(start, start + 5)) AS word
-        FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1)
-    ),
+        FROM (FROM {_words("documents", "doc_id", SPACED_WORD, 5, text="text")}
+              QUALIFY count(*) OVER (PARTITION BY doc_id, ahead) > 1)),
     covered AS (SELECT doc_id, count(DISTINCT word) AS n FROM repeats GROUP BY doc_id)
     SELECT doc_id, len(words) AS n_words,
-           coalesce(length(array_to_string(words, '')), 0) AS word_chars,
+           length(regexp_replace(body, '[[:space:]]', '', 'g')) AS word_chars,
            len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
            len(lines) - len(list_distinct(lines)) AS n_dup_lines,
            coalesce(n, 0) AS n_repeat_words,

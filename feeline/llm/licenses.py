@@ -20,7 +20,7 @@ from feeline.llm.license_templates import DEFAULT_TEMPLATES, LicenseTemplate
 
 _POSTED_WORDS = 2
 # The only character outside ASCII whose lower case is an ASCII letter.
-_KELVIN_SIGN = "K"
+_KELVIN_SIGN = "\N{KELVIN SIGN}"
 
 _POSTINGS = "map<string, array<struct<template: int, offset: int>>>"
 _TEMPLATES = """array<struct<
@@ -59,7 +59,8 @@ def find_licenses(
             F.filter(verdicts, lambda match: match["score"] >= min_score).alias("licenses"),
         )
 
-    lowered = F.lower(F.replace(text_of(text_col), F.lit(_KELVIN_SIGN), F.lit("�")))
+    harmless = F.lit("\N{REPLACEMENT CHARACTER}")
+    lowered = F.lower(F.replace(text_of(text_col), F.lit(_KELVIN_SIGN), harmless))
     return with_fields(docs, let(words_of(lowered, ALPHANUMERIC_WORD), findings))
 
 
@@ -105,7 +106,8 @@ class _Index:
 
         def judge(stretch: Column) -> Column:
             def add(total: Column, entry: Column) -> Column:
-                return total + F.array_contains(stretch, entry["word"]).cast("int") * entry["weight"]
+                present = F.array_contains(stretch, entry["word"])
+                return total + present.cast("int") * entry["weight"]
 
             spaced = F.concat_ws(" ", F.lit(""), stretch, F.lit(""))
             match = F.struct(

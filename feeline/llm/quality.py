@@ -68,7 +68,7 @@ def assess_quality(
 
 
 def host_failure_rates(judged: DataFrame) -> DataFrame:
-    """Per ``host``: ``n_documents``, ``n_failed`` and ``host_failure_rate``, the posterior mean."""
+    """Per ``host``: ``n_documents``, ``n_failed`` and the posterior ``host_failure_rate``."""
     hosts = stage(
         summarize(
             judged.where("host IS NOT NULL"),
@@ -151,8 +151,8 @@ def _recurring(entries: Column, key: Callable[[Column], Column]) -> Column:
 
 
 def _host(name: str) -> Column:
-    origin = F.lower(F.trim(text_of(name)))
-    host = F.regexp_extract(origin, r"^(?:[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?)?(?:www\.)?([^/?#]*)", 1)
+    after_scheme_and_user = r"^(?:[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?)?(?:www\.)?([^/?#]*)"
+    host = F.regexp_extract(F.lower(F.trim(text_of(name))), after_scheme_and_user, 1)
     return F.nullif(F.regexp_replace(host, r":\d*$", ""), F.lit(""))
 
 

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from functools import cache
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,7 @@ from feeline.sources.scratch import scratch_folder
 MIN_HOT_DOCUMENTS = 200
 
 _ARCHIVE = "feeline-sources.zip"
+_SHIPPING = Lock()
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -51,10 +53,11 @@ def annotate(
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, present and future, without installing it."""
     context = spark.sparkContext
-    if not any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        folder = Folder(spark, scratch_folder(spark))
-        folder.create_bytes(_ARCHIVE, _zipped_sources())
-        context.addPyFile(f"{folder.uri}/{_ARCHIVE}")
+    with _SHIPPING:
+        if not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            folder = Folder(spark, scratch_folder(spark))
+            folder.create_bytes(_ARCHIVE, _zipped_sources())
+            context.addPyFile(f"{folder.uri}/{_ARCHIVE}")
 
 
 @contextmanager

@@ -18,7 +18,7 @@ _MARKS_PER_SHARD = 32
 
 @dataclass(frozen=True)
 class Shards:
-    """Shard ``i`` holds the ids from ``bounds[i - 1]`` up to ``bounds[i]``; 0 also the null ones."""
+    """Shard ``i`` holds the ids from ``bounds[i - 1]`` up to ``bounds[i]``. Nulls go first."""
 
     bounds: tuple[int, ...]
 

@@ -94,8 +94,8 @@ def _promising(
     a, b = a[alike], b[alike]
     overlap = np.minimum(ours.most_bits[a], theirs.most_bits[b])
     overlap = np.minimum(overlap, _count_bits(ours.bitmaps[a] & theirs.bitmaps[b]))
-    union = np.maximum(ours.smallest[a], overlap) + np.maximum(theirs.smallest[b], overlap) - overlap
-    close = overlap * threshold.denominator >= union * threshold.numerator
+    sizes = np.maximum(ours.smallest[a], overlap) + np.maximum(theirs.smallest[b], overlap)
+    close = overlap * threshold.denominator >= (sizes - overlap) * threshold.numerator
     return a[close], b[close]
 
 

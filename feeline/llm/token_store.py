@@ -1,7 +1,7 @@
 """Token ids stored as ORC, in document order, for training jobs to read in parallel.
 
 ORC run-length encodes the integers, and its stripes can be read by separate tasks. Row indexes and
-a Bloom filter on the document id let a reader skip all but a few hundred rows to find a document.
+a Bloom filter on the document id let a reader skip all but a thousand rows to find a document.
 """
 
 import json
@@ -26,6 +26,8 @@ from feeline.operators.sizes import broadcast_if_small
 
 _STORED = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 _ROW_OVERHEAD_BYTES = 32
+# The finest row index that ORC allows.
+_ROWS_PER_INDEX_ENTRY = 1000
 _REMEMBERED_PRETOKENS = 400_000
 
 # Byte-level vocabularies spell the printable Latin-1 bytes as themselves, and the other bytes, in
@@ -91,7 +93,6 @@ def write_token_store(
     text_col: str = "text",
     shard_bytes: int = DEFAULT_SHARD_BYTES,
     stripe_bytes: int = 16 << 20,
-    rows_per_index_entry: int = 1000,
 ) -> None:
     """Encode every whole text, append ``end_id``, and store the ids in the new folder ``path``.
 
@@ -109,8 +110,8 @@ def write_token_store(
         "compression": "zstd",
         "orc.write.format": "0.12",
         "orc.stripe.size": stripe_bytes,
-        "orc.rows.between.memory.checks": rows_per_index_entry,
-        "orc.row.index.stride": rows_per_index_entry,
+        "orc.rows.between.memory.checks": _ROWS_PER_INDEX_ENTRY,
+        "orc.row.index.stride": _ROWS_PER_INDEX_ENTRY,
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": 0.01,
     }

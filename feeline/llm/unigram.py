@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feeline.llm.arrays import PairTable, Pieces, flat_points, utf8_lengths
+from feeline.llm.arrays import SPACE, PairTable, Pieces, flat_points, utf8_lengths
 from feeline.llm.columns import let, text_of
 from feeline.llm.runtime import annotate
 
@@ -97,7 +97,9 @@ class UnigramModel:
 
     def _last_pieces(self, trie: "PrefixTrie", nodes: np.ndarray) -> tuple[np.ndarray, ...]:
         """For each node, the tokens that can end there: the node before them, and what they add."""
-        n_unknown = utf8_lengths(trie.characters(nodes, 0)) if self.byte_fallback else 1
+        last = trie.characters(nodes, 0)
+        as_written = np.where(last == SPACE, ord(_WORD_MARK), last)
+        n_unknown = utf8_lengths(as_written) if self.byte_fallback else 1
         unknown = np.broadcast_to(float(self._unknown) - 1j * n_unknown, nodes.shape)
         edges = [(nodes, trie.ancestors(nodes, 1), unknown)]
         live, states = nodes, np.zeros(len(nodes), np.int32)

@@ -120,7 +120,8 @@ def write_warc(
         ordered = shards.sort(noted, "page_id", "url", "payload")
         files = ordered.mapInArrow(write, from_arrow_schema(_MANIFEST))
         # One row per file, in a single Parquet file that appears whole or not at all.
-        files.repartition(1).sortWithinPartitions("file").write.parquet(f"{path}/manifest", "append")
+        manifest = files.repartition(1).sortWithinPartitions("file")
+        manifest.write.parquet(f"{path}/manifest", mode="append")
     return read_manifest(spark, path)
 
 
@@ -228,7 +229,7 @@ def _read_splits(
         if len(content) < split["end"] - split["start"]:
             raise ValueError(f"{split['file']} is shorter than the manifest says")
         records = parse_records(io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(content))))
-        yield pa.RecordBatch.from_pylist([{**row, "file": split["file"]} for row in records], schema)
+        yield pa.RecordBatch.from_pylist([record | split for record in records], schema)
 
 
 def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
