@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from feeline.llm.bpe import BytePairCodec, encode_and_verify
 from feeline.llm.decontamination import find_contamination
+from feeline.llm.inputs import RANK_VOCABULARY, read_table, vocabulary_path
 from feeline.llm.jaccard import drop_near_duplicates
-from feeline.llm.jobs import RANK_VOCABULARY, read_table, vocabulary_path
 from feeline.llm.language import identify_language, train_language_model
 from feeline.llm.runtime import releasing_shuffles
 from feeline.llm.secret_scan import redact_secrets
