@@ -17,7 +17,7 @@ from feeline.frames import (
     union_all,
 )
 from feeline.operators.sizes import is_small
-from feeline.operators.skew import condensed, hot_key_filter, join_around_floods
+from feeline.operators.skew import condensed, hot_key_filter, join_spread
 
 
 @dataclass(frozen=True)
@@ -72,9 +72,9 @@ def join_covering(
 
     Small ranges are broadcast. Otherwise both sides are shuffled by key and slot, with hot keys
     split by day. A single day that is still oversized is a flood, usually of copies that compress
-    too well for Spark's adaptive skew join to notice. Its points stay where they are, and the
-    few ranges of that day are sent to them. Hot keys are sought in ``points``, or in ``traffic``
-    if that has the same keys and is cheaper to scan.
+    too well for Spark's adaptive skew join to notice. Floods are spread by ``join_spread``.
+    Hot keys are sought in ``points``, or in ``traffic`` if that has the same keys and is cheaper
+    to scan.
     """
     small = is_small(ranges, growth=wheel.slots)
     traffic = points if traffic is None else traffic
@@ -91,22 +91,14 @@ def join_covering(
     )
     slot = on_own_wheel(lambda own: own.slot(day))
     slotted = project(points, "*", _slot=slot)
-
-    def join(some_points: DataFrame, some_copies: DataFrame) -> DataFrame:
-        conditions = [
-            *(f"{key} = {prefix}{key}" for key in (*keys, "_slot")),
-            f"{day} >= {prefix}valid_from",
-            f"{day} < {prefix}valid_to",
-        ]
-        renamed = some_copies.toDF(*(f"{prefix}{name}" for name in copies.columns))
-        joined = some_points.join(renamed, F.expr(" AND ".join(conditions)), how)
-        return joined.drop("_slot", f"{prefix}_slot")
-
     flood = None
     if hot:
         dated = traffic if day in traffic.columns else points
         flood = hot_key_filter(project(dated, *keys, _slot=slot), [*keys, "_slot"])
-    return join_around_floods(slotted, F.broadcast(copies) if small else copies, flood, join)
+    covers = [f"{day} >= {prefix}valid_from", f"{day} < {prefix}valid_to"]
+    copies = F.broadcast(copies) if small else copies
+    joined = join_spread(slotted, copies, [*keys, "_slot"], prefix, flood, covers, how)
+    return joined.drop("_slot", f"{prefix}_slot")
 
 
 def summed_by_day_where_hot(facts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,11 +3,9 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feeline.concurrency import map_concurrently
 from feeline.frames import (
@@ -26,7 +24,7 @@ from feeline.operators.columns import METHOD, PAIR, RATES
 from feeline.operators.intervals import COARSE, FINE, Wheel, join_covering
 from feeline.operators.segments import coverage_segments, rule_ranges, winning_segments
 from feeline.operators.sizes import broadcast_if_small, is_small
-from feeline.operators.skew import hot_key_filter, join_around_floods
+from feeline.operators.skew import hot_key_filter, join_spread
 from feeline.sources.scratch import stage
 
 # Within a source, the rule that is greatest by these columns wins.
@@ -178,9 +176,12 @@ class PriceBook:
         joined = rows
         for source in self.sources:
             reigns = _reigns(source, rows, day, moment)
-            flood = hot_key_filter(rows, [*source.keys, day])
-            join = partial(_join_reigns, source=source, day=day, moment=moment)
-            joined = join_around_floods(joined, reigns, flood, join)
+            keys, prefix = [*source.keys, day], source.prefix
+            known = [
+                f"{moment} >= {prefix}valid_from",
+                f"coalesce({moment} < {prefix}valid_to, true)",
+            ]
+            joined = join_spread(joined, reigns, keys, prefix, hot_key_filter(rows, keys), known)
         return self._choose(rows, joined, RATES)
 
     def count_matches(self, rows: DataFrame, day: str = "payment_date") -> DataFrame:
@@ -210,19 +211,6 @@ class PriceBook:
         return project(joined, *columns_except(rows, chosen), **chosen)
 
 
-def _join_reigns(
-    rows: DataFrame, reigns: DataFrame, source: RuleSource, day: str, moment: str
-) -> DataFrame:
-    prefix = source.prefix
-    conditions = [
-        *(f"{name} = {prefix}{name}" for name in (*source.keys, day)),
-        f"{moment} >= {prefix}valid_from",
-        f"coalesce({moment} < {prefix}valid_to, true)",
-    ]
-    renamed = reigns.toDF(*(f"{prefix}{name}" for name in reigns.columns))
-    return rows.join(renamed, F.expr(" AND ".join(conditions)), "left")
-
-
 def _reigns(source: RuleSource, rows: DataFrame, day: str, moment: str) -> DataFrame:
     """For each key and day of ``rows``: which rule was the best one known, from when to when.
 

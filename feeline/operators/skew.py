@@ -8,6 +8,7 @@ exact, so the choice never changes a result.
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from feeline.frames import (
     summarize,
 )
 from feeline.functions.search import bounds_passed
-from feeline.operators.sizes import broadcast_if_small, is_small, source_rows
+from feeline.operators.sizes import is_small, source_rows
 from feeline.sources.scratch import stage
 
 # A fixed limit on a group's rows, in place of the one that follows the size of the table.
@@ -32,6 +33,8 @@ MIN_HOT_KEY_ROWS = 500_000
 
 # How often a key at the limit is expected to turn up among the rows that are probed.
 _PROBE_HITS = 100
+# The most rows that are broadcast to serve hot keys.
+_MAX_SENT_ROWS = 500_000
 _BLOCKS_PER_DAY = 1024
 _COPIES_PER_CHUNK = 10_000
 
@@ -71,6 +74,46 @@ def hot_key_filter(
     return f"{digest} IN ({', '.join(f'{value}L' for value in hot)})"
 
 
+def join_spread(
+    rows: DataFrame,
+    others: DataFrame,
+    keys: Sequence[str],
+    prefix: str,
+    hot: str | None,
+    conditions: Sequence[str] = (),
+    how: Literal["inner", "left"] = "left",
+    spread_by: str = "0",
+) -> DataFrame:
+    """Join on ``keys`` and ``conditions``, with the columns of ``others`` under ``prefix``.
+
+    The rows that meet ``hot``, a predicate from ``hot_key_filter``, get their few matches by
+    broadcast. They then pass through the shuffle spread by their input partition and by
+    ``spread_by``, so even exact copies are split, and ``rows`` is scanned only once. If the hot
+    keys have too many matches for that, the join is left to Spark's adaptive skew handling.
+    """
+
+    def join(left: DataFrame, right: DataFrame, equal: Sequence[str], kind: str) -> DataFrame:
+        tests = [*(f"{key} = {prefix}{key}" for key in equal), *conditions]
+        renamed = right.toDF(*(f"{prefix}{name}" for name in right.columns))
+        return left.join(renamed, F.expr(" AND ".join(tests)), kind)
+
+    if not hot or source_rows(sent := stage(others.where(hot))) > _MAX_SENT_ROWS:
+        return join(rows, others, keys, how)
+    kept, added = columns_except(rows, []), [f"{prefix}{name}" for name in others.columns]
+    served = project(
+        join(rows, F.broadcast(sent), keys, "left"),
+        *kept,
+        _sent=struct_of(*added),
+        _spread=f"IF({hot}, hash({spread_by}, spark_partition_id()), 0)",
+    )
+    joined = project(
+        join(served, extend(others, _spread=f"IF({hot}, NULL, 0)"), [*keys, "_spread"], "left"),
+        *kept,
+        **{name: f"coalesce(_sent.{name}, {name})" for name in added},
+    )
+    return joined if how == "left" else joined.where(f"{prefix}{keys[0]} IS NOT NULL")
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -81,39 +124,16 @@ def join_lookup(
 ) -> DataFrame:
     """Add the other columns of ``lookup``, which has at most one row per ``key``; null if none.
 
-    A small lookup is broadcast. Of a large one only the rows of the hot keys are, and the rows
-    that they serve pass through the shuffle spread by the column ``spread_by``. Hot keys are
-    sought in ``rows``, or in ``traffic`` if that has the same keys and is cheaper to scan.
+    A small lookup is broadcast, and a large one goes through ``join_spread``. Hot keys are sought
+    in ``rows``, or in ``traffic`` if that has the same keys and is cheaper to scan.
     """
-    values = [name for name in lookup.columns if name != key]
-    entries, rows = project(lookup, key, _entry=struct_of(*values)), rows.drop(*values)
+    values = {name: f"_found_{name}" for name in lookup.columns if name != key}
     if is_small(lookup):
-        joined = rows.join(F.broadcast(entries), key, "left")
-    elif hot := hot_key_filter(rows if traffic is None else traffic, [key], min_rows):
-        sent = F.broadcast(entries.where(hot).withColumnRenamed("_entry", "_sent"))
-        salt = f"IF({hot}, hash({spread_by}, spark_partition_id()), 0)"
-        salted = extend(rows.join(sent, key, "left"), _salt=salt)
-        rest = extend(entries, _salt=f"IF({hot}, NULL, 0)")
-        joined = extend(salted.join(rest, [key, "_salt"], "left"), _entry="coalesce(_sent, _entry)")
+        lookup, hot = F.broadcast(lookup), None
     else:
-        joined = rows.join(entries, key, "left")
-    return joined.selectExpr(*columns_except(rows, []), "_entry.*")
-
-
-def join_around_floods(
-    rows: DataFrame,
-    others: DataFrame,
-    flood: str | None,
-    join: Callable[[DataFrame, DataFrame], DataFrame],
-) -> DataFrame:
-    """``join(rows, others)``, but the rows of the ``flood`` stay put and their matches travel.
-
-    ``flood`` is a predicate over the join key, as ``hot_key_filter`` gives it.
-    """
-    if not flood:
-        return join(rows, others)
-    flooded = join(rows.where(flood), broadcast_if_small(stage(others.where(flood))))
-    return join(rows.where(f"NOT {flood}"), others).unionByName(flooded)
+        hot = hot_key_filter(rows if traffic is None else traffic, [key], min_rows)
+    joined = join_spread(rows, lookup, [key], "_found_", hot, spread_by=spread_by)
+    return project(joined, *columns_except(rows, values), **values)
 
 
 def condensed(

@@ -238,6 +238,7 @@ def test_the_causal_estimate_counts_the_treated_episodes_that_it_leaves_out(spar
         tmp_path,
         payments=[payment(None, name, date(2023, m, 5)) for name in months for m in months[name]],
         custom_pricing=[rule(n, who, "2023-03-10", None, "1", "0") for n, who in enumerate(months)],
+        default_pricing=[rule(1, None, "2020-01-01", None, "0", "0")],
         customer_contracts=[{"customer_id": "leaves", "closed_on": "2023-04-01"}],
     )
     estimates = modelling.price_change_causal_effect(spark, input_dir)

@@ -12,7 +12,8 @@ from feeline.plans import changes, finance, price_tables, quality, rating
 from feeline.plans.inputs import read_book
 from feeline.sources.inputs import read_input
 from feeline.sources.schemas import PAYMENTS
-from tests.compare import assert_same_table
+from tests.compare import assert_matches_sql, assert_same_table
+from tests.statements import STATEMENTS
 
 
 def plan_of(rows, capsys) -> str:
@@ -81,7 +82,7 @@ def test_a_small_batch_filters_large_rules_first(spark, data_dir, set_option, ca
     assert_same_table(narrowed.toArrow(), rate_rows(batch, book).toArrow())
 
 
-def test_a_flood_of_copies_is_rated_where_it_lies(spark, input_dir, set_option):
+def test_a_flood_of_copies_is_rated_by_as_many_tasks_as_read_it(spark, input_dir, set_option):
     [book] = read_book(spark, input_dir)
     known = book.sources[0].rules.where("ends_at > starts_at").dropna().first()
     payments = spark.range(48_000, numPartitions=8).selectExpr(
@@ -93,6 +94,8 @@ def test_a_flood_of_copies_is_rated_where_it_lies(spark, input_dir, set_option):
     expected = rate_rows(payments, book).toArrow()
     set_option("spark.sql.autoBroadcastJoinThreshold", "30000")
     set_option(HOT_KEY_ROWS_SETTING, "1000")
+    set_option("spark.sql.shuffle.partitions", "101")
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rated = rate_rows(payments, book).selectExpr("*", "spark_partition_id() AS task").toArrow()
     assert_same_table(rated.drop_columns("task"), expected)
     copies = rated.to_pandas().query("priority_name == 'custom_pricing'")
@@ -114,7 +117,9 @@ def test_hot_keys_cost_no_rescans_and_no_join_by_method(
 ):
     set_option("spark.sql.autoBroadcastJoinThreshold", "30000")
     set_option(HOT_KEY_ROWS_SETTING, "12")
-    plan = plan_of(job(spark, input_dir), capsys)
+    rows = job(spark, input_dir)
+    plan = plan_of(rows, capsys)
+    assert_matches_sql(rows, STATEMENTS[job], input_dir)
     assert len(scans_of(plan, table)) <= 1
     assert not re.search(r"SortMergeJoin \[(payment_method_id|bar)#\d+\]", plan)
 
