@@ -5,8 +5,8 @@ a Bloom filter on the document id let a reader skip all but a thousand rows to f
 """
 
 import json
-from collections.abc import Callable, Iterator
-from functools import cached_property, lru_cache
+from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 from struct import pack
 from typing import Self
@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from feeline.frames import project, summarize
 from feeline.llm.arrays import as_lists, chunks, flat_bytes, offsets_of
@@ -28,7 +29,8 @@ _STORED = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 _ROW_OVERHEAD_BYTES = 32
 # The finest row index that ORC allows.
 _ROWS_PER_INDEX_ENTRY = 1000
-_REMEMBERED_PRETOKENS = 400_000
+_REMEMBERED_PRETOKENS = 600_000
+_REMEMBERED_BYTES = 32
 
 # Byte-level vocabularies spell the printable Latin-1 bytes as themselves, and the other bytes, in
 # order, as the characters from U+0100 on.
@@ -55,8 +57,8 @@ class TokenEncoder:
         if not self._by_pretoken:
             encoded = self._tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)
             return pa.array([encoding.ids for encoding in encoded], pa.list_(pa.int32()))
-        pieces = pretokenize(texts)
-        packed = list(map(self._packed_ids, pieces.distinct.to_numpy(zero_copy_only=False)))
+        pieces, known = pretokenize(texts), self._packed_ids
+        packed = [known[piece] for piece in pieces.distinct.to_numpy(zero_copy_only=False)]
         data, offsets = flat_bytes(pa.array(packed, pa.large_binary()))
         return pieces.concatenated(as_lists(data.view(np.int32), offsets // 4))
 
@@ -72,15 +74,24 @@ class TokenEncoder:
         return tokenizer
 
     @cached_property
-    def _packed_ids(self) -> Callable[[bytes], bytes]:
-        tokenize = self._tokenizer.model.tokenize
+    def _packed_ids(self) -> "_PackedIds":
+        return _PackedIds(self._tokenizer.model)
 
-        @lru_cache(maxsize=_REMEMBERED_PRETOKENS)
-        def packed_ids(piece: bytes) -> bytes:
-            tokens = tokenize(piece.decode("latin-1").translate(_BYTE_SPELLING))
-            return pack(f"{len(tokens)}i", *[token.id for token in tokens])
 
-        return packed_ids
+class _PackedIds(dict):
+    """Maps a pre-token to its ids as bytes. It remembers a bounded number of short ones."""
+
+    def __init__(self, model: Model):
+        self._model = model
+
+    def __missing__(self, piece: bytes) -> bytes:
+        tokens = self._model.tokenize(piece.decode("latin-1").translate(_BYTE_SPELLING))
+        packed = pack(f"{len(tokens)}i", *[token.id for token in tokens])
+        if len(self) >= _REMEMBERED_PRETOKENS:
+            self.clear()
+        if len(piece) <= _REMEMBERED_BYTES:
+            self[piece] = packed
+        return packed
 
 
 def write_token_store(
