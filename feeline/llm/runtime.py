@@ -24,7 +24,7 @@ from feeline.sources.scratch import scratch_folder
 MIN_HOT_DOCUMENTS = 200
 
 _ARCHIVE = "feeline-sources.zip"
-_SHIPPING = Lock()
+_SESSION_LOCK = Lock()
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -53,7 +53,7 @@ def annotate(
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, present and future, without installing it."""
     context = spark.sparkContext
-    with _SHIPPING:
+    with _SESSION_LOCK:
         if not any(name.endswith(_ARCHIVE) for name in context.listFiles):
             folder = Folder(spark, scratch_folder(spark))
             folder.create_bytes(_ARCHIVE, _zipped_sources())
@@ -63,12 +63,14 @@ def ship_package(spark: SparkSession) -> None:
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark free each action's shuffle files as it ends, for steps that store their results."""
-    original = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    with _SESSION_LOCK:
+        was_off = spark.conf.get(_SHUFFLE_CLEANUP) == "false"
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, original)
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 @cache
