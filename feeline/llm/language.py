@@ -115,7 +115,7 @@ def train_language_model(
 
 
 def identify_language(
-    docs: DataFrame, model: LanguageModel, *, text_col: str = "text", min_score: float = 0.5
+    docs: DataFrame, model: LanguageModel, *, text_col: str = "text", min_score: float = 0.65
 ) -> DataFrame:
     """Add ``lang_pred``, its calibrated probability ``score``, and whether it is ``rejected``.
 
