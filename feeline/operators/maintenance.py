@@ -4,6 +4,7 @@ import json
 
 from pyspark.sql import DataFrame
 
+from feeline.frames import lacking_keys, project, union_all
 from feeline.functions.dates import month_of
 from feeline.operators.columns import PAIR, PAYMENT
 from feeline.operators.corrections import (
@@ -16,14 +17,33 @@ from feeline.operators.intervals import COARSE, join_covering
 from feeline.operators.price_book import PriceBook
 from feeline.operators.rating import rate_rows
 from feeline.operators.segments import coverage_segments, rule_ranges
-from feeline.sources.merge import upsert
+from feeline.sources.layouts import BY_PAYMENT_ID
+from feeline.sources.merge import rows_of_keys, upsert
 from feeline.sources.scratch import stage
 from feeline.sources.tables import NO_VALUE, Table
 
 
 def merge_payments(table: Table, load: DataFrame) -> None:
-    """Merge a load of payments into a table that has one row per ``payment_id``."""
-    upsert(table, load, ["payment_id"], latest_deliveries)
+    """Merge a load of payments into a table that has one row per ``payment_id``.
+
+    The table goes by time, and an amendment may concern any earlier payment. So an index by id,
+    kept in the table's folder, says in which partitions to look. It is written first and only
+    grows, so it can name too many but never too few.
+    """
+
+    def places(payments: DataFrame) -> DataFrame:
+        identified = payments.where("payment_id IS NOT NULL")
+        return project(identified, "payment_id", place=table.partitioning.label).distinct()
+
+    index = Table(load.sparkSession, f"{table.path}/index", BY_PAYMENT_ID)
+    if index.exists:
+        known = rows_of_keys(index, load.select("payment_id"))
+        within = {place for (place,) in known.select("place").distinct().collect()}
+        index.append(lacking_keys(places(load), known))
+    else:
+        within = None
+        index.replace(places(union_all([load, table.read()]) if table.exists else load))
+    upsert(table, load, ["payment_id"], latest_deliveries, within=within)
 
 
 def merge_edits(table: Table, edits: DataFrame, tag: str | None = None) -> None:

@@ -19,5 +19,6 @@ BY_RECEIVED_WEEK = Partitioning("received_week", f"trunc({utc_date('received_at'
 BY_RECEIVED_DAY = Partitioning("received_day", utc_date("received_at"))
 BY_MONTH = Partitioning("calendar_month", "month")
 BY_PAYMENT_YEAR = Partitioning("payment_year", "year(payment_date)")
+BY_PAYMENT_ID = by_key_bucket("payment_id")
 BY_RULE_ID = by_key_bucket("pricing_id")
 BY_PAIR = by_key_bucket("customer_id", "payment_method_id")

@@ -32,15 +32,19 @@ def upsert(
     keys: Sequence[str],
     resolve: Callable[[DataFrame], DataFrame],
     tag: str | None = None,
+    within: Collection[str] | None = None,
 ) -> None:
-    """Merge ``rows`` in. ``resolve`` reduces them and the stored rows of their keys to one each."""
+    """Merge ``rows`` in. ``resolve`` reduces them and the stored rows of their keys to one each.
+
+    For ``within``, see ``rows_of_keys``.
+    """
     if table.is_at(tag):
         return
     if not table.exists:
         table.replace(resolve(rows), tag)
         return
     loaded = rows.select(*keys)
-    touched = table.partitioning.of(rows_of_keys(table, loaded))
+    touched = table.partitioning.of(rows_of_keys(table, loaded, within))
     merged = resolve(union_all([rows_of_keys(table, loaded, touched), rows]))
     table.rewrite(touched, union_all([lacking_keys(table.read(touched), loaded), merged]), tag)
 

@@ -2,7 +2,8 @@
 
 import json
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -34,7 +35,9 @@ HISTORY = {
 }
 LATE_RULE = rule(99, "c8", "2024-08-02", None, "2", "0", recorded_at="2024-08-13T00:00")
 EDIT = HISTORY["custom_pricing"][2] | {"edit_id": 1, "op": "upsert", "fixed_rate": "2"}
+AMENDMENT = payment("p3", "c3", "2024-03-15", "5", received_at="2024-09-15T00:00")
 LOADS = {
+    corrections.upsert_payments: ("payments", AMENDMENT),
     corrections.apply_pricing_edits: ("pricing_edits", EDIT),
     corrections.rate_incremental: ("pricing_edits", EDIT),
     streams.stream_active_pricing: ("pricing_edits", EDIT),
@@ -51,7 +54,9 @@ LOADS = {
 @pytest.mark.parametrize("job", LOADS, ids=lambda job: job.__name__)
 def test_one_row_touches_only_its_own_partitions(spark, tmp_path, monkeypatch, job):
     input_dir, output_dir = write_inputs(tmp_path / "in", **HISTORY), tmp_path / "out"
-    job(spark, input_dir, str(output_dir))
+    options = {"since": datetime(2024, 9, 1)} if job is corrections.upsert_payments else {}
+    run = partial(job, spark, input_dir, str(output_dir), **options)
+    run()
     stored, reads, read = set(output_dir.glob("**/v*/*=*")), [], Table.read
 
     def noted_read(table, partitions=None):
@@ -61,7 +66,7 @@ def test_one_row_touches_only_its_own_partitions(spark, tmp_path, monkeypatch, j
     monkeypatch.setattr(Table, "read", noted_read)
     name, row = LOADS[job]
     add_file(tmp_path / "in", name, [row])
-    assert_matches_sql(job(spark, input_dir, str(output_dir)), STATEMENTS[job], input_dir)
+    assert_matches_sql(run(), STATEMENTS[job], input_dir)
 
     # The last read is that of the result.
     opened = {Path(folder) for folders in reads[:-1] for folder in folders}
@@ -69,9 +74,9 @@ def test_one_row_touches_only_its_own_partitions(spark, tmp_path, monkeypatch, j
     for folder in opened | (set(output_dir.glob("**/v*/*=*")) - stored):
         touched[folder.parents[1]].add(folder.name)
     assert len(stored) > 4
-    # An amended fee leaves the day of its first message for that of the new one.
-    own = 2 if job is streams.rate_feed_upserts else 1
-    assert {len(partitions) for partitions in touched.values()} == {own}
+    # An amended payment leaves the partition of its first arrival for that of the new one.
+    own = 2 if job in (corrections.upsert_payments, streams.rate_feed_upserts) else 1
+    assert max(map(len, touched.values())) == own
 
 
 def test_incremental_rating_does_nothing_without_new_input(spark, tmp_path):
