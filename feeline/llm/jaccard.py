@@ -4,7 +4,8 @@
 2. A lossless prefix filter puts the classes into neighbourhoods, such that any two that link share
    one. Most classes have too few shingles in common with anything, and get none.
 3. A neighbourhood is cut into blocks of bounded size, and blocks whose size ranges allow a link are
-   paired. So a huge group of near copies is spread over many tasks.
+   paired. Where it is crowded, the classes that lie close to a common centre are known to link
+   with each other. Such a clique is counted as a whole, and its blocks are not paired.
 4. For each pair of blocks, a task descends two signature trees together. It returns, for each
    class, only its number of links and the smallest id that they lead to.
 """
@@ -19,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from feeline.frames import extend, over, project, summarize
+from feeline.frames import BEFORE_THIS_ROW, extend, over, project, summarize
+from feeline.llm.arrays import offsets_of, row_sums
 from feeline.llm.columns import named, text_of
 from feeline.llm.components import connected_components
 from feeline.llm.runtime import MIN_HOT_DOCUMENTS, annotate, releasing_shuffles
@@ -29,6 +31,7 @@ from feeline.operators.skew import join_lookup, with_group_totals
 from feeline.sources.scratch import stage
 
 _LINKS = pa.schema({"digest": pa.binary(), "id": pa.int64(), "root": pa.int64(), "n": pa.int64()})
+_CLIQUES = pa.schema({"digest": pa.binary(), "clique": pa.int64()})
 # A class counts as at least this many shingles, which bounds the classes in a block too.
 _MIN_WEIGHT = 512
 # A probe is longer than the shortest lossless prefix by one in this many of the set's shingles.
@@ -42,7 +45,7 @@ def jaccard_join(
     text_col: str = "text",
     shingle_words: int = 5,
     threshold: float = 0.8,
-    block_shingles: int = 1 << 19,
+    block_shingles: int = 1 << 18,
 ) -> DataFrame:
     """Link the documents whose sets of shingles have a Jaccard similarity of ``threshold`` or more.
 
@@ -50,8 +53,8 @@ def jaccard_join(
     that links lead to, its own included; ``class_id``, the smallest id with the same set; and
     ``n_links``, the number of other rows that it links with. Shingles are those of
     ``shingle_sets``, compared by 64-bit hash. ``block_shingles`` bounds the memory of a task and
-    does not change the result. A group of near copies costs work in the square of its distinct
-    sets, as every link is counted, but exact copies cost nothing further.
+    does not change the result. Groups of exact or close copies cost work in proportion to their
+    size. As every link is counted, a group's looser members are compared with all of it.
 
     A null text or one without words links with nothing, and neither does a row without an id,
     whose component is null. A repeated row is one more copy. Different sets whose classes get the
@@ -59,7 +62,7 @@ def jaccard_join(
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("need 0 < threshold <= 1 and at least one word per shingle")
-    measure = _Measure(shingle_words, Fraction(threshold).limit_denominator(10**6))
+    measure = _Measure(shingle_words, Fraction(threshold).limit_denominator(10**6), block_shingles)
     texts = docs.select(named(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
     sketch = "digest binary, size long, n_needed long, probe array<long>"
     with releasing_shuffles(docs.sparkSession):
@@ -67,10 +70,12 @@ def jaccard_join(
         members = extend(sketches, digest="IF(id IS NULL, NULL, digest)").drop("probe")
         members = stage(_with_totals(members, "digest", class_id="min(id)", copies="count(*)"))
         classes = members.where("id = class_id").drop("class_id")
-        seats = _seats(_neighbourhoods(sketches, classes), measure.threshold, block_shingles)
-        visits = texts.join(_itineraries(seats, measure.threshold), "id")
-        cells = visits.selectExpr("*", "inline(cells)").drop("cells").groupBy("first", "second")
-        links = stage(cells.applyInArrow(lambda c: measure.link(c), from_arrow_schema(_LINKS)))
+        neighbours = stage(_neighbourhoods(sketches, classes))
+        candidates = stage(texts.join(neighbours, "id", "left_semi").distinct())
+        neighbours = stage(_with_cliques(neighbours, candidates, measure))
+        cells = _visits(neighbours, candidates, measure).groupBy("first", "second")
+        compared = cells.applyInArrow(lambda cell: measure.link(cell), from_arrow_schema(_LINKS))
+        links = stage(compared.unionByName(_clique_links(neighbours)))
         components = connected_components(links, "id", "root").toDF("id", "component_id")
         linked = summarize(links, ["digest"], n_others="sum(n)")
         outcomes = classes.join(components, "id").select("digest", "component_id").distinct()
@@ -100,10 +105,11 @@ def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", **options)
 
 @dataclass(frozen=True)
 class _Measure:
-    """The parts of the join that run inside a task."""
+    """The settings of the join, and the parts of it that run inside a task."""
 
     shingle_words: int
     threshold: Fraction
+    block_shingles: int
 
     def sketch(self, texts: pa.Array) -> list:
         """Each set's digest, size, and its probe: its smallest hashes.
@@ -121,16 +127,37 @@ class _Measure:
             rows.append((digest, size, self._margin(overlap), probe))
         return list(zip(*rows))
 
+    def clique(self, block: pa.Table) -> pa.Table:
+        """The classes close to the block's centre, the shingles that most of them hold.
+
+        Two sets have in common all of the centre that neither lacks, and their union is at most
+        the centre and what they add to it. So any two link if each uses up no more than half of
+        the threshold's slack. That also holds across the blocks that arrive at the same centre.
+        """
+        block, sets = self._classes(block)
+        sizes = np.array([len(shingles) for shingles in sets])
+        found = np.unique_all(np.concatenate(sets))
+        usual = 2 * found.counts > len(sets)
+        centre = found.values[usual]
+        held = row_sums(usual[found.inverse_indices].astype(np.int64), offsets_of(sizes))
+        above, below = self.threshold.as_integer_ratio()
+        distance = below * (len(centre) - held) + above * (sizes - held)
+        name = np.full(len(sets), int.from_bytes(set_digest(centre)[:8], signed=True))
+        members = pa.table([block["digest"], name], schema=_CLIQUES)
+        return members.filter(2 * distance <= (below - above) * len(centre))
+
     def link(self, cell: pa.Table) -> pa.Table:
         """Compare the classes of two blocks, or of one block among themselves."""
-        cell, sets = self._in_tree_order(cell)
+        cell, sets = self._classes(cell)
+        sides = cell["is_second"].to_numpy()
+        # Within a block, sets with the same smallest hash are alike, and should share nodes.
+        order = np.lexsort(([len(s) for s in sets], [s[0] for s in sets], sides))
+        cell, leaves = cell.take(order), Nodes.leaves([sets[row] for row in order])
         ids, copies = cell["id"].to_numpy(), cell["copies"].to_numpy()
-        n_first = np.count_nonzero(~cell["is_second"].to_numpy())
-        leaves = Nodes.leaves(sets)
-        left = leaves.part(slice(n_first))
-        right = leaves.part(slice(n_first, None)) if n_first < len(ids) else None
-        shift = n_first if right else 0
-        # Two classes may meet in several neighbourhoods. The link counts in the first of them.
+        left, right, shift = leaves, None, 0
+        if cell["first"][0].as_py() != cell["second"][0].as_py():
+            shift = np.count_nonzero(~sides)
+            left, right = leaves.part(slice(shift)), leaves.part(slice(shift, None))
         earlier = shared_bitmaps(cell["earlier"].to_numpy())
 
         counts, parents = np.zeros(len(ids), np.int64), np.arange(len(ids))
@@ -144,14 +171,12 @@ class _Measure:
         links = pa.table([cell["digest"], ids, roots[parents], counts], schema=_LINKS)
         return links.filter(counts > 0)
 
-    def _in_tree_order(self, cell: pa.Table) -> tuple[pa.Table, list[np.ndarray]]:
-        """One row and its set per class, by block and then such that like sets are neighbours."""
-        sets = shingle_sets(cell["text"].combine_chunks(), self.shingle_words)
-        digests, sides = cell["digest"].to_pylist(), cell["is_second"].to_pylist()
-        # Where an id is repeated, all of its texts were fetched.
-        rows = {key: row for row, key in enumerate(digests) if set_digest(sets[row]) == key}
-        order = sorted(rows.values(), key=lambda row: (sides[row], sets[row][0], len(sets[row])))
-        return cell.drop_columns("text").take(order), [sets[row] for row in order]
+    def _classes(self, rows: pa.Table) -> tuple[pa.Table, list[np.ndarray]]:
+        """One row and its set for each class. Of a repeated id, all texts were fetched."""
+        sets = shingle_sets(rows["text"].combine_chunks(), self.shingle_words)
+        digests = enumerate(rows["digest"].to_pylist())
+        chosen = list({key: row for row, key in digests if set_digest(sets[row]) == key}.values())
+        return rows.drop_columns("text").take(chosen), [sets[row] for row in chosen]
 
     def _margin(self, size: int) -> int:
         return min(size // _PROBE_MARGIN + 1, ceil(size * self.threshold))
@@ -166,8 +191,9 @@ def _neighbourhoods(sketches: DataFrame, classes: DataFrame) -> DataFrame:
     """
     probes = project(sketches.where("id IS NOT NULL"), "id", shingle="explode(probe)")
     counted = _with_totals(probes, "shingle", holders="count(*)", leader="min(id)")
+    shared = counted.where("holders > 1").join(classes.dropDuplicates(["id", "digest"]), "id")
     ranked = extend(
-        counted.where("holders > 1").join(classes.dropDuplicates(["id", "digest"]), "id"),
+        shared.where("holders > copies"),
         rank=f"row_number() {over(['id', 'digest'], 'holders DESC, shingle')}",
     )
     described = ["id", "digest", "size", "copies"]
@@ -178,42 +204,75 @@ def _neighbourhoods(sketches: DataFrame, classes: DataFrame) -> DataFrame:
     return merged.where("n_followers > 1").select(*described, "neighbourhood").distinct()
 
 
-def _seats(neighbours: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
-    """Add each class's ``block``: its neighbourhood, its band of sizes, and a part of that band.
+def _with_cliques(neighbours: DataFrame, texts: DataFrame, measure: _Measure) -> DataFrame:
+    """Add the one ``clique`` of each class, if any. They are sought where a block overflows."""
+    shelved = extend(neighbours, shelf=_shelf(measure, clique="0L"))
+    crowded = stage(summarize(shelved, ["shelf"], n_parts=_n_parts(measure)).where("n_parts > 1"))
+    blocks = _in_blocks(shelved, crowded).join(texts, "id").groupBy("block")
+    found = blocks.applyInArrow(lambda block: measure.clique(block), from_arrow_schema(_CLIQUES))
+    return neighbours.join(summarize(found, ["digest"], clique="min(clique)"), "digest", "left")
+
 
-    Bands are so wide that links stay within one or reach the next.
+def _clique_links(neighbours: DataFrame) -> DataFrame:
+    members = neighbours.where("clique IS NOT NULL").drop("neighbourhood").distinct()
+    counted = _with_totals(members, "clique", root="min(id)", total="sum(copies)")
+    return project(counted, "digest", "id", "root", n="total - copies")
+
+
+def _visits(neighbours: DataFrame, texts: DataFrame, measure: _Measure) -> DataFrame:
+    """A class with its text for each pair of blocks, ``first`` and ``second``, that compares it.
+
+    Two classes may meet more than once. Their link counts in their clique, or else in their first
+    common neighbourhood, so a visit lists the ``earlier`` ones of its class.
     """
-    band = f"floor(log({1.001 / threshold}D, size))"
-    banded = stage(extend(neighbours, shelf=f"struct(neighbourhood, {band} AS band)"))
-    weighed = _with_totals(banded, "shelf", weight=f"sum(greatest(size, {_MIN_WEIGHT}))")
-    part = f"pmod(xxhash64(digest), ceil(weight / {block_shingles}))"
-    seats = extend(weighed, block=f"struct(neighbourhood, shelf.band AS band, {part} AS part)")
-    return stage(seats.drop("shelf", "weight"))
-
-
-def _itineraries(seats: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``cells`` in which each class is compared: the pairs of blocks that may hold links."""
-    blocks = summarize(seats, ["block"], smallest="min(size)", largest="max(size)", n="count(*)")
-    reach = "explode(array(block.band, block.band + 1))"
-    firsts = project(blocks, "block.neighbourhood", "largest", "n", band=reach, first="block")
-    seconds = project(blocks, "block.neighbourhood", "block.band", "smallest", second="block")
-    in_range = f"largest * {threshold.denominator} >= smallest * {threshold.numerator}"
-    cells = firsts.join(seconds, ["neighbourhood", "band"]).where(
-        f"IF(first = second, n > 1, first < second AND {in_range})"
+    shelved = extend(neighbours, shelf=_shelf(measure, clique="clique"))
+    before = over(["id", "digest"], "neighbourhood", BEFORE_THIS_ROW)
+    seats = extend(
+        _in_blocks(shelved, stage(_partners(shelved, measure))),
+        earlier=f"concat(collect_list(neighbourhood) {before}, array_compact(array(clique)))",
     )
-    sides = project(cells, "first", "second", block="explode(array_distinct(array(first, second)))")
-    plans = summarize(
-        seats.join(sides, "block"),
-        ["id", "digest", "copies"],
-        own="collect_set(neighbourhood)",
-        cells="collect_list(struct(first, second, block != first AS is_second))",
+    parts = "transform(sequence(0L, p.n_parts - 1), part -> struct(p.shelf AS shelf, part AS part))"
+    others = f"explode(flatten(transform(partners, p -> {parts})))"
+    return project(
+        extend(seats.join(texts, "id"), other=others),
+        *("id", "digest", "copies", "text", "earlier"),
+        first="least(block, other)",
+        second="greatest(block, other)",
+        is_second="block > other",
     )
-    with_earlier = """
-        transform(cells, cell -> struct(
-            cell.first AS first, cell.second AS second, cell.is_second AS is_second,
-            filter(own, other -> other < cell.first.neighbourhood) AS earlier))
+
+
+def _partners(shelved: DataFrame, measure: _Measure) -> DataFrame:
+    """Per shelf: its ``n_parts``, and the shelves on which its classes may have unknown links."""
+    sizes = {"low": "min(size)", "high": "max(size)", "n": "count(*)"}
+    shelves = summarize(shelved, ["shelf"], **sizes, n_parts=_n_parts(measure))
+    reach = "explode(array(shelf.band - 1, shelf.band, shelf.band + 1))"
+    own = project(shelves, "*", "shelf.neighbourhood", band=reach)
+    others = project(shelves, "shelf.neighbourhood", "shelf.band", other="struct(*)")
+    above, below = measure.threshold.as_integer_ratio()
+    worthwhile = f"""
+        least(high, other.high) * {below} >= greatest(low, other.low) * {above}
+        AND coalesce(shelf.clique <> other.shelf.clique, true) AND (shelf <> other.shelf OR n > 1)
     """
-    return extend(plans, cells=with_earlier).drop("own")
+    pairs = own.join(others, ["neighbourhood", "band"]).where(worthwhile)
+    return summarize(pairs, ["shelf", "n_parts"], partners="collect_list(other)")
+
+
+def _in_blocks(shelved: DataFrame, shelves: DataFrame) -> DataFrame:
+    """The classes on ``shelves``, each with its shelf's columns and its own ``block``."""
+    placed = join_lookup(shelved, shelves, "shelf", "id", MIN_HOT_DOCUMENTS).where("n_parts > 0")
+    return extend(placed, block="struct(shelf, pmod(xxhash64(digest), n_parts) AS part)")
+
+
+def _shelf(measure: _Measure, clique: str) -> str:
+    """Groups the classes that are dealt over blocks together. No link skips a band of sizes."""
+    band = f"floor(log({1.001 / measure.threshold}D, size))"
+    return f"struct(neighbourhood, {band} AS band, {clique} AS clique)"
+
+
+def _n_parts(measure: _Measure) -> str:
+    """The number of blocks that the classes of a group need."""
+    return f"ceil(sum(greatest(size, {_MIN_WEIGHT})) / {measure.block_shingles})"
 
 
 def _with_totals(rows: DataFrame, key: str, **aggregates: str) -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from feeline.llm import jobs, signature_tree
+from feeline.llm import jaccard, jobs, signature_tree
 from feeline.llm.components import connected_components
 from feeline.llm.jaccard import drop_near_duplicates, jaccard_join
 from feeline.llm.jobs_sql import NEAR_DUPLICATE_GROUPS
@@ -66,6 +66,23 @@ def test_the_job_matches_its_plain_statement(spark, data_dir):
     assert_matches_sql(jobs.near_duplicate_groups(spark, folder), NEAR_DUPLICATE_GROUPS, folder)
 
 
+def test_a_crowd_of_close_copies_is_linked_without_pairing_its_blocks(spark, monkeypatch):
+    original = prose(1, 200)
+    texts = [edited(original, seed, 8 if seed < 5 else 1) for seed in range(400)]
+    n_visits, visits = [], jaccard._visits
+
+    def counted_visits(*arguments):
+        rows = visits(*arguments)
+        n_visits.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(jaccard, "_visits", counted_visits)
+    joined = jaccard_join(documents(spark, texts), threshold=0.7, block_shingles=10_000)
+    found = [(row["n_shingles"], row["component_id"], row["n_links"]) for row in in_order(joined)]
+    assert found == all_pairs(texts, 5, Fraction("0.7"))
+    assert n_visits[0] < 2 * len(texts)
+
+
 def test_the_trees_prune_most_pairs(monkeypatch):
     sets = [np.arange(100) + 1000 * (number // 2) + number % 2 for number in range(512)]
     compared, promising = [], signature_tree._promising
