@@ -1,7 +1,6 @@
 """One small, made-up platform whose reports were all worked out by hand."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
 from decimal import Decimal
 
 import pytest
