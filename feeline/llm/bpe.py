@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding, with all merges done on padded matrices.
 
-The distinct pre-tokens of a batch are bucketed by length. In every round, each row of a bucket's
+The distinct pre-tokens of a batch are bucketed by length. In every step, each row of a bucket's
 matrix merges its leftmost pair of lowest rank and closes the gap; finished rows drop out.
 """
 
@@ -164,4 +164,6 @@ def encode_and_verify(
         return [ids.value_lengths(), *digests, *([ids] if keep_ids else [])]
 
     schema = "n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return annotate(docs, round_trip, schema + ", ids array<int>" * keep_ids, text_of(text_col))
+    if keep_ids:
+        schema += ", ids array<int>"
+    return annotate(docs, round_trip, schema, text_of(text_col))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feeline.frames import summarize, union_all
 from feeline.llm.arrays import LOWER_ASCII, SPACE, continuations, merged_runs, separated_bytes
-from feeline.llm.columns import ALPHANUMERIC_WORD, let, named, text_of, words_of
+from feeline.llm.columns import ALPHANUMERIC_WORD, let, text_of, words_of
 from feeline.llm.runtime import MIN_HOT_DOCUMENTS, annotate
 from feeline.operators.skew import join_lookup
 from feeline.sources.scratch import stage

@@ -1,4 +1,8 @@
-"""The pre-tokens of byte-level BPE vocabularies, found with array operations."""
+"""The pre-tokens of byte-level BPE vocabularies, found with array operations.
+
+Letters and numbers are those of the ``regex`` package. A tokenizer library that knows an older
+Unicode may split differently around the characters added since.
+"""
 
 from functools import cache
 

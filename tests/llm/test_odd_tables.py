@@ -52,6 +52,7 @@ def test_every_row_has_a_result(outcomes, name):
 
 
 def test_invalid_utf8_and_awkward_column_names(spark):
+    # A made-up credential, token=abcdef, after a byte that is not UTF-8.
     docs = spark.sql("SELECT 1 AS doc_id, string(X'FF20746F6B656E3D616263646566') AS `a.``b`")
     (row,) = in_order(measure_texts(find_secrets(docs, text_col="a.`b"), "a.`b").drop("a.`b"))
     assert (row["n_words"], row["secrets"]) == (2, [{"kind": "assign", "start": 8, "end": 14}])
