@@ -1,8 +1,9 @@
 """An exact Jaccard self-join of documents on word shingles, and their connected components.
 
 1. Documents with equal sets form a class, for which its smallest id stands.
-2. A lossless prefix filter puts the classes into neighbourhoods, such that any two that link share
-   one. Most classes have too few shingles in common with anything, and get none.
+2. A probe, part of each set, shows that most classes have too few shingles in common with anything.
+   A lossless prefix filter on the whole sets puts the others into neighbourhoods, such that any two
+   that link share one.
 3. A neighbourhood is cut into blocks of bounded size, and blocks whose size ranges allow a link are
    paired. Where it is crowded, the classes that lie close to a common centre are known to link
    with each other. Such a clique is counted as a whole, and its blocks are not paired.
@@ -12,6 +13,7 @@
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -32,8 +34,8 @@ from feeline.sources.scratch import stage
 
 _LINKS = pa.schema({"digest": pa.binary(), "id": pa.int64(), "root": pa.int64(), "n": pa.int64()})
 _CLIQUES = pa.schema({"digest": pa.binary(), "clique": pa.int64()})
-# A class counts as at least this many shingles, which bounds the classes in a block too.
-_MIN_WEIGHT = 512
+# The shingles of some classes. A small one counts for more, so a block's rows are bounded too.
+_WEIGHT = "sum(greatest(size, 512))"
 # A probe is longer than the shortest lossless prefix by one in this many of the set's shingles.
 _PROBE_MARGIN = 8
 
@@ -64,14 +66,13 @@ def jaccard_join(
         raise ValueError("need 0 < threshold <= 1 and at least one word per shingle")
     measure = _Measure(shingle_words, Fraction(threshold).limit_denominator(10**6), block_shingles)
     texts = docs.select(named(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
-    sketch = "digest binary, size long, n_needed long, probe array<long>"
     with releasing_shuffles(docs.sparkSession):
-        sketches = stage(annotate(texts, measure.sketch, sketch, F.col("text")).drop("text"))
+        sketches = _sketched(texts, measure, whole=False)
         members = extend(sketches, digest="IF(id IS NULL, NULL, digest)").drop("probe")
         members = stage(_with_totals(members, "digest", class_id="min(id)", copies="count(*)"))
         classes = members.where("id = class_id").drop("class_id")
-        neighbours = stage(_neighbourhoods(sketches, classes))
-        candidates = stage(texts.join(neighbours, "id", "left_semi").distinct())
+        candidates = stage(texts.join(_candidates(sketches, classes), "id", "left_semi").distinct())
+        neighbours = stage(_neighbourhoods(_sketched(candidates, measure, whole=True), classes))
         neighbours = stage(_with_cliques(neighbours, candidates, measure))
         cells = _visits(neighbours, candidates, measure).groupBy("first", "second")
         compared = cells.applyInArrow(lambda cell: measure.link(cell), from_arrow_schema(_LINKS))
@@ -111,8 +112,13 @@ class _Measure:
     threshold: Fraction
     block_shingles: int
 
-    def sketch(self, texts: pa.Array) -> list:
-        """Each set's digest, size, and its probe: its smallest hashes.
+    @property
+    def n_parts(self) -> str:
+        """The aggregate that says how many blocks some classes need."""
+        return f"ceil({_WEIGHT} / {self.block_shingles})"
+
+    def sketch(self, texts: pa.Array, whole: bool) -> list:
+        """Each set's digest, size, and its probe: its smallest hashes, or the ``whole`` set.
 
         A partner lacks at most ``size - overlap`` of a set's shingles, so a probe that is longer
         by ``margin`` holds the first ``margin`` shingles that the two have in common. Their probes
@@ -122,9 +128,9 @@ class _Measure:
         for shingles in shingle_sets(texts, self.shingle_words):
             size = len(shingles)
             overlap = ceil(size * self.threshold)
-            probe = shingles[: size - overlap + self._margin(size)]
+            probe = shingles if whole else shingles[: size - overlap + self._margin(size)]
             digest = set_digest(shingles) if size else None
-            rows.append((digest, size, self._margin(overlap), probe))
+            rows.append((digest, size, overlap if whole else self._margin(overlap), probe))
         return list(zip(*rows))
 
     def clique(self, block: pa.Table) -> pa.Table:
@@ -182,18 +188,30 @@ class _Measure:
         return min(size // _PROBE_MARGIN + 1, ceil(size * self.threshold))
 
 
-def _neighbourhoods(sketches: DataFrame, classes: DataFrame) -> DataFrame:
+def _sketched(texts: DataFrame, measure: _Measure, whole: bool) -> DataFrame:
+    schema = "digest binary, size long, n_needed long, probe array<long>"
+    sketches = annotate(texts, partial(measure.sketch, whole=whole), schema, F.col("text"))
+    return stage(sketches.drop("text"))
+
+
+def _candidates(sketches: DataFrame, classes: DataFrame) -> DataFrame:
+    """The ``id`` of each class that shares ``n_needed`` probed shingles with any other classes."""
+    shared = _shared_shingles(sketches).join(classes, "id").where("holders > copies")
+    counted = summarize(shared, ["id", "n_needed"], n_shared="count(*)")
+    return counted.where("n_shared >= n_needed").select("id")
+
+
+def _neighbourhoods(sets: DataFrame, classes: DataFrame) -> DataFrame:
     """The classes that may have a link, once for each ``neighbourhood`` that they belong to.
 
-    Linked classes share ``n_needed`` probed shingles, so each can ignore one fewer than that, its
-    most widespread ones, and both still keep the rarest that they share. A kept shingle sends the
-    class to the first document that holds it, and all the shingles of a group of copies to few.
+    Linked sets share ``n_needed`` shingles, so each can ignore one fewer than that, its most
+    widespread ones, and both still keep the rarest that they share. Boilerplate thus brings no
+    documents together. A kept shingle sends the class to the first document that holds it, and all
+    the shingles of a group of copies to few.
     """
-    probes = project(sketches.where("id IS NOT NULL"), "id", shingle="explode(probe)")
-    counted = _with_totals(probes, "shingle", holders="count(*)", leader="min(id)")
-    shared = counted.where("holders > 1").join(classes.dropDuplicates(["id", "digest"]), "id")
+    owners = sets.drop("probe").join(classes.select("id", "digest", "copies"), ["id", "digest"])
     ranked = extend(
-        shared.where("holders > copies"),
+        _shared_shingles(sets, leader="min(id)").join(owners.distinct(), "id"),
         rank=f"row_number() {over(['id', 'digest'], 'holders DESC, shingle')}",
     )
     described = ["id", "digest", "size", "copies"]
@@ -204,10 +222,16 @@ def _neighbourhoods(sketches: DataFrame, classes: DataFrame) -> DataFrame:
     return merged.where("n_followers > 1").select(*described, "neighbourhood").distinct()
 
 
+def _shared_shingles(sketches: DataFrame, **aggregates: str) -> DataFrame:
+    """A row for each ``id`` and probed ``shingle`` that has several ``holders``."""
+    probes = project(sketches.where("id IS NOT NULL"), "id", shingle="explode(probe)")
+    return _with_totals(probes, "shingle", holders="count(*)", **aggregates).where("holders > 1")
+
+
 def _with_cliques(neighbours: DataFrame, texts: DataFrame, measure: _Measure) -> DataFrame:
     """Add the one ``clique`` of each class, if any. They are sought where a block overflows."""
     shelved = extend(neighbours, shelf=_shelf(measure, clique="0L"))
-    crowded = stage(summarize(shelved, ["shelf"], n_parts=_n_parts(measure)).where("n_parts > 1"))
+    crowded = stage(summarize(shelved, ["shelf"], n_parts=measure.n_parts).where("n_parts > 1"))
     blocks = _in_blocks(shelved, crowded).join(texts, "id").groupBy("block")
     found = blocks.applyInArrow(lambda block: measure.clique(block), from_arrow_schema(_CLIQUES))
     return neighbours.join(summarize(found, ["digest"], clique="min(clique)"), "digest", "left")
@@ -245,7 +269,7 @@ def _visits(neighbours: DataFrame, texts: DataFrame, measure: _Measure) -> DataF
 def _partners(shelved: DataFrame, measure: _Measure) -> DataFrame:
     """Per shelf: its ``n_parts``, and the shelves on which its classes may have unknown links."""
     sizes = {"low": "min(size)", "high": "max(size)", "n": "count(*)"}
-    shelves = summarize(shelved, ["shelf"], **sizes, n_parts=_n_parts(measure))
+    shelves = summarize(shelved, ["shelf"], **sizes, n_parts=measure.n_parts)
     reach = "explode(array(shelf.band - 1, shelf.band, shelf.band + 1))"
     own = project(shelves, "*", "shelf.neighbourhood", band=reach)
     others = project(shelves, "shelf.neighbourhood", "shelf.band", other="struct(*)")
@@ -270,11 +294,6 @@ def _shelf(measure: _Measure, clique: str) -> str:
     return f"struct(neighbourhood, {band} AS band, {clique} AS clique)"
 
 
-def _n_parts(measure: _Measure) -> str:
-    """The number of blocks that the classes of a group need."""
-    return f"ceil(sum(greatest(size, {_MIN_WEIGHT})) / {measure.block_shingles})"
-
-
 def _with_totals(rows: DataFrame, key: str, **aggregates: str) -> DataFrame:
     return with_group_totals(rows, key, aggregates, min_rows=MIN_HOT_DOCUMENTS)
 

@@ -66,9 +66,15 @@ def test_the_job_matches_its_plain_statement(spark, data_dir):
     assert_matches_sql(jobs.near_duplicate_groups(spark, folder), NEAR_DUPLICATE_GROUPS, folder)
 
 
-def test_a_crowd_of_close_copies_is_linked_without_pairing_its_blocks(spark, monkeypatch):
-    original = prose(1, 200)
-    texts = [edited(original, seed, 8 if seed < 5 else 1) for seed in range(400)]
+@pytest.mark.parametrize(
+    "texts",
+    [
+        [edited(prose(1, 200), seed, 8 if seed < 5 else 1) for seed in range(400)],
+        [f"{prose(1, 100)} {prose(seed, 70 if seed > 5 else 9, 'bb')}" for seed in range(400)],
+    ],
+    ids=["close copies", "shared passage"],
+)
+def test_a_crowd_is_resolved_without_pairing_its_blocks(spark, monkeypatch, texts):
     n_visits, visits = [], jaccard._visits
 
     def counted_visits(*arguments):
