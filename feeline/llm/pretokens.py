@@ -1,7 +1,7 @@
 """The pre-tokens of byte-level BPE vocabularies, found with array operations.
 
-Letters and numbers are those of the ``regex`` package. A tokenizer library that knows an older
-Unicode may split differently around the characters added since.
+What counts as a letter or a number is asked of the ``tokenizers`` library. Other regex engines know
+other versions of Unicode, and would give other ids around recently assigned characters.
 """
 
 from functools import cache
@@ -9,21 +9,18 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import regex
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
-from feeline.llm.arrays import (
-    SPACE,
-    Pieces,
-    decode_points,
-    flat_bytes,
-    unicode_class,
-    utf8_lengths,
-)
+from feeline.llm.arrays import CODE_POINTS, SPACE, Pieces, decode_points, flat_bytes, utf8_lengths
 
 # The split pattern that the public 50k byte-level vocabularies were built with.
 STANDARD_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _OTHER, _LETTER, _NUMBER, _BLANK = range(4)
+_CLASSES = {_LETTER: r"\p{L}", _NUMBER: r"\p{N}", _BLANK: r"\s"}
+_PLANES = 17
 
 
 def pretokenize(texts: pa.Array, pattern: str = STANDARD_SPLIT) -> Pieces:
@@ -74,5 +71,15 @@ def _kinds_of_bytes(data: np.ndarray) -> np.ndarray:
 
 @cache
 def _kinds_of_points() -> np.ndarray:
-    members = [unicode_class(pattern) for pattern in (r"\p{L}", r"\p{N}", r"\s")]
-    return np.select(members, [_LETTER, _NUMBER, _BLANK], _OTHER).astype(np.uint8)
+    kinds = np.full(CODE_POINTS, _OTHER, np.uint8)
+    encodable = np.r_[:0xD800, 0xE000:CODE_POINTS].astype("<u4")
+    for points in np.array_split(encodable, _PLANES):
+        classified = _members(points.tobytes().decode("utf-32-le"), "".join(_CLASSES.values()))
+        for kind, pattern in _CLASSES.items():
+            kinds[list(map(ord, _members(classified, pattern)))] = kind
+    return kinds
+
+
+def _members(characters: str, classes: str) -> str:
+    """Those of ``characters`` that belong to any of the regular expression's ``classes``."""
+    return Replace(Regex(f"[^{classes}]+"), "").normalize_str(characters)

@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable, Sequence
+from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
@@ -97,3 +98,12 @@ def in_order(rows: DataFrame, key: str = "doc_id") -> list[dict]:
 def sample_texts(data_dir: Path) -> list[str]:
     table = pq.read_table(data_dir / "sf0.001" / "documents.parquet").sort_by("doc_id")
     return table["text"].to_pylist()
+
+
+def every_character() -> list[str]:
+    """Texts in which each character of the first four planes stands before a contraction.
+
+    The contraction is a token only after a letter or a number, so the ids show a character's kind.
+    """
+    points = [*range(0xD800), *range(0xE000, 0x40000)]
+    return ["".join(f"{chr(point)}'s " for point in block) for block in batched(points, 4096)]

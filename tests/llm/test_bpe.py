@@ -18,6 +18,7 @@ from tests.llm.corpus import (
     ODD_TEXTS,
     document_table,
     documents,
+    every_character,
     in_order,
     sample_texts,
     write_tables,
@@ -55,6 +56,12 @@ def test_merges_agree_with_the_library(codec, library, texts):
     assert ids.to_pylist() == [library.encode_ordinary(text) for text in texts]
 
 
+def test_every_character_is_split_as_by_the_library(codec, library):
+    texts = every_character()
+    expected = pa.array(map(library.encode_ordinary, texts), pa.list_(pa.int32()))
+    assert codec.encode(pa.array(texts)).equals(expected)
+
+
 def test_the_leftmost_of_equal_pairs_merges_first_and_a_whole_token_stays_whole():
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"aa": 256, b"xyz": 257}
     ids = BytePairCodec(ranks).encode(pa.array(["aaa", "xyz", "xyzx"]))

@@ -14,6 +14,7 @@ from tests.llm.corpus import (
     ODD_TEXTS,
     document_table,
     documents,
+    every_character,
     in_order,
     prose,
     sample_texts,
@@ -42,6 +43,12 @@ def test_the_job_reads_back_the_ids_of_the_library(spark, tmp_path, data_dir):
         start += len(ids) + 1
 
 
+def test_every_character_is_split_as_by_the_library(encoder):
+    texts = every_character()
+    expected = pa.array(library_ids(texts), pa.list_(pa.int32()))
+    assert encoder.encode(pa.array(texts)).equals(expected)
+
+
 def test_other_kinds_of_tokenizer_encode_whole_texts():
     texts, vocabulary = [text for text in ODD_TEXTS if text], "word_bpe_49k.json"
     encoder = TokenEncoder.from_file(inputs.vocabulary_path(vocabulary))
