@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -20,3 +22,14 @@ def map_concurrently[A, B](
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def once[A](compute: Callable[[], A]) -> Callable[[], A]:
+    """Put off ``compute`` until its result is first needed. Other threads wait for that result."""
+    remembered, lock = cache(compute), Lock()
+
+    def result() -> A:
+        with lock:
+            return remembered()
+
+    return result

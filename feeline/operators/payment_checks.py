@@ -1,5 +1,7 @@
 """Quality checks on payments, and on how the rules fit them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from feeline.frames import extend, project, struct_of, summarize, union_all
@@ -8,7 +10,7 @@ from feeline.functions.money import FEE_TOTAL, fee, or_zero, total
 from feeline.operators.columns import FEES, PAIR, PAYMENT, RATES
 from feeline.operators.intervals import with_period_totals
 from feeline.operators.price_book import PriceBook, RuleSource
-from feeline.operators.rating import DAILY_FEE, daily_volumes
+from feeline.operators.rating import BEST_RULE, DAILY_FEE, daily_volumes, with_fees
 from feeline.operators.segments import can_apply, coverage_segments, rule_ranges
 from feeline.operators.skew import with_group_totals
 from feeline.sources.scratch import stage
@@ -17,6 +19,7 @@ from feeline.sources.scratch import stage
 _EXPECTED_MATCHES = 2
 _UNPRICED = "coalesce(total_matches, 0) = 0"
 _OVERMATCHED = f"total_matches > {_EXPECTED_MATCHES}"
+_NEGATIVE = " OR ".join(f"{name} < 0" for name in FEES)
 
 
 def irregular_matches(payments: DataFrame, book: PriceBook) -> DataFrame:
@@ -25,11 +28,35 @@ def irregular_matches(payments: DataFrame, book: PriceBook) -> DataFrame:
     This one pass over the payments feeds both ``unpriced`` and ``overmatched``. The counts are
     null for rows without an id, which never get a rule.
     """
+    return _pooled_by_id(payments, book, book.count_matches).where(f"{_UNPRICED} OR {_OVERMATCHED}")
+
+
+def rate_and_count(payments: DataFrame, book: PriceBook) -> DataFrame:
+    """Every row with the fees of ``rate_by_id`` and the counts of ``irregular_matches``.
+
+    The payments are scanned and shuffled no more often than for either alone. Only unpriced rows
+    keep their customer, method and date, so the result is hardly larger than the fees.
+    """
+    pooled = _pooled_by_id(payments, book, book.attach_and_count, best=BEST_RULE)
+    reported = {name: f"IF({_UNPRICED}, {name}, NULL)" for name in (*PAIR, "payment_date")}
+    rates = {name: f"best.{name}" for name in RATES}
+    return with_fees(extend(pooled, **reported, **rates)).drop("best", *RATES)
+
+
+def suspicious(counted: DataFrame) -> DataFrame:
+    """The rows of ``rate_and_count`` that are unpriced or overmatched, or have a negative fee."""
+    return counted.where(f"{_UNPRICED} OR {_OVERMATCHED} OR {_NEGATIVE}")
+
+
+def _pooled_by_id(
+    payments: DataFrame, book: PriceBook, match: Callable[[DataFrame], DataFrame], **further: str
+) -> DataFrame:
+    """Add up the counts that ``match`` gives the rows of each id, beside ``further`` aggregates."""
     counts = [f"{source.name}_cnt" for source in book.sources]
     sums = {f"pooled_{name}": f"sum({name})" for name in counts}
-    rows = with_group_totals(payments.selectExpr(*PAYMENT), "payment_id", sums, book.count_matches)
-    pooled = project(rows, *PAYMENT, **dict(zip(counts, sums, strict=True)))
-    return extend(pooled, total_matches=" + ".join(counts)).where(f"{_UNPRICED} OR {_OVERMATCHED}")
+    rows = with_group_totals(payments.selectExpr(*PAYMENT), "payment_id", sums | further, match)
+    pooled = project(rows, *PAYMENT, *further, **dict(zip(counts, sums, strict=True)))
+    return extend(pooled, total_matches=" + ".join(counts))
 
 
 def unpriced(irregular: DataFrame) -> DataFrame:
@@ -39,12 +66,12 @@ def unpriced(irregular: DataFrame) -> DataFrame:
 
 def overmatched(irregular: DataFrame) -> DataFrame:
     """Payments with more than two candidate rules before ranking."""
-    return irregular.where(_OVERMATCHED).drop(*PAIR, "payment_date", "total_volume")
+    return irregular.where(_OVERMATCHED).drop(*PAIR, "payment_date", "total_volume", *FEES)
 
 
 def negative_fees(rated: DataFrame) -> DataFrame:
     """Rated payments with any of the three fees below 0."""
-    return rated.where(" OR ".join(f"{name} < 0" for name in FEES))
+    return rated.where(_NEGATIVE)
 
 
 def repeated_ids(payments: DataFrame) -> DataFrame:

@@ -22,7 +22,13 @@ from feeline.frames import (
 from feeline.functions.dates import date_literal
 from feeline.operators.columns import METHOD, PAIR, RATES
 from feeline.operators.intervals import COARSE, FINE, Wheel, join_covering
-from feeline.operators.segments import coverage_segments, rule_ranges, winning_segments
+from feeline.operators.segments import (
+    SEGMENT,
+    coverage_segments,
+    overlay,
+    rule_ranges,
+    winning_segments,
+)
 from feeline.operators.sizes import broadcast_if_small, is_small
 from feeline.operators.skew import hot_key_filter, join_spread
 from feeline.sources.scratch import stage
@@ -74,6 +80,12 @@ class RuleSource:
             return self.stored_segments
         return winning_segments(self.rules, self.keys, terms)
 
+    def counted_segments(self) -> DataFrame:
+        """``segments``, cut again wherever ``n_rules``, the number of rules in force, changes."""
+        layers = {"won": self.segments(), "covered": coverage_segments(self.rules, self.keys)}
+        pieces = overlay(layers, self.keys).where("won IS NOT NULL")
+        return pieces.selectExpr(*self.keys, *SEGMENT, "won.*", "covered.n_rules")
+
     def winners_on(self, as_of: date, terms: Sequence[str] = RATES) -> DataFrame:
         """Each key's winning rule on one date, as a range."""
         day = date_literal(as_of)
@@ -186,13 +198,25 @@ class PriceBook:
 
     def count_matches(self, rows: DataFrame, day: str = "payment_date") -> DataFrame:
         """Add ``<source>_cnt``: how many rules of each source are in force for the row."""
-        joined, counts = rows, {}
+        joined = rows
         for source in self.sources:
             joined = source.join(joined, day, coverage_segments(source.rules, source.keys), "left")
-            counts[f"{source.name}_cnt"] = f"coalesce({source.prefix}n_rules, 0)"
-        return project(joined, *columns_except(rows, counts), **counts)
+        return project(joined, *columns_except(rows, self._counts), **self._counts)
 
-    def _choose(self, rows: DataFrame, joined: DataFrame, terms: Sequence[str]) -> DataFrame:
+    def attach_and_count(self, rows: DataFrame, day: str = "payment_date") -> DataFrame:
+        """The columns of both ``attach`` and ``count_matches``, from one join per source."""
+        joined = rows
+        for source in self.sources:
+            joined = source.join(joined, day, source.counted_segments(), "left")
+        return self._choose(rows, joined, RATES, **self._counts)
+
+    @property
+    def _counts(self) -> dict[str, str]:
+        return {f"{s.name}_cnt": f"coalesce({s.prefix}n_rules, 0)" for s in self.sources}
+
+    def _choose(
+        self, rows: DataFrame, joined: DataFrame, terms: Sequence[str], **further: str
+    ) -> DataFrame:
         """Reduce each source's candidate, joined under its prefix, to the first that exists."""
 
         def first(value: Callable[[RuleSource], object], otherwise: str = "NULL") -> str:
@@ -205,6 +229,7 @@ class PriceBook:
         chosen = {
             "priority_id": first(lambda source: self.sources.index(source) + 1),
             "priority_name": first(lambda source: f"'{source.label}'", "'none'"),
+            **further,
         }
         for name in (*PRECEDENCE, *terms):
             chosen[name] = first(lambda source, name=name: f"{source.prefix}{name}")

@@ -14,6 +14,9 @@ from feeline.operators.skew import with_group_totals
 
 # Across sources, the rule that is greatest by these expressions wins.
 _RANK = ("-priority_id", *PRECEDENCE)
+# The aggregate that picks the best of the rules attached to some rows, as a struct with its rates.
+BEST_RULE = f"max(IF(priority_id IS NULL, NULL, {struct_of(*_RANK, *RATES)}))"
+RATED_PAYMENT = ("payment_id", "total_volume", *FEES)
 _MATCHED_PAYMENT = (
     "payment_id",
     "customer_id",
@@ -65,12 +68,11 @@ def rate_by_id(payments: DataFrame, book: PriceBook) -> DataFrame:
     A row without an id gets no rule. Where ids are present and unique, ``rate_rows`` gives the
     same fees without the shuffle by id.
     """
-    rule = f"IF(priority_id IS NULL, NULL, {struct_of(*_RANK, *RATES)})"
     shared = with_group_totals(
-        payments.selectExpr(*PAYMENT), "payment_id", {"best": f"max({rule})"}, book.attach
+        payments.selectExpr(*PAYMENT), "payment_id", {"best": BEST_RULE}, book.attach
     )
     rated = with_fees(shared.selectExpr("payment_id", "total_volume", "best.*"))
-    return rated.selectExpr("payment_id", "total_volume", *FEES)
+    return rated.selectExpr(*RATED_PAYMENT)
 
 
 def rate_in_zone(

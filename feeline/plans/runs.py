@@ -1,18 +1,17 @@
 """Jobs that store many tables in one go: loading, the quality suites and the full run."""
 
 from collections.abc import Callable, Collection, Mapping
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feeline.concurrency import map_concurrently
+from feeline.concurrency import map_concurrently, once
 from feeline.frames import project, union_all
 from feeline.functions.money import FEE_TOTAL, total
 from feeline.operators import payment_checks, rule_checks
 from feeline.operators.changes import change_events
 from feeline.operators.columns import METHOD, PAIR
 from feeline.operators.price_book import PriceBook
-from feeline.operators.rating import rate_by_id
+from feeline.operators.rating import RATED_PAYMENT
 from feeline.sources.inputs import fingerprint, read_input, read_inputs, read_unaltered
 from feeline.sources.layouts import BY_PAYMENT_MONTH
 from feeline.sources.schemas import CUSTOM_PRICING, DEFAULT_PRICING, PAYMENTS, InputTable
@@ -60,9 +59,9 @@ def rating_quality_suite(
     folder = output_folder(spark, output_dir)
     payments, custom, default = read_inputs(spark, input_dir, *_CORE_INPUTS)
     chains = [
+        _payment_checks(payments, PriceBook.standard(custom, default)),
         *_timeline_checks(custom, only=_CHECKS_OF_BOTH_SUITES),
-        *_rating_checks(payments, custom, default),
-        _fee_check(lambda: rate_by_id(payments, PriceBook.standard(custom, default))),
+        *_price_list_checks(custom, default),
     ]
     return publish(_verdicts(_store(spark, folder, chains)), folder, "rating_quality_suite")
 
@@ -87,8 +86,8 @@ def qc_summary(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     folder = output_folder(spark, output_dir)
     payments, custom, default = read_inputs(spark, input_dir, *_CORE_INPUTS)
     chains = [
-        *_rating_checks(payments, custom, default),
-        _fee_check(lambda: rate_by_id(payments, PriceBook.standard(custom, default))),
+        _payment_checks(payments, PriceBook.standard(custom, default)),
+        *_price_list_checks(custom, default),
         *_timeline_checks(custom),
     ]
     return publish(_verdicts(_store(spark, folder, chains)), folder, "qc_summary")
@@ -99,16 +98,20 @@ def full_pricing_run(
 ) -> DataFrame:
     """Store the fees, the change events and the findings of all checks; safe to restart.
 
-    An output that was finished from the very same input files is not built again.
+    One pass over the payments yields both their fees and their findings. An output that was
+    finished from the very same input files is not built again.
     """
     folder = output_folder(spark, output_dir)
     payments, custom, default = read_inputs(spark, input_dir, *_CORE_INPUTS)
+    book = PriceBook.standard(custom, default)
+    counted = once(lambda: stage(payment_checks.rate_and_count(payments, book)))
     chains = [
         {
-            "rate_payments": lambda: rate_by_id(payments, PriceBook.standard(custom, default)),
+            "rate_payments": lambda: counted().select(*RATED_PAYMENT),
             **_fee_check(lambda: Table(spark, f"{folder}/rate_payments").read()),
         },
-        *_rating_checks(payments, custom, default),
+        _match_checks(counted),
+        *_price_list_checks(custom, default),
         {"detect_pricing_changes": lambda: change_events(custom).drop("pricing_id")},
         *_timeline_checks(custom),
     ]
@@ -138,15 +141,9 @@ def _timeline_checks(custom: DataFrame, only: Collection[str] | None = None) ->
     return [{name: check} for name, check in checks.items() if only is None or name in only]
 
 
-def _rating_checks(payments: DataFrame, custom: DataFrame, default: DataFrame) -> list[Chain]:
-    book = PriceBook.standard(custom, default)
-    rules = rule_checks.all_rules(book)
-    irregular = cache(lambda: stage(payment_checks.irregular_matches(payments, book)))
+def _price_list_checks(custom: DataFrame, default: DataFrame) -> list[Chain]:
+    rules = rule_checks.all_rules(PriceBook.standard(custom, default))
     return [
-        {
-            "qc_unpriced_payments": lambda: payment_checks.unpriced(irregular()),
-            "qc_multiple_matches": lambda: payment_checks.overmatched(irregular()),
-        },
         {"qc_default_overlaps": lambda: rule_checks.touching_ranges(default, METHOD)},
         {"qc_default_duplicate_starts": lambda: rule_checks.duplicate_starts(default, METHOD)},
         {"qc_default_gaps": lambda: rule_checks.breaks_after_previous(default, METHOD)},
@@ -155,6 +152,21 @@ def _rating_checks(payments: DataFrame, custom: DataFrame, default: DataFrame) -
     ]
 
 
+def _payment_checks(payments: DataFrame, book: PriceBook) -> Chain:
+    """The three checks on payments, from one pass that stores only the rows they report."""
+    found = once(
+        lambda: stage(payment_checks.suspicious(payment_checks.rate_and_count(payments, book)))
+    )
+    return {**_match_checks(found), **_fee_check(lambda: found().select(*RATED_PAYMENT))}
+
+
+def _match_checks(counted: Callable[[], DataFrame]) -> Chain:
+    return {
+        "qc_unpriced_payments": lambda: payment_checks.unpriced(counted()),
+        "qc_multiple_matches": lambda: payment_checks.overmatched(counted()),
+    }
+
+
 def _fee_check(fees: Callable[[], DataFrame]) -> Chain:
     return {"qc_negative_fees": lambda: payment_checks.negative_fees(fees())}
 

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from feeline.operators.columns import METHOD, PAIR
-from feeline.operators.rating import rate_rows
+from feeline.operators.payment_checks import rate_and_count
+from feeline.operators.rating import RATED_PAYMENT, rate_rows
 from feeline.operators.skew import HOT_KEY_ROWS_SETTING
 from feeline.operators.terms import with_partner
 from feeline.plans import changes, finance, price_tables, quality, rating
@@ -71,6 +72,17 @@ def test_large_rules_cost_one_shuffle_of_payments(spark, input_dir, set_option,
     assert len(re.findall(r"Exchange hashpartitioning\(customer_id.*_slot", plan)) == 1
 
 
+def test_fees_and_match_counts_share_one_pass_over_payments(spark, input_dir, set_option, capsys):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "60000")
+    [book] = read_book(spark, input_dir)
+    counted = rate_and_count(read_input(spark, input_dir, PAYMENTS), book)
+    plan = plan_of(counted, capsys)
+    assert len(scans_of(plan, "payments")) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\((customer|payment).*_slot", plan)) == 1
+    assert plan.count("Exchange hashpartitioning(payment_id") == 1
+    assert_matches_sql(counted.select(*RATED_PAYMENT), STATEMENTS[rating.rate_payments], input_dir)
+
+
 @pytest.mark.parametrize("staged", [False, True])
 def test_a_small_batch_filters_large_rules_first(spark, data_dir, set_option, capsys, staged):
     set_option("spark.sql.autoBroadcastJoinThreshold", "200k")
