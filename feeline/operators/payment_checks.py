@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from feeline.frames import extend, project, struct_of, summarize, union_all
+from feeline.frames import BEFORE_THIS_ROW, extend, over, project, struct_of, summarize, union_all
 from feeline.functions.dates import RULE_END
 from feeline.functions.money import FEE_TOTAL, fee, or_zero, total
 from feeline.operators.columns import FEES, PAIR, PAYMENT, RATES
@@ -119,8 +119,9 @@ def ambiguous_matches(payments: DataFrame, book: PriceBook) -> DataFrame:
 def _finalists(won: DataFrame, source: RuleSource) -> DataFrame:
     """Per key and payment date: how many rules tie, and the ``offers`` that bound their fees.
 
-    A fee is linear in the variable rate, so the lowest and highest one for each distinct fixed
-    rate stand for any number of rules.
+    A fee is linear in both rates. So the lowest and highest variable rate stand for all rules with
+    one fixed rate, and such an offer is needless if cheaper offers and dearer ones both span its
+    variable rates. Of rates that are unrelated, that leaves about the logarithm of their number.
     """
     day = [*source.keys, "payment_date"]
     ranges = rule_ranges(source.rules, source.keys, "starts_at", *RATES)
@@ -132,9 +133,10 @@ def _finalists(won: DataFrame, source: RuleSource) -> DataFrame:
         low=f"min({or_zero('variable_rate')})",
         high=f"max({or_zero('variable_rate')})",
     )
-    return summarize(
-        offers, day, n_finalists="sum(n)", offers="collect_list(struct(fixed, low, high))"
-    )
+    sides = (over(day, order, BEFORE_THIS_ROW) for order in ("fixed", "fixed DESC"))
+    spanned = " AND ".join(f"min(low) {side} <= low AND max(high) {side} >= high" for side in sides)
+    bounding = extend(offers, offer=f"IF({spanned}, NULL, struct(fixed, low, high))")
+    return summarize(bounding, day, n_finalists="sum(n)", offers="collect_list(offer)")
 
 
 def coverage_gaps(payments: DataFrame, book: PriceBook) -> DataFrame:
