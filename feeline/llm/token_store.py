@@ -7,12 +7,13 @@ a Bloom filter on the document id let a reader skip all but a thousand rows to f
 import json
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
-from struct import pack
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 from tokenizers.models import Model
@@ -29,13 +30,14 @@ _STORED = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 _ROW_OVERHEAD_BYTES = 32
 # The finest row index that ORC allows.
 _ROWS_PER_INDEX_ENTRY = 1000
-_REMEMBERED_PRETOKENS = 600_000
-_REMEMBERED_BYTES = 32
+_REMEMBERED_BYTES = 64 << 20
 
 # Byte-level vocabularies spell the printable Latin-1 bytes as themselves, and the other bytes, in
 # order, as the characters from U+0100 on.
 _UNPRINTABLE = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
-_BYTE_SPELLING = {byte: 0x100 + number for number, byte in enumerate(_UNPRINTABLE)}
+_BYTE_SPELLING = np.array(
+    [0x100 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)], "<u2"
+)
 
 
 class TokenEncoder:
@@ -57,10 +59,8 @@ class TokenEncoder:
         if not self._by_pretoken:
             encoded = self._tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)
             return pa.array([encoding.ids for encoding in encoded], pa.list_(pa.int32()))
-        pieces, known = pretokenize(texts), self._packed_ids
-        packed = [known[piece] for piece in pieces.distinct.to_numpy(zero_copy_only=False)]
-        data, offsets = flat_bytes(pa.array(packed, pa.large_binary()))
-        return pieces.concatenated(as_lists(data.view(np.int32), offsets // 4))
+        pieces = pretokenize(texts)
+        return pieces.concatenated(self._pretoken_ids.of(pieces.distinct))
 
     def __reduce__(self) -> tuple:
         return type(self), (self._definition,)
@@ -74,24 +74,43 @@ class TokenEncoder:
         return tokenizer
 
     @cached_property
-    def _packed_ids(self) -> "_PackedIds":
-        return _PackedIds(self._tokenizer.model)
+    def _pretoken_ids(self) -> "_PretokenIds":
+        return _PretokenIds(self._tokenizer.model)
 
 
-class _PackedIds(dict):
-    """Maps a pre-token to its ids as bytes. It remembers a bounded number of short ones."""
+class _PretokenIds:
+    """Asks the model only about pre-tokens that it has not seen, remembering the rest in Arrow.
+
+    When they outgrow their bound, only the latest batch's stay, which include the frequent ones.
+    """
 
     def __init__(self, model: Model):
         self._model = model
-
-    def __missing__(self, piece: bytes) -> bytes:
-        tokens = self._model.tokenize(piece.decode("latin-1").translate(_BYTE_SPELLING))
-        packed = pack(f"{len(tokens)}i", *[token.id for token in tokens])
-        if len(self) >= _REMEMBERED_PRETOKENS:
-            self.clear()
-        if len(piece) <= _REMEMBERED_BYTES:
-            self[piece] = packed
-        return packed
+        self._pieces = pa.array([], pa.large_binary())
+        self._ids = pa.array([], pa.list_(pa.int32()))
+
+    def of(self, distinct: pa.LargeBinaryArray) -> pa.ListArray:
+        asked = pc.index_in(self._pieces, distinct)
+        places = np.full(len(distinct), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._pieces) + np.arange(len(new))
+        unseen = distinct.take(new)
+        pieces = pa.concat_arrays([self._pieces, unseen])
+        ids = pa.concat_arrays([self._ids, self._tokenize(unseen)])
+        found = ids.take(places)
+        fits = pieces.nbytes + ids.nbytes <= _REMEMBERED_BYTES
+        self._pieces, self._ids = (pieces, ids) if fits else (distinct, found)
+        return found
+
+    def _tokenize(self, pieces: pa.LargeBinaryArray) -> pa.ListArray:
+        data, offsets = flat_bytes(pieces)
+        spelt = _BYTE_SPELLING.take(data).tobytes().decode("utf-16-le")
+        ids, ends = [], [0]
+        for start, end in pairwise(offsets.tolist()):
+            ids += [token.id for token in self._model.tokenize(spelt[start:end])]
+            ends.append(len(ids))
+        return as_lists(pa.array(ids, pa.int32()), np.array(ends))
 
 
 def write_token_store(

@@ -8,7 +8,7 @@ import pytest
 from pyarrow import orc
 from tokenizers import Tokenizer
 
-from feeline.llm import inputs, jobs
+from feeline.llm import inputs, jobs, token_store
 from feeline.llm.token_store import TokenEncoder, read_token_store, write_token_store
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -49,6 +49,14 @@ def test_every_character_is_split_as_by_the_library(encoder):
     assert encoder.encode(pa.array(texts)).equals(expected)
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 5000, 1 << 20])
+def test_forgetting_pretokens_changes_no_id(monkeypatch, remembered_bytes):
+    monkeypatch.setattr(token_store, "_REMEMBERED_BYTES", remembered_bytes)
+    encoder = TokenEncoder.from_file(inputs.vocabulary_path(inputs.STORE_VOCABULARY))
+    texts = ["", *(prose(seed % 7, 80) for seed in range(20)), "", "word", "word"]
+    assert [encoder.encode(pa.array([text]))[0].as_py() for text in texts] == library_ids(texts)
+
+
 def test_other_kinds_of_tokenizer_encode_whole_texts():
     texts, vocabulary = [text for text in ODD_TEXTS if text], "word_bpe_49k.json"
     encoder = TokenEncoder.from_file(inputs.vocabulary_path(vocabulary))
