@@ -112,11 +112,13 @@ def measure_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting hashes finds the few windows that may recur; sorting those by content settles it."""
+    """Hashes find the few windows that may recur; sorting those by content settles it.
 
-    def hash_and_start(start: Column) -> Column:
-        content = F.hash(F.slice(words, start, _WINDOW_WORDS)).cast("long")
-        return F.shiftleft(content, 32) + start
+    In most texts no two windows have the same hash, and nothing needs sorting.
+    """
+
+    def hash_and_start(hashed: Column, at: Column) -> Column:
+        return hashed.bitwiseAND(-(2**32)) + at + 1
 
     def content_and_start(packed: Column) -> Column:
         start = packed.bitwiseAND(2**31 - 1).cast("int")
@@ -129,11 +131,35 @@ def _repeated_words(words: Column) -> Column:
         )
         return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
 
-    hashed = F.transform(F.sequence(F.lit(1), F.size(words) - _WINDOW_WORDS + 1), hash_and_start)
-    suspects = _recurring(hashed, lambda packed: F.shiftright(packed, 32))
-    repeats = _recurring(F.transform(suspects, content_and_start), lambda entry: entry["content"])
-    count = let(F.sort_array(repeats["start"]), covered)
-    return F.when(F.size(words) > _WINDOW_WORDS, count).otherwise(0)
+    def count(windows: Column) -> Column:
+        packed = F.transform(windows, hash_and_start)
+        suspects = _recurring(packed, lambda entry: F.shiftright(entry, 32))
+        spelt = F.transform(suspects, content_and_start)
+        starts = F.sort_array(_recurring(spelt, lambda entry: entry["content"])["start"])
+        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
+        return F.when(all_differ, 0).otherwise(let(starts, covered))
+
+    word_hashes = F.transform(words, lambda word: F.xxhash64(word))
+    hashes = let(word_hashes, lambda each: _window_hashes(each, _WINDOW_WORDS))
+    whole = F.slice(hashes, 1, F.size(words) - _WINDOW_WORDS + 1)
+    return F.when(F.size(words) > _WINDOW_WORDS, let(whole, count)).otherwise(0)
+
+
+def _window_hashes(hashes: Column, size: int) -> Column:
+    """At each position, a hash of the ``size`` next ``hashes``; null where fewer are left."""
+
+    def joined(heads: Column, head_size: int, tails: Column) -> Column:
+        return F.zip_with(
+            heads,
+            F.slice(tails, head_size + 1, F.size(tails)),
+            lambda head, tail: F.shiftleft(head, size - head_size).bitwiseXOR(tail),
+        )
+
+    if size == 1:
+        return hashes
+    if size % 2:
+        return joined(_window_hashes(hashes, size - 1), size - 1, hashes)
+    return let(_window_hashes(hashes, size // 2), lambda halves: joined(halves, size // 2, halves))
 
 
 def _recurring(entries: Column, key: Callable[[Column], Column]) -> Column:

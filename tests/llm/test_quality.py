@@ -7,7 +7,7 @@ import pytest
 from feeline.frames import summarize
 from feeline.llm import inputs, jobs
 from feeline.llm.jobs_sql import TEXT_MEASURES
-from feeline.llm.quality import assess_quality, host_failure_rates
+from feeline.llm.quality import assess_quality, host_failure_rates, measure_texts
 from tests.compare import assert_matches_sql
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -30,6 +30,14 @@ def test_measures_match_their_plain_statement(spark, tmp_path, data_dir):
     assert verdicts.where("kept AND base_failed").isEmpty()
 
 
+def test_windows_whose_hashes_collide_are_no_repeats(spark):
+    # Among this many windows, some ten pairs agree in 32 bits of their hashes.
+    unique = " ".join(f"w{number}" for number in range(300_000))
+    texts = [unique, f"{unique} w7 w8 w9 w10 w11", "a b c d e e d c b a"]
+    rows = in_order(measure_texts(documents(spark, texts)).drop("text"))
+    assert [row["n_repeat_words"] for row in rows] == [0, 10, 0]
+
+
 def test_a_large_bad_host_is_blocked_and_a_small_one_is_spared(spark, as_if_large):
     records = {"https://WWW.Spam.example:80/p": (40, 10), "tiny.example": (2, 1), None: (5, 1)}
     records |= {f"good{number}.example/page": (number % 3, 20) for number in range(60)}
