@@ -35,6 +35,8 @@ MIN_HOT_KEY_ROWS = 500_000
 _PROBE_HITS = 100
 # The most rows that are broadcast to serve hot keys.
 _MAX_SENT_ROWS = 500_000
+# Salts fall into partitions at random, so it takes several each to load them evenly.
+_SALTS_PER_PARTITION = 8
 _BLOCKS_PER_DAY = 1024
 _COPIES_PER_CHUNK = 10_000
 
@@ -89,7 +91,8 @@ def join_spread(
     The rows that meet ``hot``, a predicate from ``hot_key_filter``, get their few matches by
     broadcast. They then pass through the shuffle spread by their input partition and by
     ``spread_by``, so even exact copies are split, and ``rows`` is scanned only once. If the hot
-    keys have too many matches for that, the join is left to Spark's adaptive skew handling.
+    keys have too many matches for that, their rows are dealt over several salts and the matches
+    copied to each.
     """
 
     def join(left: DataFrame, right: DataFrame, equal: Sequence[str], kind: str) -> DataFrame:
@@ -97,14 +100,20 @@ def join_spread(
         renamed = right.toDF(*(f"{prefix}{name}" for name in right.columns))
         return left.join(renamed, F.expr(" AND ".join(tests)), kind)
 
-    if not hot or source_rows(sent := stage(others.where(hot))) > _MAX_SENT_ROWS:
+    if not hot:
         return join(rows, others, keys, how)
+    sent, spread = stage(others.where(hot)), f"hash({spread_by}, spark_partition_id())"
+    if source_rows(sent) > _MAX_SENT_ROWS:
+        salts = _affordable_salts(rows, sent)
+        salted = extend(rows, _spread=f"IF({hot}, pmod({spread}, {salts}), 0)")
+        copies = extend(others, _spread=f"explode(sequence(0, IF({hot}, {salts - 1}, 0)))")
+        return join(salted, copies, [*keys, "_spread"], how).drop("_spread", f"{prefix}_spread")
     kept, added = columns_except(rows, []), [f"{prefix}{name}" for name in others.columns]
     served = project(
         join(rows, F.broadcast(sent), keys, "left"),
         *kept,
         _sent=struct_of(*added),
-        _spread=f"IF({hot}, hash({spread_by}, spark_partition_id()), 0)",
+        _spread=f"IF({hot}, {spread}, 0)",
     )
     joined = project(
         join(served, extend(others, _spread=f"IF({hot}, NULL, 0)"), [*keys, "_spread"], "left"),
@@ -114,6 +123,12 @@ def join_spread(
     return joined if how == "left" else joined.where(f"{prefix}{keys[0]} IS NOT NULL")
 
 
+def _affordable_salts(rows: DataFrame, copied: DataFrame) -> int:
+    """Enough to fill all partitions, or fewer if the copies would outnumber ``rows``."""
+    wanted = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(_SALTS_PER_PARTITION, min(wanted, source_rows(rows) // source_rows(copied)))
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

@@ -106,6 +106,19 @@ def test_a_lookup_spreads_the_rows_of_a_hot_key(spark, rows):
     )
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_hot_key_with_too_many_matches_to_broadcast_is_salted(spark, rows, monkeypatch, how):
+    monkeypatch.setattr(skew, "_MAX_SENT_ROWS", 1)
+    others = spark.range(400).selectExpr("IF(id < 4, 'hot', string(id)) AS key", "id % 9 AS low")
+    hot = skew.hot_key_filter(rows, ["key"])
+    joined = skew.join_spread(rows, others, ["key"], "to_", hot, ["amount > to_low"], how, "id")
+    matching = F.expr("key = to_key AND amount > to_low")
+    plain = rows.join(others.toDF("to_key", "to_low"), matching, how)
+    placed = joined.withColumn("task", F.spark_partition_id()).toArrow()
+    assert_same_table(placed.drop_columns("task"), plain.toArrow())
+    assert placed.to_pandas().query("key == 'hot'").task.value_counts(normalize=True).max() < 0.7
+
+
 def test_a_well_compressed_flood_is_split_under_default_settings(spark, tmp_path):
     path = str(tmp_path / "flood")
     copies = 2 * skew.MIN_HOT_KEY_ROWS
