@@ -87,13 +87,14 @@ def winning_segments(
 
 def _in_groups(ranges: str) -> str:
     """Consecutive ``members`` of an array of ranges, each group with the range that spans them."""
-    firsts = f"sequence(1, greatest(size({ranges}), 1), {_GROUP_SIZE})"
-    return f"""
+    firsts = f"sequence(1, size({ranges}), {_GROUP_SIZE})"
+    groups = f"""
         transform(transform({firsts}, at -> slice({ranges}, at, {_GROUP_SIZE})), members -> struct(
             array_min(members.valid_from) AS valid_from,
             array_max(members.valid_to) AS valid_to,
             members AS members))
     """
+    return f"IF(size({ranges}) = 0, array(), {groups})"
 
 
 def _succession() -> str:
