@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from feeline.frames import summarize, union_all
 from feeline.llm.arrays import LOWER_ASCII, SPACE, continuations, merged_runs, separated_bytes
 from feeline.llm.columns import ALPHANUMERIC_WORD, let, text_of, words_of
+from feeline.llm.phrase_filter import PhraseFilter
 from feeline.llm.runtime import MIN_HOT_DOCUMENTS, annotate
 from feeline.operators.skew import join_lookup
 from feeline.sources.scratch import stage
@@ -53,7 +54,9 @@ def find_contamination(
     one item id are one item, and a null item id reads as ''. Columns of these names are replaced.
 
     An automaton takes about 4 KB per window in each Python worker. A benchmark of more than
-    ``windows_per_pass`` windows is dealt over several passes, with the same result.
+    ``windows_per_pass`` windows is dealt over several passes, with the same result. All but the
+    last read only the texts that a Bloom filter of their windows cannot rule out, so a text
+    without a hit is usually scanned just twice, however many passes there are.
     """
     windows = stage(_windows(benchmark, item_id_col, item_text_cols, window_words))
     n_passes = max(1, -(-windows.count() // windows_per_pass))
@@ -95,9 +98,10 @@ def _scan_after(
 ) -> DataFrame:
     """Store what the earlier passes find in each distinct text, and hand it to the last pass."""
     rows = docs.select(F.struct("*"), text, F.sha2(text, 256)).toDF("doc", "text", "key")
+    suspects = _suspects(earlier, rows.select("key", "text"))
     hits = union_all(
         stage(found.where("n_hit > 0").select("key", "item_ids", "passages").distinct())
-        for found in (_scan(windows, rows, F.col("text")) for windows in earlier)
+        for found in (_scan(windows, suspects, F.col("text")) for windows in earlier)
     )
     merged = summarize(
         hits,
@@ -112,6 +116,18 @@ def _scan_after(
     return found.select(*kept, *added)
 
 
+def _suspects(passes: Sequence[DataFrame], rows: DataFrame) -> DataFrame:
+    """Store the rows whose ``text`` may hold a window of any of the passes."""
+    phrases = PhraseFilter(union_all(passes).count(), _NORMAL)
+    for windows in passes:
+        phrases.add(windows.select("words").toArrow()["words"].combine_chunks())
+    shared = rows.sparkSession.sparkContext.broadcast(phrases)
+    sifted = annotate(
+        rows, lambda texts: [shared.value.may_occur_in(texts)], "suspect boolean", F.col("text")
+    )
+    return stage(sifted.where("suspect").drop("suspect"))
+
+
 class _Scanner:
     """Travels as a list of windows; each worker builds the automaton once."""
 

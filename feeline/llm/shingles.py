@@ -19,14 +19,12 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     Words are separated by ASCII white space, with A-Z in lower case. A text of fewer words is
     one shingle, and a text without words has none.
     """
-    words, offsets = _word_hashes(texts)
+    words, offsets = word_hashes(texts, _NORMAL)
     # Zeros after each text keep shingles from reaching into the next, and fill up short texts.
     padded = np.insert(words, np.repeat(offsets[1:], size - 1), 0)
     hashes = np.zeros(len(padded) - size + 1, np.uint64)
     for shift in range(size):
-        hashes += padded[shift : shift + len(hashes)]
-        hashes *= _MULTIPLIER
-        hashes ^= hashes >> 32
+        hashes = extended(hashes, padded[shift : shift + len(hashes)])
 
     sets = []
     for row, (first, end) in enumerate(pairwise(offsets.tolist())):
@@ -40,9 +38,18 @@ def set_digest(shingles: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(shingles)
 
 
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def extended(hashes: np.ndarray, words: np.ndarray | int) -> np.ndarray:
+    """The hashes of some runs of words once each has grown by one word."""
+    grown = hashes + words
+    grown *= _MULTIPLIER
+    grown ^= grown >> 32
+    return grown
+
+
+def word_hashes(texts: pa.Array, normal: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's hash and where each text's words begin, with bytes mapped by ``normal``."""
     content, borders = separated_bytes(texts, b" ")
-    data = np.frombuffer(content.translate(_NORMAL), np.uint8)
+    data = np.frombuffer(content.translate(normal), np.uint8)
     opens = np.append(False, (data[1:] != SPACE) & (data[:-1] == SPACE))
     # Each piece is a word and the spaces after it, except the first, which is only spaces.
     pieces = Pieces.cut(data, np.array([0, len(data)]), opens)
