@@ -6,6 +6,7 @@ folder that the environment variable TOKENIZER_DIR names.
 """
 
 import zlib
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from feeline.llm.license_templates import CORE_MENTIONS, DEFAULT_TEMPLATES
 from feeline.llm.licenses import find_licenses
 from feeline.llm.quality import BASE_RULES, assess_quality
 from feeline.llm.runtime import annotate
-from feeline.llm.secret_scan import GENERIC_RULES, find_secrets
+from feeline.llm.secret_scan import FORMAT_RULES, GENERIC_RULES, find_secrets
 from feeline.llm.token_store import TokenEncoder, read_token_store, write_token_store
 from feeline.llm.unigram import UnigramModel, count_tokens
 from feeline.llm.warc import read_warc, write_warc
@@ -55,9 +56,11 @@ def secret_findings(spark: SparkSession, input_dir: str) -> DataFrame:
     """List where every document holds credentials, without revealing them.
 
     ``spans`` has all findings as kind:start:end. The counts and ``base_sha256``, a digest of such
-    a list, cover the generic rules.
+    a list, cover the generic rules. Their spans are whole matches, so that of an assignment runs
+    from the name to the end of the value.
     """
-    kinds = [rule.kind for rule in GENERIC_RULES]
+    generic = [replace(rule, whole_match=True) for rule in GENERIC_RULES]
+    kinds = [rule.kind for rule in generic]
 
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
@@ -66,7 +69,7 @@ def secret_findings(spark: SparkSession, input_dir: str) -> DataFrame:
         return f"filter(secrets, s -> s.kind IN ({', '.join(map(repr, names))}))"
 
     return project(
-        find_secrets(read_table(spark, input_dir)),
+        find_secrets(read_table(spark, input_dir), [*generic, *FORMAT_RULES]),
         "doc_id",
         **{f"n_{kind}": f"bigint(size({of_kinds(kind)}))" for kind in kinds},
         base_sha256=f"sha2({listed(of_kinds(*kinds))}, 256)",

@@ -27,13 +27,15 @@ class SecretRule:
     """A ``secret`` that directly follows a ``context``, both regular expressions over UTF-8 bytes.
 
     A rule's matches are leftmost, longest and do not overlap. One whose secret has fewer than
-    ``min_bytes`` is not reported, but still uses up its text.
+    ``min_bytes`` is not reported, but still uses up its text. The reported span is that of the
+    secret, or with ``whole_match`` that of the context and the secret together.
     """
 
     kind: str
     secret: str
     min_bytes: int = 1
     context: str = ""
+    whole_match: bool = False
 
 
 # Values assigned to telling names, cloud access key ids and long hexadecimal strings.
@@ -68,9 +70,10 @@ def find_secrets(
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each secret in the whole text.
 
-    A span covers the secret without its context, in code points, the end excluded. Spans are
-    ordered by start, then by the order of the rules; those of different rules may overlap. Every
-    row is kept, a null or empty text has none, and an existing column of that name is replaced.
+    A span covers the secret, and its context only if the rule asks for the ``whole_match``, in code
+    points, the end excluded. Spans are ordered by start, then by the order of the rules; those of
+    different rules may overlap. Every row is kept, a null or empty text has none, and an existing
+    column of that name is replaced.
     """
     scanner = docs.sparkSession.sparkContext.broadcast(_compile(tuple(rules)))
     return annotate(docs, lambda texts: [scanner.value.scan(texts)], _SECRETS, text_of(text_col))
@@ -112,9 +115,8 @@ class _Scanner:
         places, matching = len(data) - 1 - from_end[::-1], matching[::-1]
         found = sorted(
             (start, number, end)
-            for number, rule in enumerate(self._rules)
+            for number in range(len(self._rules))
             for start, end in self._spans(number, content, places[matching >> number & 1 == 1])
-            if end - start >= rule.min_bytes
         )
         starts, numbers, ends = np.array(found, np.int64).reshape(-1, 3).T
         origins = borders[np.searchsorted(borders, starts) - 1] + 1
@@ -127,14 +129,16 @@ class _Scanner:
         return as_lists(spans, np.searchsorted(starts, borders))
 
     def _spans(self, number: int, content: bytes, places: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The secrets of one rule, given all the ``places`` at which a match of it can begin."""
-        context, secret = self._parts[number]
+        """The spans of one rule, given all the ``places`` at which a match of it can begin."""
+        rule, (context, secret) = self._rules[number], self._parts[number]
         at = 0
         while at < len(places):
-            for start in reversed(list(context.match_ends(content, int(places[at])))):
+            place = int(places[at])
+            for start in reversed(list(context.match_ends(content, place))):
                 if end := max(secret.match_ends(content, start), default=0):
                     break
-            yield start, end
+            if end - start >= rule.min_bytes:
+                yield place if rule.whole_match else start, end
             at = bisect_left(places, end, at + 1)
 
 

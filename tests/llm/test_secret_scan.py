@@ -28,7 +28,7 @@ FRAGMENTS = (
 
 def by_regex(text, rules=DEFAULT_RULES):
     found = sorted(
-        (match.start("value"), number, match.end("value"))
+        (match.start(0 if rule.kind == "assign" else "value"), number, match.end("value"))
         for number, rule in enumerate(rules)
         for match in re.finditer(f"{rule.context}(?P<value>{rule.secret})", text or "", re.ASCII)
         if len(match["value"]) >= rule.min_bytes
@@ -57,6 +57,20 @@ def test_the_job_agrees_with_a_regex_engine(spark, tmp_path, data_dir):
     assert kinds == {rule.kind for rule in DEFAULT_RULES}
 
 
+def test_the_job_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    spans = {
+        "é token = " + "f" * 24: "assign:2:34,hex:10:34",
+        '{"API_KEY": "abcdef"}': "assign:2:19",
+        "password = abcde": "",
+    }
+    folder = write_tables(tmp_path, documents=document_table([*spans, "Bearer " + "Z" * 20]))
+    *rows, bearer = in_order(jobs.secret_findings(spark, folder))
+    for row, expected in zip(rows, spans.values(), strict=True):
+        assert (row["spans"], row["n_assign"]) == (expected, expected.count("assign"))
+        assert row["base_sha256"] == hashlib.sha256(expected.encode()).hexdigest()
+    assert bearer["spans"] == "bearer:7:27"
+
+
 def test_cases_worked_by_hand(spark):
     texts = ["é token = " + "f" * 24, "token=token = abcdefgh", "AKIA" + "A" * 15, "f" * 23, "f"]
     both = [{"kind": kind, "start": 10, "end": 34} for kind in ("assign", "hex")]
