@@ -4,6 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Results are the same without any of these; they only affect speed and memory.
 RECOMMENDED_SETTINGS = {
     # Split an oversized join partition even where that costs a later step another shuffle.
@@ -19,9 +22,7 @@ RECOMMENDED_SETTINGS = {
     # Unlike INT96, this type has min/max statistics for readers to skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Keep the state of streams off the heap, and checkpoint only what each batch changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE_SETTING: ROCKSDB_STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

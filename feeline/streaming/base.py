@@ -1,17 +1,28 @@
 """What the streaming jobs share: a folder, a checkpoint and a way to run."""
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feeline.frames import empty_frame
+from feeline.session import ROCKSDB_STATE_STORE, STATE_STORE_SETTING
 from feeline.sources.scratch import cached
 from feeline.sources.tables import Partitioning, Table
 
 # Each micro-batch adds a folder to the partitions that it appends to. This many are merged.
 FOLDERS_PER_COMPACTION = 64
 
+# State on the executors' disks, with one fixed allowance of memory for all its partitions.
+_STATE_ON_DISK = {
+    STATE_STORE_SETTING: ROCKSDB_STATE_STORE,
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Counting the keys, which only feeds a metric, costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_START_LOCK = Lock()
+
 
 def earliest(rows: DataFrame, instant: str) -> str | None:
     """The least value of a timestamp column, as a constant by which a scan can skip files."""
@@ -42,11 +53,11 @@ class MicroBatchJob(ABC):
 
     def start(self, interval: str) -> StreamingQuery:
         """Run until stopped, looking for new input every ``interval``, such as '1 minute'."""
-        return self._writer().trigger(processingTime=interval).start()
+        return self._launch(self._writer().trigger(processingTime=interval))
 
     def drain(self) -> DataFrame:
         """Process all input that has arrived, stop, and return the ``result``."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        self._launch(self._writer().trigger(availableNow=True)).awaitTermination()
         if not all(table.exists for table in self._tables):
             # No input has arrived yet; an empty batch creates the tables.
             self.process(self._no_rows(), None)
@@ -71,6 +82,9 @@ class MicroBatchJob(ABC):
         writer = self.stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.outputMode("update").foreachBatch(self._apply)
 
+    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        return writer.start()
+
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         self.process(batch, f"batch-{batch_id}")
         for table in self._tables:
@@ -78,7 +92,26 @@ class MicroBatchJob(ABC):
 
 
 class StatefulJob(MicroBatchJob):
-    """A job whose stream aggregates. ``process`` gets the updated groups, cached."""
+    """A job whose stream aggregates. ``process`` gets the updated groups, cached.
+
+    The state grows with the input, and Spark's default store holds all of it on the heap. So the
+    stream runs on RocksDB unless the session names a store. A checkpoint keeps its first store.
+    """
+
+    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        conf = self.spark.conf
+        # A stream copies the settings as it starts, so the session needs them only until then.
+        with _START_LOCK:
+            if conf.get(STATE_STORE_SETTING, None):
+                return writer.start()
+            missing = [name for name in _STATE_ON_DISK if conf.get(name, None) is None]
+            try:
+                for name in missing:
+                    conf.set(name, _STATE_ON_DISK[name])
+                return writer.start()
+            finally:
+                for name in missing:
+                    conf.unset(name)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         # Such a stream's own session has adaptive execution off, and skew handling with it, so the

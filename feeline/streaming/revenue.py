@@ -1,7 +1,7 @@
 """Live revenue figures and billing control.
 
 Both jobs must be right however late a row comes, so they use no watermark and their state grows
-with the payments. Run them on the RocksDB state store, as ``session.build_session`` does.
+with the payments. ``StatefulJob`` keeps it on disk.
 """
 
 from pyspark.sql import DataFrame

@@ -8,6 +8,7 @@ import pytest
 
 from feeline import PriceBook, Table
 from feeline.plans import streams
+from feeline.session import ROCKSDB_STATE_STORE, STATE_STORE_SETTING
 from feeline.sources.inputs import read_inputs, stream_input
 from feeline.sources.schemas import CUSTOM_PRICING, DEFAULT_PRICING, PAYMENTS
 from feeline.streaming.revenue import DailyRevenue
@@ -96,6 +97,21 @@ def test_input_in_shuffled_parts_with_a_stop_inside_a_batch(spark, tmp_path, mon
     assert_matches_sql(job(spark, input_dir, output_dir), STATEMENTS[job], input_dir)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [streams.stream_daily_revenue, streams.stream_unbilled_payments, streams.rate_feed_upserts],
+)
+def test_state_stays_off_the_heap_in_a_plain_session(spark, hostile_dir, tmp_path, set_option, job):
+    # Setting the option first has it restored after the test.
+    set_option(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+    spark.conf.unset(STATE_STORE_SETTING)
+    before = spark.conf.getAll
+    assert_matches_sql(job(spark, hostile_dir, str(tmp_path)), STATEMENTS[job], hostile_dir)
+    [offsets] = tmp_path.glob("*/checkpoint/offsets/0")
+    assert ROCKSDB_STATE_STORE in offsets.read_text()
+    assert spark.conf.getAll == before
+
+
 def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
     (tmp_path / "payment_feed.parquet").mkdir()
     output_dir = str(tmp_path / "out")
