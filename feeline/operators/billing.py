@@ -16,11 +16,19 @@ from feeline.functions.money import (
 )
 from feeline.operators.columns import PAYMENT
 from feeline.operators.corrections import latest_deliveries
+from feeline.operators.skew import condensed, split_repeated
+from feeline.sources.tables import Partitioning
 
 
-def invoice_candidates(payments: DataFrame) -> DataFrame:
-    """The last delivery of each payment, and all rows without an id."""
-    return latest_deliveries(payments).unionByName(payments.where("payment_id IS NULL"))
+def invoice_candidates(payments: DataFrame, layout: Partitioning | None = None) -> DataFrame:
+    """The last delivery of each payment, and all rows without an id.
+
+    Only payments that may have been delivered twice are shuffled. If ``payments`` are clustered by
+    a ``layout``, so is the result.
+    """
+    single, repeated = split_repeated(payments, "payment_id")
+    latest = latest_deliveries(repeated)
+    return single.unionByName(layout.cluster(latest) if layout else latest)
 
 
 def invoice_lines(candidates: DataFrame) -> DataFrame:
@@ -73,18 +81,35 @@ def invoices(lines: DataFrame) -> DataFrame:
     )
 
 
-def ledger(rated: DataFrame) -> DataFrame:
+def ledger(rated: DataFrame, stored: bool = False) -> DataFrame:
     """Charges and credits per customer and day, with the month-to-date and running balance.
 
     The balances run over daily totals, so even the largest customer has few rows to add up.
+
+    If ``rated`` is ``stored``, it is cheap to seek the largest customers and add up their days
+    first. One shuffle by customer then serves both the daily totals and the balances.
     """
-    daily = summarize(
+
+    def by_day(entries: DataFrame) -> DataFrame:
+        return summarize(
+            entries,
+            ["customer_id", "payment_date"],
+            n_payments=total("n_payments", "BIGINT"),
+            charges=total("charges"),
+            credits=total("credits"),
+        )
+
+    entries = project(
         rated.where(all_present("customer_id", "payment_date", "total_volume")),
-        ["customer_id", "payment_date"],
-        n_payments="count(*)",
-        charges=total("greatest(total_fee, 0)"),
-        credits=total("greatest(-total_fee, 0)"),
+        "customer_id",
+        "payment_date",
+        n_payments="1L",
+        charges="greatest(total_fee, 0)",
+        credits="greatest(-total_fee, 0)",
     )
+    if stored:
+        entries = condensed(entries, ["customer_id"], by_day).repartition("customer_id")
+    daily = by_day(entries)
 
     def running(*keys: str) -> str:
         return f"sum(charges - credits) {over(keys, 'payment_date', UP_TO_THIS_ROW)}"

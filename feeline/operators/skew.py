@@ -39,6 +39,8 @@ _MAX_SENT_ROWS = 500_000
 _SALTS_PER_PARTITION = 8
 _BLOCKS_PER_DAY = 1024
 _COPIES_PER_CHUNK = 10_000
+# The filter of repeated keys has at most this many rows of 64 bits, however large the table is.
+_FILTER_WORDS = 2**18
 
 _log = logging.getLogger(__name__)
 
@@ -162,6 +164,34 @@ def condensed(
     return rows.where(f"NOT {hot}").unionByName(condense(rows.where(hot))) if hot else rows
 
 
+def split_repeated(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is null or surely unique, and those whose key may be repeated.
+
+    Only hashes of the keys are shuffled. The repeated ones go into a Bloom filter of bounded size,
+    which is broadcast. The fuller it is, the more unique keys end up in the second part; a repeated
+    key never ends up in the first. ``rows`` is read once for the filter and once for each part.
+    """
+
+    def word(digest: str) -> str:
+        return f"pmod(shiftright({digest}, 18), {_FILTER_WORDS})"
+
+    def bits(digest: str) -> str:
+        places = (f"int(shiftright({digest}, {shift}) & 63)" for shift in (0, 6, 12))
+        return f"({' | '.join(f'shiftleft(1L, {place})' for place in places)})"
+
+    own, present = f"xxhash64({key})", f"{key} IS NOT NULL"
+    counts = summarize(rows.where(present), [f"{own} AS digest"], n_rows="count(*)")
+    words = summarize(
+        counts.where("n_rows > 1"),
+        [f"{word('digest')} AS _word"],
+        _bits=f"bit_or({bits('digest')})",
+    )
+    marked = rows.join(F.broadcast(stage(words)), F.expr(f"_word = {word(own)}"), "left")
+    suspect = f"({present} AND (coalesce(_bits, 0) & {bits(own)}) = {bits(own)})"
+    kept = columns_except(rows, [])
+    return marked.where(f"NOT {suspect}").selectExpr(*kept), marked.where(suspect).selectExpr(*kept)
+
+
 def with_group_totals(
     rows: DataFrame,
     key: str,

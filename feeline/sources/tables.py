@@ -33,6 +33,8 @@ NO_VALUE = "none"
 
 _COMMITS = "commits"
 _MERGED = "-merged"
+# A task that meets fewer partitions than this keeps a file open for each instead of sorting.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "12"}
 
 _log = logging.getLogger(__name__)
 
@@ -56,6 +58,13 @@ class Partitioning:
         """The partitions that ``rows`` fall into."""
         return {row[0] for row in rows.selectExpr(self.label).distinct().collect()}
 
+    def labelled(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{self.label} AS {self.name}")
+
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Shuffle ``rows`` such that a small partition lies in one task, a large one in many."""
+        return self.labelled(rows).hint("rebalance", self.name).drop(self.name)
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -71,6 +80,9 @@ class Table:
 
     A write may carry a ``tag`` that names the work it completes, such as a micro-batch. Writing
     under the tag of the latest commit does nothing, which makes retries harmless.
+
+    Rows are shuffled by partition as they are written, unless they are ``clustered`` already:
+    each task holds few partitions. That only affects the cost and the number of files.
     """
 
     def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
@@ -105,16 +117,22 @@ class Table:
             raise FileNotFoundError(f"no table has been committed at {self.path}")
         return self._read(self._holding(partitions))
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> None:
-        self.rewrite(self.partitions, rows, tag)
+    def replace(self, rows: DataFrame, tag: str | None = None, clustered: bool = False) -> None:
+        self.rewrite(self.partitions, rows, tag, clustered)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         self.rewrite((), rows, tag)
 
-    def rewrite(self, partitions: Collection[str], rows: DataFrame, tag: str | None = None) -> None:
+    def rewrite(
+        self,
+        partitions: Collection[str],
+        rows: DataFrame,
+        tag: str | None = None,
+        clustered: bool = False,
+    ) -> None:
         """Drop ``partitions`` and add ``rows`` in one commit. Other files stay as they are."""
         if not self.is_at(tag):
-            self._commit(self._holding(partitions), rows, tag)
+            self._commit(self._holding(partitions), rows, tag, clustered=clustered)
 
     def compact(self, min_folders: int = 2) -> None:
         """Merge the folders of each partition that has gained ``min_folders`` through writes.
@@ -170,9 +188,16 @@ class Table:
             return empty_frame(self._spark, schema)
         return self._spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
-    def _commit(self, dropped: list[str], rows: DataFrame, tag: str | None, mark: str = "") -> None:
+    def _commit(
+        self,
+        dropped: list[str],
+        rows: DataFrame,
+        tag: str | None,
+        mark: str = "",
+        clustered: bool = False,
+    ) -> None:
         version = self._head.version + 1
-        added = self._write(rows, f"v{version}-{uuid4().hex[:8]}{mark}")
+        added = self._write(rows, f"v{version}-{uuid4().hex[:8]}{mark}", clustered)
         folders = self._head.partition_by_folder | added
         for folder in dropped:
             del folders[folder]
@@ -181,31 +206,47 @@ class Table:
         self._head = commit
         _log.info("%s: v%d drops %d folders, adds %d", self.path, version, len(dropped), len(added))
 
-    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+    def _write(self, rows: DataFrame, folder: str, clustered: bool) -> dict[str, str]:
         path = f"{self.path}/{folder}"
         if self.partitioning is None:
             rows.write.parquet(path)
             return {folder: "all"}
         name = self.partitioning.name
-        labelled = rows.selectExpr("*", f"{self.partitioning.label} AS {name}")
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        labelled.hint("rebalance", name).write.partitionBy(name).parquet(path)
+        labelled = self.partitioning.labelled(rows)
+        if clustered:
+            arranged = _under_settings(labelled, _WITHOUT_SORTING)
+        else:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            arranged = labelled.hint("rebalance", name)
+        arranged.write.partitionBy(name).parquet(path)
         return {
             f"{folder}/{entry}": entry.removeprefix(f"{name}=")
             for entry in self._folder.names_in(folder)
         }
 
 
+def _under_settings(rows: DataFrame, settings: dict[str, str]) -> DataFrame:
+    """``rows`` in a copy of their session, so that ``settings`` reach no other thread's query."""
+    own = rows.sparkSession.newSession()
+    for name, value in (rows.sparkSession.conf.getAll | settings).items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    return empty_frame(own, rows.schema).union(rows)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """``output_dir``, or else a new folder for this run inside the shared folder."""
     return output_dir or f"{shared_folder(spark)}/feeline-run-{uuid4().hex}"
 
 
 def publish(
-    rows: DataFrame, output_dir: str | None, name: str, partitioning: Partitioning | None = None
+    rows: DataFrame,
+    output_dir: str | None,
+    name: str,
+    partitioning: Partitioning | None = None,
+    clustered: bool = False,
 ) -> DataFrame:
     """Replace the table ``name`` in the output folder with ``rows`` and return it as stored."""
     spark = rows.sparkSession
     table = Table(spark, f"{output_folder(spark, output_dir)}/{name}", partitioning)
-    table.replace(rows)
+    table.replace(rows, clustered=clustered)
     return table.read()
