rate_stream_live_rules: read each micro-batch twice, not seven times

Symptom: Every step that prepared the rating read all files of the micro-batch again, and the join to the custom rules ran three times.
Evidence: 2.5 million payments on 3 executors of 2 cores took 7 passes over the batch; two of them were searches for hot keys that ran the whole join to look at its keys.
Fix: One pass keeps the new rules and the payments' lookup keys for all preparing steps; the rated rows are kept with 10 columns instead of 16, and the payments that need a second look are picked out once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1203 -> 1189 s, shuffle 3.82 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 21.77 -> 12.42 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4663 -> 4291 s, shuffle 22.56 -> 22.43 GB, spill 0.00 -> 0.35 GB, read 119.03 -> 74.01 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1171 -> 1128 s, shuffle 3.63 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 21.61 -> 12.21 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from feeline.frames import extend, greatest_per_key, having_keys, project, summarize, union_all
+from feeline.frames import (
+    columns_except,
+    extend,
+    greatest_per_key,
+    having_keys,
+    project,
+    summarize,
+    union_all,
+)
 from feeline.functions.dates import month_of
 from feeline.functions.money import fee, total
 from feeline.operators.columns import PAIR, PAYMENT, RANGE, RATES
@@ -114,13 +122,21 @@ def _differing(compared: DataFrame) -> DataFrame:
     return extend(compared.where("old_fee <> new_fee"), fee_delta="new_fee - old_fee")
 
 
+def overtaken_payments(rated: DataFrame) -> DataFrame:
+    """The rated payments whose rule was recorded only after they had been received."""
+    return rated.where(_OVERTAKEN)
+
+
 def rated_as_known(rated: DataFrame, book: PriceBook) -> DataFrame:
     """Rate payments with only the rules that had been recorded when they were received.
 
-    ``rated`` comes from ``rate_rows`` with the term ``recorded_at``, and should be cached.
+    ``rated`` comes from ``rate_rows`` with the term ``recorded_at``, less any columns of the rule
+    or fees that are not wanted. It should be cached, and so should its ``overtaken_payments``,
+    which are read several times.
     """
-    second_look = book.attach_as_known(rated.where(_OVERTAKEN), "payment_date", "received_at")
-    return rated.where(f"NOT {_OVERTAKEN}").unionByName(with_fees(second_look)).drop("recorded_at")
+    second_look = book.attach_as_known(overtaken_payments(rated), "payment_date", "received_at")
+    settled = rated.where(f"NOT {_OVERTAKEN}").drop("recorded_at")
+    return settled.union(with_fees(second_look).selectExpr(*columns_except(settled, [])))
 
 
 def backdating_corrections(payments: DataFrame, book: PriceBook) -> DataFrame:

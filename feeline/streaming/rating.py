@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from feeline.frames import having_keys, lacking_keys, project, summarize, union_all
 from feeline.operators.columns import FEES, PAIR, PAYMENT, RANGE, RATES
-from feeline.operators.corrections import rated_as_known
+from feeline.operators.corrections import overtaken_payments, rated_as_known
 from feeline.operators.intervals import COARSE, join_covering
 from feeline.operators.price_book import PriceBook
 from feeline.operators.rating import rate_rows
@@ -15,6 +15,7 @@ from feeline.sources.tables import Partitioning
 from feeline.streaming.base import MicroBatchJob, earliest
 
 _ARRIVAL = (*PAYMENT, "received_at")
+_LOOKUP = (*PAIR, "payment_date")
 _OUTCOME = ("priority_name", "pricing_id", "total_fee")
 _RULE = ("pricing_id", *PAIR, *RANGE, *RATES, "recorded_at")
 
@@ -65,19 +66,27 @@ class LiveRuleRating(MicroBatchJob):
     def process(self, batch: DataFrame, tag: str | None) -> None:
         if self.rated.is_at(tag):
             return
-        new_rules = batch.where("is_rule").selectExpr(*_RULE)
-        self.rules.append(new_rules, tag)
-
-        due, unaffected = batch.where("NOT is_rule").selectExpr(*_ARRIVAL), []
-        if stale := self._partitions_that_missed(new_rules):
-            stored, pairs = self.rated.read(stale), new_rules.selectExpr(*PAIR)
-            due = due.union(having_keys(stored, pairs).selectExpr(*_ARRIVAL))
-            unaffected.append(lacking_keys(stored, pairs))
-        rules = self.rules.read(self.rules.partitioning.of(due))
-        book = PriceBook.standard(rules, self._default).narrowed_to(due)
-        with cached(rate_rows(due, book, terms=["recorded_at"])) as rated:
-            fees = rated_as_known(rated, book).selectExpr(*_ARRIVAL, *_OUTCOME)
-            self.rated.rewrite(stale, union_all([fees, *unaffected]), tag)
+        # Each use of a micro-batch reads all its files again. So the steps that prepare the rating
+        # share one pass, which keeps the new rules and only the lookup keys of the payments.
+        with cached(batch.selectExpr(*_RULE, "payment_date", "is_rule")) as outline:
+            new_rules = outline.where("is_rule").selectExpr(*_RULE)
+            self.rules.append(new_rules, tag)
+
+            due, unaffected = batch.where("NOT is_rule").selectExpr(*_ARRIVAL), []
+            traffic = outline.where("NOT is_rule").selectExpr(*_LOOKUP)
+            if stale := self._partitions_that_missed(new_rules):
+                stored, pairs = self.rated.read(stale), new_rules.selectExpr(*PAIR)
+                redone = having_keys(stored, pairs)
+                due = due.union(redone.selectExpr(*_ARRIVAL))
+                traffic = traffic.union(redone.selectExpr(*_LOOKUP))
+                unaffected.append(lacking_keys(stored, pairs))
+            rules = self.rules.read(self.rules.partitioning.of(traffic))
+            book = PriceBook.standard(rules, self._default).narrowed_to(traffic)
+            rated = rate_rows(due, book.expecting(traffic), terms=["recorded_at"])
+            rated = rated.selectExpr(*_ARRIVAL, *_OUTCOME, "recorded_at")
+            with cached(rated), cached(overtaken_payments(rated)):
+                fees = rated_as_known(rated, book)
+                self.rated.rewrite(stale, union_all([fees, *unaffected]), tag)
 
     def _partitions_that_missed(self, new_rules: DataFrame) -> set[str]:
         """The partitions with payments that ``new_rules`` cover and that came in after them."""
