@@ -66,6 +66,14 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(blanks).limit(0)
 
 
+def under_settings(rows: DataFrame, settings: dict[str, str]) -> DataFrame:
+    """``rows`` in a copy of their session, so that ``settings`` reach no other thread's query."""
+    own = rows.sparkSession.newSession()
+    for name, value in (rows.sparkSession.conf.getAll | settings).items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    return empty_frame(own, rows.schema).union(rows)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that one of them lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

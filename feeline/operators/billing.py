@@ -16,7 +16,7 @@ from feeline.functions.money import (
 )
 from feeline.operators.columns import PAYMENT
 from feeline.operators.corrections import latest_deliveries
-from feeline.operators.skew import condensed, split_repeated
+from feeline.operators.skew import condensed, hot_key_filter, split_repeated
 from feeline.sources.tables import Partitioning
 
 
@@ -81,13 +81,14 @@ def invoices(lines: DataFrame) -> DataFrame:
     )
 
 
-def ledger(rated: DataFrame, stored: bool = False) -> DataFrame:
+def ledger(rated: DataFrame, stored: bool = False, traffic: DataFrame | None = None) -> DataFrame:
     """Charges and credits per customer and day, with the month-to-date and running balance.
 
     The balances run over daily totals, so even the largest customer has few rows to add up.
 
     If ``rated`` is ``stored``, it is cheap to seek the largest customers and add up their days
-    first. One shuffle by customer then serves both the daily totals and the balances.
+    first. One shuffle by customer then serves both the daily totals and the balances. The search
+    is saved if ``traffic``, which has the same customers, shows that none is oversized.
     """
 
     def by_day(entries: DataFrame) -> DataFrame:
@@ -108,7 +109,9 @@ def ledger(rated: DataFrame, stored: bool = False) -> DataFrame:
         credits="greatest(-total_fee, 0)",
     )
     if stored:
-        entries = condensed(entries, ["customer_id"], by_day).repartition("customer_id")
+        if traffic is None or hot_key_filter(traffic, ["customer_id"]):
+            entries = condensed(entries, ["customer_id"], by_day)
+        entries = entries.repartition("customer_id")
     daily = by_day(entries)
 
     def running(*keys: str) -> str:

@@ -7,7 +7,8 @@ exact, so the choice never changes a result.
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -21,10 +22,11 @@ from feeline.frames import (
     project,
     struct_of,
     summarize,
+    under_settings,
 )
 from feeline.functions.search import bounds_passed
 from feeline.operators.sizes import is_small, source_rows
-from feeline.sources.scratch import stage
+from feeline.sources.scratch import cached, stage
 
 # A fixed limit on a group's rows, in place of the one that follows the size of the table.
 HOT_KEY_ROWS_SETTING = "spark.feeline.hotKeyRows"
@@ -78,6 +80,25 @@ def hot_key_filter(
     return f"{digest} IN ({', '.join(f'{value}L' for value in hot)})"
 
 
+@contextmanager
+def shared_traffic(rows: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
+    """A stand-in for ``rows`` as ``traffic``, so that several searches for hot keys share one scan.
+
+    It is the thin slice of ``columns`` that each ``hot_key_filter`` would take for itself, under a
+    limit that is scaled down with it. That is some 200 rows per shuffle partition at most, unless
+    the limit is fixed. It is kept for one block; plans built in the block may run later.
+    """
+    settings, total = rows.sparkSession.conf, source_rows(rows)
+    halves = 2 * int(settings.get("spark.sql.shuffle.partitions"))
+    limit = int(settings.get(HOT_KEY_ROWS_SETTING, None) or max(MIN_HOT_KEY_ROWS, total // halves))
+    if total <= limit:
+        yield rows
+        return
+    hits = min(limit, _PROBE_HITS)
+    with cached(rows.selectExpr(*columns).sample(hits / limit, seed=0)) as thin:
+        yield under_settings(thin, {HOT_KEY_ROWS_SETTING: str(hits)})
+
+
 def join_spread(
     rows: DataFrame,
     others: DataFrame,

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feeline.frames import extend
 from feeline.operators import backtests, billing, lifecycle, revenue, terms
-from feeline.operators.columns import BOUNDS, FEES
+from feeline.operators.columns import BOUNDS, FEES, PAIR
 from feeline.operators.rating import rate_rows, with_fees
+from feeline.operators.skew import shared_traffic
 from feeline.plans.inputs import read_book, read_costed, read_rated
 from feeline.sources.inputs import read_inputs
 from feeline.sources.layouts import BY_MONTH, BY_PAYMENT_MONTH
@@ -55,13 +56,16 @@ def month_end_close(
     """
     folder = f"{output_folder(spark, output_dir)}/month_end_close"
     book, payments, quotes = read_book(spark, input_dir, PAYMENTS, FX_RATES)
-    quoted = terms.with_fx_rate(rate_rows(payments, book, terms=BOUNDS), quotes, payments)
-    # Fees follow from a row's own values, so they are worked out after the shuffle by month
-    # rather than carried through it.
-    charged = terms.with_charged_fee(with_fees(BY_PAYMENT_MONTH.cluster(quoted.drop(*FEES))))
-    rated = extend(charged, quoted_on="quoted_on", fx_rate="fx_rate")
-    rated = publish(rated, folder, "payments", BY_PAYMENT_MONTH, clustered=True)
-    posted = publish(billing.ledger(rated, stored=True), folder, "fee_ledger", BY_PAYMENT_MONTH)
+    with shared_traffic(payments, [*PAIR, "payment_date", "currency"]) as traffic:
+        priced = rate_rows(payments, book.expecting(traffic), terms=BOUNDS)
+        quoted = terms.with_fx_rate(priced, quotes, traffic)
+        # Fees follow from a row's own values, so they are worked out after the shuffle by month
+        # rather than carried through it.
+        charged = terms.with_charged_fee(with_fees(BY_PAYMENT_MONTH.cluster(quoted.drop(*FEES))))
+        rated = extend(charged, quoted_on="quoted_on", fx_rate="fx_rate")
+        rated = publish(rated, folder, "payments", BY_PAYMENT_MONTH, clustered=True)
+        posted = billing.ledger(rated, stored=True, traffic=traffic)
+    posted = publish(posted, folder, "fee_ledger", BY_PAYMENT_MONTH)
     lines = billing.invoice_lines(billing.invoice_candidates(rated, BY_PAYMENT_MONTH))
     lines = publish(lines, folder, "invoice_lines", BY_MONTH, clustered=True)
     return billing.closing_totals(rated, posted, lines)

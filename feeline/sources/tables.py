@@ -24,7 +24,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feeline.frames import empty_frame
+from feeline.frames import empty_frame, under_settings
 from feeline.sources.files import Folder
 from feeline.sources.scratch import shared_folder
 
@@ -214,7 +214,7 @@ class Table:
         name = self.partitioning.name
         labelled = self.partitioning.labelled(rows)
         if clustered:
-            arranged = _under_settings(labelled, _WITHOUT_SORTING)
+            arranged = under_settings(labelled, _WITHOUT_SORTING)
         else:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             arranged = labelled.hint("rebalance", name)
@@ -225,14 +225,6 @@ class Table:
         }
 
 
-def _under_settings(rows: DataFrame, settings: dict[str, str]) -> DataFrame:
-    """``rows`` in a copy of their session, so that ``settings`` reach no other thread's query."""
-    own = rows.sparkSession.newSession()
-    for name, value in (rows.sparkSession.conf.getAll | settings).items() - own.conf.getAll.items():
-        own.conf.set(name, value)
-    return empty_frame(own, rows.schema).union(rows)
-
-
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """``output_dir``, or else a new folder for this run inside the shared folder."""
     return output_dir or f"{shared_folder(spark)}/feeline-run-{uuid4().hex}"

@@ -1,10 +1,14 @@
 """Planning for large tables reads the payments few times and runs no join twice."""
 
 import pytest
+from pyspark import Accumulator
+from pyspark.sql import DataFrame
 
-from feeline.plans import streams
+from feeline.operators import skew
+from feeline.plans import finance, streams
+from feeline.plans.inputs import read_book
 from feeline.sources.inputs import read_inputs
-from feeline.sources.schemas import CUSTOM_PRICING, DEFAULT_PRICING, PAYMENTS
+from feeline.sources.schemas import CUSTOM_PRICING, DEFAULT_PRICING, FX_RATES, PAYMENTS
 from feeline.streaming.rating import LiveRuleRating
 from tests.compare import assert_matches_sql
 from tests.hostile import hostile_tables
@@ -20,16 +24,43 @@ def input_dir(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("resent"), **tables)
 
 
-def test_live_rating_reads_a_batch_twice(spark, input_dir, as_if_large, tmp_path):
-    inputs = read_inputs(spark, input_dir, PAYMENTS, CUSTOM_PRICING, DEFAULT_PRICING)
-    job, n_read = LiveRuleRating(*inputs, str(tmp_path)), spark.sparkContext.accumulator(0)
+def watched(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """``rows`` computed whole for each use, as a micro-batch is, and the count of rows read."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
 
     def counted(row):
         n_read.add(1)
         return row
 
-    # Like a micro-batch, a frame over an RDD is computed whole for each use.
-    job.process(job.stream.rdd.map(counted).toDF(job.stream.schema), "batch-0")
+    return rows.rdd.map(counted).toDF(rows.schema), n_read
+
+
+def test_live_rating_reads_a_batch_twice(spark, input_dir, as_if_large, tmp_path):
+    inputs = read_inputs(spark, input_dir, PAYMENTS, CUSTOM_PRICING, DEFAULT_PRICING)
+    job = LiveRuleRating(*inputs, str(tmp_path))
+    batch, n_read = watched(job.stream)
+    job.process(batch, "batch-0")
     assert n_read.value == 2 * job.stream.count()
     fees = job.result().drop("customer_id", "payment_method_id", "payment_date", "received_at")
     assert_matches_sql(fees, STATEMENTS[streams.rate_stream_live_rules], input_dir)
+
+
+def test_closing_counts_probes_and_rates_payments_once(spark, input_dir, as_if_large, monkeypatch):
+    book, payments, quotes = read_book(spark, input_dir, PAYMENTS, FX_RATES)
+    source, n_read = watched(payments)
+    monkeypatch.setattr(finance, "read_book", lambda *_: (book, source, quotes))
+    closed = finance.month_end_close(spark, input_dir)
+    assert_matches_sql(closed, STATEMENTS[finance.month_end_close], input_dir)
+    assert n_read.value == 3 * payments.count()
+
+
+def test_shared_traffic_is_thin_and_shows_the_same_hot_keys(spark):
+    rows = spark.range(3_000_000).selectExpr("id", "IF(id % 3 = 0, NULL, id) AS key")
+    before = spark.conf.getAll
+    with skew.shared_traffic(rows, ["id", "key"]) as traffic:
+        assert traffic.count() < 1000
+        assert skew.hot_key_filter(traffic, ["id"]) is None
+        hot = skew.hot_key_filter(traffic, ["key"])
+        assert spark.conf.getAll == before
+    assert hot == skew.hot_key_filter(rows, ["key"])
+    assert rows.where(hot).count() == 1_000_000
