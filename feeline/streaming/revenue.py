@@ -34,7 +34,9 @@ class DailyRevenue(StatefulJob):
         self.totals = self._table("daily_totals", BY_PAYMENT_YEAR)
 
     def process(self, batch: DataFrame, tag: str | None) -> None:
-        with cached(daily_revenue(rate_rows(batch, self._book.narrowed_to(batch)))) as increments:
+        # Hot keys are sought in the cached batch, so that no search has to run a join.
+        book = self._book.narrowed_to(batch).expecting(batch)
+        with cached(daily_revenue(rate_rows(batch, book))) as increments:
             upsert(self.totals, increments, _DAY, _added_up, tag)
 
     def result(self) -> DataFrame:

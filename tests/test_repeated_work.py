@@ -54,6 +54,20 @@ def test_closing_counts_probes_and_rates_payments_once(spark, input_dir, as_if_l
     assert n_read.value == 3 * payments.count()
 
 
+def test_daily_revenue_runs_no_join_to_find_hot_keys(spark, input_dir, as_if_large, monkeypatch):
+    probed = []
+
+    def noted_search(rows, keys):
+        probed.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return skew.hot_key_filter(rows, keys)
+
+    monkeypatch.setattr("feeline.operators.intervals.hot_key_filter", noted_search)
+    job = streams.stream_daily_revenue
+    assert_matches_sql(job(spark, input_dir), STATEMENTS[job], input_dir)
+    assert probed
+    assert not any("Join" in plan for plan in probed)
+
+
 def test_shared_traffic_is_thin_and_shows_the_same_hot_keys(spark):
     rows = spark.range(3_000_000).selectExpr("id", "IF(id % 3 = 0, NULL, id) AS key")
     before = spark.conf.getAll
